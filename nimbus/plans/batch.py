@@ -268,3 +268,18 @@ def unresolved_requests(spark, tables_dir, max_km: float = loc.DEFAULT_RADIUS_KM
     answered = weather_report_batch(spark, tables_dir, max_km)
     return rep.unresolved_requests(read_table(spark, tables_dir, LOCATION_REQUESTS),
                                    read_table(spark, tables_dir, PLACES), answered, max_km)
+
+
+# -- topics -----------------------------------------------------------------------------
+
+def publish_observations(spark, tables_dir, topic=None):
+    """Write every valid payload to the observations topic unkeyed; return the topic read back.
+
+    Without a ``topic`` a file topic under the shared checkpoint folder is used.
+    """
+    from nimbus.config import run_dir
+    from nimbus.sources.topics import Topic, read_topic, write_topic
+    topic = topic or Topic(path=f"{run_dir(spark, 'publish_observations')}/observations")
+    valid = obs.checked(_feed(spark, tables_dir)).filter(F.col("reject_reason").isNull())
+    write_topic(valid.select("value"), topic)
+    return read_topic(spark, topic).select("key", "value")

@@ -1,0 +1,32 @@
+"""Keyed tables maintained by a stream, without a transactional table format.
+
+A stateful aggregation in update mode emits, per micro-batch, the keys whose
+value changed.  Each batch's changes are written to their own folder named by
+the batch id (overwritten when a batch is retried, so a retry replaces and
+never adds).  Reading merges: per key, the row of the highest batch id wins.
+Because the stream's state already holds the best row per key, the newest
+change of a key is its current row.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+CHANGES = "changes"
+
+
+def write_changes(path: str, fmt: str = "parquet"):
+    """A ``foreachBatch`` function appending one batch's changed rows."""
+    def _write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").format(fmt).save(f"{path}/{CHANGES}/batch={batch_id}")
+    return _write
+
+
+def read_current(spark: SparkSession, path: str, keys: list, fmt: str = "parquet") -> DataFrame:
+    """The table's current rows: per key, the most recent change."""
+    changes = spark.read.format(fmt).load(f"{path}/{CHANGES}")
+    cols = [c for c in changes.columns if c != "batch"]
+    best = changes.groupBy(*keys).agg(
+        F.max_by(F.struct(*cols), F.col("batch")).alias("r"))
+    return best.select(*[F.col("r")[c].alias(c) for c in cols])
