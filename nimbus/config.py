@@ -52,3 +52,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores when its scan yields fewer partitions.
+
+    A landed file with one large row group scans as one task; parsing it
+    there would leave the other cores idle.  Large inputs already have more
+    splits than cores and pass through unchanged, so this never adds a
+    shuffle at scale.  Streams pass through too.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -152,7 +152,12 @@ class NaiveBayesModel:
             unseen = _double_array(self._loglik(f, [0] * nl, smoothing))
             lookup = F.coalesce(F.try_element_at(F.create_map(*entries), col), unseen)
             terms.append(F.when(col.isNull(), _double_array([0.0] * nl)).otherwise(lookup))
-        return F.transform(terms[0], lambda p, i: _sum_at(p, terms[1:], i))
+        if len(terms) == 1:
+            return terms[0]
+        # The terms are evaluated once, as elements of one array, and summed
+        # element-wise; the expression depth does not grow with the features.
+        return F.aggregate(F.array(*terms[1:]), terms[0],
+                           lambda acc, t: F.zip_with(acc, t, lambda x, y: x + y))
 
     def labels_column(self) -> Column:
         return F.array(*[F.lit(c) for c in self.labels])
@@ -165,25 +170,43 @@ def _double_array(values: list) -> Column:
     return F.array(*[F.lit(v).cast("double") for v in values])
 
 
-def _sum_at(p: Column, arrays: list, i: Column) -> Column:
-    acc = p
-    for a in arrays:
-        acc = acc + F.get(a, i)
-    return acc
+def posterior(log_scores: Column) -> Column:
+    """Normalise per-label log scores into probabilities.
+
+    ``p_i = 1 / sum_j exp(ls_j - ls_i)``: the j = i term is 1, so the sum
+    never underflows to 0, and a term that overflows only drives ``p_i`` to 0.
+    Pass a projected column: ``log_scores`` is referenced inside the lambda.
+    """
+    return F.transform(log_scores, lambda x: 1.0 / F.aggregate(
+        log_scores, F.lit(0.0), lambda acc, y: acc + F.exp(y - x)))
 
 
-def posterior(log_scores: Column) -> Column:
-    """Normalise per-label log scores into probabilities (log-sum-exp, no underflow)."""
-    top = F.array_max(log_scores)
-    ex = F.transform(log_scores, lambda x: F.exp(x - top))
-    tot = F.aggregate(ex, F.lit(0.0), lambda a, x: a + x)
-    return F.transform(ex, lambda x: x / tot)
+def add_scores(df: DataFrame, model: "NaiveBayesModel", ev: dict,
+               rules: tuple = (LAPLACE,)) -> DataFrame:
+    """Add ``_ls_<rule>`` (log scores) and ``_post_<rule>`` (posteriors) per rule.
+
+    The two steps are separate projections so each per-row array is computed
+    once and the posterior reads the projected log scores.
+    """
+    staged = df.select("*", *[model.log_scores(ev, r).alias(f"_ls_{r}") for r in rules])
+    return staged.select("*", *[posterior(F.col(f"_ls_{r}")).alias(f"_post_{r}") for r in rules])
+
+
+def score_temp_columns(rules: tuple = (LAPLACE,)) -> list:
+    return [f"_ls_{r}" for r in rules] + [f"_post_{r}" for r in rules]
 
 
 def argmax_label(model: NaiveBayesModel, probs: Column) -> Column:
-    """Label of the highest probability; labels are sorted, so ties go to the lowest."""
+    """Label of the highest probability; labels are sorted, so ties go to the lowest.
+
+    ``probs`` is referenced twice, so pass a column that is already projected.
+    """
+    return argmax_of(model.labels_column(), probs)
+
+
+def argmax_of(labels: Column, probs: Column) -> Column:
     pos = F.array_position(probs, F.array_max(probs))
-    return F.get(model.labels_column(), (pos - 1).cast("int"))
+    return F.get(labels, (pos - 1).cast("int"))
 
 
 def fit_model(train: DataFrame, features=FEATURES, label: str = LABEL,
@@ -212,14 +235,6 @@ def compile_model(model_table: DataFrame, priors: DataFrame, features=FEATURES,
                            list(features), counts)
 
 
-def score_columns(model: NaiveBayesModel, evidence: dict) -> dict:
-    """Named scoring columns: labels, log scores and posteriors for both rules."""
-    ls = model.log_scores(evidence, LAPLACE)
-    ls_add = model.log_scores(evidence, ADD_ONE)
-    return {"labels": model.labels_column(), "log_scores": ls,
-            "posterior": posterior(ls), "posterior_add_one": posterior(ls_add)}
-
-
 def prob_of(model: NaiveBayesModel, probs: Column, label: str) -> Column:
     i = model.label_index(label)
     return F.get(probs, i) if i is not None else F.lit(None).cast("double")
@@ -276,16 +291,14 @@ def class_scores(records: DataFrame, ev: dict, model: NaiveBayesModel, key: list
                     F.col("z")["log_score"].alias("log_score"))
 
 
-def _predict(model: NaiveBayesModel, ev: dict) -> Column:
-    return argmax_label(model, posterior(model.log_scores(ev, LAPLACE)))
-
-
 def confusion(train: DataFrame, features=FEATURES, label: str = LABEL) -> DataFrame:
     """Resubstitution confusion counts: every labelled row scored with its own features."""
     model = fit_model(train, features, label)
     ev = {f: F.col(f).cast("string") for f in features}
     rows = labelled_rows(train, label)
-    return (rows.select(F.col(label).alias("actual"), _predict(model, ev).alias("predicted"))
+    scored = add_scores(rows, model, ev)
+    pred = argmax_label(model, F.col(f"_post_{LAPLACE}"))
+    return (scored.select(F.col(label).alias("actual"), pred.alias("predicted"))
             .groupBy("actual", "predicted").agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -339,12 +352,22 @@ def cross_validate(train: DataFrame, folds: int = 5, seed: int = 42, features=FE
                 ns[idx[r["label"]]] += int(r["n"])
         models[k] = NaiveBayesModel(labels, {c: cc[c] for c in labels}, list(features), cnt)
     ev = {f: F.col(f).cast("string") for f in features}
-    pred = F.lit(None).cast("string")
+    ls = labels = None
     for k, m in models.items():
-        pred = F.when(F.col("fold") == k, _predict(m, ev)).otherwise(pred)
-    correct = F.coalesce(pred == F.col(label), F.lit(False)).cast("double")
-    return rows.groupBy("fold").agg(F.count(F.lit(1)).alias("n_test"),
-                                    F.avg(correct).alias("accuracy"))
+        hit = F.col("fold") == k
+        ls = F.when(hit, m.log_scores(ev, LAPLACE)) if ls is None else ls.when(
+            hit, m.log_scores(ev, LAPLACE))
+        labels = F.when(hit, m.labels_column()) if labels is None else labels.when(
+            hit, m.labels_column())
+    if ls is None:
+        raise EmptyTrainingTable("no fold has training rows with a label")
+    staged = rows.select("fold", F.col(label).alias("actual"), ls.alias("_ls"),
+                         labels.alias("_labels"))
+    scored = staged.select("*", posterior(F.col("_ls")).alias("_post"))
+    pred = argmax_of(F.col("_labels"), F.col("_post"))
+    correct = F.coalesce(pred == F.col("actual"), F.lit(False)).cast("double")
+    return scored.groupBy("fold").agg(F.count(F.lit(1)).alias("n_test"),
+                                      F.avg(correct).alias("accuracy"))
 
 
 def _shares(long: DataFrame) -> DataFrame:

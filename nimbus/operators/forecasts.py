@@ -115,9 +115,11 @@ def hourly_slots(responses: DataFrame, hours: int = HOURS_AHEAD,
 def score_slots(slots: DataFrame, model: nb.NaiveBayesModel) -> DataFrame:
     """Add laplace ``p_yes`` and ``prediction`` to hourly slot rows."""
     ev = evidence(F.col("outlook"), F.col("temp"), F.col("humidity"), F.col("wind_speed"))
-    post = nb.posterior(model.log_scores(ev, nb.LAPLACE))
-    return slots.select("*", nb.prob_of(model, post, "yes").alias("p_yes"),
-                        nb.argmax_label(model, post).alias("prediction"))
+    cols = slots.columns
+    post = F.col(f"_post_{nb.LAPLACE}")
+    return nb.add_scores(slots, model, ev).select(
+        *cols, nb.prob_of(model, post, "yes").alias("p_yes"),
+        nb.argmax_label(model, post).alias("prediction"))
 
 
 def hourly_outlook(latest: DataFrame, model: nb.NaiveBayesModel,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbus.config import use_utc
+from nimbus.config import spread, use_utc
 from nimbus.functions.buckets import FEATURES, LABEL, evidence
 from nimbus.operators import bayes as nb
 from nimbus.operators import forecasts as fc
@@ -27,7 +27,7 @@ RECORD_KEY = obs.RECORD_KEY
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, tables_dir, OBSERVATION_FEED)
+    return spread(read_table(spark, tables_dir, OBSERVATION_FEED))
 
 
 def _training(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,12 +151,14 @@ def class_scores(spark, tables_dir):
 def observation_posterior(spark, tables_dir):
     model = fitted_model(spark, tables_dir)
     r, ev = _bucketed(spark, tables_dir)
-    sc = nb.score_columns(model, ev)
-    return r.select(*RECORD_KEY, "outlook", "temp", "humidity", "windy",
-                    nb.prob_of(model, sc["posterior"], "yes").alias("p_yes"),
-                    nb.prob_of(model, sc["posterior"], "no").alias("p_no"),
-                    nb.prob_of(model, sc["posterior_add_one"], "yes").alias("p_yes_add_one"),
-                    nb.argmax_label(model, sc["posterior"]).alias("prediction"))
+    scored = nb.add_scores(r, model, ev, (nb.LAPLACE, nb.ADD_ONE))
+    post = F.col(f"_post_{nb.LAPLACE}")
+    post_add = F.col(f"_post_{nb.ADD_ONE}")
+    return scored.select(*RECORD_KEY, "outlook", "temp", "humidity", "windy",
+                         nb.prob_of(model, post, "yes").alias("p_yes"),
+                         nb.prob_of(model, post, "no").alias("p_no"),
+                         nb.prob_of(model, post_add, "yes").alias("p_yes_add_one"),
+                         nb.argmax_label(model, post).alias("prediction"))
 
 
 def classifier_confusion(spark, tables_dir):

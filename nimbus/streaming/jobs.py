@@ -83,10 +83,11 @@ def _readings(feed: DataFrame) -> DataFrame:
 def scored_messages(feed: DataFrame, model: nb.NaiveBayesModel) -> DataFrame:
     """One forecast message per valid record: readings plus the laplace posterior map."""
     r = _readings(feed)
-    ev = evidence(r["outlook"], r["temp"], r["humidity"], r["windy"])
-    post = nb.posterior(model.log_scores(ev, nb.LAPLACE))
-    return r.select(*RECORD_KEY, "outlook", "temp", "humidity", "windy",
-                    nb.posterior_map(model, post).alias("forecast"), "date")
+    ev = evidence(F.col("outlook"), F.col("temp"), F.col("humidity"), F.col("windy"))
+    post = F.col(f"_post_{nb.LAPLACE}")
+    return nb.add_scores(r, model, ev).select(
+        *RECORD_KEY, "outlook", "temp", "humidity", "windy",
+        nb.posterior_map(model, post).alias("forecast"), "date")
 
 
 def prior_messages(feed: DataFrame, priors: dict) -> DataFrame:

@@ -38,11 +38,12 @@ def train(spark):
 def score(spark, model, evidence_rows):
     ev = spark.createDataFrame(evidence_rows, "o string, t string, h string, w string")
     cols = {"Outlook": F.col("o"), "Temp": F.col("t"), "Humidity": F.col("h"), "Windy": F.col("w")}
-    sc = nb.score_columns(model, cols)
-    return ev.select(nb.prob_of(model, sc["posterior"], "yes").alias("p"),
-                     nb.prob_of(model, sc["posterior_add_one"], "yes").alias("p_add"),
-                     nb.argmax_label(model, sc["posterior"]).alias("pred"),
-                     sc["log_scores"].alias("ls")).collect()
+    scored = nb.add_scores(ev, model, cols, (nb.LAPLACE, nb.ADD_ONE))
+    post, post_add = F.col("_post_laplace"), F.col("_post_add_one")
+    return scored.select(nb.prob_of(model, post, "yes").alias("p"),
+                         nb.prob_of(model, post_add, "yes").alias("p_add"),
+                         nb.argmax_label(model, post).alias("pred"),
+                         F.col("_ls_laplace").alias("ls")).collect()
 
 
 def test_priors(spark, train):
@@ -118,8 +119,9 @@ def test_three_classes_sum_to_one_and_ties_go_low(spark):
     model = nb.fit_model(spark.createDataFrame(rows, TRAIN_DDL))
     ev = spark.createDataFrame([("Sunny", "Hot", "High", "f")], "o string, t string, h string, w string")
     cols = {"Outlook": F.col("o"), "Temp": F.col("t"), "Humidity": F.col("h"), "Windy": F.col("w")}
-    post = nb.posterior(model.log_scores(cols))
-    r = ev.select(post.alias("p"), nb.argmax_label(model, post).alias("pred")).collect()[0]
+    post = F.col("_post_laplace")
+    r = nb.add_scores(ev, model, cols).select(
+        post.alias("p"), nb.argmax_label(model, post).alias("pred")).collect()[0]
     assert sum(r["p"]) == pytest.approx(1.0)
     assert r["pred"] == "a"
 
@@ -131,8 +133,7 @@ def test_many_features_do_not_underflow(spark):
     train = spark.createDataFrame(rows, ddl)
     model = nb.fit_model(train, features=feats, label="Play")
     cols = {f: F.col(f) for f in feats}
-    post = nb.posterior(model.log_scores(cols))
-    r = train.select(post.alias("p")).collect()
+    r = nb.add_scores(train, model, cols).select(F.col("_post_laplace").alias("p")).collect()
     for row in r:
         assert all(math.isfinite(x) for x in row["p"])
         assert sum(row["p"]) == pytest.approx(1.0)
@@ -156,7 +157,7 @@ def test_empty_training_table_is_rejected(spark):
 def test_scoring_plan_has_no_exchange_or_python(spark, train):
     model = nb.fit_model(train)
     ev = spark.range(10).select(F.lit("Sunny").alias("o"))
-    plan = ev.select(nb.posterior(model.log_scores({"Outlook": F.col("o")})).alias("p"))
+    plan = nb.add_scores(ev, model, {"Outlook": F.col("o")})
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in text and "Python" not in text
 
