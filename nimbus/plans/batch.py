@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbus.config import spread, use_utc
+from nimbus.config import run_dir, spread, use_utc
 from nimbus.functions.buckets import FEATURES, LABEL, evidence
 from nimbus.operators import bayes as nb
 from nimbus.operators import forecasts as fc
@@ -39,10 +39,30 @@ def _forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, PROVIDER_FORECASTS)
 
 
+def land(df: DataFrame, path: str, partition_by: tuple = ()) -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path`` and return the table read back.
+
+    Reading the written table also cuts the lineage, so later use of the
+    result never recomputes the job.
+    """
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+    back = df.sparkSession.read.parquet(path)
+    read_types = {f.name: f.dataType.simpleString() for f in back.schema.fields}
+    return back.select(*[
+        F.col(f.name) if read_types[f.name] == f.dataType.simpleString()
+        else F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema.fields])
+
+
 # -- feed: validation and projections ------------------------------------------
 
-def validate_payloads(spark, tables_dir):
-    return obs.validate_payloads(_feed(spark, tables_dir))
+def validate_payloads(spark, tables_dir, quarantine: str | None = None):
+    """Validity of every feed record; rejected records are also kept in a quarantine table."""
+    feed = _feed(spark, tables_dir)
+    land(obs.rejected_records(feed), quarantine or f"{run_dir(spark, 'quarantine')}/feed")
+    return obs.validate_payloads(feed)
 
 
 def parse_observations(spark, tables_dir):
@@ -99,8 +119,11 @@ def condition_share(spark, tables_dir):
     return hist.condition_share(_feed(spark, tables_dir))
 
 
-def daily_location_summary(spark, tables_dir):
-    return hist.daily_location_summary(_feed(spark, tables_dir))
+def daily_location_summary(spark, tables_dir, path: str | None = None):
+    """Per location and UTC date summary, written as a table partitioned by date."""
+    df = hist.daily_location_summary(_feed(spark, tables_dir))
+    out = path or f"{run_dir(spark, 'daily_location_summary')}/table"
+    return land(df, out, ("date",))
 
 
 def rain_onset_events(spark, tables_dir):
@@ -117,8 +140,12 @@ def class_priors(spark, tables_dir):
     return nb.class_priors(_training(spark, tables_dir))
 
 
-def naive_bayes_fit(spark, tables_dir):
-    return nb.fit(_training(spark, tables_dir))
+def naive_bayes_fit(spark, tables_dir, path: str | None = None):
+    """Fit the count model and save it; an unlabelled or empty table is rejected."""
+    train = _training(spark, tables_dir)
+    if nb.labelled_rows(train).limit(1).count() == 0:
+        raise nb.EmptyTrainingTable("the training table has no labelled rows")
+    return land(nb.fit(train), path or f"{run_dir(spark, 'naive_bayes_fit')}/model")
 
 
 def likelihood_table(spark, tables_dir):
@@ -192,8 +219,14 @@ def hourly_forecast(spark, tables_dir):
     return fc.hourly_forecast(latest_forecasts(spark, tables_dir))
 
 
-def forecast_payload_check(spark, tables_dir):
-    return fc.forecast_payload_check(_forecasts(spark, tables_dir))
+def forecast_payload_check(spark, tables_dir, quarantine: str | None = None):
+    """Checks of every distinct response; unusable responses go to a quarantine table."""
+    pf = _forecasts(spark, tables_dir)
+    checks = land(fc.forecast_payload_check(pf), f"{run_dir(spark, 'forecast_checks')}/table")
+    bad = fc.distinct_responses(pf).join(checks.filter(~F.col("usable")).select("fetch_id"),
+                                         "fetch_id", "left_semi")
+    land(bad, quarantine or f"{run_dir(spark, 'quarantine')}/forecasts")
+    return checks
 
 
 def _outlook_with_zone(spark, tables_dir):
@@ -201,10 +234,12 @@ def _outlook_with_zone(spark, tables_dir):
     return fc.hourly_outlook(latest_forecasts(spark, tables_dir), model)
 
 
-def hourly_outlook(spark, tables_dir):
-    return _outlook_with_zone(spark, tables_dir).select(
+def hourly_outlook(spark, tables_dir, path: str | None = None):
+    """Class prediction per coordinate and hour, written as a table."""
+    df = _outlook_with_zone(spark, tables_dir).select(
         "lat", "lon", "slot", "dt", "outlook", "temp", "humidity", "wind_speed", "p_yes",
         "prediction")
+    return land(df, path or f"{run_dir(spark, 'hourly_outlook')}/table")
 
 
 def daily_outlook(spark, tables_dir):
@@ -251,8 +286,11 @@ def local_times(spark, tables_dir):
     return rep.local_times(weather_report(spark, tables_dir))
 
 
-def display_report(spark, tables_dir, icon_base: str = rep.DEFAULT_ICON_BASE):
-    return rep.display_report(weather_report(spark, tables_dir), icon_base)
+def display_report(spark, tables_dir, icon_base: str = rep.DEFAULT_ICON_BASE,
+                   path: str | None = None):
+    """Dashboard text per report and unit system, written as a serving table."""
+    df = rep.display_report(weather_report(spark, tables_dir), icon_base)
+    return land(df, path or f"{run_dir(spark, 'display_report')}/table")
 
 
 def watchlist_reports(spark, tables_dir):
@@ -260,14 +298,21 @@ def watchlist_reports(spark, tables_dir):
                                  read_table(spark, tables_dir, WATCHLIST))
 
 
-def weather_report_batch(spark, tables_dir, max_km: float = loc.DEFAULT_RADIUS_KM):
+def _report_batch(spark, tables_dir, max_km):
     return rep.weather_report_batch(read_table(spark, tables_dir, LOCATION_REQUESTS),
                                     read_table(spark, tables_dir, PLACES),
                                     weather_report(spark, tables_dir), max_km)
 
 
+def weather_report_batch(spark, tables_dir, max_km: float = loc.DEFAULT_RADIUS_KM,
+                         path: str | None = None):
+    """A report for every answerable request, written as a serving table."""
+    df = _report_batch(spark, tables_dir, max_km)
+    return land(df, path or f"{run_dir(spark, 'weather_report_batch')}/table")
+
+
 def unresolved_requests(spark, tables_dir, max_km: float = loc.DEFAULT_RADIUS_KM):
-    answered = weather_report_batch(spark, tables_dir, max_km)
+    answered = _report_batch(spark, tables_dir, max_km)
     return rep.unresolved_requests(read_table(spark, tables_dir, LOCATION_REQUESTS),
                                    read_table(spark, tables_dir, PLACES), answered, max_km)
 
