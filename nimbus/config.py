@@ -44,14 +44,18 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/nimbus/{job}/{uuid.uuid4().hex}"
 
 
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (one small counting job)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only when it provably has at most ``max_rows``.
 
-    Counting costs one small job; above the bound the plain DataFrame is
-    returned and the planner (with adaptive execution) picks a shuffle join.
+    Above the bound the plain DataFrame is returned and the planner (with
+    adaptive execution) picks a shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
 def spread(df: DataFrame) -> DataFrame:
