@@ -123,6 +123,18 @@ def _publish(messages: DataFrame, out: Output, trigger: Trigger, name: str) -> S
     return _file_sink(msgs.withColumn("key", F.lit(None).cast("binary")), out, trigger, name)
 
 
+def publish_observations_stream(feed: DataFrame, out: Output, trigger: Trigger = Trigger(),
+                                only_valid: bool = True) -> StreamingQuery:
+    """Forward payloads (``value`` bytes, unchanged) as unkeyed records to a topic or folder."""
+    src = obs.checked(feed).filter(F.col("reject_reason").isNull()) if only_valid else feed
+    vals = src.select(F.lit(None).cast("binary").alias("key"), F.col("value"))
+    if out.format == KAFKA:
+        w = (vals.writeStream.format(KAFKA).options(**out.options)
+             .option("checkpointLocation", out.checkpoint).queryName("publish_observations"))
+        return trigger.apply(w).start()
+    return _file_sink(vals, out, trigger, "publish_observations")
+
+
 def observation_forecast_stream(feed: DataFrame, model: nb.NaiveBayesModel, out: Output,
                                 rejects: Output, trigger: Trigger = Trigger()) -> list:
     """Score every valid observation and publish one forecast message each.

@@ -6,27 +6,55 @@ the batch id (overwritten when a batch is retried, so a retry replaces and
 never adds).  Reading merges: per key, the row of the highest batch id wins.
 Because the stream's state already holds the best row per key, the newest
 change of a key is its current row.
+
+``compact`` writes the current rows as a snapshot tagged with the last batch
+it covers; readers then start from the newest snapshot and merge only the
+changes written after it, so reads stay proportional to the table, not to
+its history.  Nothing is deleted; old change folders can be expired by the
+table's owner.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHANGES = "changes"
+SNAPSHOTS = "snapshots"
 
 
 def write_changes(path: str, fmt: str = "parquet"):
-    """A ``foreachBatch`` function appending one batch's changed rows."""
+    """A ``foreachBatch`` function writing one batch's changed rows."""
     def _write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").format(fmt).save(f"{path}/{CHANGES}/batch={batch_id}")
     return _write
 
 
+def _read(spark: SparkSession, path: str, fmt: str):
+    try:
+        return spark.read.format(fmt).load(path)
+    except AnalysisException:
+        return None
+
+
 def read_current(spark: SparkSession, path: str, keys: list, fmt: str = "parquet") -> DataFrame:
     """The table's current rows: per key, the most recent change."""
     changes = spark.read.format(fmt).load(f"{path}/{CHANGES}")
     cols = [c for c in changes.columns if c != "batch"]
-    best = changes.groupBy(*keys).agg(
-        F.max_by(F.struct(*cols), F.col("batch")).alias("r"))
+    versions = changes
+    snaps = _read(spark, f"{path}/{SNAPSHOTS}", fmt)
+    if snaps is not None:
+        upto = snaps.select(F.max("upto")).first()[0]
+        latest = snaps.filter(F.col("upto") == upto).select(*cols, F.col("upto").alias("batch"))
+        versions = latest.unionByName(changes.filter(F.col("batch") > upto))
+    best = versions.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("r"))
     return best.select(*[F.col("r")[c].alias(c) for c in cols])
+
+
+def compact(spark: SparkSession, path: str, keys: list, fmt: str = "parquet") -> int:
+    """Snapshot the current rows; returns the last batch id the snapshot covers."""
+    upto = spark.read.format(fmt).load(f"{path}/{CHANGES}").select(F.max("batch")).first()[0]
+    current = read_current(spark, path, keys, fmt)
+    current.write.mode("overwrite").format(fmt).save(f"{path}/{SNAPSHOTS}/upto={upto}")
+    return int(upto)

@@ -180,3 +180,36 @@ def test_model_compile_refuses_large_models(spark):
                                         "Windy string, Play string")
     with pytest.raises(ValueError):
         nb.fit_model(train, max_rows=10)
+
+
+def test_compaction_keeps_the_current_rows(spark, feed, tmp_path):
+    from nimbus.streaming import upsert
+    o = out(tmp_path, "latest")
+    landing = f"{tmp_path}/landing"
+    legs = land(feed, landing)
+    next(legs)
+    drain(jobs.latest_conditions_stream(read_topic_stream(spark, Topic(path=landing), 2), o, NOW))
+    upto = upsert.compact(spark, o.path, ["lat", "lon"])
+    assert upto >= 0
+    next(legs)
+    drain(jobs.latest_conditions_stream(read_topic_stream(spark, Topic(path=landing), 2), o, NOW))
+    assert compare.same(rows(jobs.read_latest_conditions(spark, o)),
+                        rows(obs.latest_conditions(feed)))
+
+
+def test_publish_observations_stream(spark, feed, tmp_path):
+    o = out(tmp_path, "published")
+    run_feed_job(spark, feed, tmp_path, lambda s: jobs.publish_observations_stream(s, o, NOW))
+    got = spark.read.parquet(o.path)
+    want = obs.checked(feed).filter(F.col("reject_reason").isNull()).select("value")
+    assert compare.same(rows(got.select("value")), rows(want))
+    assert got.filter(F.col("key").isNotNull()).count() == 0
+
+
+def test_training_csv_keeps_text(spark, tmp_path):
+    from nimbus.sources.training import read_training_csv
+    path = tmp_path / "train.csv"
+    path.write_text("Outlook,Temp,Humidity,Windy,Play\r\nSunny,Hot,High,f,no\r\n"
+                    "Rainy ,Mild,Normal,t,yes\r\n")
+    got = [tuple(r) for r in read_training_csv(spark, str(path)).collect()]
+    assert got == [("Sunny", "Hot", "High", "f", "no"), ("Rainy ", "Mild", "Normal", "t", "yes")]
