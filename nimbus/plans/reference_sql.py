@@ -364,3 +364,193 @@ best AS (
 SELECT p.request_id, b.location_id, b.name, b.distance_km, l.temp, l.details, l.dt
 FROM pts p LEFT JOIN best b ON b.request_id = p.request_id
 LEFT JOIN latest l ON l.lat = b.plat AND l.lon = b.plon"""
+
+# Current conditions joined with the current forecast, entries rendered in the
+# response's zone (null title for an unknown zone).
+REPORT_CTE = f"""{CHECKED_FEED_CTE}, {FORECASTS_CTE},
+fcz AS (SELECT *, CASE WHEN timezone IN (SELECT name FROM zones) THEN timezone END AS z
+        FROM latest_fc),
+report AS (
+  SELECT l.lat, l.lon, l.temp, l.feels_like, l.temp_min, l.temp_max, l.humidity, l.name, l.dt,
+    l.country, l.sunrise, l.sunset, l.details, l.icon, l.speed, f.timezone, f.z,
+    coalesce(list_transform(f.daily[2:6], lambda d: {{'title': CASE WHEN f.z IS NOT NULL
+        THEN strftime(timezone(f.z, to_timestamp(d.dt)), '%a') END,
+      'temp': d.temp.day, 'icon': d.weather[1].icon}}), []) AS daily,
+    coalesce(list_transform(f.hourly[2:6], lambda h: {{'title': CASE WHEN f.z IS NOT NULL
+        THEN strftime(timezone(f.z, to_timestamp(h.dt)), '%I:%M %p') END,
+      'temp': h.temp, 'icon': h.weather[1].icon}}), []) AS hourly
+  FROM latest l JOIN fcz f ON l.lat = f.lat AND l.lon = f.lon)"""
+
+WEATHER_REPORT = f"""WITH {REPORT_CTE}
+SELECT {CURRENT_COLUMNS}, timezone, daily, hourly FROM report"""
+
+_LOCAL = "'%A, %d %b %Y | Local time: %I:%M %p'"
+
+LOCAL_TIMES = f"""WITH {REPORT_CTE}
+SELECT lat, lon, timezone,
+  CASE WHEN z IS NOT NULL AND dt IS NOT NULL
+       THEN strftime(timezone(z, to_timestamp(dt)), {_LOCAL}) END AS local_time,
+  CASE WHEN z IS NOT NULL AND sunrise IS NOT NULL
+       THEN strftime(timezone(z, to_timestamp(sunrise)), '%I:%M %p') END AS sunrise_local,
+  CASE WHEN z IS NOT NULL AND sunset IS NOT NULL
+       THEN strftime(timezone(z, to_timestamp(sunset)), '%I:%M %p') END AS sunset_local
+FROM report"""
+
+WATCHLIST_REPORTS = f"""WITH {REPORT_CTE}
+SELECT w.watch_id, w.title, r.lat, r.lon, r.name, r.temp, r.details, r.icon, r.timezone,
+  r.daily, r.hourly
+FROM watchlist w JOIN report r ON lower(trim(r.name)) = lower(trim(w.title))"""
+
+_WHOLE = "CASE WHEN {x} IS NULL THEN NULL ELSE printf('%.0f', round({x})) END"
+_TEMP_IN = "CASE WHEN u.units = 'imperial' THEN {x} * 9 / 5 + 32 ELSE {x} END"
+
+
+def _deg(x: str) -> str:
+    t = _TEMP_IN.format(x=x)
+    return f"({_WHOLE.format(x=t)} || '°')"
+
+
+DISPLAY_REPORT = f"""WITH {REPORT_CTE},
+u AS (SELECT r.*, units FROM report r CROSS JOIN (VALUES ('metric'), ('imperial')) v(units))
+SELECT lat, lon, units, name || ', ' || country AS place,
+  {_deg('temp')} AS temp_text, {_deg('feels_like')} AS feels_like_text,
+  {_deg('temp_max')} AS high_text, {_deg('temp_min')} AS low_text,
+  CAST(humidity AS VARCHAR) || '%' AS humidity_text,
+  {_WHOLE.format(x="CASE WHEN units = 'imperial' THEN speed / 0.44704 ELSE speed END")}
+    || CASE WHEN units = 'imperial' THEN ' mph' ELSE ' m/s' END AS wind_text,
+  'https://openweathermap.org/img/wn/' || icon || '@2x.png' AS icon_url,
+  list_transform(daily, lambda e: {{'title': e.title,
+    'temp_text': {_deg('e.temp')},
+    'icon_url': 'https://openweathermap.org/img/wn/' || e.icon || '@2x.png'}}) AS daily,
+  list_transform(hourly, lambda e: {{'title': e.title,
+    'temp_text': {_deg('e.temp')},
+    'icon_url': 'https://openweathermap.org/img/wn/' || e.icon || '@2x.png'}}) AS hourly
+FROM u"""
+
+RESOLVED_REQUESTS_CTE = """req AS (
+  SELECT *, CASE WHEN trim(q) <> '' THEN 'name'
+                 WHEN lat IS NOT NULL AND lon IS NOT NULL THEN 'point' ELSE 'none' END AS kind
+  FROM location_requests),
+named AS (
+  SELECT r.request_id, r.units, r.kind, p.location_id, p.lat AS plat, p.lon AS plon
+  FROM req r LEFT JOIN places p ON lower(trim(p.name)) = lower(trim(r.q))
+  WHERE r.kind = 'name'),
+dist AS (
+  SELECT r.request_id, p.location_id, p.lat AS plat, p.lon AS plon,
+    2 * 6371 * asin(least(1, sqrt(pow(sin(radians(p.lat - r.lat) / 2), 2)
+      + cos(radians(r.lat)) * cos(radians(p.lat))
+      * pow(sin(radians(p.lon - r.lon) / 2), 2)))) AS d
+  FROM req r CROSS JOIN places p WHERE r.kind = 'point'),
+nearest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY d, location_id) AS rn
+    FROM dist WHERE d <= 50) WHERE rn = 1),
+pointed AS (
+  SELECT r.request_id, r.units, r.kind, n.location_id, n.plat, n.plon
+  FROM req r LEFT JOIN nearest n ON n.request_id = r.request_id WHERE r.kind = 'point'),
+resolved AS (
+  SELECT * FROM named UNION ALL SELECT * FROM pointed
+  UNION ALL SELECT request_id, units, kind, NULL, NULL, NULL FROM req WHERE kind = 'none')"""
+
+_CONV = "CASE WHEN coalesce(s.units, 'metric') = 'imperial' THEN {x} * 9 / 5 + 32 ELSE {x} END"
+
+WEATHER_REPORT_BATCH = f"""WITH {REPORT_CTE}, {RESOLVED_REQUESTS_CTE}
+SELECT s.request_id, s.location_id, coalesce(s.units, 'metric') AS units, r.name, r.country,
+  {_CONV.format(x='r.temp')} AS temp, {_CONV.format(x='r.feels_like')} AS feels_like,
+  {_CONV.format(x='r.temp_min')} AS temp_min, {_CONV.format(x='r.temp_max')} AS temp_max,
+  r.humidity,
+  CASE WHEN coalesce(s.units, 'metric') = 'imperial' THEN r.speed / 0.44704 ELSE r.speed END
+    AS speed,
+  r.details, r.icon, r.dt, r.timezone,
+  CASE WHEN r.z IS NOT NULL THEN strftime(timezone(r.z, to_timestamp(r.dt)), {_LOCAL}) END
+    AS local_time,
+  list_transform(r.daily, lambda e: {{'title': e.title,
+    'temp': {_CONV.format(x='e.temp')}, 'icon': e.icon}}) AS daily,
+  list_transform(r.hourly, lambda e: {{'title': e.title,
+    'temp': {_CONV.format(x='e.temp')}, 'icon': e.icon}}) AS hourly
+FROM resolved s JOIN report r ON r.lat = s.plat AND r.lon = s.plon"""
+
+UNRESOLVED_REQUESTS = f"""WITH {REPORT_CTE}, {RESOLVED_REQUESTS_CTE},
+answered AS (SELECT DISTINCT s.request_id FROM resolved s
+             JOIN report r ON r.lat = s.plat AND r.lon = s.plon),
+per AS (SELECT request_id, any_value(kind) AS kind, count(location_id) AS resolved
+        FROM resolved GROUP BY request_id)
+SELECT request_id,
+  CASE WHEN kind = 'none' THEN 'no_input'
+       WHEN kind = 'name' AND resolved = 0 THEN 'unknown_name'
+       WHEN kind = 'point' AND resolved = 0 THEN 'no_place_nearby'
+       ELSE 'no_report' END AS reason
+FROM per WHERE request_id NOT IN (SELECT request_id FROM answered)"""
+
+FORECAST_VERIFICATION = f"""WITH {CHECKED_FEED_CTE}, {FORECASTS_CTE},
+e AS (SELECT lat, lon, unnest(hourly[2:121]) AS h,
+        unnest(generate_series(1, len(hourly[2:121]))) AS lead_hours FROM fcd),
+pairs AS (
+  SELECT e.lead_hours, o.temp AS otemp, e.h.temp AS ftemp, o.details, e.h.weather[1].main AS fmain
+  FROM e JOIN dedup o ON o.lat = e.lat AND o.lon = e.lon
+    AND o.dt >= e.h.dt AND o.dt < e.h.dt + 3600)
+SELECT CAST(lead_hours AS INTEGER) AS lead_hours, count(*) AS pairs,
+  avg(abs(otemp - ftemp)) AS mean_abs_temp_error,
+  avg(CASE WHEN fmain = details THEN 1.0 ELSE 0.0 END) AS condition_hit
+FROM pairs GROUP BY lead_hours"""
+
+# Hourly entries 1..120 of the current forecast, scored with the laplace model.
+OUTLOOK_CTE = f"""{FORECASTS_CTE}, {LABELLED_MODEL_CTE},
+slots AS (
+  SELECT lat, lon, timezone, unnest(hourly[2:121]) AS h,
+    unnest(generate_series(1, len(hourly[2:121]))) AS slot FROM latest_fc),
+raw AS (
+  SELECT lat, lon, timezone, CAST(slot AS INTEGER) AS slot, h.dt AS dt,
+    h.weather[1].main AS outlook, h.temp AS temp, h.humidity AS humidity,
+    h.wind_speed AS wind_speed FROM slots),
+b AS (
+  SELECT *,
+    CASE WHEN outlook IS NULL THEN NULL WHEN outlook = 'Clear' THEN 'Sunny'
+         WHEN outlook IN ('Rain', 'Drizzle', 'Thunderstorm', 'Snow') THEN 'Rainy'
+         ELSE 'Overcast' END AS f_outlook,
+    CASE WHEN temp IS NULL THEN NULL WHEN temp < 15 THEN 'Cool' WHEN temp < 25 THEN 'Mild'
+         ELSE 'Hot' END AS f_temp,
+    CASE WHEN humidity IS NULL THEN NULL WHEN humidity >= 70 THEN 'High'
+         ELSE 'Normal' END AS f_humidity,
+    CASE WHEN wind_speed IS NULL THEN NULL WHEN wind_speed >= 8 THEN 't' ELSE 'f' END AS f_windy
+  FROM raw),
+ev AS (
+  SELECT lat, lon, slot, 'Outlook' AS feature, f_outlook AS value FROM b
+  UNION ALL SELECT lat, lon, slot, 'Temp', f_temp FROM b
+  UNION ALL SELECT lat, lon, slot, 'Humidity', f_humidity FROM b
+  UNION ALL SELECT lat, lon, slot, 'Windy', f_windy FROM b),
+nlk AS (SELECT DISTINCT feature, label, n_label, k FROM model),
+lik AS (
+  SELECT e.lat, e.lon, e.slot, nlk.label,
+    ln((coalesce(m.n, 0) + 1) / (nlk.n_label + nlk.k)) AS ll
+  FROM ev e JOIN nlk ON nlk.feature = e.feature
+  LEFT JOIN model m ON m.feature = e.feature AND m.value = e.value AND m.label = nlk.label
+  WHERE e.value IS NOT NULL),
+sc AS (
+  SELECT b.lat, b.lon, b.slot, l.label,
+    ln(l.n_c / (SELECT count(*) FROM labelled)) + coalesce(sum(lik.ll), 0) AS s
+  FROM b CROSS JOIN labels l
+  LEFT JOIN lik ON lik.lat = b.lat AND lik.lon = b.lon AND lik.slot = b.slot
+    AND lik.label = l.label
+  GROUP BY b.lat, b.lon, b.slot, l.label, l.n_c),
+mx AS (SELECT *, max(s) OVER (PARTITION BY lat, lon, slot) AS m FROM sc),
+post AS (SELECT *, exp(s - m) / sum(exp(s - m)) OVER (PARTITION BY lat, lon, slot) AS p,
+           dense_rank() OVER (ORDER BY label) AS rank FROM mx),
+pick AS (SELECT lat, lon, slot, arg_max(label, (p, -rank)) AS prediction,
+           max(CASE WHEN label = 'yes' THEN p END) AS p_yes
+         FROM post GROUP BY lat, lon, slot),
+outlook AS (
+  SELECT b.lat, b.lon, b.slot, b.dt, b.outlook, b.temp, b.humidity, b.wind_speed,
+    pick.p_yes, pick.prediction, b.timezone
+  FROM b JOIN pick ON pick.lat = b.lat AND pick.lon = b.lon AND pick.slot = b.slot)"""
+
+HOURLY_OUTLOOK = f"""WITH {OUTLOOK_CTE}
+SELECT lat, lon, slot, dt, outlook, temp, humidity, wind_speed, p_yes, prediction FROM outlook"""
+
+DAILY_OUTLOOK = f"""WITH {OUTLOOK_CTE},
+d AS (SELECT *, CASE WHEN timezone IN (SELECT name FROM zones)
+                     THEN CAST(timezone(timezone, to_timestamp(dt)) AS DATE) END AS date
+      FROM outlook)
+SELECT lat, lon, date, count(*) AS hours, count(*) FILTER (WHERE prediction = 'yes') AS yes_hours,
+  max(p_yes) AS max_p_yes, avg(p_yes) AS mean_p_yes
+FROM d GROUP BY lat, lon, date"""

@@ -8,6 +8,8 @@ from tests import compare
 
 JOBS = [n.lower() for n in dir(ref)
         if n.isupper() and not n.startswith("_") and not n.endswith(("_CTE", "_COLUMNS"))]
+# Jobs the SQL describes only partly: validity without the free-text reason.
+PARTIAL = {"validate_payloads"}
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +24,7 @@ def test_job_matches_reference_sql(spark, ducks, folder, job):
     sql = getattr(ref, job.upper())
     df = getattr(batch, job)(spark, tables)
     cols = con.sql(sql).columns
-    if job != "validate_payloads":
+    if job not in PARTIAL:
         assert sorted(cols) == sorted(df.columns)
     got = compare.spark_rows(df, cols)
     want = compare.duck_rows(con, sql, cols)
