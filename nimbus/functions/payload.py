@@ -67,6 +67,11 @@ def parse_payload(text: Column) -> Column:
     return F.from_json(text, PARSE_SCHEMA, PARSE_OPTIONS)
 
 
+def strip_whitespace(text: Column) -> Column:
+    """Text without surrounding JSON whitespace (space, tab, carriage return, newline)."""
+    return F.btrim(text, F.lit(" \t\r\n"))
+
+
 def reject_reason(value: Column, text: Column, parsed: Column) -> Column:
     """Why a record is rejected, or null when it is valid.
 
@@ -76,7 +81,7 @@ def reject_reason(value: Column, text: Column, parsed: Column) -> Column:
     non-null whole numbers.  Unknown fields, extra weather entries and missing
     ``coord``, ``name`` or ``sys`` are fine.
     """
-    trimmed = F.trim(text)
+    trimmed = strip_whitespace(text)
     first = F.get(parsed["weather"], 0)
     return (
         F.when(value.isNull(), F.lit("null value"))

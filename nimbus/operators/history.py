@@ -8,7 +8,7 @@ need row order within a location use the skew-safe previous-row lookup of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nimbus.functions.buckets import is_wet
@@ -20,7 +20,7 @@ LATE_SECONDS = 3600
 POLL_SECONDS = 300
 
 
-def utc_date(epoch_seconds) -> "F.Column":
+def utc_date(epoch_seconds: Column) -> Column:
     """UTC calendar date of epoch seconds, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(epoch_seconds / 86400).cast("int"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nimbus.functions.buckets import DEFAULT_BUCKETS, BucketSpec, bucket_columns
-from nimbus.functions.payload import (CORRUPT, PAYLOAD_FIELDS, parse_payload, payload_text,
+from nimbus.functions.payload import (PAYLOAD_FIELDS, parse_payload, payload_text,
                                       reject_reason)
 
 RECORD_KEY = ["topic", "partition", "offset"]

@@ -10,7 +10,7 @@ from nimbus.functions.timefmt import CLOCK_PATTERN, LOCAL_TIME_PATTERN, local_te
 from nimbus.functions.units import (IMPERIAL, METRIC, WIND_SUFFIX, band, icon_url, speed_in,
                                     temp_in, whole_text)
 from nimbus.operators.forecasts import daily_entries, hourly_entries
-from nimbus.operators.locations import resolve_requests
+from nimbus.operators.locations import name_key, resolve_requests
 
 REPORT_CURRENT = ["lat", "lon", "temp", "feels_like", "temp_min", "temp_max", "humidity", "name",
                   "dt", "country", "sunrise", "sunset", "details", "icon", "speed"]
@@ -93,7 +93,6 @@ def display_report(report: DataFrame, icon_base: str = DEFAULT_ICON_BASE) -> Dat
 
 def watchlist_reports(report: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Reports of the watchlist cities, one row per (title, matching report)."""
-    from nimbus.operators.locations import name_key
     w = watchlist.select("watch_id", "title", name_key(F.col("title")).alias("_k"))
     r = report.select("lat", "lon", "name", "temp", "details", "icon", "timezone", "daily",
                       "hourly", name_key(F.col("name")).alias("_k"))

@@ -23,7 +23,7 @@ from nimbus.operators import bayes as nb
 from nimbus.operators import forecasts as fc
 from nimbus.operators import observations as obs
 from nimbus.operators.history import utc_date
-from nimbus.sources.topics import KAFKA, Topic, read_topic_stream, write_topic
+from nimbus.sources.topics import KAFKA, Topic, read_topic_stream
 from nimbus.streaming import upsert
 
 RECORD_KEY = obs.RECORD_KEY
@@ -315,8 +315,3 @@ def forecast_feed_read(spark: SparkSession, topic: Topic, out: Output,
                        trigger: Trigger = Trigger()) -> StreamingQuery:
     """Consume the forecasts topic into a table, resuming from the checkpoint."""
     return _file_sink(forecast_feed(spark, topic), out, trigger, "forecast_feed_read")
-
-
-def publish_forecast_topic(messages_path: str, topic: Topic, spark: SparkSession) -> None:
-    """Copy written forecast messages onto a topic (unkeyed UTF-8 JSON values)."""
-    write_topic(spark.read.parquet(messages_path).select("value"), topic)

@@ -21,31 +21,39 @@ POLL_INTERVAL = "300 seconds"
 
 
 def poll_round(places: DataFrame, service: WeatherService, topic: Topic, round_id: int,
-               units: str = "metric", tasks: int | None = None,
-               failures: Topic | None = None) -> None:
-    """Fetch every place once and publish the responses; failures go to ``failures``."""
+               landing: str, units: str = "metric", tasks: int | None = None,
+               failures: Topic | None = None) -> DataFrame:
+    """Fetch every place once, land the responses, then publish them.
+
+    The raw responses are written to ``landing/round=<id>`` before anything
+    reads them: a live service cannot be replayed, so a lost executor must
+    not cause a second, different fetch of what was already published.
+    Successful responses go to ``topic`` unchanged; failures (with the error)
+    to ``failures`` when given.  Returns the landed responses.
+    """
+    spark = places.sparkSession
     req = places.select(F.lit(None).cast("string").alias("q"), "lat", "lon",
                         F.lit(units).alias("units"))
-    got = fetch_current(req, service, tasks).cache()
-    try:
-        write_topic(got.filter(F.col("value").isNotNull()).select("value"), topic, round_id)
-        if failures is not None:
-            bad = got.filter(F.col("value").isNull()).select(
-                F.encode(F.to_json(F.struct("lat", "lon", "units", "url", "error")), "UTF-8")
-                .alias("value"))
-            write_topic(bad, failures, round_id)
-    finally:
-        got.unpersist()
+    path = f"{landing}/round={round_id}"
+    fetch_current(req, service, tasks).write.mode("overwrite").parquet(path)
+    got = spark.read.parquet(path)
+    write_topic(got.filter(F.col("value").isNotNull()).select("value"), topic, round_id)
+    if failures is not None:
+        bad = got.filter(F.col("value").isNull()).select(
+            F.encode(F.to_json(F.struct("lat", "lon", "units", "url", "error")), "UTF-8")
+            .alias("value"))
+        write_topic(bad, failures, round_id)
+    return got
 
 
 def weather_poll_stream(spark: SparkSession, load_places, service: WeatherService, topic: Topic,
-                        checkpoint: str, interval: str = POLL_INTERVAL,
+                        checkpoint: str, landing: str, interval: str = POLL_INTERVAL,
                         units: str = "metric") -> StreamingQuery:
     """Run a poll round every ``interval``; ``load_places()`` is re-read each round."""
     clock = spark.readStream.format("rate").option("rowsPerSecond", "1").load()
 
     def one_round(_: DataFrame, batch_id: int) -> None:
-        poll_round(load_places(), service, topic, batch_id, units)
+        poll_round(load_places(), service, topic, batch_id, landing, units)
 
     return (clock.writeStream.foreachBatch(one_round).option("checkpointLocation", checkpoint)
             .trigger(processingTime=interval).queryName("weather_poll").start())

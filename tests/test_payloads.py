@@ -150,3 +150,11 @@ def test_record_key_columns(spark, crafted):
     assert obs.validate_payloads(crafted).columns == [
         "topic", "partition", "offset", "valid", "reject_reason"]
     assert F is not None
+
+
+def test_surrounding_whitespace_and_trailing_text(spark):
+    rows = [("observations", 0, 0, None, b"\n  " + payload() + b"\r\n", None),
+            ("observations", 0, 1, None, payload() + b" trailing", None)]
+    got = {r["offset"]: r["valid"] for r in obs.validate_payloads(
+        spark.createDataFrame(rows, TOPIC_RECORD_DDL)).collect()}
+    assert got == {0: True, 1: False}

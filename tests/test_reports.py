@@ -130,3 +130,24 @@ def test_fetch_with_saved_responses_and_failures(spark, tmp_path):
     assert len(ok) == 2 and all(r["value"] for r in ok)
     assert [r for r in got if r["q"] == "Nowhere"][0]["error"]
     assert "units=metric" in [r for r in got if r["q"] == "Port d'Avelle"][0]["url"]
+
+
+def test_poll_round_lands_then_publishes(spark, tmp_path):
+    from nimbus.sources.topics import Topic, read_topic
+    from nimbus.streaming.poll import poll_round
+    service = svc.WeatherService(base=f"file://{tmp_path}/svc",
+                                 current_template="{base}/weather/{params}.json")
+    places = spark.createDataFrame([(1, "A", 10.5, 20.25), (2, "B", -3.0, 4.0)],
+                                   "location_id bigint, name string, lat double, lon double")
+    # A made-up saved response for the first place only; the second call fails.
+    body = json.dumps({"coord": {"lat": 10.5, "lon": 20.25}, "name": "A"})
+    folder = tmp_path / "svc" / "weather"
+    folder.mkdir(parents=True)
+    (folder / "lat=10.5&lon=20.25&units=metric.json").write_text(body)
+    topic = Topic(path=f"{tmp_path}/topic")
+    bad = Topic(path=f"{tmp_path}/failures", name="failures")
+    landed = poll_round(places, service, topic, 0, f"{tmp_path}/landing", failures=bad)
+    assert landed.count() == 2
+    got = read_topic(spark, topic).collect()
+    assert [r["value"].decode() for r in got] == [body]
+    assert read_topic(spark, bad).count() == 1
