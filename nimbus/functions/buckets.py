@@ -72,6 +72,16 @@ def evidence(outlook: Column, temp: Column, humidity: Column, windy: Column,
     }
 
 
+def raw_evidence(outlook: Column, temp: Column, humidity: Column, windy: Column) -> dict:
+    """The raw readings as text, matched against the categories as they are.
+
+    Numbers never equal a category, so their counts are 0; this reproduces a
+    classifier that skips discretisation.
+    """
+    return {"Outlook": outlook.cast("string"), "Temp": temp.cast("string"),
+            "Humidity": humidity.cast("string"), "Windy": windy.cast("string")}
+
+
 def bucket_columns(outlook: Column, temp: Column, humidity: Column, windy: Column,
                    spec: BucketSpec = DEFAULT_BUCKETS) -> list[Column]:
     """The four training features, named as in the training table."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nimbus.config import use_utc
-from nimbus.functions.buckets import evidence
+from nimbus.functions.buckets import evidence, raw_evidence
 from nimbus.operators import bayes as nb
 from nimbus.operators import forecasts as fc
 from nimbus.operators import observations as obs
@@ -80,12 +80,18 @@ def _readings(feed: DataFrame) -> DataFrame:
     return p.select(*RECORD_KEY, *obs.feature_readings(p))
 
 
-def scored_messages(feed: DataFrame, model: nb.NaiveBayesModel) -> DataFrame:
-    """One forecast message per valid record: readings plus the laplace posterior map."""
+def scored_messages(feed: DataFrame, model: nb.NaiveBayesModel, smoothing: str = nb.LAPLACE,
+                    bucketed: bool = True) -> DataFrame:
+    """One forecast message per valid record: readings plus the posterior map.
+
+    ``smoothing`` is ``laplace`` or ``add_one``; ``bucketed=False`` scores the
+    raw readings against the categories unchanged.
+    """
     r = _readings(feed)
-    ev = evidence(F.col("outlook"), F.col("temp"), F.col("humidity"), F.col("windy"))
-    post = F.col(f"_post_{nb.LAPLACE}")
-    return nb.add_scores(r, model, ev).select(
+    build = evidence if bucketed else raw_evidence
+    ev = build(F.col("outlook"), F.col("temp"), F.col("humidity"), F.col("windy"))
+    post = F.col(f"_post_{smoothing}")
+    return nb.add_scores(r, model, ev, (smoothing,)).select(
         *RECORD_KEY, "outlook", "temp", "humidity", "windy",
         nb.posterior_map(model, post).alias("forecast"), "date")
 
@@ -136,14 +142,16 @@ def publish_observations_stream(feed: DataFrame, out: Output, trigger: Trigger =
 
 
 def observation_forecast_stream(feed: DataFrame, model: nb.NaiveBayesModel, out: Output,
-                                rejects: Output, trigger: Trigger = Trigger()) -> list:
+                                rejects: Output, trigger: Trigger = Trigger(),
+                                smoothing: str = nb.LAPLACE, bucketed: bool = True) -> list:
     """Score every valid observation and publish one forecast message each.
 
     Scoring is a projection over literal model maps, so the stream is
     stateless and append-only.  Rejected records go to ``rejects``.
     """
     use_utc(feed.sparkSession)
-    return [_publish(scored_messages(feed, model), out, trigger, "observation_forecasts"),
+    msgs = scored_messages(feed, model, smoothing, bucketed)
+    return [_publish(msgs, out, trigger, "observation_forecasts"),
             quarantine(feed, rejects, trigger, "observation_forecast_rejects")]
 
 

@@ -175,3 +175,15 @@ def test_cross_validation_folds(spark, sf001):
     resub = sum(r["n"] for r in conf if r["actual"] == r["predicted"]) / labelled
     mean_acc = sum(r["accuracy"] for r in rows) / 5
     assert abs(mean_acc - resub) <= 0.03
+
+
+def test_unbucketed_readings_only_match_categories(spark, train):
+    from nimbus.functions.buckets import raw_evidence
+    model = nb.fit_model(train)
+    ev_df = spark.createDataFrame([("Rainy", 21.5, 83, 3.1)], "o string, t double, h bigint, w double")
+    ev = raw_evidence(F.col("o"), F.col("t"), F.col("h"), F.col("w"))
+    got = nb.add_scores(ev_df, model, ev).select(
+        nb.prob_of(model, F.col("_post_laplace"), "yes")).first()[0]
+    # Only Outlook matches a category; the three numbers are unseen values.
+    want = score(spark, model, [("Rainy", "x", "y", "z")])[0]["p"]
+    assert got == pytest.approx(want)
