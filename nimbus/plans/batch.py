@@ -20,6 +20,7 @@ from nimbus.operators import locations as loc
 from nimbus.operators import observations as obs
 from nimbus.operators import reports as rep
 from nimbus.sources.topics import Topic, read_topic, write_topic
+from nimbus.sources.training import read_training_csv
 from nimbus.sources.tables import (LOCATION_REQUESTS, OBSERVATION_FEED, PLACES, PROVIDER_FORECASTS,
                                    TRAINING_ROWS, WATCHLIST, read_table)
 
@@ -59,11 +60,27 @@ def land(df: DataFrame, path: str, partition_by: tuple = ()) -> DataFrame:
 
 # -- feed: validation and projections ------------------------------------------
 
-def validate_payloads(spark, tables_dir, quarantine: str | None = None):
-    """Validity of every feed record; rejected records are also kept in a quarantine table."""
+def validate_payloads(spark, tables_dir, path: str | None = None):
+    """Validity of every feed record, landed in one pass over the feed.
+
+    The table is partitioned by ``valid``; its ``valid=false`` partition is
+    the quarantine and keeps each rejected record's key, raw bytes and
+    arrival time next to the reason (valid rows carry no bytes).
+    """
     feed = _feed(spark, tables_dir)
-    land(obs.rejected_records(feed), quarantine or f"{run_dir(spark, 'quarantine')}/feed")
-    return obs.validate_payloads(feed)
+    c = obs.checked(feed)
+    bad = F.col("reject_reason").isNotNull()
+    table = c.select(*RECORD_KEY, F.col("reject_reason").isNull().alias("valid"),
+                     "reject_reason", F.when(bad, F.col("key")).alias("key"),
+                     F.when(bad, F.col("value")).alias("value"), "timestamp")
+    landed = land(table, path or f"{run_dir(spark, 'validate_payloads')}/table", ("valid",))
+    return landed.select(*RECORD_KEY, "valid", "reject_reason")
+
+
+def quarantined_records(spark, validation_path: str) -> DataFrame:
+    """The rejected records of a landed validation table (reads one partition)."""
+    return spark.read.parquet(validation_path).filter(~F.col("valid")).select(
+        *RECORD_KEY, "key", "value", "timestamp", "reject_reason")
 
 
 def parse_observations(spark, tables_dir):
@@ -141,12 +158,22 @@ def class_priors(spark, tables_dir):
     return nb.class_priors(_training(spark, tables_dir))
 
 
-def naive_bayes_fit(spark, tables_dir, path: str | None = None):
+def fit_and_save(train: DataFrame, path: str) -> DataFrame:
     """Fit the count model and save it; an unlabelled or empty table is rejected."""
-    train = _training(spark, tables_dir)
     if nb.labelled_rows(train).limit(1).count() == 0:
         raise nb.EmptyTrainingTable("the training table has no labelled rows")
-    return land(nb.fit(train), path or f"{run_dir(spark, 'naive_bayes_fit')}/model")
+    return land(nb.fit(train), path)
+
+
+def naive_bayes_fit(spark, tables_dir, path: str | None = None):
+    """Fit the count model from the landed training table and save it."""
+    return fit_and_save(_training(spark, tables_dir),
+                        path or f"{run_dir(spark, 'naive_bayes_fit')}/model")
+
+
+def naive_bayes_fit_csv(spark, csv_path: str, path: str) -> DataFrame:
+    """Fit the count model from a header CSV training file (all columns text) and save it."""
+    return fit_and_save(read_training_csv(spark, csv_path), path)
 
 
 def likelihood_table(spark, tables_dir):
