@@ -42,12 +42,13 @@ def _forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land(df: DataFrame, path: str, partition_by: tuple = ()) -> DataFrame:
-    """Write ``df`` as a Parquet table at ``path`` and return the table read back.
+    """Write ``df`` as a new Parquet table at ``path`` and return the table read back.
 
-    Reading the written table also cuts the lineage, so later use of the
-    result never recomputes the job.
+    The path must not exist yet (nothing is ever overwritten).  Reading the
+    written table also cuts the lineage, so later use of the result never
+    recomputes the job.
     """
-    w = df.write.mode("overwrite")
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nimbus.sources.files import write_once
 from nimbus.sources.tables import PROVIDER_FORECAST_DDL, TOPIC_RECORD_DDL
 
 KAFKA = "kafka"
@@ -100,8 +101,8 @@ def as_topic_records(messages: DataFrame, topic_name: str, batch_id: int = 0) ->
 def write_topic(messages: DataFrame, topic: Topic, batch_id: int = 0) -> None:
     """Write unkeyed messages (``value``, optional ``headers``) to a topic in one batch.
 
-    File topics append one folder per write, named by ``batch_id`` and
-    overwritten on retry, so a retried write replaces rather than adds.
+    File topics get one folder per write, named by ``batch_id``; a retry of
+    a write that already committed is skipped, so it never adds a copy.
     """
     if topic.format == KAFKA:
         cols = [F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary")]
@@ -109,5 +110,5 @@ def write_topic(messages: DataFrame, topic: Topic, batch_id: int = 0) -> None:
             cols.append(F.col("headers"))
         messages.select(*cols).write.format(KAFKA).options(**topic.options).save()
         return
-    (as_topic_records(messages, topic.name, batch_id).write.mode("overwrite")
-     .format(topic.format).save(f"{topic.path}/batch={batch_id}"))
+    write_once(as_topic_records(messages, topic.name, batch_id), f"{topic.path}/batch={batch_id}",
+               topic.format)

@@ -23,6 +23,7 @@ from nimbus.operators import bayes as nb
 from nimbus.operators import forecasts as fc
 from nimbus.operators import observations as obs
 from nimbus.operators.history import utc_date
+from nimbus.sources.files import write_once
 from nimbus.sources.topics import KAFKA, Topic, read_topic_stream
 from nimbus.streaming import upsert
 
@@ -168,17 +169,17 @@ def refit_per_batch_stream(feed: DataFrame, load_training, out: Output, rejects:
     """Score each micro-batch with a model fitted from the training table as it is now.
 
     ``load_training()`` returns the training DataFrame; it is called once per
-    micro-batch.  Each batch is written to its own folder named by batch id
-    and overwritten on retry, so a retried batch leaves exactly one row per
-    record.
+    micro-batch.  Each batch is written to its own folder named by batch id;
+    a retry of a batch that already committed is skipped, so every record
+    has exactly one row.
     """
     use_utc(feed.sparkSession)
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         model = nb.fit_model(load_training())
         msgs = message_value(scored_messages(batch, model))
-        (msgs.withColumn("key", F.lit(None).cast("binary")).write.mode("overwrite")
-         .format(out.format).save(f"{out.path}/batch={batch_id}"))
+        write_once(msgs.withColumn("key", F.lit(None).cast("binary")),
+                   f"{out.path}/batch={batch_id}", out.format)
 
     w = (feed.writeStream.foreachBatch(score_batch)
          .option("checkpointLocation", out.checkpoint).queryName("refit_per_batch"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from nimbus.sources.files import write_once
 from nimbus.sources.service import WeatherService, fetch_current
 from nimbus.sources.topics import Topic, write_topic
 
@@ -35,7 +36,7 @@ def poll_round(places: DataFrame, service: WeatherService, topic: Topic, round_i
     req = places.select(F.lit(None).cast("string").alias("q"), "lat", "lon",
                         F.lit(units).alias("units"))
     path = f"{landing}/round={round_id}"
-    fetch_current(req, service, tasks).write.mode("overwrite").parquet(path)
+    write_once(fetch_current(req, service, tasks), path)
     got = spark.read.parquet(path)
     write_topic(got.filter(F.col("value").isNotNull()).select("value"), topic, round_id)
     if failures is not None:

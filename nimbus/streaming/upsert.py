@@ -2,8 +2,8 @@
 
 A stateful aggregation in update mode emits, per micro-batch, the keys whose
 value changed.  Each batch's changes are written to their own folder named by
-the batch id (overwritten when a batch is retried, so a retry replaces and
-never adds).  Reading merges: per key, the row of the highest batch id wins.
+the batch id; a retry of a batch whose write already committed is skipped,
+so a retry never adds a second copy.  Reading merges: per key, the row of the highest batch id wins.
 Because the stream's state already holds the best row per key, the newest
 change of a key is its current row.
 
@@ -20,6 +20,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nimbus.sources.files import write_once
+
 CHANGES = "changes"
 SNAPSHOTS = "snapshots"
 
@@ -27,7 +29,7 @@ SNAPSHOTS = "snapshots"
 def write_changes(path: str, fmt: str = "parquet"):
     """A ``foreachBatch`` function writing one batch's changed rows."""
     def _write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(f"{path}/{CHANGES}/batch={batch_id}")
+        write_once(batch, f"{path}/{CHANGES}/batch={batch_id}", fmt)
     return _write
 
 
@@ -56,5 +58,5 @@ def compact(spark: SparkSession, path: str, keys: list, fmt: str = "parquet") ->
     """Snapshot the current rows; returns the last batch id the snapshot covers."""
     upto = spark.read.format(fmt).load(f"{path}/{CHANGES}").select(F.max("batch")).first()[0]
     current = read_current(spark, path, keys, fmt)
-    current.write.mode("overwrite").format(fmt).save(f"{path}/{SNAPSHOTS}/upto={upto}")
+    write_once(current, f"{path}/{SNAPSHOTS}/upto={upto}", fmt)
     return int(upto)

@@ -18,7 +18,7 @@ def land(df, dest, legs=2, key=("topic", "partition", "offset")):
     """Yield after landing each leg of ``df`` as several files in ``dest``."""
     for leg in range(legs):
         part = df.filter(F.pmod(F.xxhash64(*key), F.lit(legs)) == leg)
-        part.repartition(3).write.mode("overwrite").parquet(f"{dest}/leg={leg}")
+        part.repartition(3).write.parquet(f"{dest}/leg={leg}")
         yield leg
 
 
@@ -213,3 +213,20 @@ def test_training_csv_keeps_text(spark, tmp_path):
                     "Rainy ,Mild,Normal,t,yes\r\n")
     got = [tuple(r) for r in read_training_csv(spark, str(path)).collect()]
     assert got == [("Sunny", "Hot", "High", "f", "no"), ("Rainy ", "Mild", "Normal", "t", "yes")]
+
+
+def test_batch_keyed_writes_never_duplicate(spark, tmp_path):
+    from nimbus.sources.files import committed, write_once
+    path = f"{tmp_path}/batch=7"
+    assert write_once(spark.range(5), path)
+    assert committed(spark, path)
+    assert not write_once(spark.range(100), path)
+    assert spark.read.parquet(path).count() == 5
+
+
+def test_land_refuses_an_existing_path(spark, tmp_path):
+    from nimbus.plans.batch import land
+    land(spark.range(3), f"{tmp_path}/t")
+    with pytest.raises(Exception):
+        land(spark.range(3), f"{tmp_path}/t")
+    assert spark.read.parquet(f"{tmp_path}/t").count() == 3
