@@ -14,10 +14,11 @@ from tests import compare
 NOW = jobs.Trigger(available_now=True)
 
 
-def land(df, dest, legs=2, key=("topic", "partition", "offset")):
-    """Yield after landing each leg of ``df`` as several files in ``dest``."""
-    for leg in range(legs):
-        part = df.filter(F.pmod(F.xxhash64(*key), F.lit(legs)) == leg)
+def land(df, dest, clock="timestamp"):
+    """Yield after landing each of two legs of ``df`` (earlier arrivals first) in ``dest``."""
+    c = F.col(clock).cast("double")
+    mid = df.select(((F.min(c) + F.max(c)) / 2).alias("m")).first()[0]
+    for leg, part in enumerate((df.filter(c < mid), df.filter(~(c < mid) | c.isNull()))):
         part.repartition(3).write.parquet(f"{dest}/leg={leg}")
         yield leg
 
@@ -146,7 +147,7 @@ def test_hourly_outlook_stream_drops_repeated_landings(spark, tiny, tmp_path):
     pf = spark.read.parquet(f"{tiny}/provider_forecasts.parquet")
     doubled = pf.unionByName(pf)
     o = out(tmp_path, "outlook")
-    for _ in land(doubled, f"{tmp_path}/landing", key=("fetch_id",)):
+    for _ in land(doubled, f"{tmp_path}/landing", clock="fetched_at"):
         drain(jobs.hourly_outlook_stream(
             read_forecast_stream(spark, f"{tmp_path}/landing", max_files_per_trigger=2), model, o,
             NOW))
