@@ -494,13 +494,19 @@ SELECT CAST(lead_hours AS INTEGER) AS lead_hours, count(*) AS pairs,
   avg(CASE WHEN fmain = details THEN 1.0 ELSE 0.0 END) AS condition_hit
 FROM pairs GROUP BY lead_hours"""
 
-# Hourly entries 1..120 of the current forecast, scored with the laplace model.
-OUTLOOK_CTE = f"""{FORECASTS_CTE}, {LABELLED_MODEL_CTE},
+def scored_slots_cte(source: str, key: str) -> str:
+    """Hourly entries 1..120 of each ``source`` response, scored with the laplace model.
+
+    ``key`` names the response's identifying columns (comma-separated).
+    """
+    k = [c.strip() for c in key.split(",")]
+    on = " AND ".join(f"{{a}}.{c} = {{b}}.{c}" for c in k)
+    return f"""{FORECASTS_CTE}, {LABELLED_MODEL_CTE},
 slots AS (
-  SELECT lat, lon, timezone, unnest(hourly[2:121]) AS h,
-    unnest(generate_series(1, len(hourly[2:121]))) AS slot FROM latest_fc),
+  SELECT {key}, lat, lon, timezone, unnest(hourly[2:121]) AS h,
+    unnest(generate_series(1, len(hourly[2:121]))) AS slot FROM {source}),
 raw AS (
-  SELECT lat, lon, timezone, CAST(slot AS INTEGER) AS slot, h.dt AS dt,
+  SELECT {key}, lat, lon, timezone, CAST(slot AS INTEGER) AS slot, h.dt AS dt,
     h.weather[1].main AS outlook, h.temp AS temp, h.humidity AS humidity,
     h.wind_speed AS wind_speed FROM slots),
 b AS (
@@ -515,34 +521,38 @@ b AS (
     CASE WHEN wind_speed IS NULL THEN NULL WHEN wind_speed >= 8 THEN 't' ELSE 'f' END AS f_windy
   FROM raw),
 ev AS (
-  SELECT lat, lon, slot, 'Outlook' AS feature, f_outlook AS value FROM b
-  UNION ALL SELECT lat, lon, slot, 'Temp', f_temp FROM b
-  UNION ALL SELECT lat, lon, slot, 'Humidity', f_humidity FROM b
-  UNION ALL SELECT lat, lon, slot, 'Windy', f_windy FROM b),
+  SELECT {key}, slot, 'Outlook' AS feature, f_outlook AS value FROM b
+  UNION ALL SELECT {key}, slot, 'Temp', f_temp FROM b
+  UNION ALL SELECT {key}, slot, 'Humidity', f_humidity FROM b
+  UNION ALL SELECT {key}, slot, 'Windy', f_windy FROM b),
 nlk AS (SELECT DISTINCT feature, label, n_label, k FROM model),
 lik AS (
-  SELECT e.lat, e.lon, e.slot, nlk.label,
+  SELECT {", ".join("e." + c for c in k)}, e.slot, nlk.label,
     ln((coalesce(m.n, 0) + 1) / (nlk.n_label + nlk.k)) AS ll
   FROM ev e JOIN nlk ON nlk.feature = e.feature
   LEFT JOIN model m ON m.feature = e.feature AND m.value = e.value AND m.label = nlk.label
   WHERE e.value IS NOT NULL),
 sc AS (
-  SELECT b.lat, b.lon, b.slot, l.label,
+  SELECT {", ".join("b." + c for c in k)}, b.slot, l.label,
     ln(l.n_c / (SELECT count(*) FROM labelled)) + coalesce(sum(lik.ll), 0) AS s
   FROM b CROSS JOIN labels l
-  LEFT JOIN lik ON lik.lat = b.lat AND lik.lon = b.lon AND lik.slot = b.slot
-    AND lik.label = l.label
-  GROUP BY b.lat, b.lon, b.slot, l.label, l.n_c),
-mx AS (SELECT *, max(s) OVER (PARTITION BY lat, lon, slot) AS m FROM sc),
-post AS (SELECT *, exp(s - m) / sum(exp(s - m)) OVER (PARTITION BY lat, lon, slot) AS p,
+  LEFT JOIN lik ON {on.format(a="lik", b="b")} AND lik.slot = b.slot AND lik.label = l.label
+  GROUP BY {", ".join("b." + c for c in k)}, b.slot, l.label, l.n_c),
+mx AS (SELECT *, max(s) OVER (PARTITION BY {key}, slot) AS m FROM sc),
+post AS (SELECT *, exp(s - m) / sum(exp(s - m)) OVER (PARTITION BY {key}, slot) AS p,
            dense_rank() OVER (ORDER BY label) AS rank FROM mx),
-pick AS (SELECT lat, lon, slot, arg_max(label, (p, -rank)) AS prediction,
+pick AS (SELECT {key}, slot, arg_max(label, (p, -rank)) AS prediction,
            max(CASE WHEN label = 'yes' THEN p END) AS p_yes
-         FROM post GROUP BY lat, lon, slot),
+         FROM post GROUP BY {key}, slot),
 outlook AS (
-  SELECT b.lat, b.lon, b.slot, b.dt, b.outlook, b.temp, b.humidity, b.wind_speed,
+  SELECT {", ".join("b." + c for c in k if c not in ("lat", "lon"))}{"," if [c for c in k if c not in ("lat", "lon")] else ""}
+    b.lat, b.lon, b.slot, b.dt, b.outlook, b.temp, b.humidity, b.wind_speed,
     pick.p_yes, pick.prediction, b.timezone
-  FROM b JOIN pick ON pick.lat = b.lat AND pick.lon = b.lon AND pick.slot = b.slot)"""
+  FROM b JOIN pick ON {on.format(a="pick", b="b")} AND pick.slot = b.slot)"""
+
+
+# Hourly entries 1..120 of the current forecast per coordinate.
+OUTLOOK_CTE = scored_slots_cte("latest_fc", "lat, lon")
 
 HOURLY_OUTLOOK = f"""WITH {OUTLOOK_CTE}
 SELECT lat, lon, slot, dt, outlook, temp, humidity, wind_speed, p_yes, prediction FROM outlook"""
@@ -554,3 +564,63 @@ d AS (SELECT *, CASE WHEN timezone IN (SELECT name FROM zones)
 SELECT lat, lon, date, count(*) AS hours, count(*) FILTER (WHERE prediction = 'yes') AS yes_hours,
   max(p_yes) AS max_p_yes, avg(p_yes) AS mean_p_yes
 FROM d GROUP BY lat, lon, date"""
+
+HOURLY_OUTLOOK_STREAM = f"""WITH {scored_slots_cte("fcd", "fetch_id")}
+SELECT fetch_id, slot, lat, lon, dt, p_yes, prediction FROM outlook"""
+
+# Streams drained over the whole feed equal these batch statements.
+_MESSAGE = "topic, \"partition\", \"offset\", outlook, temp, humidity, windy"
+
+OBSERVATION_FORECAST_STREAM = EVIDENCE_CTE + f""",
+fmap AS (SELECT topic, "partition", "offset", map(list(label ORDER BY label),
+                                                list(p ORDER BY label)) AS forecast
+         FROM post GROUP BY topic, "partition", "offset"),
+msg AS (SELECT b.topic, b."partition", b."offset", b.outlook, b.temp, b.humidity, b.windy,
+          f.forecast, CAST(o.dt AS VARCHAR) AS date
+        FROM bucketed b JOIN fmap f ON f.topic = b.topic AND f."partition" = b."partition"
+          AND f."offset" = b."offset"
+        JOIN obs o ON o.topic = b.topic AND o."partition" = b."partition"
+          AND o."offset" = b."offset")
+SELECT {_MESSAGE}, forecast, date FROM msg"""
+
+REFIT_PER_BATCH_STREAM = OBSERVATION_FORECAST_STREAM
+
+PRIOR_FORECAST_STREAM = f"""WITH {CHECKED_FEED_CTE}, {LABELLED_MODEL_CTE},
+pmap AS (SELECT map(list(label ORDER BY label),
+                    list(n_c / (SELECT count(*) FROM labelled) ORDER BY label)) AS forecast
+         FROM labels)
+SELECT topic, "partition", "offset", details AS outlook, temp, humidity, speed AS windy,
+  (SELECT forecast FROM pmap) AS forecast, CAST(dt AS VARCHAR) AS date
+FROM obs"""
+
+_ARCHIVE = """topic, "partition", "offset", lat, lon, name, country, dt,
+  CAST(to_timestamp(dt) AT TIME ZONE 'UTC' AS DATE) AS date, details AS outlook, icon, temp,
+  feels_like, temp_min, temp_max, humidity, speed AS wind_speed, sunrise, sunset"""
+
+OBSERVATION_ARCHIVE_STREAM = f"""WITH {CHECKED_FEED_CTE}
+SELECT {_ARCHIVE} FROM obs"""
+
+ARCHIVE_DATE_RANGE = f"""WITH {CHECKED_FEED_CTE},
+a AS (SELECT {_ARCHIVE} FROM obs)
+SELECT * FROM a WHERE date BETWEEN DATE '2026-03-08' AND DATE '2026-03-14'"""
+
+_DEDUP = """topic, "partition", "offset", lat, lon, dt, name, temp, feels_like, temp_min,
+  temp_max, humidity, details, icon, speed"""
+
+OBSERVATION_DEDUP = f"""WITH {CHECKED_FEED_CTE}
+SELECT {_DEDUP} FROM dedup"""
+
+OBSERVATION_DEDUP_STREAM = OBSERVATION_DEDUP
+
+LATEST_CONDITIONS_STREAM = LATEST_CONDITIONS
+
+HOURLY_OBSERVATION_WINDOWS = f"""WITH {CHECKED_FEED_CTE},
+w AS (SELECT *, to_timestamp(dt - dt % 3600) AS window_start FROM located)
+SELECT lat, lon, window_start, window_start + INTERVAL 1 HOUR AS window_end,
+  count(*) AS records, avg(temp) AS mean_temp, max(speed) AS max_speed
+FROM w GROUP BY lat, lon, window_start"""
+
+PUBLISH_OBSERVATIONS = f"""WITH {CHECKED_FEED_CTE},
+v AS (SELECT r.value FROM raw r JOIN checked c ON c.topic = r.topic
+        AND c."partition" = r."partition" AND c."offset" = r."offset" WHERE c.valid)
+SELECT CAST(NULL AS BLOB) AS key, value FROM v"""
