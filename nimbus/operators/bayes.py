@@ -223,16 +223,7 @@ def compile_model(model_table: DataFrame, priors: DataFrame, features=FEATURES,
     if len(rows) > max_rows:
         raise ValueError(f"model has more than {max_rows} rows; too large to compile")
     class_rows = priors.limit(max_rows + 1).collect()
-    labels = sorted(r["label"] for r in class_rows)
-    if not labels:
-        raise EmptyTrainingTable("the training table has no labelled rows")
-    idx = {c: i for i, c in enumerate(labels)}
-    counts: dict = {f: {} for f in features}
-    for r in rows:
-        ns = counts.setdefault(r["feature"], {}).setdefault(r["value"], [0] * len(labels))
-        ns[idx[r["label"]]] = int(r["n"])
-    return NaiveBayesModel(labels, {r["label"]: int(r["n"]) for r in class_rows},
-                           list(features), counts)
+    return _model_from_rows(rows, class_rows, features)
 
 
 def prob_of(model: NaiveBayesModel, probs: Column, label: str) -> Column:
@@ -418,3 +409,100 @@ def training_profile(train: DataFrame, vocabulary: dict = TRAINING_VOCABULARY) -
         expected = F.when(F.col("column") == c, F.coalesce(F.col("value").isin(*vals),
                                                           F.lit(False))).otherwise(expected)
     return counts.select("column", "value", "n", expected.alias("expected"))
+
+
+# -- scoring without compiling: for models above the compile bound ------------------
+
+def _label_arrays(model_table: DataFrame) -> DataFrame:
+    """Per (feature, value): log-likelihood arrays over the labels in label order."""
+    e = model_table.groupBy("feature", "value").agg(
+        F.array_sort(F.collect_list(F.struct("label", "n", "n_label", "k"))).alias("e"))
+    return e.select(
+        "feature", "value",
+        F.transform("e", lambda x: F.log(F.try_divide(x["n"] + 1, x["n_label"] + x["k"])))
+        .alias(f"ll_{LAPLACE}"),
+        F.transform("e", lambda x: F.log(F.try_divide(x["n"] + 1, x["n_label"])))
+        .alias(f"ll_{ADD_ONE}"))
+
+
+def _unseen_arrays(model_table: DataFrame) -> DataFrame:
+    """Per feature: log-likelihood arrays of a value never seen with any label."""
+    per = model_table.groupBy("feature", "label").agg(F.first("n_label").alias("n_label"),
+                                                      F.first("k").alias("k"))
+    e = per.groupBy("feature").agg(
+        F.array_sort(F.collect_list(F.struct("label", "n_label", "k"))).alias("e"))
+    return e.select(
+        "feature",
+        F.transform("e", lambda x: F.log(F.try_divide(F.lit(1), x["n_label"] + x["k"])))
+        .alias(f"unseen_{LAPLACE}"),
+        F.transform("e", lambda x: F.log(F.try_divide(F.lit(1), x["n_label"])))
+        .alias(f"unseen_{ADD_ONE}"))
+
+
+def add_scores_by_join(df: DataFrame, key: list, ev: dict, model_table: DataFrame,
+                       priors: DataFrame, rules: tuple = (LAPLACE,)) -> DataFrame:
+    """Same columns as :func:`add_scores` plus ``_labels``, computed with joins.
+
+    Each record's non-null evidence becomes (key, feature, value) rows joined
+    to the per-value log-likelihood arrays, summed per record and joined back
+    by ``key`` (which must identify a record).  Exact for any model size; it
+    shuffles the evidence, so it is only used above the compile bound.
+    """
+    labels = priors.select(F.sort_array(F.collect_list("label"))).scalar()
+    log_prior = (priors.agg(F.array_sort(F.collect_list(F.struct("label", "n"))).alias("e"),
+                            F.sum("n").alias("t"))
+                 .select(F.transform("e", lambda x: F.log(x["n"] / F.col("t")))).scalar())
+    long = df.select(*key, F.inline(F.array(*[
+        F.struct(F.lit(f).alias("feature"), c.cast("string").alias("value"))
+        for f, c in ev.items()]))).filter(F.col("value").isNotNull())
+    j = (long.join(_label_arrays(model_table), ["feature", "value"], "left")
+         .join(_unseen_arrays(model_table), ["feature"], "inner"))
+    sums = j.groupBy(*key).agg(*[
+        F.collect_list(F.coalesce(F.col(f"ll_{r}"), F.col(f"unseen_{r}"))).alias(f"_terms_{r}")
+        for r in rules])
+    # Scalar subqueries may not sit inside higher-order functions, so the
+    # labels and log priors are projected as columns first.
+    scored = df.join(sums, key, "left").select(
+        "*", labels.alias("_labels"), log_prior.alias("_log_prior"))
+    ls = {}
+    for r in rules:
+        terms = F.coalesce(F.col(f"_terms_{r}"), F.array())
+        ls[r] = F.aggregate(terms, F.col("_log_prior"),
+                            lambda acc, t: F.zip_with(acc, t, lambda a, b: a + b))
+    staged = scored.select(*df.columns, "_labels", *[ls[r].alias(f"_ls_{r}") for r in rules])
+    return staged.select("*", *[posterior(F.col(f"_ls_{r}")).alias(f"_post_{r}") for r in rules])
+
+
+def scored(df: DataFrame, key: list, ev: dict, train: DataFrame, rules: tuple = (LAPLACE,),
+           features=FEATURES, label: str = LABEL, max_rows: int = MAX_MODEL_ROWS) -> DataFrame:
+    """Add ``_labels``, ``_ls_<rule>`` and ``_post_<rule>`` to ``df``, fitting on ``train``.
+
+    A model of at most ``max_rows`` rows is compiled into the projection;
+    a larger one is scored exactly by :func:`add_scores_by_join`.
+    """
+    model_table = fit(train, features, label)
+    pri = class_priors(train, label)
+    rows = model_table.limit(max_rows + 1).collect()
+    if len(rows) <= max_rows:
+        model = _model_from_rows(rows, pri.collect(), features)
+        return add_scores(df, model, ev, rules).withColumn("_labels", model.labels_column())
+    return add_scores_by_join(df, key, ev, model_table, pri, rules)
+
+
+def _model_from_rows(rows, class_rows, features) -> NaiveBayesModel:
+    labels = sorted(r["label"] for r in class_rows)
+    if not labels:
+        raise EmptyTrainingTable("the training table has no labelled rows")
+    idx = {c: i for i, c in enumerate(labels)}
+    counts: dict = {f: {} for f in features}
+    for r in rows:
+        ns = counts.setdefault(r["feature"], {}).setdefault(r["value"], [0] * len(labels))
+        ns[idx[r["label"]]] = int(r["n"])
+    return NaiveBayesModel(labels, {r["label"]: int(r["n"]) for r in class_rows},
+                           list(features), counts)
+
+
+def prob_of_label(labels: Column, probs: Column, label: str) -> Column:
+    """Probability of ``label`` from aligned label and probability arrays (null if absent)."""
+    pos = F.array_position(labels, F.lit(label))
+    return F.when(pos > 0, F.get(probs, (pos - 1).cast("int")))

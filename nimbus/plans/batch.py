@@ -198,23 +198,28 @@ def evidence_likelihoods(spark, tables_dir):
     return nb.evidence_likelihoods(r, ev, model, RECORD_KEY)
 
 
-def class_scores(spark, tables_dir):
-    model = fitted_model(spark, tables_dir)
+def class_scores(spark, tables_dir, max_model_rows: int = nb.MAX_MODEL_ROWS):
     r, ev = _bucketed(spark, tables_dir)
-    return nb.class_scores(r, ev, model, RECORD_KEY)
+    s = nb.scored(r, RECORD_KEY, ev, _training(spark, tables_dir), max_rows=max_model_rows)
+    z = s.select(*RECORD_KEY, F.explode(F.arrays_zip(
+        F.col("_labels").alias("label"), F.col(f"_ls_{nb.LAPLACE}").alias("log_score"))).alias("z"))
+    return z.select(*RECORD_KEY, F.col("z")["label"].alias("label"),
+                    F.exp(F.col("z")["log_score"]).alias("score"),
+                    F.col("z")["log_score"].alias("log_score"))
 
 
-def observation_posterior(spark, tables_dir):
-    model = fitted_model(spark, tables_dir)
+def observation_posterior(spark, tables_dir, max_model_rows: int = nb.MAX_MODEL_ROWS):
     r, ev = _bucketed(spark, tables_dir)
-    scored = nb.add_scores(r, model, ev, (nb.LAPLACE, nb.ADD_ONE))
+    s = nb.scored(r, RECORD_KEY, ev, _training(spark, tables_dir), (nb.LAPLACE, nb.ADD_ONE),
+                  max_rows=max_model_rows)
+    labels = F.col("_labels")
     post = F.col(f"_post_{nb.LAPLACE}")
     post_add = F.col(f"_post_{nb.ADD_ONE}")
-    return scored.select(*RECORD_KEY, "outlook", "temp", "humidity", "windy",
-                         nb.prob_of(model, post, "yes").alias("p_yes"),
-                         nb.prob_of(model, post, "no").alias("p_no"),
-                         nb.prob_of(model, post_add, "yes").alias("p_yes_add_one"),
-                         nb.argmax_label(model, post).alias("prediction"))
+    return s.select(*RECORD_KEY, "outlook", "temp", "humidity", "windy",
+                    nb.prob_of_label(labels, post, "yes").alias("p_yes"),
+                    nb.prob_of_label(labels, post, "no").alias("p_no"),
+                    nb.prob_of_label(labels, post_add, "yes").alias("p_yes_add_one"),
+                    nb.argmax_of(labels, post).alias("prediction"))
 
 
 def classifier_confusion(spark, tables_dir):
@@ -258,9 +263,14 @@ def forecast_payload_check(spark, tables_dir, quarantine: str | None = None):
     return checks
 
 
-def _outlook_with_zone(spark, tables_dir):
-    model = fitted_model(spark, tables_dir)
-    return fc.hourly_outlook(latest_forecasts(spark, tables_dir), model)
+def _outlook_with_zone(spark, tables_dir, max_model_rows: int = nb.MAX_MODEL_ROWS):
+    slots = fc.hourly_slots(latest_forecasts(spark, tables_dir))
+    ev = evidence(F.col("outlook"), F.col("temp"), F.col("humidity"), F.col("wind_speed"))
+    s = nb.scored(slots, ["lat", "lon", "slot"], ev, _training(spark, tables_dir),
+                  max_rows=max_model_rows)
+    labels, post = F.col("_labels"), F.col(f"_post_{nb.LAPLACE}")
+    return s.select(*slots.columns, nb.prob_of_label(labels, post, "yes").alias("p_yes"),
+                    nb.argmax_of(labels, post).alias("prediction"))
 
 
 def hourly_outlook(spark, tables_dir, path: str | None = None):

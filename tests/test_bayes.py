@@ -187,3 +187,21 @@ def test_unbucketed_readings_only_match_categories(spark, train):
     # Only Outlook matches a category; the three numbers are unseen values.
     want = score(spark, model, [("Rainy", "x", "y", "z")])[0]["p"]
     assert got == pytest.approx(want)
+
+
+@pytest.mark.parametrize("job", ["observation_posterior", "class_scores"])
+def test_join_scoring_equals_compiled_scoring(spark, sf001, job):
+    from nimbus.plans import batch
+    from tests import compare
+    compiled = getattr(batch, job)(spark, sf001)
+    joined = getattr(batch, job)(spark, sf001, max_model_rows=0)
+    assert "Exchange" in joined._jdf.queryExecution().executedPlan().toString()
+    assert compare.same(compare.spark_rows(compiled), compare.spark_rows(joined))
+
+
+def test_join_scoring_outlook(spark, tiny):
+    from nimbus.plans import batch
+    from tests import compare
+    a = batch._outlook_with_zone(spark, tiny)
+    b = batch._outlook_with_zone(spark, tiny, max_model_rows=0)
+    assert compare.same(compare.spark_rows(a), compare.spark_rows(b))
