@@ -282,14 +282,18 @@ def class_scores(records: DataFrame, ev: dict, model: NaiveBayesModel, key: list
                     F.col("z")["log_score"].alias("log_score"))
 
 
-def confusion(train: DataFrame, features=FEATURES, label: str = LABEL) -> DataFrame:
-    """Resubstitution confusion counts: every labelled row scored with its own features."""
-    model = fit_model(train, features, label)
+def confusion(train: DataFrame, features=FEATURES, label: str = LABEL,
+              max_rows: int = MAX_MODEL_ROWS) -> DataFrame:
+    """Resubstitution confusion counts: every labelled row scored with its own features.
+
+    Rows get a positional id only to be told apart by the join-based scorer
+    that large models use.
+    """
     ev = {f: F.col(f).cast("string") for f in features}
-    rows = labelled_rows(train, label)
-    scored = add_scores(rows, model, ev)
-    pred = argmax_label(model, F.col(f"_post_{LAPLACE}"))
-    return (scored.select(F.col(label).alias("actual"), pred.alias("predicted"))
+    rows = labelled_rows(train, label).withColumn("_rid", F.monotonically_increasing_id())
+    s = scored(rows, ["_rid"], ev, train, features=features, label=label, max_rows=max_rows)
+    pred = argmax_of(F.col("_labels"), F.col(f"_post_{LAPLACE}"))
+    return (s.select(F.col(label).alias("actual"), pred.alias("predicted"))
             .groupBy("actual", "predicted").agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -506,3 +510,23 @@ def prob_of_label(labels: Column, probs: Column, label: str) -> Column:
     """Probability of ``label`` from aligned label and probability arrays (null if absent)."""
     pos = F.array_position(labels, F.lit(label))
     return F.when(pos > 0, F.get(probs, (pos - 1).cast("int")))
+
+
+def evidence_likelihoods_by_join(records: DataFrame, ev: dict, model_table: DataFrame,
+                                 key: list) -> DataFrame:
+    """:func:`evidence_likelihoods` computed with joins, for models of any size.
+
+    Each non-null evidence value is paired with every label of its feature
+    (a fan-out bounded by the number of labels) and its count looked up, 0
+    when the value was never seen with that label.
+    """
+    long = records.select(*key, F.inline(F.array(*[
+        F.struct(F.lit(f).alias("feature"), c.cast("string").alias("value"))
+        for f, c in ev.items()]))).filter(F.col("value").isNotNull())
+    per_label = model_table.select("feature", "label", "n_label", "k").distinct()
+    counts = model_table.select("feature", "value", "label", "n")
+    j = (long.join(per_label, ["feature"])
+         .join(counts, ["feature", "value", "label"], "left"))
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
+    return j.select(*key, "label", "feature", "value", n.alias("n"),
+                    F.try_divide(n + 1, F.col("n_label") + F.col("k")).alias("likelihood"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbus.config import run_dir, spread, use_utc
+from nimbus.config import has_at_most, run_dir, spread, use_utc
 from nimbus.functions.buckets import evidence
 from nimbus.operators import bayes as nb
 from nimbus.operators import forecasts as fc
@@ -192,10 +192,14 @@ def _bucketed(spark, tables_dir):
     return r, ev
 
 
-def evidence_likelihoods(spark, tables_dir):
-    model = fitted_model(spark, tables_dir)
+def evidence_likelihoods(spark, tables_dir, max_model_rows: int = nb.MAX_MODEL_ROWS):
+    train = _training(spark, tables_dir)
     r, ev = _bucketed(spark, tables_dir)
-    return nb.evidence_likelihoods(r, ev, model, RECORD_KEY)
+    model_table = nb.fit(train)
+    if has_at_most(model_table, max_model_rows):
+        model = nb.compile_model(model_table, nb.class_priors(train), max_rows=max_model_rows)
+        return nb.evidence_likelihoods(r, ev, model, RECORD_KEY)
+    return nb.evidence_likelihoods_by_join(r, ev, model_table, RECORD_KEY)
 
 
 def class_scores(spark, tables_dir, max_model_rows: int = nb.MAX_MODEL_ROWS):
@@ -222,8 +226,8 @@ def observation_posterior(spark, tables_dir, max_model_rows: int = nb.MAX_MODEL_
                     nb.argmax_of(labels, post).alias("prediction"))
 
 
-def classifier_confusion(spark, tables_dir):
-    return nb.confusion(_training(spark, tables_dir))
+def classifier_confusion(spark, tables_dir, max_model_rows: int = nb.MAX_MODEL_ROWS):
+    return nb.confusion(_training(spark, tables_dir), max_rows=max_model_rows)
 
 
 def classifier_cross_validation(spark, tables_dir):

@@ -205,3 +205,12 @@ def test_join_scoring_outlook(spark, tiny):
     a = batch._outlook_with_zone(spark, tiny)
     b = batch._outlook_with_zone(spark, tiny, max_model_rows=0)
     assert compare.same(compare.spark_rows(a), compare.spark_rows(b))
+
+
+@pytest.mark.parametrize("job", ["evidence_likelihoods", "classifier_confusion"])
+def test_join_paths_equal_compiled(spark, tiny, job):
+    from nimbus.plans import batch
+    from tests import compare
+    a = getattr(batch, job)(spark, tiny)
+    b = getattr(batch, job)(spark, tiny, max_model_rows=0)
+    assert compare.same(compare.spark_rows(a), compare.spark_rows(b))
