@@ -176,8 +176,13 @@ def refit_per_batch_stream(feed: DataFrame, load_training, out: Output, rejects:
     use_utc(feed.sparkSession)
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        model = nb.fit_model(load_training())
-        msgs = message_value(scored_messages(batch, model))
+        r = _readings(batch)
+        ev = evidence(F.col("outlook"), F.col("temp"), F.col("humidity"), F.col("windy"))
+        # Compiled scoring for a vocabulary-sized model, joins for a larger one.
+        s = nb.scored(r, RECORD_KEY, ev, load_training())
+        forecast = F.map_from_arrays(F.col("_labels"), F.col(f"_post_{nb.LAPLACE}"))
+        msgs = message_value(s.select(*RECORD_KEY, "outlook", "temp", "humidity", "windy",
+                                      forecast.alias("forecast"), "date"))
         write_once(msgs.withColumn("key", F.lit(None).cast("binary")),
                    f"{out.path}/batch={batch_id}", out.format)
 
