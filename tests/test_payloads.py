@@ -158,3 +158,35 @@ def test_surrounding_whitespace_and_trailing_text(spark):
     got = {r["offset"]: r["valid"] for r in obs.validate_payloads(
         spark.createDataFrame(rows, TOPIC_RECORD_DDL)).collect()}
     assert got == {0: True, 1: False}
+
+
+def _python_parse(value: bytes):
+    s = value.decode("utf-8").strip()
+    if s.startswith("{'"):
+        s = s.replace("'", '"')
+    return json.loads(s)
+
+
+def test_parse_observations_matches_plain_python(spark, odd):
+    feed = spark.read.parquet(f"{odd}/observation_feed.parquet")
+    raw = {(r["partition"], r["offset"]): r["value"]
+           for r in feed.select("partition", "offset", "value").collect()}
+    parsed = obs.parse_observations(feed).collect()
+    assert len(parsed) == sum(1 for v in raw.values() if _python_valid(v))
+    for r in parsed:
+        d = _python_parse(raw[(r["partition"], r["offset"])])
+
+        def sub(obj, *names):
+            return None if obj is None else {n: obj.get(n) for n in names}
+        coord = d.get("coord")
+        assert (None if r["coord"] is None else r["coord"].asDict()) == sub(coord, "lat", "lon")
+        assert [w.asDict() for w in r["weather"]] == [
+            {"main": w.get("main"), "icon": w.get("icon")} for w in d["weather"]]
+        assert r["main"].asDict() == sub(d["main"], "temp", "feels_like", "temp_min", "temp_max",
+                                         "humidity")
+        assert r["wind"].asDict() == sub(d["wind"], "speed")
+        assert (None if r["sys"] is None else r["sys"].asDict()) == sub(
+            d.get("sys"), "country", "sunrise", "sunset")
+        assert (r["dt"], r["name"]) == (d["dt"], d.get("name"))
+        clouds = d.get("clouds")
+        assert (json.loads(r["clouds"]) if r["clouds"] is not None else None) == clouds

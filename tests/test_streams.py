@@ -231,3 +231,21 @@ def test_land_refuses_an_existing_path(spark, tmp_path):
     with pytest.raises(Exception):
         land(spark.range(3), f"{tmp_path}/t")
     assert spark.read.parquet(f"{tmp_path}/t").count() == 3
+
+
+def test_streams_on_odd_rows(spark, odd, tmp_path):
+    """Repeated payloads, nulls and late records: drained streams equal batch jobs."""
+    feed = spark.read.parquet(f"{odd}/observation_feed.parquet")
+    model = batch.fitted_model(spark, odd)
+    o1, o2, o3 = out(tmp_path, "dedup"), out(tmp_path, "latest"), out(tmp_path, "msgs")
+    rej = out(tmp_path, "rej")
+    run_feed_job(spark, feed, tmp_path, lambda s: [
+        jobs.observation_dedup_stream(s, o1, NOW), jobs.latest_conditions_stream(s, o2, NOW),
+        *jobs.observation_forecast_stream(s, model, o3, rej, NOW)])
+    assert compare.same(rows(jobs.read_dedup(spark, o1)), rows(obs.first_arrivals(feed)))
+    assert compare.same(rows(jobs.read_latest_conditions(spark, o2)),
+                        rows(obs.latest_conditions(feed)))
+    post = batch.observation_posterior(spark, odd)
+    a = jobs.read_messages(spark, o3).select(*obs.RECORD_KEY, F.col("forecast")["yes"].alias("p"))
+    b = post.select(*obs.RECORD_KEY, F.col("p_yes").alias("p"))
+    assert compare.same(rows(a), rows(b))
