@@ -151,3 +151,12 @@ def test_poll_round_lands_then_publishes(spark, tmp_path):
     got = read_topic(spark, topic).collect()
     assert [r["value"].decode() for r in got] == [body]
     assert read_topic(spark, bad).count() == 1
+
+
+def test_command_line_lists_and_runs_jobs(spark, tiny, tmp_path, capsys):
+    from nimbus.__main__ import jobs, main
+    assert {"feed_gaps", "weather_report_batch", "observation_posterior"} <= set(jobs())
+    assert main(["--list"]) == 0
+    assert "feed_gaps" in capsys.readouterr().out
+    assert main(["class_priors", tiny, "--out", str(tmp_path / "priors")]) == 0
+    assert spark.read.parquet(str(tmp_path / "priors")).count() == 2
