@@ -8,7 +8,9 @@ Scoring compiles the model into literal maps (value -> per-label
 log-likelihoods), which turns scoring into a projection: no shuffle, no join
 and no Python on the scored side, identical for batch tables and streams.
 Only the model, whose size depends on the vocabulary and not on the data,
-reaches the driver, and only after its size is checked.
+reaches the driver, and only after its size is checked; a model above the
+bound is scored exactly with joins instead (``add_scores_by_join``), and
+:func:`scored` picks between the two.
 
 Notation: ``n`` counts labelled rows with a label and feature value,
 ``n_label`` rows of the label whose feature is non-null, ``k`` the feature's
