@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nimbus.config import broadcast_if_small, has_at_most
 from nimbus.functions.geo import cell_edge, grid_cell, haversine_km, neighbour_cells
+from nimbus.functions.timefmt import safe_zone
 
 DEFAULT_RADIUS_KM = 50.0
 # Largest dimension tables shipped whole to every task (places are listed
@@ -106,3 +107,30 @@ def resolve_requests(requests: DataFrame, places: DataFrame,
         "request_id", "units", "kind", F.lit(None).cast("bigint").alias("location_id"),
         F.lit(None).cast("double").alias("plat"), F.lit(None).cast("double").alias("plon"))
     return named.unionByName(pointed).unionByName(nothing)
+
+
+def place_directory_check(places: DataFrame, current: DataFrame,
+                          forecast_coords: DataFrame) -> DataFrame:
+    """Per place, what can go wrong when it is reported on.
+
+    ``zone_known``: its time zone is a known region id (else local times are
+    null); ``observed`` / ``forecasted``: its exact coordinate has current
+    conditions / a landed forecast (both are needed for a report);
+    ``name_shared``: another place has the same name ignoring case, so a name
+    search returns several places.  ``current`` and ``forecast_coords`` hold
+    one row per coordinate, so every join here is on small per-key tables.
+    """
+    obs_c = current.select("lat", "lon").distinct().withColumn("_obs", F.lit(True))
+    fc_c = forecast_coords.select("lat", "lon").distinct().withColumn("_fc", F.lit(True))
+    names = places.groupBy(name_key(F.col("name")).alias("_k")).agg(
+        F.count(F.lit(1)).alias("_same"))
+    p = places.select("location_id", "name", "country", "lat", "lon", "timezone",
+                      name_key(F.col("name")).alias("_k"))
+    j = (p.join(obs_c, ["lat", "lon"], "left").join(fc_c, ["lat", "lon"], "left")
+         .join(names, "_k", "left"))
+    return j.select(
+        "location_id", "name", "country", "timezone",
+        safe_zone(F.col("timezone")).isNotNull().alias("zone_known"),
+        F.coalesce(F.col("_obs"), F.lit(False)).alias("observed"),
+        F.coalesce(F.col("_fc"), F.lit(False)).alias("forecasted"),
+        (F.coalesce(F.col("_same"), F.lit(1)) > 1).alias("name_shared"))

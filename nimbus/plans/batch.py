@@ -312,6 +312,13 @@ def weather_at_point(spark, tables_dir, max_km: float = loc.DEFAULT_RADIUS_KM):
                                 latest_conditions(spark, tables_dir), max_km)
 
 
+def place_directory_check(spark, tables_dir):
+    """Per place: known zone, has current conditions, has a forecast, shares its name."""
+    return loc.place_directory_check(read_table(spark, tables_dir, PLACES),
+                                     latest_conditions(spark, tables_dir),
+                                     _forecasts(spark, tables_dir).select("lat", "lon"))
+
+
 def weather_report(spark, tables_dir):
     return rep.weather_report(latest_conditions(spark, tables_dir),
                               latest_forecasts(spark, tables_dir))

@@ -565,6 +565,16 @@ SELECT lat, lon, date, count(*) AS hours, count(*) FILTER (WHERE prediction = 'y
   max(p_yes) AS max_p_yes, avg(p_yes) AS mean_p_yes
 FROM d GROUP BY lat, lon, date"""
 
+PLACE_DIRECTORY_CHECK = f"""WITH {CHECKED_FEED_CTE}, {FORECASTS_CTE},
+names AS (SELECT lower(trim(name)) AS k, count(*) AS same FROM places GROUP BY 1)
+SELECT p.location_id, p.name, p.country, p.timezone,
+  coalesce(p.timezone IN (SELECT name FROM zones), false) AS zone_known,
+  EXISTS (SELECT 1 FROM latest l WHERE l.lat = p.lat AND l.lon = p.lon) AS observed,
+  EXISTS (SELECT 1 FROM provider_forecasts f WHERE f.lat = p.lat AND f.lon = p.lon)
+    AS forecasted,
+  coalesce(n.same, 1) > 1 AS name_shared
+FROM places p LEFT JOIN names n ON n.k = lower(trim(p.name))"""
+
 HOURLY_OUTLOOK_STREAM = f"""WITH {scored_slots_cte("fcd", "fetch_id")}
 SELECT fetch_id, slot, lat, lon, dt, p_yes, prediction FROM outlook"""
 
