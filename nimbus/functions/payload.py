@@ -72,7 +72,8 @@ def strip_whitespace(text: Column) -> Column:
     return F.btrim(text, F.lit(" \t\r\n"))
 
 
-def reject_reason(value: Column, text: Column, parsed: Column) -> Column:
+def reject_reason(value: Column, text: Column, parsed: Column,
+                  trimmed: Column | None = None) -> Column:
     """Why a record is rejected, or null when it is valid.
 
     Valid means: non-null, valid UTF-8 bytes forming one JSON object (single or
@@ -81,7 +82,7 @@ def reject_reason(value: Column, text: Column, parsed: Column) -> Column:
     non-null whole numbers.  Unknown fields, extra weather entries and missing
     ``coord``, ``name`` or ``sys`` are fine.
     """
-    trimmed = strip_whitespace(text)
+    trimmed = strip_whitespace(text) if trimmed is None else trimmed
     first = F.get(parsed["weather"], 0)
     return (
         F.when(value.isNull(), F.lit("null value"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nimbus.functions.buckets import DEFAULT_BUCKETS, BucketSpec, bucket_columns
 from nimbus.functions.payload import (PAYLOAD_FIELDS, parse_payload, payload_text,
-                                      reject_reason)
+                                      reject_reason, strip_whitespace)
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -24,15 +24,15 @@ CURRENT_FIELDS = ["lat", "lon", "temp", "feels_like", "temp_min", "temp_max", "h
 def checked(feed: DataFrame) -> DataFrame:
     """Add ``_payload`` (parsed struct) and ``reject_reason`` to every feed record.
 
-    The parse is wrapped in ``inline(array(...))`` so Catalyst materialises it
-    once per row instead of re-evaluating ``from_json`` in each consumer.
+    The parse (and the whitespace-trimmed text the framing check reads) is
+    wrapped in ``inline(array(...))`` so Catalyst materialises it once per
+    row instead of re-evaluating it in each consumer.
     """
     text = payload_text(F.col("value"))
     with_parse = feed.select("*", F.inline(F.array(F.struct(
-        parse_payload(text).alias("_payload")))))
-    return with_parse.withColumn(
-        "reject_reason", reject_reason(F.col("value"), payload_text(F.col("value")),
-                                       F.col("_payload")))
+        parse_payload(text).alias("_payload"), strip_whitespace(text).alias("_trimmed")))))
+    reason = reject_reason(F.col("value"), text, F.col("_payload"), F.col("_trimmed"))
+    return with_parse.withColumn("reject_reason", reason).drop("_trimmed")
 
 
 def validate_payloads(feed: DataFrame) -> DataFrame:
