@@ -47,12 +47,35 @@ def rejected_records(feed: DataFrame) -> DataFrame:
             .select(*RECORD_KEY, "key", "value", "timestamp", "reject_reason"))
 
 
+def is_parsed(df: DataFrame) -> bool:
+    """True for a table of already parsed valid observations (see :func:`parsed_table`)."""
+    return "value" not in df.columns and all(f in df.columns for f in PAYLOAD_FIELDS)
+
+
 def valid_parsed(feed: DataFrame, keep: tuple = ("timestamp",)) -> DataFrame:
-    """Valid records only, with the parsed payload fields as top-level columns."""
+    """Valid records only, with the parsed payload fields as top-level columns.
+
+    ``feed`` is either the raw topic (parsed here) or a landed table of parsed
+    valid observations, which is used as it is: no JSON is parsed again, and
+    the Parquet scan reads only the nested fields a job uses.
+    """
+    if is_parsed(feed):
+        return feed.select(*RECORD_KEY, *keep, *PAYLOAD_FIELDS)
     c = checked(feed).filter(F.col("reject_reason").isNull())
     return c.select(*RECORD_KEY, *keep, *[F.col("_payload")[f].alias(f) for f in PAYLOAD_FIELDS])
 
 
+def parsed_table(feed: DataFrame) -> DataFrame:
+    """Valid observations, parsed once, with broker time and the UTC date of the reading.
+
+    Land this (partitioned by ``date``) and point the history and report
+    jobs at it instead of the raw topic.
+    """
+    p = valid_parsed(feed, keep=("timestamp",))
+    day = F.date_from_unix_date(F.floor(F.col("dt") / 86400).cast("int"))
+    return p.withColumn("date", day)
+
+
 def parse_observations(feed: DataFrame) -> DataFrame:
     """Typed nested observation records of the valid payloads."""
     return valid_parsed(feed, keep=())

@@ -84,6 +84,15 @@ def quarantined_records(spark, validation_path: str) -> DataFrame:
         *RECORD_KEY, "key", "value", "timestamp", "reject_reason")
 
 
+def land_parsed_observations(spark, tables_dir, path: str) -> DataFrame:
+    """Parse the feed once and land the valid observations partitioned by UTC date.
+
+    History and report operators accept the landed table in place of the raw
+    feed (``nimbus.operators.observations.valid_parsed`` detects it).
+    """
+    return land(obs.parsed_table(_feed(spark, tables_dir)), path, ("date",))
+
+
 def parse_observations(spark, tables_dir):
     return obs.parse_observations(_feed(spark, tables_dir))
 

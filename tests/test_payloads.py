@@ -190,3 +190,22 @@ def test_parse_observations_matches_plain_python(spark, odd):
         assert (r["dt"], r["name"]) == (d["dt"], d.get("name"))
         clouds = d.get("clouds")
         assert (json.loads(r["clouds"]) if r["clouds"] is not None else None) == clouds
+
+
+def test_history_jobs_run_on_the_parsed_table(spark, sf001, tmp_path):
+    from nimbus.operators import history as hist
+    from nimbus.plans import batch
+    from tests import compare
+    feed = spark.read.parquet(f"{sf001}/observation_feed.parquet")
+    batch.land_parsed_observations(spark, sf001, str(tmp_path / "parsed"))
+    parsed = spark.read.parquet(str(tmp_path / "parsed"))
+    for job in (hist.feed_gaps, hist.rain_onset_events, hist.busiest_locations,
+                hist.daily_location_summary, hist.arrival_lag_stats):
+        a, b = job(feed), job(parsed)
+        assert compare.same(compare.spark_rows(a), compare.spark_rows(b)), job.__name__
+        plan = b._jdf.queryExecution().executedPlan().toString()
+        assert "from_json" not in plan
+    assert compare.same(compare.spark_rows(obs.latest_conditions(feed)),
+                        compare.spark_rows(obs.latest_conditions(parsed)))
+    gaps = hist.feed_gaps(parsed)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<coord:struct<lat:double,lon:double>,dt:bigint" in gaps
