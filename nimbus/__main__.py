@@ -24,9 +24,11 @@ NOT_JOBS = {"land", "fit_and_save", "fitted_model", "naive_bayes_fit_csv", "quar
 def jobs() -> dict:
     out = {}
     for name, fn in inspect.getmembers(batch, inspect.isfunction):
-        params = list(inspect.signature(fn).parameters)
+        params = list(inspect.signature(fn).parameters.values())
+        rest_optional = all(p.default is not inspect.Parameter.empty for p in params[2:])
         if (fn.__module__ == batch.__name__ and not name.startswith("_")
-                and name not in NOT_JOBS and params[:2] == ["spark", "tables_dir"]):
+                and name not in NOT_JOBS and rest_optional
+                and [p.name for p in params[:2]] == ["spark", "tables_dir"]):
             out[name] = fn
     return out
 
