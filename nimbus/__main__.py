@@ -43,7 +43,9 @@ def main(argv=None) -> int:
     args = ap.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
-        print("\n".join(sorted(available)))
+        for name in sorted(available):
+            doc = (available[name].__doc__ or "").strip().splitlines()
+            print(f"{name:34s} {doc[0] if doc else ''}")
         return 0
     if args.job not in available or not args.tables_dir:
         ap.error(f"unknown job or missing tables folder; jobs: {', '.join(sorted(available))}")

@@ -94,56 +94,69 @@ def land_parsed_observations(spark, tables_dir, path: str) -> DataFrame:
 
 
 def parse_observations(spark, tables_dir):
+    """Typed nested records of the valid payloads; unknown fields dropped."""
     return obs.parse_observations(_feed(spark, tables_dir))
 
 
 def extract_features(spark, tables_dir):
+    """The four raw classifier readings and the reading time of each valid record."""
     return obs.extract_features(_feed(spark, tables_dir))
 
 
 def flatten_current(spark, tables_dir):
+    """Each valid record as the fifteen-field current-conditions row."""
     return obs.flatten_current(_feed(spark, tables_dir))
 
 
 def discretize_features(spark, tables_dir):
+    """Each valid record's readings mapped onto the training vocabulary."""
     return obs.discretize_features(_feed(spark, tables_dir))
 
 
 def latest_conditions(spark, tables_dir):
+    """Current conditions per location: its newest valid record."""
     return obs.latest_conditions(_feed(spark, tables_dir))
 
 
 def observation_dedup(spark, tables_dir):
+    """One row per place and reading time: the record that arrived first."""
     return obs.first_arrivals(_feed(spark, tables_dir))
 
 
 # -- feed: history analytics -----------------------------------------------------
 
 def busiest_locations(spark, tables_dir):
+    """Top ten locations by valid records, with their current name."""
     return hist.busiest_locations(_feed(spark, tables_dir))
 
 
 def approx_distinct_locations_daily(spark, tables_dir):
+    """Sketch estimate of distinct locations reporting per UTC day."""
     return hist.approx_distinct_locations_daily(_feed(spark, tables_dir))
 
 
 def temperature_quantiles_by_country(spark, tables_dir):
+    """Approximate median and 90th-percentile temperature per country."""
     return hist.temperature_quantiles_by_country(_feed(spark, tables_dir))
 
 
 def arrival_lag_stats(spark, tables_dir):
+    """Per location: records, mean and max arrival lag, late records."""
     return hist.arrival_lag_stats(_feed(spark, tables_dir))
 
 
 def reject_report(spark, tables_dir):
+    """Per UTC arrival day: records, rejected records and their share."""
     return hist.reject_report(_feed(spark, tables_dir))
 
 
 def feed_gaps(spark, tables_dir):
+    """Outages: neighbouring readings of a place more than two poll intervals apart."""
     return hist.feed_gaps(_feed(spark, tables_dir))
 
 
 def condition_share(spark, tables_dir):
+    """Share of each weather condition per location."""
     return hist.condition_share(_feed(spark, tables_dir))
 
 
@@ -155,16 +168,19 @@ def daily_location_summary(spark, tables_dir, path: str | None = None):
 
 
 def rain_onset_events(spark, tables_dir):
+    """Readings that turn wet after a dry previous reading."""
     return hist.rain_onset_events(_feed(spark, tables_dir))
 
 
 def country_conditions(spark, tables_dir):
+    """Per country snapshot of current conditions."""
     return hist.country_conditions(latest_conditions(spark, tables_dir))
 
 
 # -- classifier -------------------------------------------------------------------
 
 def class_priors(spark, tables_dir):
+    """Each label's share of the labelled training rows."""
     return nb.class_priors(_training(spark, tables_dir))
 
 
@@ -187,6 +203,7 @@ def naive_bayes_fit_csv(spark, csv_path: str, path: str) -> DataFrame:
 
 
 def likelihood_table(spark, tables_dir):
+    """Laplace and add-one likelihoods per feature value and label."""
     return nb.likelihood_table(nb.fit(_training(spark, tables_dir)))
 
 
@@ -202,6 +219,7 @@ def _bucketed(spark, tables_dir):
 
 
 def evidence_likelihoods(spark, tables_dir, max_model_rows: int = nb.MAX_MODEL_ROWS):
+    """Per valid record, label and feature: count and laplace likelihood of the observed value."""
     train = _training(spark, tables_dir)
     r, ev = _bucketed(spark, tables_dir)
     model_table = nb.fit(train)
@@ -212,6 +230,7 @@ def evidence_likelihoods(spark, tables_dir, max_model_rows: int = nb.MAX_MODEL_R
 
 
 def class_scores(spark, tables_dir, max_model_rows: int = nb.MAX_MODEL_ROWS):
+    """Unnormalised laplace score of every label for every valid record."""
     r, ev = _bucketed(spark, tables_dir)
     s = nb.scored(r, RECORD_KEY, ev, _training(spark, tables_dir), max_rows=max_model_rows)
     z = s.select(*RECORD_KEY, F.explode(F.arrays_zip(
@@ -222,6 +241,7 @@ def class_scores(spark, tables_dir, max_model_rows: int = nb.MAX_MODEL_ROWS):
 
 
 def observation_posterior(spark, tables_dir, max_model_rows: int = nb.MAX_MODEL_ROWS):
+    """Posterior class probabilities (both smoothing rules) and prediction per valid record."""
     r, ev = _bucketed(spark, tables_dir)
     s = nb.scored(r, RECORD_KEY, ev, _training(spark, tables_dir), (nb.LAPLACE, nb.ADD_ONE),
                   max_rows=max_model_rows)
@@ -236,33 +256,40 @@ def observation_posterior(spark, tables_dir, max_model_rows: int = nb.MAX_MODEL_
 
 
 def classifier_confusion(spark, tables_dir, max_model_rows: int = nb.MAX_MODEL_ROWS):
+    """Resubstitution confusion counts of the laplace classifier."""
     return nb.confusion(_training(spark, tables_dir), max_rows=max_model_rows)
 
 
 def classifier_cross_validation(spark, tables_dir):
+    """Five-fold cross-validated accuracy of the laplace classifier."""
     return nb.cross_validate(_training(spark, tables_dir))
 
 
 def feature_distribution_shift(spark, tables_dir):
+    """Share of each bucketed feature value live versus in training."""
     live = obs.discretize_features(_feed(spark, tables_dir))
     return nb.distribution_shift(_training(spark, tables_dir), live)
 
 
 def training_table_profile(spark, tables_dir):
+    """Count of every value of every training column, flagged against the vocabulary."""
     return nb.training_profile(_training(spark, tables_dir))
 
 
 # -- forecasts ----------------------------------------------------------------------
 
 def latest_forecasts(spark, tables_dir):
+    """Current provider response per coordinate, duplicate landings removed."""
     return fc.latest_forecasts(_forecasts(spark, tables_dir))
 
 
 def daily_forecast(spark, tables_dir):
+    """Next five days of each coordinate's current forecast."""
     return fc.daily_forecast(latest_forecasts(spark, tables_dir))
 
 
 def hourly_forecast(spark, tables_dir):
+    """Next five hours of each coordinate's current forecast."""
     return fc.hourly_forecast(latest_forecasts(spark, tables_dir))
 
 
@@ -295,10 +322,12 @@ def hourly_outlook(spark, tables_dir, path: str | None = None):
 
 
 def daily_outlook(spark, tables_dir):
+    """Hourly outlook summarised per coordinate and local day."""
     return fc.daily_outlook(_outlook_with_zone(spark, tables_dir))
 
 
 def forecast_verification(spark, tables_dir):
+    """Forecast temperature error and condition hit rate by lead time."""
     observed = obs.first_arrivals(_feed(spark, tables_dir))
     return fc.forecast_verification(_forecasts(spark, tables_dir), observed)
 
@@ -306,16 +335,19 @@ def forecast_verification(spark, tables_dir):
 # -- locations and reports ------------------------------------------------------------
 
 def city_search(spark, tables_dir, name: str = "berlin"):
+    """Current conditions of every location named ``name`` (case ignored)."""
     cur = latest_conditions(spark, tables_dir).drop(*RECORD_KEY)
     return loc.city_search(cur, name)
 
 
 def watchlist_weather(spark, tables_dir):
+    """Current conditions of the watchlist cities."""
     cur = latest_conditions(spark, tables_dir).drop(*RECORD_KEY)
     return loc.watchlist_weather(cur, read_table(spark, tables_dir, WATCHLIST))
 
 
 def weather_at_point(spark, tables_dir, max_km: float = loc.DEFAULT_RADIUS_KM):
+    """Each point request resolved to the nearest place within a radius, with its weather."""
     return loc.weather_at_point(read_table(spark, tables_dir, LOCATION_REQUESTS),
                                 read_table(spark, tables_dir, PLACES),
                                 latest_conditions(spark, tables_dir), max_km)
@@ -329,19 +361,23 @@ def place_directory_check(spark, tables_dir):
 
 
 def weather_report(spark, tables_dir):
+    """Current conditions with time zone and next five days and hours, per location."""
     return rep.weather_report(latest_conditions(spark, tables_dir),
                               latest_forecasts(spark, tables_dir))
 
 
 def convert_units(spark, tables_dir):
+    """Current conditions of each location in metric and imperial units."""
     return rep.convert_units(latest_conditions(spark, tables_dir))
 
 
 def temperature_band(spark, tables_dir):
+    """Cool or warm band of each location's temperature in both unit systems."""
     return rep.temperature_band(convert_units(spark, tables_dir))
 
 
 def local_times(spark, tables_dir):
+    """Observation time, sunrise and sunset as local text per report."""
     return rep.local_times(weather_report(spark, tables_dir))
 
 
@@ -353,6 +389,7 @@ def display_report(spark, tables_dir, icon_base: str = rep.DEFAULT_ICON_BASE,
 
 
 def watchlist_reports(spark, tables_dir):
+    """Full reports of the watchlist cities."""
     return rep.watchlist_reports(weather_report(spark, tables_dir),
                                  read_table(spark, tables_dir, WATCHLIST))
 
@@ -371,6 +408,7 @@ def weather_report_batch(spark, tables_dir, max_km: float = loc.DEFAULT_RADIUS_K
 
 
 def unresolved_requests(spark, tables_dir, max_km: float = loc.DEFAULT_RADIUS_KM):
+    """Requests that get no report, each with the reason."""
     answered = _report_batch(spark, tables_dir, max_km)
     return rep.unresolved_requests(read_table(spark, tables_dir, LOCATION_REQUESTS),
                                    read_table(spark, tables_dir, PLACES), answered, max_km)
