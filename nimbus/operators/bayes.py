@@ -330,7 +330,7 @@ def cross_validate(train: DataFrame, folds: int = 5, seed: int = 42, features=FE
     classes = rows.groupBy("fold", F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("n"))
     crow = counts.limit(max_rows + 1).collect()
     if len(crow) > max_rows:
-        raise ValueError(f"fold counts exceed {max_rows} rows; too large to compile")
+        return _cross_validate_by_join(rows, counts, classes, folds, features, label)
     klass = classes.collect()
     models = {}
     for k in range(1, folds + 1):
@@ -367,6 +367,68 @@ def cross_validate(train: DataFrame, folds: int = 5, seed: int = 42, features=FE
                                       F.avg(correct).alias("accuracy"))
 
 
+def _cross_validate_by_join(rows: DataFrame, counts: DataFrame, classes: DataFrame, folds: int,
+                            features, label: str) -> DataFrame:
+    """Cross-validation for models too large to compile: fold models as DataFrames.
+
+    Fold k's model is the total counts minus fold k's counts; its labels are
+    those with rows outside fold k and its vocabulary the values seen outside
+    fold k.  Each row is scored by joining its evidence to its own fold's
+    per-value log-likelihood arrays.
+    """
+    fold_ids = F.explode(F.sequence(F.lit(1), F.lit(folds))).alias("fold")
+    tot_c = classes.groupBy("label").agg(F.sum("n").alias("tn"))
+    fold_labels = (tot_c.select("label", "tn", fold_ids)
+                   .join(classes.withColumnRenamed("n", "fn"), ["fold", "label"], "left")
+                   .select("fold", "label", (F.col("tn") - F.coalesce("fn", F.lit(0))).alias("n_c"))
+                   .filter(F.col("n_c") > 0))
+    tot = counts.groupBy("feature", "value", "label").agg(F.sum("n").alias("tn"))
+    part = (tot.select("feature", "value", "label", "tn", fold_ids)
+            .join(counts.withColumnRenamed("n", "fn"), ["fold", "feature", "value", "label"], "left")
+            .select("fold", "feature", "value", "label",
+                    (F.col("tn") - F.coalesce("fn", F.lit(0))).alias("n")))
+    seen = (part.groupBy("fold", "feature", "value").agg(F.sum("n").alias("vt"))
+            .filter(F.col("vt") > 0).select("fold", "feature", "value"))
+    # The fold's grid: every seen value with every label of the fold, zero-filled.
+    grid = (seen.join(fold_labels.select("fold", "label"), "fold")
+            .join(part, ["fold", "feature", "value", "label"], "left")
+            .select("fold", "feature", "value", "label", F.coalesce("n", F.lit(0)).alias("n")))
+    n_label = grid.groupBy("fold", "feature", "label").agg(F.sum("n").alias("n_label"))
+    k = seen.groupBy("fold", "feature").agg(F.count(F.lit(1)).alias("k"))
+    model = grid.join(n_label, ["fold", "feature", "label"]).join(k, ["fold", "feature"])
+    lik = model.groupBy("fold", "feature", "value").agg(F.transform(
+        F.array_sort(F.collect_list(F.struct("label", "n", "n_label", "k"))),
+        lambda x: F.log((x["n"] + 1) / (x["n_label"] + x["k"]))).alias("ll"))
+    unseen = (model.select("fold", "feature", "label", "n_label", "k").distinct()
+              .groupBy("fold", "feature").agg(F.transform(
+                  F.array_sort(F.collect_list(F.struct("label", "n_label", "k"))),
+                  lambda x: F.log(1.0 / (x["n_label"] + x["k"]))).alias("unseen")))
+    per_fold = fold_labels.groupBy("fold").agg(
+        F.array_sort(F.collect_list(F.struct("label", "n_c"))).alias("e"),
+        F.sum("n_c").alias("t"))
+    per_fold = per_fold.select("fold", F.transform("e", lambda x: x["label"]).alias("_labels"),
+                               F.transform("e", lambda x: F.log(x["n_c"] / F.col("t")))
+                               .alias("_log_prior"))
+    ids = rows.withColumn("_rid", F.monotonically_increasing_id())
+    long = ids.select("_rid", "fold", F.inline(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("value"))
+        for f in features]))).filter(F.col("value").isNotNull())
+    terms = (long.join(lik, ["fold", "feature", "value"], "left")
+             .join(unseen, ["fold", "feature"], "inner")
+             .groupBy("_rid").agg(F.collect_list(F.coalesce("ll", "unseen")).alias("_terms")))
+    joined = (ids.join(terms, "_rid", "left").join(per_fold, "fold")
+              .select("fold", F.col(label).alias("actual"), "_labels", "_log_prior",
+                      F.coalesce("_terms", F.array()).alias("_terms")))
+    staged = joined.select("fold", "actual", "_labels", F.aggregate(
+        "_terms", F.col("_log_prior"),
+        lambda acc, t: F.zip_with(acc, t, lambda a, b: a + b)).alias("_ls"))
+    scored_rows = staged.select("*", posterior(F.col("_ls")).alias("_post"))
+    pred = argmax_of(F.col("_labels"), F.col("_post"))
+    correct = F.coalesce(pred == F.col("actual"), F.lit(False)).cast("double")
+    return scored_rows.groupBy("fold").agg(F.count(F.lit(1)).alias("n_test"),
+                                           F.avg(correct).alias("accuracy"))
+
+
 def _shares(long: DataFrame) -> DataFrame:
     from pyspark.sql import Window
     per = long.filter(F.col("value").isNotNull()).groupBy("feature", "value").agg(

@@ -260,9 +260,9 @@ def classifier_confusion(spark, tables_dir, max_model_rows: int = nb.MAX_MODEL_R
     return nb.confusion(_training(spark, tables_dir), max_rows=max_model_rows)
 
 
-def classifier_cross_validation(spark, tables_dir):
+def classifier_cross_validation(spark, tables_dir, max_model_rows: int = nb.MAX_MODEL_ROWS):
     """Five-fold cross-validated accuracy of the laplace classifier."""
-    return nb.cross_validate(_training(spark, tables_dir))
+    return nb.cross_validate(_training(spark, tables_dir), max_rows=max_model_rows)
 
 
 def feature_distribution_shift(spark, tables_dir):

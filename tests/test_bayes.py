@@ -214,3 +214,11 @@ def test_join_paths_equal_compiled(spark, tiny, job):
     a = getattr(batch, job)(spark, tiny)
     b = getattr(batch, job)(spark, tiny, max_model_rows=0)
     assert compare.same(compare.spark_rows(a), compare.spark_rows(b))
+
+
+def test_cross_validation_join_path_equals_compiled(spark, sf001):
+    from nimbus.plans import batch
+    from tests import compare
+    a = batch.classifier_cross_validation(spark, sf001)
+    b = batch.classifier_cross_validation(spark, sf001, max_model_rows=0)
+    assert compare.same(compare.spark_rows(a), compare.spark_rows(b))
