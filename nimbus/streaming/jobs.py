@@ -242,20 +242,28 @@ def _upsert_stream(rows: DataFrame, out: Output, trigger: Trigger, name: str) ->
     return trigger.apply(w).start()
 
 
-def observation_dedup_stream(feed: DataFrame, out: Output,
-                             trigger: Trigger = Trigger()) -> StreamingQuery:
+def _reading_time(cur: DataFrame, lateness: str | None) -> DataFrame:
+    """Add ``_event`` (reading time); with a lateness bound, also a watermark on it."""
+    cur = cur.withColumn("_event", F.timestamp_seconds("dt"))
+    return cur.withWatermark("_event", lateness) if lateness else cur
+
+
+def observation_dedup_stream(feed: DataFrame, out: Output, trigger: Trigger = Trigger(),
+                             lateness: str | None = None) -> StreamingQuery:
     """Keep the first arrival of each (lat, lon, dt), whatever order records come in.
 
     The stream keeps the earliest (broker timestamp, partition, offset) per
     key in its state store; each batch writes the keys it improved, and the
-    table is read with :func:`read_dedup`.  No record is dropped as late, so
-    state holds one row per distinct reading (bound it with a watermark if
-    lateness is bounded).
+    table is read with :func:`read_dedup`.  By default no record is dropped
+    as late, so state holds one row per distinct reading.  With ``lateness``
+    (e.g. ``"2 days"``) readings older than the watermark are dropped and
+    their state evicted.
     """
     use_utc(feed.sparkSession)
-    cur = obs.located_current(feed)
+    cur = _reading_time(obs.located_current(feed), lateness)
     cols = [*RECORD_KEY, *obs.DEDUP_FIELDS]
-    best = cur.groupBy("lat", "lon", "dt").agg(
+    keys = ["lat", "lon", "dt"] + (["_event"] if lateness else [])
+    best = cur.groupBy(*keys).agg(
         F.min_by(F.struct(*cols), F.struct("timestamp", "partition", "offset")).alias("r"))
     return _upsert_stream(best.select("r.*"), out, trigger, "observation_dedup")
 
@@ -281,15 +289,17 @@ def read_latest_conditions(spark: SparkSession, out: Output) -> DataFrame:
         *RECORD_KEY, *obs.CURRENT_FIELDS)
 
 
-def hourly_observation_windows(feed: DataFrame, out: Output,
-                               trigger: Trigger = Trigger()) -> StreamingQuery:
+def hourly_observation_windows(feed: DataFrame, out: Output, trigger: Trigger = Trigger(),
+                               lateness: str | None = None) -> StreamingQuery:
     """Per location, tumbling one-hour windows of reading time: records, mean temp, max wind.
 
-    Late records update their own window (no watermark drops them).
+    By default late records update their own window and no window's state is
+    ever dropped; with ``lateness`` a watermark closes windows older than the
+    bound and evicts their state.
     """
     use_utc(feed.sparkSession)
-    cur = obs.located_current(feed)
-    w = F.window(F.timestamp_seconds("dt"), "1 hour")
+    cur = _reading_time(obs.located_current(feed), lateness)
+    w = F.window("_event", "1 hour")
     agg = cur.groupBy("lat", "lon", w.alias("w")).agg(
         F.count(F.lit(1)).alias("records"), F.avg("temp").alias("mean_temp"),
         F.max("speed").alias("max_speed"))

@@ -249,3 +249,13 @@ def test_streams_on_odd_rows(spark, odd, tmp_path):
     a = jobs.read_messages(spark, o3).select(*obs.RECORD_KEY, F.col("forecast")["yes"].alias("p"))
     b = post.select(*obs.RECORD_KEY, F.col("p_yes").alias("p"))
     assert compare.same(rows(a), rows(b))
+
+
+def test_lateness_bound_keeps_in_order_results(spark, feed, tmp_path):
+    """With a generous lateness bound nothing in this feed is late: same tables."""
+    o1, o2 = out(tmp_path, "dedup"), out(tmp_path, "windows")
+    run_feed_job(spark, feed, tmp_path, lambda s: [
+        jobs.observation_dedup_stream(s, o1, NOW, lateness="3650 days"),
+        jobs.hourly_observation_windows(s, o2, NOW, lateness="3650 days")])
+    assert compare.same(rows(jobs.read_dedup(spark, o1)), rows(obs.first_arrivals(feed)))
+    assert jobs.read_hourly_windows(spark, o2).count() > 0
