@@ -103,7 +103,12 @@ def watchlist_reports(report: DataFrame, watchlist: DataFrame) -> DataFrame:
 def weather_report_batch(requests: DataFrame, places: DataFrame, report: DataFrame,
                          max_km: float = 50.0) -> DataFrame:
     """A full report for every (request, resolved place) that has one, in the request's units."""
-    res = resolve_requests(requests, places, max_km).filter(F.col("location_id").isNotNull())
+    return reports_for(resolve_requests(requests, places, max_km), report)
+
+
+def reports_for(resolution: DataFrame, report: DataFrame) -> DataFrame:
+    """Reports for resolved requests (rows of :func:`resolve_requests`)."""
+    res = resolution.filter(F.col("location_id").isNotNull())
     rep = report.withColumnRenamed("lat", "plat").withColumnRenamed("lon", "plon")
     j = res.join(rep, ["plat", "plon"])
     u = F.coalesce(F.col("units"), F.lit(METRIC))
@@ -120,7 +125,12 @@ def unresolved_requests(requests: DataFrame, places: DataFrame, answered: DataFr
                         max_km: float = 50.0) -> DataFrame:
     """Requests with no report row, each with why: no_input, unknown_name,
     no_place_nearby or no_report."""
-    res = resolve_requests(requests, places, max_km)
+    return unresolved_from(resolve_requests(requests, places, max_km), answered)
+
+
+def unresolved_from(resolution: DataFrame, answered: DataFrame) -> DataFrame:
+    """Reasons for the requests of a resolution that have no row in ``answered``."""
+    res = resolution
     per = res.groupBy("request_id").agg(
         F.first("kind").alias("kind"),
         F.count(F.col("location_id")).alias("resolved"))

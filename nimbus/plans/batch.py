@@ -407,6 +407,22 @@ def weather_report_batch(spark, tables_dir, max_km: float = loc.DEFAULT_RADIUS_K
     return land(df, path or f"{run_dir(spark, 'weather_report_batch')}/table")
 
 
+def answer_requests(spark, tables_dir, out_dir: str, max_km: float = loc.DEFAULT_RADIUS_KM):
+    """Answer every request in one run: lands ``reports`` and ``unresolved`` under ``out_dir``.
+
+    The request resolution (with its radius join) and the per-location
+    report are each computed once and landed, so both outputs read them
+    instead of recomputing them.  Returns (reports, unresolved).
+    """
+    requests = read_table(spark, tables_dir, LOCATION_REQUESTS)
+    places = read_table(spark, tables_dir, PLACES)
+    res = land(loc.resolve_requests(requests, places, max_km), f"{out_dir}/_resolution")
+    report = land(weather_report(spark, tables_dir), f"{out_dir}/_report")
+    answered = land(rep.reports_for(res, report), f"{out_dir}/reports")
+    unresolved = land(rep.unresolved_from(res, answered), f"{out_dir}/unresolved")
+    return answered, unresolved
+
+
 def unresolved_requests(spark, tables_dir, max_km: float = loc.DEFAULT_RADIUS_KM):
     """Requests that get no report, each with the reason."""
     answered = _report_batch(spark, tables_dir, max_km)

@@ -160,3 +160,12 @@ def test_command_line_lists_and_runs_jobs(spark, tiny, tmp_path, capsys):
     assert "feed_gaps" in capsys.readouterr().out
     assert main(["class_priors", tiny, "--out", str(tmp_path / "priors")]) == 0
     assert spark.read.parquet(str(tmp_path / "priors")).count() == 2
+
+
+def test_answer_requests_equals_the_separate_jobs(spark, sf001, tmp_path):
+    from tests import compare
+    answered, unresolved = batch.answer_requests(spark, sf001, str(tmp_path / "run"))
+    assert compare.same(compare.spark_rows(answered),
+                        compare.spark_rows(batch.weather_report_batch(spark, sf001)))
+    assert compare.same(compare.spark_rows(unresolved),
+                        compare.spark_rows(batch.unresolved_requests(spark, sf001)))
