@@ -89,10 +89,14 @@ def _fetcher(service: WeatherService):
 
 def fetch(requests: DataFrame, url: Column, service: WeatherService,
           tasks: int | None = None) -> DataFrame:
-    """Call the service once per distinct request row; adds ``url, value, error``."""
+    """Call the service once per distinct request row; adds ``url, value, error``.
+
+    The distinct requests are spread over ``tasks`` partitions (by default the
+    session's parallelism), so calls run concurrently on all executors
+    instead of in however few partitions the de-duplication left.
+    """
     req = requests.distinct().withColumn("url", url)
-    if tasks:
-        req = req.repartition(tasks)
+    req = req.repartition(tasks or requests.sparkSession.sparkContext.defaultParallelism)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in req.schema.fields)
     return req.mapInPandas(_fetcher(service), f"{schema}, value BINARY, error STRING")
 
