@@ -40,6 +40,22 @@ class EmptyTrainingTable(ValueError):
     """The training table has no rows with a label."""
 
 
+@dataclass(frozen=True)
+class ModelTables:
+    """A fitted model kept as tables (fit table and class priors), for any size.
+
+    Land both (e.g. with ``nimbus.plans.batch.land``) so scoring jobs read
+    them instead of refitting.
+    """
+
+    model: DataFrame
+    priors: DataFrame
+
+
+def model_tables(train: DataFrame, features=FEATURES, label: str = LABEL) -> ModelTables:
+    return ModelTables(fit(train, features, label), class_priors(train, label))
+
+
 def labelled_rows(train: DataFrame, label: str = LABEL) -> DataFrame:
     return train.filter(F.col(label).isNotNull())
 

@@ -11,6 +11,7 @@ own output.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,11 +59,16 @@ class Output:
     options: dict = field(default_factory=dict)
 
 
+def _qname(name: str, out: Output) -> str:
+    """Query name unique per output, so several instances of a job can run at once."""
+    return f"{name}_{zlib.crc32(out.checkpoint.encode()):08x}"
+
+
 def _file_sink(df: DataFrame, out: Output, trigger: Trigger, name: str,
                partition_by: tuple = ()) -> StreamingQuery:
     w = (df.writeStream.format(out.format).options(**out.options).outputMode("append")
          .option("checkpointLocation", out.checkpoint).option("path", out.path)
-         .queryName(name))
+         .queryName(_qname(name, out)))
     if partition_by:
         w = w.partitionBy(*partition_by)
     return trigger.apply(w).start()
@@ -125,7 +131,7 @@ def _publish(messages: DataFrame, out: Output, trigger: Trigger, name: str) -> S
                                      .cast("binary").alias("value")) for k in RECORD_KEY])
         w = (msgs.select(F.lit(None).cast("binary").alias("key"), "value", headers.alias("headers"))
              .writeStream.format(KAFKA).options(**out.options)
-             .option("checkpointLocation", out.checkpoint).queryName(name))
+             .option("checkpointLocation", out.checkpoint).queryName(_qname(name, out)))
         return trigger.apply(w).start()
     return _file_sink(msgs.withColumn("key", F.lit(None).cast("binary")), out, trigger, name)
 
@@ -137,20 +143,44 @@ def publish_observations_stream(feed: DataFrame, out: Output, trigger: Trigger =
     vals = src.select(F.lit(None).cast("binary").alias("key"), F.col("value"))
     if out.format == KAFKA:
         w = (vals.writeStream.format(KAFKA).options(**out.options)
-             .option("checkpointLocation", out.checkpoint).queryName("publish_observations"))
+             .option("checkpointLocation", out.checkpoint).queryName(_qname("publish_observations", out)))
         return trigger.apply(w).start()
     return _file_sink(vals, out, trigger, "publish_observations")
 
 
-def observation_forecast_stream(feed: DataFrame, model: nb.NaiveBayesModel, out: Output,
+def _tables_scored_messages(batch: DataFrame, tables: nb.ModelTables, smoothing: str,
+                            bucketed: bool) -> DataFrame:
+    r = _readings(batch)
+    build = evidence if bucketed else raw_evidence
+    ev = build(F.col("outlook"), F.col("temp"), F.col("humidity"), F.col("windy"))
+    s = nb.add_scores_by_join(r, RECORD_KEY, ev, tables.model, tables.priors, (smoothing,))
+    forecast = F.map_from_arrays(F.col("_labels"), F.col(f"_post_{smoothing}"))
+    return s.select(*RECORD_KEY, "outlook", "temp", "humidity", "windy",
+                    forecast.alias("forecast"), "date")
+
+
+def observation_forecast_stream(feed: DataFrame, model, out: Output,
                                 rejects: Output, trigger: Trigger = Trigger(),
                                 smoothing: str = nb.LAPLACE, bucketed: bool = True) -> list:
     """Score every valid observation and publish one forecast message each.
 
-    Scoring is a projection over literal model maps, so the stream is
-    stateless and append-only.  Rejected records go to ``rejects``.
+    With a compiled ``NaiveBayesModel`` scoring is a projection over literal
+    model maps, so the stream is stateless and append-only.  With
+    ``ModelTables`` (a model too large to compile) each micro-batch is scored
+    with joins inside ``foreachBatch`` and written to a folder named by its
+    batch id (a retry of a committed batch is skipped).  Rejected records go
+    to ``rejects``.
     """
     use_utc(feed.sparkSession)
+    if isinstance(model, nb.ModelTables):
+        def score_batch(batch: DataFrame, batch_id: int) -> None:
+            msgs = message_value(_tables_scored_messages(batch, model, smoothing, bucketed))
+            write_once(msgs.withColumn("key", F.lit(None).cast("binary")),
+                       f"{out.path}/batch={batch_id}", out.format)
+        w = (feed.writeStream.foreachBatch(score_batch)
+             .option("checkpointLocation", out.checkpoint).queryName(_qname("observation_forecasts", out)))
+        return [trigger.apply(w).start(),
+                quarantine(feed, rejects, trigger, "observation_forecast_rejects")]
     msgs = scored_messages(feed, model, smoothing, bucketed)
     return [_publish(msgs, out, trigger, "observation_forecasts"),
             quarantine(feed, rejects, trigger, "observation_forecast_rejects")]
@@ -187,7 +217,7 @@ def refit_per_batch_stream(feed: DataFrame, load_training, out: Output, rejects:
                    f"{out.path}/batch={batch_id}", out.format)
 
     w = (feed.writeStream.foreachBatch(score_batch)
-         .option("checkpointLocation", out.checkpoint).queryName("refit_per_batch"))
+         .option("checkpointLocation", out.checkpoint).queryName(_qname("refit_per_batch", out)))
     return [trigger.apply(w).start(), quarantine(feed, rejects, trigger, "refit_rejects")]
 
 
@@ -238,7 +268,7 @@ def archive_date_range(spark: SparkSession, archive_path: str, first_date: str,
 
 def _upsert_stream(rows: DataFrame, out: Output, trigger: Trigger, name: str) -> StreamingQuery:
     w = (rows.writeStream.outputMode("update").foreachBatch(upsert.write_changes(out.path))
-         .option("checkpointLocation", out.checkpoint).queryName(name))
+         .option("checkpointLocation", out.checkpoint).queryName(_qname(name, out)))
     return trigger.apply(w).start()
 
 
@@ -315,12 +345,31 @@ def read_hourly_windows(spark: SparkSession, out: Output) -> DataFrame:
 
 # -- forecasts ----------------------------------------------------------------------------
 
-def hourly_outlook_stream(forecasts: DataFrame, model: nb.NaiveBayesModel, out: Output,
+def hourly_outlook_stream(forecasts: DataFrame, model, out: Output,
                           trigger: Trigger = Trigger()) -> StreamingQuery:
-    """Score hours 1..120 of every newly landed response; repeated landings are dropped."""
+    """Score hours 1..120 of every newly landed response; repeated landings are dropped.
+
+    ``model`` is a compiled ``NaiveBayesModel`` (scoring is a projection) or
+    ``ModelTables`` (each micro-batch scored with joins in ``foreachBatch``).
+    """
     use_utc(forecasts.sparkSession)
     fresh = forecasts.dropDuplicates(["fetch_id"])
     slots = fc.hourly_slots(fresh, keep=("fetch_id", "lat", "lon"))
+    if isinstance(model, nb.ModelTables):
+        def score_batch(batch: DataFrame, batch_id: int) -> None:
+            ev = evidence(F.col("outlook"), F.col("temp"), F.col("humidity"),
+                          F.col("wind_speed"))
+            s = nb.add_scores_by_join(batch, ["fetch_id", "slot"], ev, model.model,
+                                      model.priors)
+            labels, post = F.col("_labels"), F.col(f"_post_{nb.LAPLACE}")
+            rows = s.select("fetch_id", "slot", "lat", "lon", "dt",
+                            nb.prob_of_label(labels, post, "yes").alias("p_yes"),
+                            nb.argmax_of(labels, post).alias("prediction"))
+            write_once(rows, f"{out.path}/batch={batch_id}", out.format)
+        w = (slots.writeStream.foreachBatch(score_batch)
+             .option("checkpointLocation", out.checkpoint)
+             .queryName(_qname("hourly_outlook", out)))
+        return trigger.apply(w).start()
     scored = fc.score_slots(slots, model).select("fetch_id", "slot", "lat", "lon", "dt", "p_yes",
                                                  "prediction")
     return _file_sink(scored, out, trigger, "hourly_outlook")

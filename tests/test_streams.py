@@ -259,3 +259,29 @@ def test_lateness_bound_keeps_in_order_results(spark, feed, tmp_path):
         jobs.hourly_observation_windows(s, o2, NOW, lateness="3650 days")])
     assert compare.same(rows(jobs.read_dedup(spark, o1)), rows(obs.first_arrivals(feed)))
     assert jobs.read_hourly_windows(spark, o2).count() > 0
+
+
+def test_forecast_stream_with_model_tables(spark, tiny, feed, tmp_path):
+    """A model kept as tables (too large to compile) scores the same messages."""
+    train = spark.read.parquet(f"{tiny}/training_rows.parquet")
+    tables = nb.model_tables(train)
+    model = nb.fit_model(train)
+    o1, o2 = out(tmp_path, "tables"), out(tmp_path, "compiled")
+    r1, r2 = out(tmp_path, "rej1"), out(tmp_path, "rej2")
+    run_feed_job(spark, feed, tmp_path, lambda s: [
+        *jobs.observation_forecast_stream(s, tables, o1, r1, NOW),
+        *jobs.observation_forecast_stream(s, model, o2, r2, NOW)])
+    assert compare.same(rows(jobs.read_messages(spark, o1)), rows(jobs.read_messages(spark, o2)))
+
+
+def test_hourly_outlook_stream_with_model_tables(spark, tiny, tmp_path):
+    train = spark.read.parquet(f"{tiny}/training_rows.parquet")
+    pf = spark.read.parquet(f"{tiny}/provider_forecasts.parquet")
+    o1, o2 = out(tmp_path, "tables"), out(tmp_path, "compiled")
+    for _ in land(pf, f"{tmp_path}/landing", clock="fetched_at"):
+        src = read_forecast_stream(spark, f"{tmp_path}/landing", max_files_per_trigger=2)
+        drain([jobs.hourly_outlook_stream(src, nb.model_tables(train), o1, NOW),
+               jobs.hourly_outlook_stream(src, nb.fit_model(train), o2, NOW)])
+    a = spark.read.parquet(o1.path).select("fetch_id", "slot", "lat", "lon", "dt", "p_yes",
+                                           "prediction")
+    assert compare.same(rows(a), rows(spark.read.parquet(o2.path)))
