@@ -425,9 +425,11 @@ def answer_requests(spark, tables_dir, out_dir: str, max_km: float = loc.DEFAULT
 
 def unresolved_requests(spark, tables_dir, max_km: float = loc.DEFAULT_RADIUS_KM):
     """Requests that get no report, each with the reason."""
-    answered = _report_batch(spark, tables_dir, max_km)
-    return rep.unresolved_requests(read_table(spark, tables_dir, LOCATION_REQUESTS),
-                                   read_table(spark, tables_dir, PLACES), answered, max_km)
+    # One resolution feeds both sides, so identical exchanges are reused.
+    res = loc.resolve_requests(read_table(spark, tables_dir, LOCATION_REQUESTS),
+                               read_table(spark, tables_dir, PLACES), max_km)
+    answered = rep.reports_for(res, weather_report(spark, tables_dir))
+    return rep.unresolved_from(res, answered)
 
 
 # -- topics -----------------------------------------------------------------------------
