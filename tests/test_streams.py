@@ -285,3 +285,19 @@ def test_hourly_outlook_stream_with_model_tables(spark, tiny, tmp_path):
     a = spark.read.parquet(o1.path).select("fetch_id", "slot", "lat", "lon", "dt", "p_yes",
                                            "prediction")
     assert compare.same(rows(a), rows(spark.read.parquet(o2.path)))
+
+
+def test_kafka_paths_stop_only_at_the_missing_connector(spark, tmp_path):
+    """Without the Kafka package, reader and writer fail on the data source lookup itself."""
+    topic = Topic(format="kafka", options={"kafka.bootstrap.servers": "broker:9092",
+                                           "subscribe": "observations"})
+    with pytest.raises(Exception) as read_err:
+        read_topic_stream(spark, topic)
+    assert "kafka" in str(read_err.value).lower()
+    feed = spark.readStream.schema("topic string, partition int, offset bigint, key binary, "
+                                   "value binary, timestamp timestamp").parquet(str(tmp_path))
+    sink = jobs.Output(path="", checkpoint=f"{tmp_path}/ck", format="kafka",
+                       options={"kafka.bootstrap.servers": "broker:9092", "topic": "obs"})
+    with pytest.raises(Exception) as write_err:
+        jobs.publish_observations_stream(feed, sink, NOW)
+    assert "kafka" in str(write_err.value).lower()
