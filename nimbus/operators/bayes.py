@@ -210,10 +210,6 @@ def add_scores(df: DataFrame, model: "NaiveBayesModel", ev: dict,
     return staged.select("*", *[posterior(F.col(f"_ls_{r}")).alias(f"_post_{r}") for r in rules])
 
 
-def score_temp_columns(rules: tuple = (LAPLACE,)) -> list:
-    return [f"_ls_{r}" for r in rules] + [f"_post_{r}" for r in rules]
-
-
 def argmax_label(model: NaiveBayesModel, probs: Column) -> Column:
     """Label of the highest probability; labels are sorted, so ties go to the lowest.
 

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from nimbus.sources.tables import DAILY_ENTRY_DDL, HOURLY_ENTRY_DDL
 
-FETCHED_DDL = "url STRING, value BINARY, error STRING"
 FORECAST_BODY_DDL = (f"timezone STRING, hourly ARRAY<STRUCT<{HOURLY_ENTRY_DDL}>>, "
                      f"daily ARRAY<STRUCT<{DAILY_ENTRY_DDL}>>")
 FORECAST_EXCLUDE = "current,minutely,alerts"
