@@ -11,9 +11,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbus.llm import byte_pairs, languages
+from nimbus.llm import byte_pairs, languages, quality, toxicity
+from nimbus.llm.licences import licences
 from nimbus.llm.mixing import mix
 from nimbus.llm.near_copies import near_copies
+from nimbus.llm.neighbours import nearest
 from nimbus.llm.repeats import without_repeats
 from nimbus.sources.tables import read_table
 
@@ -33,6 +35,27 @@ def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document is, learned from the labels of four fifths of them."""
+    docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    machine = toxicity.fit(docs.where(~held_out(5, 0)).select("doc_id", "text")
+                           .join(labels.select("doc_id", "toxic"), "doc_id"))
+    return with_prediction(docs.select("doc_id", held_out(5, 0).alias("held_out"),
+                                       toxicity.toxicity(machine, "text").alias("score")))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How good every document's text is, learned from the labels of two thirds of them."""
+    docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    ensemble = quality.fit(docs.where(~held_out(3, 1)).select("doc_id", "text")
+                           .join(labels.select("doc_id", "quality"), "doc_id"))
+    return with_prediction(quality.quality(docs.withColumn("held_out", held_out(3, 1)), ensemble, ["doc_id", "held_out"]))
+
+
+def with_prediction(scores: DataFrame) -> DataFrame:
+    return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them."""
     docs = read_table(spark, tables_dir, "documents")
@@ -81,3 +104,14 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return (near_copies(read_table(spark, tables_dir, "documents"), words_per_shingle=4, distance=4)
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in the documents, with the line at which each starts."""
+    return licences(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 50 = 0"), count=5)
