@@ -91,9 +91,10 @@ def mix(docs: DataFrame, levels: Sequence[Column], weights: Mapping[str, float],
                    .withColumn("rest", F.greatest(F.lit(0.0), F.col("budget") - F.col("passes") * F.col("held")))
                    .select("leaf", "passes", "rest"))
 
-    place = lambda key: F.xxhash64(F.lit(seed), "passes", key)
+    # A document's place in the seeded order of a pass: 63 bits, never negative.
+    place = lambda key: F.shiftrightunsigned(F.xxhash64(F.lit(seed), "passes", key), 1)
     placed = (counted.join(taken, "leaf").withColumn("place", place("id"))
-              .withColumn("bin", F.shiftright("place", 64 - BIN_BITS)))
+              .withColumn("bin", F.shiftright("place", 63 - BIN_BITS)))
     # Tokens by bins of the seeded order find the bin in which a leaf's prefix ends.
     running = Window.partitionBy("leaf").orderBy("bin")
     last_bin = (placed.groupBy("leaf", "bin", "rest").agg(F.sum("tokens").alias("tokens"))
@@ -105,7 +106,7 @@ def mix(docs: DataFrame, levels: Sequence[Column], weights: Mapping[str, float],
             .withColumn("through", F.col("before") + F.sum("tokens").over(inside))
             .where("through <= rest").groupBy("leaf").agg(F.max("place").alias("last")))
     ends = landed(taken.join(last_bin, "leaf", "left").join(last, "leaf", "left").select(
-        "leaf", "passes", F.coalesce("last", F.shiftleft("bin", 64 - BIN_BITS) - 1, F.lit(LAST)).alias("last"),
+        "leaf", "passes", F.coalesce("last", F.shiftleft("bin", 63 - BIN_BITS) - 1, F.lit(LAST)).alias("last"),
         (F.col("rest") > 0).alias("partial")))
     times = F.col("passes").cast("int") + (F.col("partial") & (place("id") <= F.col("last"))).cast("int")
     return (packed.join(ends, "leaf").withColumn("times", times).where("times > 0")
