@@ -28,8 +28,8 @@ def roots(edges: DataFrame) -> DataFrame:
     gathered in one task.
     """
     a, b = (F.col(c) for c in edges.columns)
-    links = (edges.where(a != b)
-             .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).distinct())
+    links = saved(edges.where(a != b)
+                  .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).distinct())
     before = None
     while True:
         both = links.union(links.select("root", "node"))
