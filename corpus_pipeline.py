@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from nimbus.config import run_dir
 from nimbus.llm import byte_pairs, jobs, languages
+from nimbus.llm.components import in_batches
 from nimbus.llm.mixing import mix
 from nimbus.llm.near_copies import one_of_each
 from nimbus.llm.repeats import without_repeats
@@ -23,6 +24,7 @@ MIXED_SHARE = 0.9
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a recognisable language; ``lang`` becomes the language found."""
+    in_batches(spark, jobs.TEXT_ROWS)
     prototypes = languages.fit(docs)
     found = languages.language(prototypes, "text")
     return (docs.select(F.struct(*docs.columns).alias("doc"), found.alias("found"))
@@ -32,11 +34,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
+    in_batches(spark, jobs.TEXT_ROWS)
     return one_of_each(docs, words_per_shingle=4, distance=4)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; drop documents of which nothing is left."""
+    in_batches(spark, jobs.TEXT_ROWS)
     left = without_repeats(docs).where("n_words > n_removed")
     return left.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
@@ -49,6 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document, packed as little-endian unsigned 32-bit integers."""
+    in_batches(spark, jobs.TEXT_ROWS)
     return (docs.select("doc_id", "lang", "source", byte_pairs.encode("text", jobs.vocabulary_path()).alias("ids"))
             .withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long")))
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 # How a text is cut into pieces that are encoded separately.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-KEPT_PIECES = 300_000
+KEPT_PIECES = 200_000
 LONGEST_KEPT = 64
 PIECES_AT_ONCE = 50_000
 

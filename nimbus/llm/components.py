@@ -1,13 +1,18 @@
-"""Connected components of a graph held as an edge table."""
+"""Connected components of an edge table, and what other operators share with them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbus.config import shared_dir
 
 
+def in_batches(spark: SparkSession, rows: int) -> None:
+    """Hand rows to Python workers ``rows`` at a time, so that long ones fit their memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
 def saved(df: DataFrame) -> DataFrame:
     """``df`` written to the cluster's shared checkpoint folder, its lineage cut."""
     context = df.sparkSession.sparkContext

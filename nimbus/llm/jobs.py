@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbus.llm import byte_pairs, languages, quality, toxicity
+from nimbus.llm.components import in_batches
 from nimbus.llm.licences import licences
 from nimbus.llm.mixing import mix
 from nimbus.llm.near_copies import near_copies
@@ -26,6 +27,16 @@ DOMAINS = {"reference": ["src1", "src2", "src3", "src4"], "forum": ["src5", "src
 MIXTURE = {"web": 0.5, "reference": 0.3, "forum": 0.2, "web/en": 2, "reference/en": 2, "forum/en": 2}
 
 
+# Rows that a Python worker takes at a time: whole texts, and packed shards of vectors.
+TEXT_ROWS = 1000
+SHARD_ROWS = 16
+
+
+def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    in_batches(spark, TEXT_ROWS)
+    return read_table(spark, tables_dir, "documents")
+
+
 def held_out(parts: int, part: int) -> Column:
     """Whether a document is kept from training: one part in ``parts`` by its id's CRC-32."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
@@ -37,7 +48,7 @@ def vocabulary_path() -> str:
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How toxic every document is, learned from the labels of four fifths of them."""
-    docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    docs, labels = documents(spark, tables_dir), read_table(spark, tables_dir, "labels")
     machine = toxicity.fit(docs.where(~held_out(5, 0)).select("doc_id", "text")
                            .join(labels.select("doc_id", "toxic"), "doc_id"))
     return with_prediction(docs.select("doc_id", held_out(5, 0).alias("held_out"),
@@ -46,7 +57,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How good every document's text is, learned from the labels of two thirds of them."""
-    docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    docs, labels = documents(spark, tables_dir), read_table(spark, tables_dir, "labels")
     ensemble = quality.fit(docs.where(~held_out(3, 1)).select("doc_id", "text")
                            .join(labels.select("doc_id", "quality"), "doc_id"))
     return with_prediction(quality.quality(docs.withColumn("held_out", held_out(3, 1)), ensemble, ["doc_id", "held_out"]))
@@ -58,7 +69,7 @@ def with_prediction(scores: DataFrame) -> DataFrame:
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = documents(spark, tables_dir)
     prototypes = languages.fit(docs.where(~held_out(4, 2)))
     return (docs.select("doc_id", held_out(4, 2).alias("held_out"),
                         languages.language(prototypes, "text").alias("found"))
@@ -67,7 +78,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents a training run takes, and how often, to reach ``MIXTURE``."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "source", "text")
+    docs = documents(spark, tables_dir).select("doc_id", "lang", "source", "text")
     return (mix(docs.withColumns({"domain": domain(), "n_words": word_count()}).drop("text"),
                 [F.col("domain"), F.col("lang"), F.col("source")], MIXTURE, F.col("n_words"), epochs=3)
             .select("doc_id", "domain", "lang", "source", "n_words", "epoch"))
@@ -87,7 +98,7 @@ def word_count() -> Column:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the decoded bytes."""
     path = vocabulary_path()
-    docs = read_table(spark, tables_dir, "documents")
+    docs = documents(spark, tables_dir)
     return (docs.select("doc_id", byte_pairs.encode("text", path).alias("ids"))
             .select("doc_id", "ids", byte_pairs.decode("ids", path).alias("decoded"))
             .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
@@ -96,22 +107,23 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document earlier ones already hold, and a digest of what is left."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = documents(spark, tables_dir).select("doc_id", "text")
     return without_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
-    return (near_copies(read_table(spark, tables_dir, "documents"), words_per_shingle=4, distance=4)
+    return (near_copies(documents(spark, tables_dir), words_per_shingle=4, distance=4)
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
 def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in the documents, with the line at which each starts."""
-    return licences(read_table(spark, tables_dir, "documents"))
+    return licences(documents(spark, tables_dir))
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
+    in_batches(spark, SHARD_ROWS)
     vectors = read_table(spark, tables_dir, "embeddings")
     return nearest(vectors, vectors.where("vec_id % 50 = 0"), count=5)
