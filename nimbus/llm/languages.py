@@ -146,4 +146,5 @@ def language(prototypes: Prototypes, text: Column | str) -> Column:
                 scores[at + known] = cosines.max(axis=1)[known].clip(0, 1)
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
-    return of(text)
+    # A filter on the result must not make the planner run the function a second time.
+    return of.asNondeterministic()(text)

@@ -181,6 +181,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             rows.append(found.without(gone))
         return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
+    # A filter on the result must not make the planner run the function a second time.
+    reduce = reduce.asNondeterministic()
     packed = docs.select(F.struct(*docs.columns).alias("doc"))
     found = repeats(docs, window)
     made = {"text", "n_words", "n_removed"}
