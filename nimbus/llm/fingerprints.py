@@ -32,7 +32,7 @@ def fingerprints(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     words = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[\x20\x09-\x0D]+"), lambda w: w != "")
     weight = F.least(F.greatest(F.char_length("word") - 3, F.lit(1)), F.lit(HEAVIEST)).cast("long")
     each = (texts.select(*keys, F.posexplode_outer(words).alias("at", "word"))
-            .select(*keys, F.floor(F.col("at") / WORDS_AT_ONCE).alias("part"), F.coalesce(weight, F.lit(0)).alias("weight"),
+            .select(*keys, F.floor(F.col("at") / WORDS_AT_ONCE).alias("part"), F.when(F.col("word").isNull(), 0).otherwise(weight).alias("weight"),
                     F.xxhash64("word").alias("h0"), F.xxhash64("word", F.lit(1)).alias("h1")))
     votes = each.groupBy(*keys, "part").agg(
         F.sum("weight").alias("all"),

@@ -64,7 +64,7 @@ def mix(docs: DataFrame, levels: Sequence[Column], weights: Mapping[str, float],
     ``levels`` are the tree's levels from the top; ``weights`` has the weight of
     a node by its path (``"web"``, ``"web/en"``), relative to its siblings; nodes
     not named have weight 1, those of weight 0 are left out.  The budget is
-    ``share`` times all tokens of ``docs``, counted by ``tokens``; no document is
+    ``share`` times the tokens, counted by ``tokens``, of all documents that aren't left out; no document is
     taken more than ``epochs`` times.  No leaf exceeds its budget.
 
     ``docs`` needs ``doc_id``, which seeds the order; rows that repeat an id

@@ -24,6 +24,8 @@ from nimbus.llm.components import saved
 
 SAMPLE_ROWS = 10_000
 TERMS = 2000
+# Terms below this chi-square value occur with the label by chance.
+LEAST_CHI_SQUARE = 15
 FACTORS = 4
 PASSES = 60
 STEMS = (4, 5, 6)
@@ -64,7 +66,7 @@ def telling_terms(sample: DataFrame, positives: int, rows: int) -> list[int]:
     n, k = F.col("n").cast("double"), F.col("k").cast("double")
     rate = positives / rows
     chi = (k - n * rate) ** 2 / (n * rate * (1 - rate)) * (rows / (rows - n + 1.0))
-    return [row["term"] for row in seen.where("n >= 3").orderBy(chi.desc(), "term").limit(TERMS).collect()]
+    return [row["term"] for row in seen.where(chi >= LEAST_CHI_SQUARE).orderBy(chi.desc(), "term").limit(TERMS).collect()]
 
 
 def fit(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> Machine:
