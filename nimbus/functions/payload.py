@@ -43,7 +43,17 @@ PAYLOAD_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()),
 ])
 
-PARSE_SCHEMA = T.StructType(PAYLOAD_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
+# Text fields are parsed with their JSON type, which tells text from a number.
+_TYPED = {"name": T.VariantType(), "weather": T.ArrayType(T.StructType([
+    T.StructField("main", T.VariantType()), T.StructField("icon", T.StringType())]))}
+
+# The payload is parsed inside a frame: anything before or after its one object
+# breaks the frame, adds a second object or hides the closing mark.
+PARSE_SCHEMA = T.StructType([
+    T.StructField("payloads", T.ArrayType(T.StructType(
+        [T.StructField(f.name, _TYPED.get(f.name, f.dataType)) for f in PAYLOAD_SCHEMA.fields]))),
+    T.StructField("closed", T.IntegerType()),
+    T.StructField(CORRUPT, T.StringType())])
 
 # Single-quoted strings are accepted as well as double-quoted ones; a field of
 # the wrong type (a fraction where a whole number belongs) marks the record
@@ -52,6 +62,7 @@ PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
     "allowSingleQuotes": "true",
+    "allowNonNumericNumbers": "false",
 }
 
 PAYLOAD_FIELDS = [f.name for f in PAYLOAD_SCHEMA.fields]
@@ -63,8 +74,25 @@ def payload_text(value: Column) -> Column:
 
 
 def parse_payload(text: Column) -> Column:
-    """Parse payload text into the payload struct plus a corrupt-record marker."""
-    return F.from_json(text, PARSE_SCHEMA, PARSE_OPTIONS)
+    """Parse payload text inside its frame; read it with :func:`payload_struct`."""
+    return F.from_json(F.concat(F.lit('{"payloads":['), text, F.lit('],"closed":1}')),
+                       PARSE_SCHEMA, PARSE_OPTIONS)
+
+
+def payload_struct(parsed: Column) -> Column:
+    """The payload with the fields and types of ``PAYLOAD_SCHEMA``."""
+    payload = F.get(parsed["payloads"], 0)
+    fields = {
+        "name": payload["name"].cast("string"),
+        "weather": F.transform(payload["weather"], lambda w: F.struct(
+            w["main"].cast("string").alias("main"), w["icon"].alias("icon"))),
+    }
+    return F.struct(*[fields.get(f, payload[f]).alias(f) for f in PAYLOAD_FIELDS])
+
+
+def is_text(value: Column) -> Column:
+    """True for a JSON string, false for any other JSON value and for none."""
+    return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
 
 
 def strip_whitespace(text: Column) -> Column:
@@ -83,17 +111,21 @@ def reject_reason(value: Column, text: Column, parsed: Column,
     ``coord``, ``name`` or ``sys`` are fine.
     """
     trimmed = strip_whitespace(text) if trimmed is None else trimmed
+    framed, parsed = parsed, F.get(parsed["payloads"], 0)
     first = F.get(parsed["weather"], 0)
+    no_name = parsed["name"].isNull() | F.is_variant_null(parsed["name"])
     return (
         F.when(value.isNull(), F.lit("null value"))
         .when(~F.is_valid_utf8(text), F.lit("invalid utf-8"))
         .when(trimmed == "", F.lit("empty payload"))
         .when(~trimmed.startswith("{") | ~trimmed.endswith("}"), F.lit("not a json object"))
-        .when(parsed.isNull(), F.lit("malformed json"))
-        .when(parsed[CORRUPT].isNotNull(), F.lit("malformed json or wrong field type"))
+        .when(framed[CORRUPT].isNotNull(), F.lit("malformed json or wrong field type"))
+        .when(parsed.isNull() | framed["closed"].isNull() | (F.size(framed["payloads"]) != 1),
+              F.lit("malformed json"))
         .when(parsed["weather"].isNull(), F.lit("missing weather"))
         .when(F.size(parsed["weather"]) == 0, F.lit("empty weather"))
-        .when(first["main"].isNull(), F.lit("missing condition"))
+        .when(~is_text(first["main"]), F.lit("missing condition"))
+        .when(~no_name & ~is_text(parsed["name"]), F.lit("name is not text"))
         .when(parsed["main"].isNull(), F.lit("missing main"))
         .when(parsed["main"]["temp"].isNull(), F.lit("missing temp"))
         .when(parsed["main"]["humidity"].isNull(), F.lit("missing humidity"))

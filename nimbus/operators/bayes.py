@@ -218,8 +218,15 @@ def argmax_label(model: NaiveBayesModel, probs: Column) -> Column:
     return argmax_of(model.labels_column(), probs)
 
 
+# Probabilities this close, relative to the highest, are a tie: sums of the same
+# logarithms in another order differ by less.
+TIE = 1e-9
+
+
 def argmax_of(labels: Column, probs: Column) -> Column:
-    pos = F.array_position(probs, F.array_max(probs))
+    """The first label whose probability ties with the highest."""
+    top = F.array_max(probs)
+    pos = F.array_position(F.transform(probs, lambda p: p >= top * (1 - TIE)), True)
     return F.get(labels, (pos - 1).cast("int"))
 
 

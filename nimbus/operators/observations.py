@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nimbus.functions.buckets import DEFAULT_BUCKETS, BucketSpec, bucket_columns
-from nimbus.functions.payload import (PAYLOAD_FIELDS, parse_payload, payload_text,
-                                      reject_reason, strip_whitespace)
+from nimbus.functions.payload import (PAYLOAD_FIELDS, parse_payload, payload_struct,
+                                      payload_text, reject_reason, strip_whitespace)
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -30,9 +30,10 @@ def checked(feed: DataFrame) -> DataFrame:
     """
     text = payload_text(F.col("value"))
     with_parse = feed.select("*", F.inline(F.array(F.struct(
-        parse_payload(text).alias("_payload"), strip_whitespace(text).alias("_trimmed")))))
-    reason = reject_reason(F.col("value"), text, F.col("_payload"), F.col("_trimmed"))
-    return with_parse.withColumn("reject_reason", reason).drop("_trimmed")
+        parse_payload(text).alias("_parsed"), strip_whitespace(text).alias("_trimmed")))))
+    reason = reject_reason(F.col("value"), text, F.col("_parsed"), F.col("_trimmed"))
+    return with_parse.withColumns({"reject_reason": reason, "_payload": payload_struct(F.col("_parsed"))}
+                                  ).drop("_trimmed", "_parsed")
 
 
 def validate_payloads(feed: DataFrame) -> DataFrame:

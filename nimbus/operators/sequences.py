@@ -26,20 +26,18 @@ def with_previous(rows: DataFrame, keys: list, order: str = "dt", carry: tuple =
     """
     b = rows.withColumn("_bucket", F.floor(F.col(order) / bucket_seconds))
     w = Window.partitionBy(*keys, "_bucket").orderBy(order)
-    prev_cols = [F.lag(order).over(w).alias(f"prev_{order}")] + [
-        F.lag(c).over(w).alias(f"prev_{c}") for c in carry]
-    inner = b.select("*", *prev_cols)
+    own = F.struct(F.col(order), *[F.col(c) for c in carry])
 
-    last = F.max_by(F.struct(F.col(order).alias("o"), *[F.col(c) for c in carry]), F.col(order))
-    summary = b.groupBy(*keys, "_bucket").agg(last.alias("_last"))
+    summary = b.groupBy(*keys, "_bucket").agg(F.max_by(own, F.col(order)).alias("_last"))
     wb = Window.partitionBy(*keys).orderBy("_bucket")
-    links = summary.select(*keys, "_bucket", F.lag("_last").over(wb).alias("_before"))
-
-    heads = inner.filter(F.col(f"prev_{order}").isNull()).drop(
-        f"prev_{order}", *[f"prev_{c}" for c in carry])
-    heads = heads.join(links, [*keys, "_bucket"], "left").select(
-        *[c for c in heads.columns],
-        F.col("_before")["o"].alias(f"prev_{order}"),
-        *[F.col("_before")[c].alias(f"prev_{c}") for c in carry])
-    rest = inner.filter(F.col(f"prev_{order}").isNotNull())
-    return rest.unionByName(heads).drop("_bucket")
+    links = summary.select(*[F.col(k).alias(f"_link_{k}") for k in keys],
+                           F.col("_bucket").alias("_link_bucket"), F.lag("_last").over(wb).alias("_before"))
+
+    # Key parts may be null, and nulls belong together.
+    same = F.col("_bucket") == F.col("_link_bucket")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_link_{k}"))
+    joined = b.withColumn("_inside", F.lag(own).over(w)).join(links, same, "left")
+    before = F.coalesce("_inside", "_before")
+    return joined.select(*rows.columns, before[order].alias(f"prev_{order}"),
+                         *[before[c].alias(f"prev_{c}") for c in carry])

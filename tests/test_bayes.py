@@ -9,30 +9,19 @@ from nimbus.operators import bayes as nb
 
 TRAIN_DDL = "Outlook string, Temp string, Humidity string, Windy string, Play string"
 
-# Per-class value counts of the classic 16-row play-tennis style table:
-# 9 "yes" rows and 7 "no" rows.  Rows are generated from the counts; only the
-# counts matter to the classifier.
-YES = {"Outlook": ["Overcast"] * 4 + ["Rainy"] * 2 + ["Sunny"] * 3,
-       "Temp": ["Cool"] * 3 + ["Hot"] * 2 + ["Mild"] * 4,
-       "Humidity": ["High"] * 3 + ["Normal"] * 6,
-       "Windy": ["f"] * 6 + ["t"] * 3}
-NO = {"Outlook": ["Overcast"] + ["Rainy"] * 4 + ["Sunny"] * 2,
-      "Temp": ["Cool"] * 2 + ["Hot"] * 3 + ["Mild"] * 2,
-      "Humidity": ["High"] * 5 + ["Normal"] * 2,
-      "Windy": ["f"] * 3 + ["t"] * 4}
-
-
-def sixteen_rows():
-    rows = []
-    for label, d in (("yes", YES), ("no", NO)):
-        for i in range(len(d["Outlook"])):
-            rows.append((d["Outlook"][i], d["Temp"][i], d["Humidity"][i], d["Windy"][i], label))
-    return rows
+# Made up for the tests: 6 days with play and 4 without.
+TRAIN_ROWS = [
+    ("Sunny", "Mild", "Normal", "f", "yes"), ("Sunny", "Mild", "Normal", "f", "yes"),
+    ("Sunny", "Cool", "Normal", "f", "yes"), ("Sunny", "Hot", "High", "t", "yes"),
+    ("Overcast", "Mild", "Normal", "f", "yes"), ("Overcast", "Cool", "High", "f", "yes"),
+    ("Rainy", "Cool", "High", "t", "no"), ("Rainy", "Cool", "High", "t", "no"),
+    ("Rainy", "Hot", "High", "f", "no"), ("Sunny", "Hot", "Normal", "t", "no"),
+]
 
 
 @pytest.fixture(scope="module")
 def train(spark):
-    return spark.createDataFrame(sixteen_rows(), TRAIN_DDL)
+    return spark.createDataFrame(TRAIN_ROWS, TRAIN_DDL)
 
 
 def score(spark, model, evidence_rows):
@@ -48,47 +37,58 @@ def score(spark, model, evidence_rows):
 
 def test_priors(spark, train):
     got = {r["label"]: (r["n"], r["prior"]) for r in nb.class_priors(train).collect()}
-    assert got == {"yes": (9, 0.5625), "no": (7, 0.4375)}
+    assert got == {"yes": (6, 0.6), "no": (4, 0.4)}
+
 
+def product(prior, *factors):
+    return prior * math.prod(factors)
 
+
+# Evidence, then the products for "no" and "yes" with each smoothing rule, by hand
+# from the rows above: the laplace rule adds the feature's number of values below.
 GOLDEN = [
-    (("Rainy", "Hot", "High", "f"), 0.198086, 0.238844, (30 / 343, 7 / 324)),
-    (("Overcast", "Hot", "Normal", "f"), 0.782718, 0.820664, (6 / 343, 245 / 3888)),
-    (("Sunny", "Cool", "High", "t"), 0.308490, 0.361718, (135 / 2744, 16 / 729)),
-    (("Rainy", "Mild", "Normal", "t"), 0.467598, 0.527344, (225 / 5488, 35 / 972)),
-    (("x", "y", "z", "w"), 0.319963, 0.374099, (1 / 5488, 1 / 11664)),
+    (("Rainy", "Cool", "High", "t"),
+     (product(0.4, 4 / 7, 3 / 7, 4 / 6, 4 / 6), product(0.6, 1 / 9, 3 / 9, 3 / 8, 2 / 8)),
+     (product(0.4, 4 / 4, 3 / 4, 4 / 4, 4 / 4), product(0.6, 1 / 6, 3 / 6, 3 / 6, 2 / 6))),
+    (("Sunny", "Mild", "Normal", "f"),
+     (product(0.4, 2 / 7, 1 / 7, 2 / 6, 2 / 6), product(0.6, 5 / 9, 4 / 9, 5 / 8, 6 / 8)),
+     (product(0.4, 2 / 4, 1 / 4, 2 / 4, 2 / 4), product(0.6, 5 / 6, 4 / 6, 5 / 6, 6 / 6))),
+    (("x", "y", "z", "w"),
+     (product(0.4, 1 / 7, 1 / 7, 1 / 6, 1 / 6), product(0.6, 1 / 9, 1 / 9, 1 / 8, 1 / 8)),
+     (product(0.4, 1 / 4, 1 / 4, 1 / 4, 1 / 4), product(0.6, 1 / 6, 1 / 6, 1 / 6, 1 / 6))),
 ]
 
 
 def test_golden_posteriors(spark, train):
     model = nb.fit_model(train)
     rows = score(spark, model, [g[0] for g in GOLDEN])
-    for r, (_, add_one, laplace, _) in zip(rows, GOLDEN):
-        assert r["p"] == pytest.approx(laplace, abs=1e-6)
-        assert r["p_add"] == pytest.approx(add_one, abs=1e-6)
+    for r, (_, laplace, add_one) in zip(rows, GOLDEN):
+        assert r["p"] == pytest.approx(laplace[1] / sum(laplace))
+        assert r["p_add"] == pytest.approx(add_one[1] / sum(add_one))
 
 
-def test_add_one_scores_are_the_reference_products(spark, train):
+def test_add_one_scores_are_the_products(spark, train):
     model = nb.fit_model(train)
     ls = model.log_scores({"Outlook": F.col("o"), "Temp": F.col("t"), "Humidity": F.col("h"),
                            "Windy": F.col("w")}, nb.ADD_ONE)
     ev = spark.createDataFrame([g[0] for g in GOLDEN], "o string, t string, h string, w string")
     for r, g in zip(ev.select(ls.alias("ls")).collect(), GOLDEN):
-        no, yes = g[3]
+        no, yes = g[2]
         assert math.exp(r["ls"][0]) == pytest.approx(no, rel=1e-9)
         assert math.exp(r["ls"][1]) == pytest.approx(yes, rel=1e-9)
 
 
-def test_modes_disagree_on_one_input(spark, train):
-    model = nb.fit_model(train)
-    r = score(spark, model, [("Rainy", "Mild", "Normal", "t")])[0]
-    assert r["p"] > 0.5 > r["p_add"]
+def test_tie_between_labels_of_different_size_goes_to_the_lowest(spark):
+    # Equal scores can differ in the last digits; rounding alone must not decide.
+    probs = spark.createDataFrame([([0.4999999999999999, 0.5000000000000001],), ([0.4, 0.6],)], "p array<double>")
+    labels = F.array(F.lit("a"), F.lit("b"))
+    assert [r[0] for r in probs.select(nb.argmax_of(labels, F.col("p"))).collect()] == ["a", "b"]
 
 
 def test_null_evidence_gives_prior(spark, train):
     model = nb.fit_model(train)
     r = score(spark, model, [(None, None, None, None)])[0]
-    assert r["p"] == pytest.approx(0.5625)
+    assert r["p"] == pytest.approx(0.6)
     assert r["pred"] == "yes"
 
 
@@ -96,7 +96,7 @@ def test_fit_table_shape(spark, train):
     fit = {(r["feature"], r["value"], r["label"]): r for r in nb.fit(train).collect()}
     assert len(fit) == 20
     r = fit[("Outlook", "Overcast", "no")]
-    assert (r["n"], r["n_label"], r["k"], r["total"]) == (1, 7, 3, 16)
+    assert (r["n"], r["n_label"], r["k"], r["total"]) == (0, 4, 3, 10)
 
 
 def test_zero_counts_are_listed(spark):

@@ -61,3 +61,11 @@ def test_with_previous_equals_lag(spark):
 def test_grid_cell_edge_grows_with_radius(radius):
     from nimbus.functions.geo import cell_edge
     assert cell_edge(radius) >= 2 * math.sin(radius / (2 * 6371))
+
+
+def test_previous_row_across_midnight_with_a_null_key_part(spark):
+    rows = spark.createDataFrame([(1.0, None, 86_000, "a"), (1.0, None, 87_000, "b"), (1.0, 2.0, 87_100, "c")],
+                                 "lat double, lon double, dt long, details string")
+    got = {r["dt"]: (r["prev_dt"], r["prev_details"])
+           for r in with_previous(rows, ["lat", "lon"], carry=("details",)).collect()}
+    assert got == {86_000: (None, None), 87_000: (86_000, "a"), 87_100: (None, None)}

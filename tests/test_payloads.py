@@ -43,6 +43,18 @@ CASES = [
     ("a json array", b"[1, 2]", False),
     ("missing dt", payload(dt=...), False),
     ("accented name", payload(name="Østerlund Ñeto"), True),
+    ("two objects", payload() + b" " + payload(), False),
+    ("two objects with a comma", payload() + b"," + payload(), False),
+    ("junk after the object", payload() + b" junk }", False),
+    ("a brace too many", payload() + b"}", False),
+    ("white space around", b" \n" + payload() + b"\t\n", True),
+    ("condition is a number", payload(weather=[{"main": 5, "icon": "10d"}]), False),
+    ("condition is an object", payload(weather=[{"main": {"a": 1}, "icon": "10d"}]), False),
+    ("condition is null", payload(weather=[{"main": None, "icon": "10d"}]), False),
+    ("name is a number", payload(name=7), False),
+    ("name is null", payload(name=None), True),
+    ("temp is not a number", payload(main={**GOOD["main"], "temp": "NaN"}), False),
+    ("temp is a bare NaN", payload(main={**GOOD["main"], "temp": float("nan")}), False),
 ]
 
 
