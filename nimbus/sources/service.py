@@ -10,6 +10,7 @@ never stored in a DataFrame.
 
 from __future__ import annotations
 
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -25,6 +26,10 @@ FORECAST_BODY_DDL = (f"timezone STRING, hourly ARRAY<STRUCT<{HOURLY_ENTRY_DDL}>>
 FORECAST_EXCLUDE = "current,minutely,alerts"
 
 
+# Replies that ask the caller to come back later.
+BUSY = (429, 503)
+
+
 @dataclass(frozen=True)
 class WeatherService:
     """How to reach the service.  Templates use ``{base}`` and ``{params}``.
@@ -39,6 +44,7 @@ class WeatherService:
     forecast_template: str = "{base}/onecall?{params}"
     timeout_seconds: float = 10.0
     retries: int = 2
+    pause_seconds: float = 1.0  # before the first retry of a busy service; doubles each time
 
     def url(self, template: str, params: Column) -> Column:
         head, tail = template.replace("{base}", self.base.rstrip("/")).split("{params}")
@@ -60,18 +66,23 @@ def request_params(q: Column, lat: Column, lon: Column, units: Column,
 
 def _fetcher(service: WeatherService):
     key, timeout, retries = service.api_key, service.timeout_seconds, service.retries
+    pause = service.pause_seconds
 
     def call(url: str):
         full = url
         if key and url.startswith(("http://", "https://")):
             full = f"{url}&appid={urllib.parse.quote(key)}"
         last = None
-        for _ in range(retries + 1):
+        for attempt in range(retries + 1):
             try:
                 with urllib.request.urlopen(full, timeout=timeout) as resp:
                     return resp.read(), None
             except urllib.error.HTTPError as e:
-                return None, f"http {e.code}"
+                last = f"http {e.code}"
+                if e.code not in BUSY:
+                    return None, last
+                if attempt < retries:
+                    time.sleep(pause * 2 ** attempt)
             except Exception as e:
                 last = f"{type(e).__name__}: {e}"
         return None, last
@@ -120,12 +131,17 @@ def fetch_current(requests: DataFrame, service: WeatherService,
 
 def fetch_forecasts(locations: DataFrame, service: WeatherService, units: str = "metric",
                     tasks: int | None = None) -> DataFrame:
-    """Hourly and daily forecast per distinct coordinate and units, parsed."""
+    """Hourly and daily forecast per distinct coordinate and units, parsed.
+
+    A reply that is no forecast gives null fields and an ``error``.
+    """
     r = locations.select("lat", "lon", F.lit(units).alias("units")).filter(
         F.col("lat").isNotNull() & F.col("lon").isNotNull())
     url = service.url(service.forecast_template, request_params(
         F.lit(None), F.col("lat"), F.col("lon"), F.col("units"), {"exclude": FORECAST_EXCLUDE}))
     got = fetch(r, url, service, tasks)
     body = F.from_json(F.col("value").cast("string"), FORECAST_BODY_DDL)
+    unread = F.col("value").isNotNull() & body["timezone"].isNull() & body["hourly"].isNull() & body["daily"].isNull()
+    error = F.coalesce("error", F.when(unread, F.lit("reply is not a forecast")))
     return got.select("lat", "lon", "units", "url", body["timezone"].alias("timezone"),
-                      body["hourly"].alias("hourly"), body["daily"].alias("daily"), "error")
+                      body["hourly"].alias("hourly"), body["daily"].alias("daily"), error.alias("error"))

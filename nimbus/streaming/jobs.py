@@ -118,6 +118,27 @@ def message_value(messages: DataFrame) -> DataFrame:
     return messages.withColumn("value", F.encode(body, "UTF-8"))
 
 
+def _kafka_records(msgs: DataFrame) -> DataFrame:
+    headers = F.array(*[F.struct(F.lit(k).alias("key"), F.col(k).cast("string")
+                                 .cast("binary").alias("value")) for k in RECORD_KEY])
+    return msgs.select(F.lit(None).cast("binary").alias("key"), "value", headers.alias("headers"))
+
+
+def _batch_folder(out: Output, batch_id: int) -> str:
+    """One folder per checkpoint and batch: a new checkpoint counts its batches from 0 again."""
+    return f"{out.path}/run=c{zlib.crc32(out.checkpoint.encode()):08x}/batch={batch_id}"
+
+
+def _publish_batch(messages: DataFrame, out: Output, batch_id: int) -> None:
+    """Write one micro-batch of messages to a Kafka topic or to its own folder."""
+    msgs = message_value(messages)
+    if out.format == KAFKA:
+        _kafka_records(msgs).write.format(KAFKA).options(**out.options).save()
+    else:
+        write_once(msgs.withColumn("key", F.lit(None).cast("binary")), _batch_folder(out, batch_id),
+                   out.format, options=out.options)
+
+
 def _publish(messages: DataFrame, out: Output, trigger: Trigger, name: str) -> StreamingQuery:
     """Write messages to a Kafka topic (``out.format == "kafka"``) or a file folder.
 
@@ -127,10 +148,7 @@ def _publish(messages: DataFrame, out: Output, trigger: Trigger, name: str) -> S
     """
     msgs = message_value(messages)
     if out.format == KAFKA:
-        headers = F.array(*[F.struct(F.lit(k).alias("key"), F.col(k).cast("string")
-                                     .cast("binary").alias("value")) for k in RECORD_KEY])
-        w = (msgs.select(F.lit(None).cast("binary").alias("key"), "value", headers.alias("headers"))
-             .writeStream.format(KAFKA).options(**out.options)
+        w = (_kafka_records(msgs).writeStream.format(KAFKA).options(**out.options)
              .option("checkpointLocation", out.checkpoint).queryName(_qname(name, out)))
         return trigger.apply(w).start()
     return _file_sink(msgs.withColumn("key", F.lit(None).cast("binary")), out, trigger, name)
@@ -174,9 +192,7 @@ def observation_forecast_stream(feed: DataFrame, model, out: Output,
     use_utc(feed.sparkSession)
     if isinstance(model, nb.ModelTables):
         def score_batch(batch: DataFrame, batch_id: int) -> None:
-            msgs = message_value(_tables_scored_messages(batch, model, smoothing, bucketed))
-            write_once(msgs.withColumn("key", F.lit(None).cast("binary")),
-                       f"{out.path}/batch={batch_id}", out.format)
+            _publish_batch(_tables_scored_messages(batch, model, smoothing, bucketed), out, batch_id)
         w = (feed.writeStream.foreachBatch(score_batch)
              .option("checkpointLocation", out.checkpoint).queryName(_qname("observation_forecasts", out)))
         return [trigger.apply(w).start(),
@@ -211,10 +227,8 @@ def refit_per_batch_stream(feed: DataFrame, load_training, out: Output, rejects:
         # Compiled scoring for a vocabulary-sized model, joins for a larger one.
         s = nb.scored(r, RECORD_KEY, ev, load_training())
         forecast = F.map_from_arrays(F.col("_labels"), F.col(f"_post_{nb.LAPLACE}"))
-        msgs = message_value(s.select(*RECORD_KEY, "outlook", "temp", "humidity", "windy",
-                                      forecast.alias("forecast"), "date"))
-        write_once(msgs.withColumn("key", F.lit(None).cast("binary")),
-                   f"{out.path}/batch={batch_id}", out.format)
+        _publish_batch(s.select(*RECORD_KEY, "outlook", "temp", "humidity", "windy",
+                                forecast.alias("forecast"), "date"), out, batch_id)
 
     w = (feed.writeStream.foreachBatch(score_batch)
          .option("checkpointLocation", out.checkpoint).queryName(_qname("refit_per_batch", out)))
@@ -365,7 +379,7 @@ def hourly_outlook_stream(forecasts: DataFrame, model, out: Output,
             rows = s.select("fetch_id", "slot", "lat", "lon", "dt",
                             nb.prob_of_label(labels, post, "yes").alias("p_yes"),
                             nb.argmax_of(labels, post).alias("prediction"))
-            write_once(rows, f"{out.path}/batch={batch_id}", out.format)
+            write_once(rows, _batch_folder(out, batch_id), out.format, options=out.options)
         w = (slots.writeStream.foreachBatch(score_batch)
              .option("checkpointLocation", out.checkpoint)
              .queryName(_qname("hourly_outlook", out)))

@@ -301,3 +301,12 @@ def test_kafka_paths_stop_only_at_the_missing_connector(spark, tmp_path):
     with pytest.raises(Exception) as write_err:
         jobs.publish_observations_stream(feed, sink, NOW)
     assert "kafka" in str(write_err.value).lower()
+
+
+def test_a_new_checkpoint_adds_its_batches_to_old_output(spark, tiny, tmp_path):
+    rows = spark.read.parquet(f"{tiny}/observation_feed.parquet").limit(50)
+    messages = jobs._readings(rows).selectExpr("topic", "partition", "offset", "outlook", "temp", "humidity", "windy",
+                                               "map('yes', 1D) AS forecast", "date")
+    for run in ("first", "first", "second"):  # the repeated batch counts once
+        jobs._publish_batch(messages, jobs.Output(path=f"{tmp_path}/out", checkpoint=f"{tmp_path}/{run}"), 0)
+    assert jobs.read_messages(spark, jobs.Output(path=f"{tmp_path}/out", checkpoint="")).count() == 2 * messages.count()
