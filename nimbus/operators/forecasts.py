@@ -138,28 +138,52 @@ def daily_outlook(outlook: DataFrame) -> DataFrame:
         F.max("p_yes").alias("max_p_yes"), F.avg("p_yes").alias("mean_p_yes"))
 
 
+def observed_entries(entries: DataFrame, observed: DataFrame) -> DataFrame:
+    """Pair forecast entries with what was observed in their hour.
+
+    An entry pairs with every de-duplicated observation at the same exact
+    coordinate whose dt lies in [entry dt, entry dt + 3600).  The range join
+    is an equi-join on (lat, lon, hour bucket): an entry is listed under the
+    one or two hour buckets its range touches, then the range is checked, so
+    no coordinate's rows are ever paired wholesale.  Adds ``observed_temp``
+    and ``observed_condition``.
+    """
+    hb = F.floor(F.col("dt") / 3600)
+    touched = F.when(F.col("dt") % 3600 == 0, F.array(hb)).otherwise(F.array(hb, hb + 1))
+    e = entries.filter(F.col("dt").isNotNull()).select("*", F.explode(touched).alias("_hour"))
+    o = observed.select("lat", "lon", F.col("dt").alias("_dt"), F.col("temp").alias("observed_temp"),
+                        F.col("details").alias("observed_condition"), hb.alias("_hour"))
+    return (e.join(o, ["lat", "lon", "_hour"])
+            .filter((F.col("_dt") >= F.col("dt")) & (F.col("_dt") < F.col("dt") + 3600))
+            .select(*entries.columns, "observed_temp", "observed_condition"))
+
+
 def forecast_verification(forecasts: DataFrame, observed: DataFrame,
                           hours: int = HOURS_AHEAD) -> DataFrame:
-    """Temperature error and condition hit rate by lead time.
-
-    An hourly entry pairs with every de-duplicated observation at the same
-    exact coordinate whose dt lies in [entry dt, entry dt + 3600).  The range
-    join is an equi-join on (lat, lon, hour bucket): each entry is listed
-    under the (at most two) hour buckets its range touches, then the range is
-    checked, so no coordinate's rows are ever paired wholesale.
-    """
-    e = hourly_slots(distinct_responses(forecasts), hours, keep=("lat", "lon")).select(
-        "lat", "lon", F.col("slot").alias("lead_hours"), F.col("dt").alias("edt"),
-        F.col("temp").alias("ftemp"), F.col("outlook").alias("fmain"))
-    hb = F.floor(F.col("edt") / 3600)
-    e = e.filter(F.col("edt").isNotNull()).select(
-        "*", F.explode(F.array(hb, hb + 1)).alias("hb"))
-    o = observed.select("lat", "lon", F.col("dt").alias("odt"), F.col("temp").alias("otemp"),
-                        "details", F.floor(F.col("dt") / 3600).alias("hb"))
-    pairs = e.join(o, ["lat", "lon", "hb"]).filter(
-        (F.col("odt") >= F.col("edt")) & (F.col("odt") < F.col("edt") + 3600))
-    hit = F.coalesce(F.col("fmain") == F.col("details"), F.lit(False)).cast("double")
-    return pairs.groupBy("lead_hours").agg(
+    """Temperature error and condition hit rate by lead time."""
+    entries = hourly_slots(distinct_responses(forecasts), hours, keep=("lat", "lon")).select(
+        "lat", "lon", F.col("slot").alias("lead_hours"), "dt", "temp", "outlook")
+    hit = F.coalesce(F.col("outlook") == F.col("observed_condition"), F.lit(False)).cast("double")
+    return observed_entries(entries, observed).groupBy("lead_hours").agg(
         F.count(F.lit(1)).alias("pairs"),
-        F.avg(F.abs(F.col("otemp") - F.col("ftemp"))).alias("mean_abs_temp_error"),
+        F.avg(F.abs(F.col("observed_temp") - F.col("temp"))).alias("mean_abs_temp_error"),
         F.avg(hit).alias("condition_hit"))
+
+
+RAINY = ("Rain", "Drizzle", "Thunderstorm")
+
+
+def rain_accuracy(predicted: DataFrame, observed: DataFrame) -> DataFrame:
+    """How well predicted rain matched observed rain, by lead time.
+
+    ``predicted`` has ``lat, lon, lead_hours, dt``, the ``prediction`` (rain if
+    ``yes``) and its probability ``p_yes`` (null counts as 0).
+    """
+    said = F.coalesce(F.col("prediction") == "yes", F.lit(False))
+    fell = F.coalesce(F.col("observed_condition").isin(*RAINY), F.lit(False))
+    count = lambda condition: F.count(F.when(condition, 1))
+    return observed_entries(predicted, observed).groupBy("lead_hours").agg(
+        F.count(F.lit(1)).alias("pairs"), count(said & fell).alias("hits"),
+        count(~said & fell).alias("misses"), count(said & ~fell).alias("false_alarms"),
+        F.avg((said == fell).cast("double")).alias("accuracy"),
+        F.avg(F.pow(F.coalesce("p_yes", F.lit(0.0)) - fell.cast("double"), 2)).alias("brier"))

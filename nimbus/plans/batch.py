@@ -22,7 +22,7 @@ from nimbus.operators import reports as rep
 from nimbus.sources.topics import Topic, read_topic, write_topic
 from nimbus.sources.training import read_training_csv
 from nimbus.sources.tables import (LOCATION_REQUESTS, OBSERVATION_FEED, PLACES, PROVIDER_FORECASTS,
-                                   TRAINING_ROWS, WATCHLIST, read_table)
+                                   RAIN_HISTORY, TRAINING_ROWS, WATCHLIST, read_table)
 
 RECORD_KEY = obs.RECORD_KEY
 
@@ -332,6 +332,23 @@ def forecast_verification(spark, tables_dir):
     return fc.forecast_verification(_forecasts(spark, tables_dir), observed)
 
 
+def hourly_outlook_accuracy(spark, tables_dir):
+    """How often the hourly outlook predicted rain rightly, by lead time.
+
+    The outlook's model is fitted from the rain history here, so its label is
+    a weather outcome that the observations can confirm.
+    """
+    slots = fc.hourly_slots(fc.distinct_responses(_forecasts(spark, tables_dir)),
+                            keep=("fetch_id", "lat", "lon"))
+    ev = evidence(F.col("outlook"), F.col("temp"), F.col("humidity"), F.col("wind_speed"))
+    s = nb.scored(slots, ["fetch_id", "slot"], ev, read_table(spark, tables_dir, RAIN_HISTORY), label="Rain")
+    labels, post = F.col("_labels"), F.col(f"_post_{nb.LAPLACE}")
+    predicted = s.select("lat", "lon", F.col("slot").alias("lead_hours"), "dt",
+                         nb.argmax_of(labels, post).alias("prediction"),
+                         nb.prob_of_label(labels, post, "yes").alias("p_yes"))
+    return fc.rain_accuracy(predicted, obs.first_arrivals(_feed(spark, tables_dir)))
+
+
 # -- locations and reports ------------------------------------------------------------
 
 def city_search(spark, tables_dir, name: str = "berlin"):
@@ -423,6 +440,18 @@ def answer_requests(spark, tables_dir, out_dir: str, max_km: float = loc.DEFAULT
     return answered, unresolved
 
 
+def request_answers(spark, tables_dir, out_dir: str | None = None):
+    """Both outputs of :func:`answer_requests` together.
+
+    Reports have a null ``reason``; a request without any report has one row
+    with its reason and nothing else.
+    """
+    reports, unresolved = answer_requests(spark, tables_dir, out_dir or run_dir(spark, "answer_requests"))
+    first = ["request_id", "location_id", "reason"]
+    return (reports.unionByName(unresolved, allowMissingColumns=True)
+            .select(*first, *[c for c in reports.columns if c not in first]))
+
+
 def unresolved_requests(spark, tables_dir, max_km: float = loc.DEFAULT_RADIUS_KM):
     """Requests that get no report, each with the reason."""
     # One resolution feeds both sides, so identical exchanges are reused.

@@ -14,6 +14,7 @@ PROVIDER_FORECASTS = "provider_forecasts"
 TRAINING_ROWS = "training_rows"
 LOCATION_REQUESTS = "location_requests"
 WATCHLIST = "watchlist"
+RAIN_HISTORY = "rain_history"
 
 # Topic record as landed: one row per message on the observations topic.
 TOPIC_RECORD_DDL = (
