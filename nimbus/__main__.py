@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 from nimbus.plans import batch
 
 # Helpers of the batch module that are not jobs over a tables folder.
-NOT_JOBS = {"land", "fit_and_save", "fitted_model", "naive_bayes_fit_csv", "quarantined_records"}
+NOT_JOBS = {"land", "fit_and_save", "naive_bayes_fit_csv", "quarantined_records"}
 
 
 def jobs() -> dict:

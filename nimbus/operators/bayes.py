@@ -2,15 +2,17 @@
 
 Fitting is one ``groupBy(feature, value, label).count()`` over the training
 table (partially aggregated on every task, so the shuffle carries only the
-vocabulary).  The fitted model is that count table plus class totals.
+vocabulary).  The fitted model is kept as tables: one small table per feature
+with the likelihoods of each value, and one row with the classes.
 
-Scoring compiles the model into literal maps (value -> per-label
-log-likelihoods), which turns scoring into a projection: no shuffle, no join
-and no Python on the scored side, identical for batch tables and streams.
-Only the model, whose size depends on the vocabulary and not on the data,
-reaches the driver, and only after its size is checked; a model above the
-bound is scored exactly with joins instead (``add_scores_by_join``), and
-:func:`scored` picks between the two.
+Scoring left-joins every record to its value's row in each feature's table.
+That is the same for batch tables and streams and for models of any size: the
+tables are written before they are used, so the planner knows their sizes and
+broadcasts the small ones, and features with few values are never shuffled on.
+There is one join a feature.
+
+``by`` fits a separate model for each combination of those columns (a place, a
+fold), all in the same pass.
 
 Notation: ``n`` counts labelled rows with a label and feature value,
 ``n_label`` rows of the label whose feature is non-null, ``k`` the feature's
@@ -21,85 +23,96 @@ number of distinct non-null values and ``total`` the labelled rows.
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nimbus.config import run_dir
 from nimbus.functions.buckets import FEATURES, LABEL
+from nimbus.sources.files import path_exists
 
 LAPLACE = "laplace"
 ADD_ONE = "add_one"
 
-# Largest model (rows of the fit table) compiled into scoring expressions.
-MAX_MODEL_ROWS = 50_000
-
 
 class EmptyTrainingTable(ValueError):
     """The training table has no rows with a label."""
 
 
-@dataclass(frozen=True)
-class ModelTables:
-    """A fitted model kept as tables (fit table and class priors), for any size.
-
-    Land both (e.g. with ``nimbus.plans.batch.land``) so scoring jobs read
-    them instead of refitting.
-    """
-
-    model: DataFrame
-    priors: DataFrame
-
-
-def model_tables(train: DataFrame, features=FEATURES, label: str = LABEL) -> ModelTables:
-    return ModelTables(fit(train, features, label), class_priors(train, label))
-
-
 def labelled_rows(train: DataFrame, label: str = LABEL) -> DataFrame:
     return train.filter(F.col(label).isNotNull())
 
 
-def value_counts(train: DataFrame, features=FEATURES, label: str = LABEL) -> DataFrame:
-    """(feature, value, label, n) over labelled rows; null feature values are skipped."""
+def value_counts(train: DataFrame, features=FEATURES, label: str = LABEL, by: tuple = ()) -> DataFrame:
+    """(by, feature, value, label, n) over labelled rows; null feature values are skipped."""
     long = labelled_rows(train, label).select(
-        F.col(label).alias("label"),
+        *by, F.col(label).alias("label"),
         F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("string")
                                     .alias("value")) for f in features])))
     return (long.filter(F.col("value").isNotNull())
-            .groupBy("feature", "value", "label").agg(F.count(F.lit(1)).alias("n")))
+            .groupBy(*by, "feature", "value", "label").agg(F.count(F.lit(1)).alias("n")))
+
+
+def class_counts(train: DataFrame, label: str = LABEL, by: tuple = ()) -> DataFrame:
+    return labelled_rows(train, label).groupBy(*by, F.col(label).alias("label")).agg(
+        F.count(F.lit(1)).alias("n"))
 
 
 def class_priors(train: DataFrame, label: str = LABEL) -> DataFrame:
     """(label, n, prior): each label's share of the labelled rows, unsmoothed."""
-    totals = labelled_rows(train, label).groupBy(F.col(label).alias("label")).agg(
-        F.count(F.lit(1)).alias("n"))
+    totals = class_counts(train, label)
     total = totals.select(F.sum("n")).scalar()
     return totals.select("label", "n", (F.col("n") / total).alias("prior"))
 
 
+def _with_group(df: DataFrame, groups: DataFrame, by: tuple) -> DataFrame:
+    """Add the columns of each row's group; without ``by`` there is one group for all rows."""
+    if by:
+        return df.join(groups, list(by), "left")
+    one = df.select("*", groups.select(F.struct("*")).scalar().alias("_group"))
+    return one.select(*df.columns, *[F.col("_group")[c].alias(c) for c in groups.columns])
+
+
+def _group_table(counts: DataFrame, classes: DataFrame, by: tuple) -> DataFrame:
+    """One row a group: ``labels`` in order, their rows ``n_class``, and per feature ``k`` and ``n_label``."""
+    per_group = classes.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("label", "n"))).alias("c"))
+    n_label = counts.groupBy(*by, "feature", "label").agg(F.sum("n").alias("n")).groupBy(*by, "feature").agg(
+        F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("n_label"))
+    k = counts.groupBy(*by, "feature").agg(F.count_distinct("value").alias("k"))
+    features = n_label.join(k, [*by, "feature"]).groupBy(*by).agg(
+        F.map_from_entries(F.collect_list(F.struct("feature", F.struct("k", "n_label")))).alias("f"))
+    both = _with_group(per_group, features, by).select(*by, "f", F.col("c.label").alias("labels"),
+                                                       F.col("c.n").alias("n_class"))
+    # n_label in the order of the labels, 0 where a label has no value of the feature.
+    return both.select(*by, "labels", "n_class", F.transform_values("f", lambda _, v: F.struct(
+        v["k"].alias("k"), F.transform("labels", lambda c: F.coalesce(F.try_element_at(v["n_label"], c), F.lit(0)))
+        .alias("n_label"))).alias("features"))
+
+
+def _value_table(counts: DataFrame, groups: DataFrame, by: tuple) -> DataFrame:
+    """(by, feature, value) with the aligned arrays ``labels``, ``n`` and ``n_label``, and ``k``."""
+    per_value = counts.groupBy(*by, "feature", "value").agg(
+        F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("by_label"))
+    g = _with_group(per_value, groups, by)
+    stats = F.try_element_at("features", F.col("feature"))
+    return g.select(*by, "feature", "value", "labels", "n_class", F.transform("labels", lambda c: F.coalesce(
+        F.try_element_at("by_label", c), F.lit(0)).cast("bigint")).alias("n"),
+        stats["n_label"].alias("n_label"), stats["k"].alias("k"))
+
+
 def fit(train: DataFrame, features=FEATURES, label: str = LABEL) -> DataFrame:
     """The count model: one row per (feature, value, label), zero counts included.
 
     Columns ``feature, value, label, n, n_label, k, total``.
     """
     counts = value_counts(train, features, label)
-    priors = class_priors(train, label)
-    labels = priors.select(F.sort_array(F.collect_list("label"))).scalar()
-    total = priors.select(F.sum("n")).scalar()
-    vocab = counts.groupBy("feature", "value").agg(
-        F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("by_label"))
-    grid = vocab.select("feature", "value", F.explode(labels).alias("label"),
-                        "by_label").select(
-        "feature", "value", "label",
-        F.coalesce(F.try_element_at("by_label", F.col("label")), F.lit(0)).cast("bigint")
-        .alias("n"))
-    n_label = counts.groupBy("feature", "label").agg(F.sum("n").alias("n_label"))
-    k = counts.groupBy("feature").agg(F.count_distinct("value").alias("k"))
-    return (grid.join(n_label, ["feature", "label"], "left").join(k, ["feature"], "left")
-            .select("feature", "value", "label", "n",
-                    F.coalesce("n_label", F.lit(0)).cast("bigint").alias("n_label"),
-                    F.col("k").cast("bigint").alias("k"), total.cast("bigint").alias("total")))
+    values = _value_table(counts, _group_table(counts, class_counts(train, label), ()), ())
+    total = F.aggregate("n_class", F.lit(0).cast("bigint"), lambda a, n: a + n)
+    rows = values.select("feature", "value", "k", total.alias("total"),
+                         F.inline(F.arrays_zip(F.col("labels").alias("label"), "n", "n_label")))
+    return rows.select("feature", "value", "label", "n", F.col("n_label").cast("bigint").alias("n_label"),
+                       F.col("k").cast("bigint").alias("k"), "total")
 
 
 def likelihood_table(model: DataFrame) -> DataFrame:
@@ -110,112 +123,142 @@ def likelihood_table(model: DataFrame) -> DataFrame:
         F.try_divide(F.col("n") + 1, F.col("n_label")).alias("likelihood_add_one"))
 
 
-@dataclass
-class NaiveBayesModel:
-    """A fitted model small enough to compile into expressions."""
-
-    labels: list
-    class_counts: dict
-    features: list
-    counts: dict = field(default_factory=dict)  # feature -> value -> [n per label]
-    _cache: dict = field(default_factory=dict, repr=False, compare=False)
-
-    @property
-    def total(self) -> int:
-        return sum(self.class_counts.values())
-
-    def k(self, f: str) -> int:
-        if ("k", f) not in self._cache:
-            self._cache[("k", f)] = sum(1 for ns in self.counts.get(f, {}).values() if sum(ns) > 0)
-        return self._cache[("k", f)]
-
-    def n_label(self, f: str) -> list:
-        if ("n_label", f) not in self._cache:
-            out = [0] * len(self.labels)
-            for ns in self.counts.get(f, {}).values():
-                for i, n in enumerate(ns):
-                    out[i] += n
-            self._cache[("n_label", f)] = out
-        return self._cache[("n_label", f)]
-
-    # -- scoring expressions -------------------------------------------------
-
-    def _loglik(self, f: str, ns: list, smoothing: str) -> list:
-        k = self.k(f)
-        n_label = self.n_label(f)
-        out = []
-        for i, n in enumerate(ns):
-            denom = n_label[i] + (k if smoothing == LAPLACE else 0)
-            out.append(math.log((n + 1) / denom) if denom > 0 else None)
-        return out
-
-    def log_scores(self, evidence: dict, smoothing: str = LAPLACE) -> Column:
-        """array<double>: log prior plus log-likelihoods of the non-null evidence, per label.
-
-        ``evidence`` maps feature name -> Column of its (bucketed) value.
-        Features the model has never seen a value for carry no information
-        and are skipped.
-        """
-        total = self.total
-        terms = [F.array(*[F.lit(math.log(self.class_counts[c] / total)) for c in self.labels])]
-        nl = len(self.labels)
-        for f, col in evidence.items():
-            if self.k(f) == 0:
-                continue
-            entries = []
-            for v, ns in self.counts[f].items():
-                if sum(ns) == 0:
-                    continue
-                entries += [F.lit(v), _double_array(self._loglik(f, ns, smoothing))]
-            unseen = _double_array(self._loglik(f, [0] * nl, smoothing))
-            lookup = F.coalesce(F.try_element_at(F.create_map(*entries), col), unseen)
-            terms.append(F.when(col.isNull(), _double_array([0.0] * nl)).otherwise(lookup))
-        if len(terms) == 1:
-            return terms[0]
-        # The terms are evaluated once, as elements of one array, and summed
-        # element-wise; the expression depth does not grow with the features.
-        return F.aggregate(F.array(*terms[1:]), terms[0],
-                           lambda acc, t: F.zip_with(acc, t, lambda x, y: x + y))
+@dataclass(frozen=True)
+class Model:
+    """A fitted model as written tables.
 
-    def labels_column(self) -> Column:
-        return F.array(*[F.lit(c) for c in self.labels])
+    ``groups`` has one row a group (one in all without ``by``): its labels and
+    their row counts, and per feature the counts that unseen values need.
+    ``values`` has a table for each feature that has values.
+    """
 
-    def label_index(self, label: str):
-        return self.labels.index(label) if label in self.labels else None
+    groups: DataFrame
+    values: dict
+    by: tuple = ()
 
 
-def _double_array(values: list) -> Column:
-    return F.array(*[F.lit(v).cast("double") for v in values])
+def save_model(train: DataFrame, path: str, features=FEATURES, label: str = LABEL,
+               by: tuple = ()) -> Model:
+    """Fit and write the model's tables to the new folder ``path``.
 
+    Raises :class:`EmptyTrainingTable` when no row has a label.
+    """
+    spark = train.sparkSession
+    counts = value_counts(train, features, label, by)
+    _group_table(counts, class_counts(train, label, by), by).write.parquet(f"{path}/groups")
+    groups = spark.read.parquet(f"{path}/groups")
+    if groups.filter(F.size("labels") > 0).isEmpty():
+        raise EmptyTrainingTable("the training table has no labelled rows")
+    # Folders by the feature's position: its name may hold characters that a path cannot.
+    position = F.array_position(F.array(*[F.lit(f) for f in features]), F.col("feature")) - 1
+    (_value_table(counts, groups, by).select(*by, "feature", "value", "n", "n_label", "k",
+                                             position.alias("position"))
+     .write.partitionBy("position").parquet(f"{path}/values"))
+    return load_model(spark, path, features, by)
 
-def posterior(log_scores: Column) -> Column:
-    """Normalise per-label log scores into probabilities.
 
-    ``p_i = 1 / sum_j exp(ls_j - ls_i)``: the j = i term is 1, so the sum
-    never underflows to 0, and a term that overflows only drives ``p_i`` to 0.
-    Pass a projected column: ``log_scores`` is referenced inside the lambda.
+def load_model(spark: SparkSession, path: str, features=FEATURES, by: tuple = ()) -> Model:
+    """Read a model that :func:`save_model` wrote with the same ``features`` and ``by``."""
+    folders = {f: f"{path}/values/position={i}" for i, f in enumerate(features)}
+    return Model(spark.read.parquet(f"{path}/groups"),
+                 {f: spark.read.parquet(p) for f, p in folders.items() if path_exists(spark, p)}, tuple(by))
+
+
+def fit_model(train: DataFrame, features=FEATURES, label: str = LABEL, by: tuple = ()) -> Model:
+    """Fit a model for this run, kept under the cluster's shared folder."""
+    return save_model(train, run_dir(train.sparkSession, "bayes_model"), features, label, by)
+
+
+def _likelihoods(n: Column, n_label: Column, k: Column, rule: str) -> Column:
+    return F.zip_with(n, n_label, lambda a, b: F.try_divide(a + 1, b + k if rule == LAPLACE else b))
+
+
+def _join_values(df: DataFrame, model: Model, ev: dict, columns) -> DataFrame:
+    """Left-join the evidence of each record to its values' rows.
+
+    ``ev`` maps a feature to the column of its value.  Adds ``_value_<i>`` and,
+    for the i-th feature, ``columns(feature table)`` as ``_<name>_<i>``.
     """
-    return F.transform(log_scores, lambda x: 1.0 / F.aggregate(
-        log_scores, F.lit(0.0), lambda acc, y: acc + F.exp(y - x)))
+    out = df.select("*", *[c.cast("string").alias(f"_value_{i}") for i, c in enumerate(ev.values())])
+    for i, f in enumerate(ev):
+        if f in model.values:
+            table = model.values[f].select(*model.by, F.col("value").alias(f"_value_{i}"),
+                                           *[c.alias(f"_{name}_{i}") for name, c in columns.items()])
+            out = out.join(table, [*model.by, f"_value_{i}"], "left")
+    return out
+
+
+def _logs(likelihoods: Column) -> Column:
+    return F.transform(likelihoods, lambda p: F.log(p))
 
 
-def add_scores(df: DataFrame, model: "NaiveBayesModel", ev: dict,
-               rules: tuple = (LAPLACE,)) -> DataFrame:
-    """Add ``_ls_<rule>`` (log scores) and ``_post_<rule>`` (posteriors) per rule.
+def add_scores(df: DataFrame, model: Model, ev: dict, rules: tuple = (LAPLACE,)) -> DataFrame:
+    """Add ``_labels``, and per rule ``_ls_<rule>`` (log scores) and ``_post_<rule>`` (posteriors).
 
-    The two steps are separate projections so each per-row array is computed
-    once and the posterior reads the projected log scores.
+    Null evidence is skipped, and so are features without any value in the
+    fitted rows.  Records of a group without a model get nulls.
     """
-    staged = df.select("*", *[model.log_scores(ev, r).alias(f"_ls_{r}") for r in rules])
+    joined = _join_values(df, model, ev, {r: _logs(_likelihoods(F.col("n"), F.col("n_label"), F.col("k"), r))
+                                          for r in rules})
+    total = F.aggregate("n_class", F.lit(0).cast("bigint"), lambda a, n: a + n)
+    groups = model.groups.select(*model.by, "labels", "n_class", total.alias("total"), "features").select(
+        *model.by, F.col("labels").alias("_labels"),
+        F.transform("n_class", lambda n: F.log(n / F.col("total"))).alias("_prior"),
+        *[F.transform_values("features", lambda _, v: _logs(_likelihoods(
+            F.transform(v["n_label"], lambda n: F.lit(0)), v["n_label"], v["k"], r))).alias(f"_unseen_{r}")
+          for r in rules])
+    grouped = _with_group(joined, groups, model.by)
+
+    def log_scores(rule: str) -> Column:
+        # A term is null where the feature says nothing; it is left out of the sum.
+        terms = [F.when(F.col(f"_value_{i}").isNotNull(), F.coalesce(
+            F.col(f"_{rule}_{i}"), F.try_element_at(f"_unseen_{rule}", F.lit(f))))
+            for i, f in enumerate(ev) if f in model.values]
+        if not terms:
+            return F.col("_prior")
+        return F.aggregate(F.array_compact(F.array(*terms)), F.col("_prior"),
+                           lambda acc, t: F.zip_with(acc, t, lambda x, y: x + y))
+
+    # Two projections, so that the posterior reads finished log scores.
+    staged = grouped.select(*df.columns, "_labels", *[log_scores(r).alias(f"_ls_{r}") for r in rules])
     return staged.select("*", *[posterior(F.col(f"_ls_{r}")).alias(f"_post_{r}") for r in rules])
 
 
-def argmax_label(model: NaiveBayesModel, probs: Column) -> Column:
-    """Label of the highest probability; labels are sorted, so ties go to the lowest.
+def scored(df: DataFrame, ev: dict, train: DataFrame, rules: tuple = (LAPLACE,),
+           features=FEATURES, label: str = LABEL) -> DataFrame:
+    """:func:`add_scores` with a model fitted on ``train``."""
+    return add_scores(df, fit_model(train, features, label), ev, rules)
+
 
-    ``probs`` is referenced twice, so pass a column that is already projected.
+def evidence_likelihoods(records: DataFrame, ev: dict, model: Model, key: list) -> DataFrame:
+    """One row per (record, label, non-null feature): n and the laplace likelihood.
+
+    Features are keyed by (feature, value), so equal values of two features
+    stay separate factors; unseen values count 0.
     """
-    return argmax_of(model.labels_column(), probs)
+    joined = _join_values(records, model, ev, {"n": F.col("n")})
+    g = _with_group(joined, model.groups, model.by)
+    items = F.array(*[F.when(F.col(f"_value_{i}").isNotNull(), F.struct(
+        F.lit(f).alias("feature"), F.col(f"_value_{i}").alias("value"), F.coalesce(
+            F.col(f"_n_{i}") if f in model.values else F.lit(None),
+            F.transform("labels", lambda _: F.lit(0).cast("bigint"))).alias("n"))) for i, f in enumerate(ev)])
+    e = g.select(*key, "labels", "features", F.inline(F.array_compact(items)))
+    stats = F.try_element_at("features", F.col("feature"))
+    per_label = e.select(*key, "feature", "value", stats["k"].alias("k"), F.inline(F.arrays_zip(
+        F.col("labels").alias("label"), "n", stats["n_label"].alias("n_label"))))
+    return per_label.select(*key, "label", "feature", "value", "n", F.try_divide(
+        F.col("n") + 1, F.coalesce("n_label", F.lit(0)) + F.coalesce("k", F.lit(0))).alias("likelihood"))
+
+
+def posterior(log_scores: Column) -> Column:
+    """Normalise per-label log scores into probabilities.
+
+    ``p_i = 1 / sum_j exp(ls_j - ls_i)``: the j = i term is 1, so the sum
+    never underflows to 0, and a term that overflows only drives ``p_i`` to 0.
+    Pass a projected column: ``log_scores`` is referenced inside the lambda.
+    """
+    return F.transform(log_scores, lambda x: 1.0 / F.aggregate(
+        log_scores, F.lit(0.0), lambda acc, y: acc + F.exp(y - x)))
 
 
 # Probabilities this close, relative to the highest, are a tie: sums of the same
@@ -230,89 +273,22 @@ def argmax_of(labels: Column, probs: Column) -> Column:
     return F.get(labels, (pos - 1).cast("int"))
 
 
-def fit_model(train: DataFrame, features=FEATURES, label: str = LABEL,
-              max_rows: int = MAX_MODEL_ROWS) -> NaiveBayesModel:
-    """Fit on the cluster and bring the (vocabulary-sized) model to the driver."""
-    return compile_model(fit(train, features, label), class_priors(train, label),
-                         features, max_rows)
-
-
-def compile_model(model_table: DataFrame, priors: DataFrame, features=FEATURES,
-                  max_rows: int = MAX_MODEL_ROWS) -> NaiveBayesModel:
-    """Collect a fitted count table, refusing models larger than ``max_rows``."""
-    rows = model_table.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"model has more than {max_rows} rows; too large to compile")
-    class_rows = priors.limit(max_rows + 1).collect()
-    return _model_from_rows(rows, class_rows, features)
-
-
-def prob_of(model: NaiveBayesModel, probs: Column, label: str) -> Column:
-    i = model.label_index(label)
-    return F.get(probs, i) if i is not None else F.lit(None).cast("double")
-
-
-def posterior_map(model: NaiveBayesModel, probs: Column) -> Column:
-    """map<label, probability> for every label of the model."""
-    return F.map_from_arrays(model.labels_column(), probs)
-
-
-# -- jobs built on the compiled model ------------------------------------------------
+def prob_of_label(labels: Column, probs: Column, label: str) -> Column:
+    """Probability of ``label`` from aligned label and probability arrays (null if absent)."""
+    pos = F.array_position(labels, F.lit(label))
+    return F.when(pos > 0, F.get(probs, (pos - 1).cast("int")))
 
-def _count_map(model: NaiveBayesModel, f: str) -> Column:
-    entries = []
-    for v, ns in model.counts.get(f, {}).items():
-        if sum(ns) > 0:
-            entries += [F.lit(v), F.array(*[F.lit(n).cast("bigint") for n in ns])]
-    return F.create_map(*entries) if entries else None
 
+def leads(labels: Column, probs: Column, label: str) -> Column:
+    """True when ``label`` is more probable than every other label; a tie is false."""
+    p = F.coalesce(prob_of_label(labels, probs, label), F.lit(0.0))
+    return F.forall(F.zip_with(labels, probs, lambda c, q: (c == label) | (p - q >= TIE)), lambda x: x)
 
-def evidence_likelihoods(records: DataFrame, ev: dict, model: NaiveBayesModel,
-                         key: list) -> DataFrame:
-    """One row per (record, label, non-null feature): n and the laplace likelihood.
 
-    Features are keyed by (feature, value), so equal values of two features
-    stay separate factors; unseen values count 0.
-    """
-    nl = len(model.labels)
-    zeros = F.array(*[F.lit(0).cast("bigint")] * nl)
-    items = []
-    for f, col in ev.items():
-        cmap = _count_map(model, f)
-        ns = zeros if cmap is None else F.coalesce(F.try_element_at(cmap, col), zeros)
-        den = F.array(*[F.lit(n + model.k(f)).cast("bigint") for n in model.n_label(f)])
-        items.append(F.when(col.isNotNull(), F.struct(
-            F.lit(f).alias("feature"), col.alias("value"), ns.alias("ns"), den.alias("den"))))
-    present = F.filter(F.array(*items), lambda x: x.isNotNull())
-    per_feature = records.select(*key, F.explode(present).alias("e"))
-    per_label = per_feature.select(*key, "e", F.posexplode(model.labels_column()))
-    n = F.get(F.col("e")["ns"], F.col("pos"))
-    return per_label.select(
-        *key, F.col("col").alias("label"), F.col("e")["feature"].alias("feature"),
-        F.col("e")["value"].alias("value"), n.alias("n"),
-        F.try_divide(n + 1, F.get(F.col("e")["den"], F.col("pos"))).alias("likelihood"))
-
-
-def class_scores(records: DataFrame, ev: dict, model: NaiveBayesModel, key: list) -> DataFrame:
-    """One row per (record, label): unnormalised laplace score and its natural log."""
-    ls = model.log_scores(ev, LAPLACE)
-    z = records.select(*key, F.explode(F.arrays_zip(model.labels_column().alias("label"),
-                                                    ls.alias("log_score"))).alias("z"))
-    return z.select(*key, F.col("z")["label"].alias("label"),
-                    F.exp(F.col("z")["log_score"]).alias("score"),
-                    F.col("z")["log_score"].alias("log_score"))
-
-
-def confusion(train: DataFrame, features=FEATURES, label: str = LABEL,
-              max_rows: int = MAX_MODEL_ROWS) -> DataFrame:
-    """Resubstitution confusion counts: every labelled row scored with its own features.
-
-    Rows get a positional id only to be told apart by the join-based scorer
-    that large models use.
-    """
-    ev = {f: F.col(f).cast("string") for f in features}
-    rows = labelled_rows(train, label).withColumn("_rid", F.monotonically_increasing_id())
-    s = scored(rows, ["_rid"], ev, train, features=features, label=label, max_rows=max_rows)
+def confusion(train: DataFrame, features=FEATURES, label: str = LABEL) -> DataFrame:
+    """Resubstitution confusion counts: every labelled row scored with its own features."""
+    ev = {f: F.col(f) for f in features}
+    s = scored(labelled_rows(train, label), ev, train, features=features, label=label)
     pred = argmax_of(F.col("_labels"), F.col(f"_post_{LAPLACE}"))
     return (s.select(F.col(label).alias("actual"), pred.alias("predicted"))
             .groupBy("actual", "predicted").agg(F.count(F.lit(1)).alias("n")))
@@ -333,119 +309,19 @@ def assign_folds(rows: DataFrame, folds: int, seed: int) -> DataFrame:
 
 
 def cross_validate(train: DataFrame, folds: int = 5, seed: int = 42, features=FEATURES,
-                   label: str = LABEL, max_rows: int = MAX_MODEL_ROWS) -> DataFrame:
+                   label: str = LABEL) -> DataFrame:
     """K-fold accuracy of the laplace classifier.
 
-    One aggregation counts (fold, feature, value, label); the model of fold
-    k is the total minus fold k, so all K models come from a single pass and
-    every row is then scored by its own fold's model in one projection.
+    Every row counts towards the models of the other folds, which one pass fits
+    together, and is scored by its own fold's model.
     """
     rows = assign_folds(labelled_rows(train, label), folds, seed)
-    long = rows.select("fold", F.col(label).alias("label"), F.inline(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("value"))
-        for f in features])))
-    counts = (long.filter(F.col("value").isNotNull())
-              .groupBy("fold", "feature", "value", "label").agg(F.count(F.lit(1)).alias("n")))
-    classes = rows.groupBy("fold", F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("n"))
-    crow = counts.limit(max_rows + 1).collect()
-    if len(crow) > max_rows:
-        return _cross_validate_by_join(rows, counts, classes, folds, features, label)
-    klass = classes.collect()
-    models = {}
-    for k in range(1, folds + 1):
-        cc: dict = {}
-        for r in klass:
-            if r["fold"] != k:
-                cc[r["label"]] = cc.get(r["label"], 0) + int(r["n"])
-        labels = sorted(c for c, n in cc.items() if n > 0)
-        if not labels:
-            continue
-        idx = {c: i for i, c in enumerate(labels)}
-        cnt: dict = {f: {} for f in features}
-        for r in crow:
-            if r["fold"] != k and r["label"] in idx:
-                ns = cnt.setdefault(r["feature"], {}).setdefault(r["value"], [0] * len(labels))
-                ns[idx[r["label"]]] += int(r["n"])
-        models[k] = NaiveBayesModel(labels, {c: cc[c] for c in labels}, list(features), cnt)
-    ev = {f: F.col(f).cast("string") for f in features}
-    ls = labels = None
-    for k, m in models.items():
-        hit = F.col("fold") == k
-        ls = F.when(hit, m.log_scores(ev, LAPLACE)) if ls is None else ls.when(
-            hit, m.log_scores(ev, LAPLACE))
-        labels = F.when(hit, m.labels_column()) if labels is None else labels.when(
-            hit, m.labels_column())
-    if ls is None:
-        raise EmptyTrainingTable("no fold has training rows with a label")
-    staged = rows.select("fold", F.col(label).alias("actual"), ls.alias("_ls"),
-                         labels.alias("_labels"))
-    scored = staged.select("*", posterior(F.col("_ls")).alias("_post"))
-    pred = argmax_of(F.col("_labels"), F.col("_post"))
-    correct = F.coalesce(pred == F.col("actual"), F.lit(False)).cast("double")
-    return scored.groupBy("fold").agg(F.count(F.lit(1)).alias("n_test"),
-                                      F.avg(correct).alias("accuracy"))
-
-
-def _cross_validate_by_join(rows: DataFrame, counts: DataFrame, classes: DataFrame, folds: int,
-                            features, label: str) -> DataFrame:
-    """Cross-validation for models too large to compile: fold models as DataFrames.
-
-    Fold k's model is the total counts minus fold k's counts; its labels are
-    those with rows outside fold k and its vocabulary the values seen outside
-    fold k.  Each row is scored by joining its evidence to its own fold's
-    per-value log-likelihood arrays.
-    """
-    fold_ids = F.explode(F.sequence(F.lit(1), F.lit(folds))).alias("fold")
-    tot_c = classes.groupBy("label").agg(F.sum("n").alias("tn"))
-    fold_labels = (tot_c.select("label", "tn", fold_ids)
-                   .join(classes.withColumnRenamed("n", "fn"), ["fold", "label"], "left")
-                   .select("fold", "label", (F.col("tn") - F.coalesce("fn", F.lit(0))).alias("n_c"))
-                   .filter(F.col("n_c") > 0))
-    tot = counts.groupBy("feature", "value", "label").agg(F.sum("n").alias("tn"))
-    part = (tot.select("feature", "value", "label", "tn", fold_ids)
-            .join(counts.withColumnRenamed("n", "fn"), ["fold", "feature", "value", "label"], "left")
-            .select("fold", "feature", "value", "label",
-                    (F.col("tn") - F.coalesce("fn", F.lit(0))).alias("n")))
-    seen = (part.groupBy("fold", "feature", "value").agg(F.sum("n").alias("vt"))
-            .filter(F.col("vt") > 0).select("fold", "feature", "value"))
-    # The fold's grid: every seen value with every label of the fold, zero-filled.
-    grid = (seen.join(fold_labels.select("fold", "label"), "fold")
-            .join(part, ["fold", "feature", "value", "label"], "left")
-            .select("fold", "feature", "value", "label", F.coalesce("n", F.lit(0)).alias("n")))
-    n_label = grid.groupBy("fold", "feature", "label").agg(F.sum("n").alias("n_label"))
-    k = seen.groupBy("fold", "feature").agg(F.count(F.lit(1)).alias("k"))
-    model = grid.join(n_label, ["fold", "feature", "label"]).join(k, ["fold", "feature"])
-    lik = model.groupBy("fold", "feature", "value").agg(F.transform(
-        F.array_sort(F.collect_list(F.struct("label", "n", "n_label", "k"))),
-        lambda x: F.log((x["n"] + 1) / (x["n_label"] + x["k"]))).alias("ll"))
-    unseen = (model.select("fold", "feature", "label", "n_label", "k").distinct()
-              .groupBy("fold", "feature").agg(F.transform(
-                  F.array_sort(F.collect_list(F.struct("label", "n_label", "k"))),
-                  lambda x: F.log(1.0 / (x["n_label"] + x["k"]))).alias("unseen")))
-    per_fold = fold_labels.groupBy("fold").agg(
-        F.array_sort(F.collect_list(F.struct("label", "n_c"))).alias("e"),
-        F.sum("n_c").alias("t"))
-    per_fold = per_fold.select("fold", F.transform("e", lambda x: x["label"]).alias("_labels"),
-                               F.transform("e", lambda x: F.log(x["n_c"] / F.col("t")))
-                               .alias("_log_prior"))
-    ids = rows.withColumn("_rid", F.monotonically_increasing_id())
-    long = ids.select("_rid", "fold", F.inline(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("value"))
-        for f in features]))).filter(F.col("value").isNotNull())
-    terms = (long.join(lik, ["fold", "feature", "value"], "left")
-             .join(unseen, ["fold", "feature"], "inner")
-             .groupBy("_rid").agg(F.collect_list(F.coalesce("ll", "unseen")).alias("_terms")))
-    joined = (ids.join(terms, "_rid", "left").join(per_fold, "fold")
-              .select("fold", F.col(label).alias("actual"), "_labels", "_log_prior",
-                      F.coalesce("_terms", F.array()).alias("_terms")))
-    staged = joined.select("fold", "actual", "_labels", F.aggregate(
-        "_terms", F.col("_log_prior"),
-        lambda acc, t: F.zip_with(acc, t, lambda a, b: a + b)).alias("_ls"))
-    scored_rows = staged.select("*", posterior(F.col("_ls")).alias("_post"))
-    pred = argmax_of(F.col("_labels"), F.col("_post"))
-    correct = F.coalesce(pred == F.col("actual"), F.lit(False)).cast("double")
-    return scored_rows.groupBy("fold").agg(F.count(F.lit(1)).alias("n_test"),
-                                           F.avg(correct).alias("accuracy"))
+    others = F.filter(F.sequence(F.lit(1), F.lit(folds)), lambda k: k != F.col("fold"))
+    model = fit_model(rows.select(*features, label, F.explode(others).alias("fold")), features, label, ("fold",))
+    s = add_scores(rows, model, {f: F.col(f) for f in features})
+    pred = argmax_of(F.col("_labels"), F.col(f"_post_{LAPLACE}"))
+    correct = F.coalesce(pred == F.col(label), F.lit(False)).cast("double")
+    return s.groupBy("fold").agg(F.count(F.lit(1)).alias("n_test"), F.avg(correct).alias("accuracy"))
 
 
 def _shares(long: DataFrame) -> DataFrame:
@@ -496,120 +372,3 @@ def training_profile(train: DataFrame, vocabulary: dict = TRAINING_VOCABULARY) -
         expected = F.when(F.col("column") == c, F.coalesce(F.col("value").isin(*vals),
                                                           F.lit(False))).otherwise(expected)
     return counts.select("column", "value", "n", expected.alias("expected"))
-
-
-# -- scoring without compiling: for models above the compile bound ------------------
-
-def _label_arrays(model_table: DataFrame) -> DataFrame:
-    """Per (feature, value): log-likelihood arrays over the labels in label order."""
-    e = model_table.groupBy("feature", "value").agg(
-        F.array_sort(F.collect_list(F.struct("label", "n", "n_label", "k"))).alias("e"))
-    return e.select(
-        "feature", "value",
-        F.transform("e", lambda x: F.log(F.try_divide(x["n"] + 1, x["n_label"] + x["k"])))
-        .alias(f"ll_{LAPLACE}"),
-        F.transform("e", lambda x: F.log(F.try_divide(x["n"] + 1, x["n_label"])))
-        .alias(f"ll_{ADD_ONE}"))
-
-
-def _unseen_arrays(model_table: DataFrame) -> DataFrame:
-    """Per feature: log-likelihood arrays of a value never seen with any label."""
-    per = model_table.groupBy("feature", "label").agg(F.first("n_label").alias("n_label"),
-                                                      F.first("k").alias("k"))
-    e = per.groupBy("feature").agg(
-        F.array_sort(F.collect_list(F.struct("label", "n_label", "k"))).alias("e"))
-    return e.select(
-        "feature",
-        F.transform("e", lambda x: F.log(F.try_divide(F.lit(1), x["n_label"] + x["k"])))
-        .alias(f"unseen_{LAPLACE}"),
-        F.transform("e", lambda x: F.log(F.try_divide(F.lit(1), x["n_label"])))
-        .alias(f"unseen_{ADD_ONE}"))
-
-
-def add_scores_by_join(df: DataFrame, key: list, ev: dict, model_table: DataFrame,
-                       priors: DataFrame, rules: tuple = (LAPLACE,)) -> DataFrame:
-    """Same columns as :func:`add_scores` plus ``_labels``, computed with joins.
-
-    Each record's non-null evidence becomes (key, feature, value) rows joined
-    to the per-value log-likelihood arrays, summed per record and joined back
-    by ``key`` (which must identify a record).  Exact for any model size; it
-    shuffles the evidence, so it is only used above the compile bound.
-    """
-    labels = priors.select(F.sort_array(F.collect_list("label"))).scalar()
-    log_prior = (priors.agg(F.array_sort(F.collect_list(F.struct("label", "n"))).alias("e"),
-                            F.sum("n").alias("t"))
-                 .select(F.transform("e", lambda x: F.log(x["n"] / F.col("t")))).scalar())
-    long = df.select(*key, F.inline(F.array(*[
-        F.struct(F.lit(f).alias("feature"), c.cast("string").alias("value"))
-        for f, c in ev.items()]))).filter(F.col("value").isNotNull())
-    j = (long.join(_label_arrays(model_table), ["feature", "value"], "left")
-         .join(_unseen_arrays(model_table), ["feature"], "inner"))
-    sums = j.groupBy(*key).agg(*[
-        F.collect_list(F.coalesce(F.col(f"ll_{r}"), F.col(f"unseen_{r}"))).alias(f"_terms_{r}")
-        for r in rules])
-    # Scalar subqueries may not sit inside higher-order functions, so the
-    # labels and log priors are projected as columns first.
-    scored = df.join(sums, key, "left").select(
-        "*", labels.alias("_labels"), log_prior.alias("_log_prior"))
-    ls = {}
-    for r in rules:
-        terms = F.coalesce(F.col(f"_terms_{r}"), F.array())
-        ls[r] = F.aggregate(terms, F.col("_log_prior"),
-                            lambda acc, t: F.zip_with(acc, t, lambda a, b: a + b))
-    staged = scored.select(*df.columns, "_labels", *[ls[r].alias(f"_ls_{r}") for r in rules])
-    return staged.select("*", *[posterior(F.col(f"_ls_{r}")).alias(f"_post_{r}") for r in rules])
-
-
-def scored(df: DataFrame, key: list, ev: dict, train: DataFrame, rules: tuple = (LAPLACE,),
-           features=FEATURES, label: str = LABEL, max_rows: int = MAX_MODEL_ROWS) -> DataFrame:
-    """Add ``_labels``, ``_ls_<rule>`` and ``_post_<rule>`` to ``df``, fitting on ``train``.
-
-    A model of at most ``max_rows`` rows is compiled into the projection;
-    a larger one is scored exactly by :func:`add_scores_by_join`.
-    """
-    model_table = fit(train, features, label)
-    pri = class_priors(train, label)
-    rows = model_table.limit(max_rows + 1).collect()
-    if len(rows) <= max_rows:
-        model = _model_from_rows(rows, pri.collect(), features)
-        return add_scores(df, model, ev, rules).withColumn("_labels", model.labels_column())
-    return add_scores_by_join(df, key, ev, model_table, pri, rules)
-
-
-def _model_from_rows(rows, class_rows, features) -> NaiveBayesModel:
-    labels = sorted(r["label"] for r in class_rows)
-    if not labels:
-        raise EmptyTrainingTable("the training table has no labelled rows")
-    idx = {c: i for i, c in enumerate(labels)}
-    counts: dict = {f: {} for f in features}
-    for r in rows:
-        ns = counts.setdefault(r["feature"], {}).setdefault(r["value"], [0] * len(labels))
-        ns[idx[r["label"]]] = int(r["n"])
-    return NaiveBayesModel(labels, {r["label"]: int(r["n"]) for r in class_rows},
-                           list(features), counts)
-
-
-def prob_of_label(labels: Column, probs: Column, label: str) -> Column:
-    """Probability of ``label`` from aligned label and probability arrays (null if absent)."""
-    pos = F.array_position(labels, F.lit(label))
-    return F.when(pos > 0, F.get(probs, (pos - 1).cast("int")))
-
-
-def evidence_likelihoods_by_join(records: DataFrame, ev: dict, model_table: DataFrame,
-                                 key: list) -> DataFrame:
-    """:func:`evidence_likelihoods` computed with joins, for models of any size.
-
-    Each non-null evidence value is paired with every label of its feature
-    (a fan-out bounded by the number of labels) and its count looked up, 0
-    when the value was never seen with that label.
-    """
-    long = records.select(*key, F.inline(F.array(*[
-        F.struct(F.lit(f).alias("feature"), c.cast("string").alias("value"))
-        for f, c in ev.items()]))).filter(F.col("value").isNotNull())
-    per_label = model_table.select("feature", "label", "n_label", "k").distinct()
-    counts = model_table.select("feature", "value", "label", "n")
-    j = (long.join(per_label, ["feature"])
-         .join(counts, ["feature", "value", "label"], "left"))
-    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
-    return j.select(*key, "label", "feature", "value", n.alias("n"),
-                    F.try_divide(n + 1, F.col("n_label") + F.col("k")).alias("likelihood"))

@@ -112,20 +112,13 @@ def hourly_slots(responses: DataFrame, hours: int = HOURS_AHEAD,
                     c["humidity"].alias("humidity"), c["wind_speed"].alias("wind_speed"))
 
 
-def score_slots(slots: DataFrame, model: nb.NaiveBayesModel) -> DataFrame:
+def score_slots(slots: DataFrame, model: nb.Model) -> DataFrame:
     """Add laplace ``p_yes`` and ``prediction`` to hourly slot rows."""
     ev = evidence(F.col("outlook"), F.col("temp"), F.col("humidity"), F.col("wind_speed"))
-    cols = slots.columns
-    post = F.col(f"_post_{nb.LAPLACE}")
+    labels, post = F.col("_labels"), F.col(f"_post_{nb.LAPLACE}")
     return nb.add_scores(slots, model, ev).select(
-        *cols, nb.prob_of(model, post, "yes").alias("p_yes"),
-        nb.argmax_label(model, post).alias("prediction"))
-
-
-def hourly_outlook(latest: DataFrame, model: nb.NaiveBayesModel,
-                   hours: int = HOURS_AHEAD) -> DataFrame:
-    """Class prediction per coordinate and forecast hour 1..hours (with the zone kept)."""
-    return score_slots(hourly_slots(latest, hours), model)
+        *slots.columns, nb.prob_of_label(labels, post, "yes").alias("p_yes"),
+        nb.argmax_of(labels, post).alias("prediction"))
 
 
 def daily_outlook(outlook: DataFrame) -> DataFrame:

@@ -26,8 +26,11 @@ def checked(feed: DataFrame) -> DataFrame:
 
     The parse (and the whitespace-trimmed text the framing check reads) is
     wrapped in ``inline(array(...))`` so Catalyst materialises it once per
-    row instead of re-evaluating it in each consumer.
+    row instead of re-evaluating it in each consumer.  A feed that already has
+    both columns is returned as it is.
     """
+    if "_payload" in feed.columns:
+        return feed
     text = payload_text(F.col("value"))
     with_parse = feed.select("*", F.inline(F.array(F.struct(
         parse_payload(text).alias("_parsed"), strip_whitespace(text).alias("_trimmed")))))

@@ -1,8 +1,7 @@
 """Batch jobs over the landed tables.
 
 Each function reads what it needs from ``tables_dir`` (one Parquet dataset
-per table) and returns a lazy DataFrame; nothing is collected except the
-vocabulary-sized classifier model.  Jobs whose product is a table also have
+per table) and returns a DataFrame; nothing is collected.  Jobs whose product is a table also have
 a ``write_*`` form that lands the result.
 """
 
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbus.config import has_at_most, run_dir, spread, use_utc
+from nimbus.config import run_dir, spread, use_utc
 from nimbus.functions.buckets import evidence
 from nimbus.operators import bayes as nb
 from nimbus.operators import forecasts as fc
@@ -207,10 +206,6 @@ def likelihood_table(spark, tables_dir):
     return nb.likelihood_table(nb.fit(_training(spark, tables_dir)))
 
 
-def fitted_model(spark, tables_dir) -> nb.NaiveBayesModel:
-    return nb.fit_model(_training(spark, tables_dir))
-
-
 def _bucketed(spark, tables_dir):
     p = obs.valid_parsed(_feed(spark, tables_dir), keep=())
     r = p.select(*RECORD_KEY, *obs.feature_readings(p))
@@ -218,21 +213,16 @@ def _bucketed(spark, tables_dir):
     return r, ev
 
 
-def evidence_likelihoods(spark, tables_dir, max_model_rows: int = nb.MAX_MODEL_ROWS):
+def evidence_likelihoods(spark, tables_dir):
     """Per valid record, label and feature: count and laplace likelihood of the observed value."""
-    train = _training(spark, tables_dir)
     r, ev = _bucketed(spark, tables_dir)
-    model_table = nb.fit(train)
-    if has_at_most(model_table, max_model_rows):
-        model = nb.compile_model(model_table, nb.class_priors(train), max_rows=max_model_rows)
-        return nb.evidence_likelihoods(r, ev, model, RECORD_KEY)
-    return nb.evidence_likelihoods_by_join(r, ev, model_table, RECORD_KEY)
+    return nb.evidence_likelihoods(r, ev, nb.fit_model(_training(spark, tables_dir)), RECORD_KEY)
 
 
-def class_scores(spark, tables_dir, max_model_rows: int = nb.MAX_MODEL_ROWS):
+def class_scores(spark, tables_dir):
     """Unnormalised laplace score of every label for every valid record."""
     r, ev = _bucketed(spark, tables_dir)
-    s = nb.scored(r, RECORD_KEY, ev, _training(spark, tables_dir), max_rows=max_model_rows)
+    s = nb.scored(r, ev, _training(spark, tables_dir))
     z = s.select(*RECORD_KEY, F.explode(F.arrays_zip(
         F.col("_labels").alias("label"), F.col(f"_ls_{nb.LAPLACE}").alias("log_score"))).alias("z"))
     return z.select(*RECORD_KEY, F.col("z")["label"].alias("label"),
@@ -240,11 +230,10 @@ def class_scores(spark, tables_dir, max_model_rows: int = nb.MAX_MODEL_ROWS):
                     F.col("z")["log_score"].alias("log_score"))
 
 
-def observation_posterior(spark, tables_dir, max_model_rows: int = nb.MAX_MODEL_ROWS):
+def observation_posterior(spark, tables_dir):
     """Posterior class probabilities (both smoothing rules) and prediction per valid record."""
     r, ev = _bucketed(spark, tables_dir)
-    s = nb.scored(r, RECORD_KEY, ev, _training(spark, tables_dir), (nb.LAPLACE, nb.ADD_ONE),
-                  max_rows=max_model_rows)
+    s = nb.scored(r, ev, _training(spark, tables_dir), (nb.LAPLACE, nb.ADD_ONE))
     labels = F.col("_labels")
     post = F.col(f"_post_{nb.LAPLACE}")
     post_add = F.col(f"_post_{nb.ADD_ONE}")
@@ -255,14 +244,14 @@ def observation_posterior(spark, tables_dir, max_model_rows: int = nb.MAX_MODEL_
                     nb.argmax_of(labels, post).alias("prediction"))
 
 
-def classifier_confusion(spark, tables_dir, max_model_rows: int = nb.MAX_MODEL_ROWS):
+def classifier_confusion(spark, tables_dir):
     """Resubstitution confusion counts of the laplace classifier."""
-    return nb.confusion(_training(spark, tables_dir), max_rows=max_model_rows)
+    return nb.confusion(_training(spark, tables_dir))
 
 
-def classifier_cross_validation(spark, tables_dir, max_model_rows: int = nb.MAX_MODEL_ROWS):
+def classifier_cross_validation(spark, tables_dir):
     """Five-fold cross-validated accuracy of the laplace classifier."""
-    return nb.cross_validate(_training(spark, tables_dir), max_rows=max_model_rows)
+    return nb.cross_validate(_training(spark, tables_dir))
 
 
 def feature_distribution_shift(spark, tables_dir):
@@ -303,14 +292,9 @@ def forecast_payload_check(spark, tables_dir, quarantine: str | None = None):
     return checks
 
 
-def _outlook_with_zone(spark, tables_dir, max_model_rows: int = nb.MAX_MODEL_ROWS):
+def _outlook_with_zone(spark, tables_dir):
     slots = fc.hourly_slots(latest_forecasts(spark, tables_dir))
-    ev = evidence(F.col("outlook"), F.col("temp"), F.col("humidity"), F.col("wind_speed"))
-    s = nb.scored(slots, ["lat", "lon", "slot"], ev, _training(spark, tables_dir),
-                  max_rows=max_model_rows)
-    labels, post = F.col("_labels"), F.col(f"_post_{nb.LAPLACE}")
-    return s.select(*slots.columns, nb.prob_of_label(labels, post, "yes").alias("p_yes"),
-                    nb.argmax_of(labels, post).alias("prediction"))
+    return fc.score_slots(slots, nb.fit_model(_training(spark, tables_dir)))
 
 
 def hourly_outlook(spark, tables_dir, path: str | None = None):
@@ -340,12 +324,8 @@ def hourly_outlook_accuracy(spark, tables_dir):
     """
     slots = fc.hourly_slots(fc.distinct_responses(_forecasts(spark, tables_dir)),
                             keep=("fetch_id", "lat", "lon"))
-    ev = evidence(F.col("outlook"), F.col("temp"), F.col("humidity"), F.col("wind_speed"))
-    s = nb.scored(slots, ["fetch_id", "slot"], ev, read_table(spark, tables_dir, RAIN_HISTORY), label="Rain")
-    labels, post = F.col("_labels"), F.col(f"_post_{nb.LAPLACE}")
-    predicted = s.select("lat", "lon", F.col("slot").alias("lead_hours"), "dt",
-                         nb.argmax_of(labels, post).alias("prediction"),
-                         nb.prob_of_label(labels, post, "yes").alias("p_yes"))
+    model = nb.fit_model(read_table(spark, tables_dir, RAIN_HISTORY), label="Rain")
+    predicted = fc.score_slots(slots, model).withColumnRenamed("slot", "lead_hours")
     return fc.rain_accuracy(predicted, obs.first_arrivals(_feed(spark, tables_dir)))
 
 

@@ -5,12 +5,16 @@ Every job takes its source as a streaming DataFrame (see
 checkpointed sink and returns the started ``StreamingQuery`` objects, so the
 caller chooses the trigger and how long to run.  Restarting a job with the
 same checkpoint resumes where it stopped: file sinks are exactly-once, and
-``foreachBatch`` writes are keyed by batch id so a retried batch replaces its
-own output.
+``foreachBatch`` writes are keyed by run and batch id, so a retried batch
+leaves one copy.
+
+Jobs that separate rejected records parse each micro-batch once and write both
+outputs from it.
 """
 
 from __future__ import annotations
 
+import json
 import zlib
 from dataclasses import dataclass, field
 
@@ -74,10 +78,41 @@ def _file_sink(df: DataFrame, out: Output, trigger: Trigger, name: str,
     return trigger.apply(w).start()
 
 
-def quarantine(feed: DataFrame, out: Output, trigger: Trigger,
-               name: str = "quarantine") -> StreamingQuery:
-    """Rejected records with their reason, kept in their own folder."""
-    return _file_sink(obs.rejected_records(feed), out, trigger, name)
+def _run_id(spark: SparkSession, out: Output) -> str:
+    """The id that Spark gave the stream of this checkpoint; a new checkpoint has another."""
+    return json.loads(spark.read.text(f"{out.checkpoint}/metadata").first()[0])["id"]
+
+
+def _batch_folder(out: Output, run: str, batch_id: int) -> str:
+    return f"{out.path}/run={run}/batch={batch_id}"
+
+
+def _each_batch(rows: DataFrame, write, out: Output, trigger: Trigger, name: str,
+                mode: str = "append") -> StreamingQuery:
+    """Start a stream that calls ``write(batch, run, batch_id)`` for every micro-batch."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        write(batch, _run_id(batch.sparkSession, out), batch_id)
+
+    w = (rows.writeStream.outputMode(mode).foreachBatch(write_batch)
+         .option("checkpointLocation", out.checkpoint).queryName(_qname(name, out)))
+    return trigger.apply(w).start()
+
+
+def _split_feed(feed: DataFrame, write_valid, out: Output, rejects: Output, trigger: Trigger,
+                name: str) -> StreamingQuery:
+    """Write the valid records with ``write_valid`` and the rejected ones, with reasons, to ``rejects``."""
+    use_utc(feed.sparkSession)
+
+    def write(batch: DataFrame, run: str, batch_id: int) -> None:
+        records = obs.checked(batch).persist()
+        try:
+            write_valid(records, run, batch_id)
+            write_once(obs.rejected_records(records), _batch_folder(rejects, run, batch_id), rejects.format,
+                       options=rejects.options)
+        finally:
+            records.unpersist()
+
+    return _each_batch(feed, write, out, trigger, name)
 
 
 # -- forecast messages --------------------------------------------------------------
@@ -87,27 +122,26 @@ def _readings(feed: DataFrame) -> DataFrame:
     return p.select(*RECORD_KEY, *obs.feature_readings(p))
 
 
-def scored_messages(feed: DataFrame, model: nb.NaiveBayesModel, smoothing: str = nb.LAPLACE,
+def scored_messages(feed: DataFrame, model: nb.Model, smoothing: str = nb.LAPLACE,
                     bucketed: bool = True) -> DataFrame:
     """One forecast message per valid record: readings plus the posterior map.
 
     ``smoothing`` is ``laplace`` or ``add_one``; ``bucketed=False`` scores the
     raw readings against the categories unchanged.
     """
-    r = _readings(feed)
     build = evidence if bucketed else raw_evidence
     ev = build(F.col("outlook"), F.col("temp"), F.col("humidity"), F.col("windy"))
-    post = F.col(f"_post_{smoothing}")
-    return nb.add_scores(r, model, ev, (smoothing,)).select(
-        *RECORD_KEY, "outlook", "temp", "humidity", "windy",
-        nb.posterior_map(model, post).alias("forecast"), "date")
+    forecast = F.map_from_arrays(F.col("_labels"), F.col(f"_post_{smoothing}"))
+    return nb.add_scores(_readings(feed), model, ev, (smoothing,)).select(
+        *RECORD_KEY, "outlook", "temp", "humidity", "windy", forecast.alias("forecast"), "date")
 
 
-def prior_messages(feed: DataFrame, priors: dict) -> DataFrame:
-    """One message per valid record carrying the class priors, readings ignored."""
-    labels = sorted(priors)
-    pmap = F.map_from_arrays(F.array(*[F.lit(c) for c in labels]),
-                             F.array(*[F.lit(float(priors[c])) for c in labels]))
+def prior_messages(feed: DataFrame, priors: DataFrame) -> DataFrame:
+    """One message per valid record carrying the class priors, readings ignored.
+
+    ``priors`` has ``label`` and ``prior``, as :func:`nimbus.operators.bayes.class_priors` returns.
+    """
+    pmap = priors.select(F.map_from_entries(F.array_sort(F.collect_list(F.struct("label", "prior"))))).scalar()
     return _readings(feed).select(*RECORD_KEY, "outlook", "temp", "humidity", "windy",
                                   pmap.alias("forecast"), "date")
 
@@ -124,36 +158,22 @@ def _kafka_records(msgs: DataFrame) -> DataFrame:
     return msgs.select(F.lit(None).cast("binary").alias("key"), "value", headers.alias("headers"))
 
 
-def _batch_folder(out: Output, batch_id: int) -> str:
-    """One folder per checkpoint and batch: a new checkpoint counts its batches from 0 again."""
-    return f"{out.path}/run=c{zlib.crc32(out.checkpoint.encode()):08x}/batch={batch_id}"
-
+def _publish_batch(messages: DataFrame, out: Output, run: str, batch_id: int) -> None:
+    """Write one micro-batch of messages to a Kafka topic or to its own folder.
 
-def _publish_batch(messages: DataFrame, out: Output, batch_id: int) -> None:
-    """Write one micro-batch of messages to a Kafka topic or to its own folder."""
+    On Kafka each record is unkeyed with the JSON message as value; the
+    source record's topic, partition and offset travel as headers, by which a
+    reader can drop the copies that a retried batch sends.  A file output keeps
+    them as columns next to ``key`` (null) and ``value``.
+    """
     msgs = message_value(messages)
     if out.format == KAFKA:
         _kafka_records(msgs).write.format(KAFKA).options(**out.options).save()
     else:
-        write_once(msgs.withColumn("key", F.lit(None).cast("binary")), _batch_folder(out, batch_id),
+        write_once(msgs.withColumn("key", F.lit(None).cast("binary")), _batch_folder(out, run, batch_id),
                    out.format, options=out.options)
 
 
-def _publish(messages: DataFrame, out: Output, trigger: Trigger, name: str) -> StreamingQuery:
-    """Write messages to a Kafka topic (``out.format == "kafka"``) or a file folder.
-
-    On Kafka each record is unkeyed with the JSON message as value; the
-    source record's topic, partition and offset travel as headers.  A file
-    output keeps them as columns next to ``key`` (null) and ``value``.
-    """
-    msgs = message_value(messages)
-    if out.format == KAFKA:
-        w = (_kafka_records(msgs).writeStream.format(KAFKA).options(**out.options)
-             .option("checkpointLocation", out.checkpoint).queryName(_qname(name, out)))
-        return trigger.apply(w).start()
-    return _file_sink(msgs.withColumn("key", F.lit(None).cast("binary")), out, trigger, name)
-
-
 def publish_observations_stream(feed: DataFrame, out: Output, trigger: Trigger = Trigger(),
                                 only_valid: bool = True) -> StreamingQuery:
     """Forward payloads (``value`` bytes, unchanged) as unkeyed records to a topic or folder."""
@@ -166,73 +186,33 @@ def publish_observations_stream(feed: DataFrame, out: Output, trigger: Trigger =
     return _file_sink(vals, out, trigger, "publish_observations")
 
 
-def _tables_scored_messages(batch: DataFrame, tables: nb.ModelTables, smoothing: str,
-                            bucketed: bool) -> DataFrame:
-    r = _readings(batch)
-    build = evidence if bucketed else raw_evidence
-    ev = build(F.col("outlook"), F.col("temp"), F.col("humidity"), F.col("windy"))
-    s = nb.add_scores_by_join(r, RECORD_KEY, ev, tables.model, tables.priors, (smoothing,))
-    forecast = F.map_from_arrays(F.col("_labels"), F.col(f"_post_{smoothing}"))
-    return s.select(*RECORD_KEY, "outlook", "temp", "humidity", "windy",
-                    forecast.alias("forecast"), "date")
-
+def observation_forecast_stream(feed: DataFrame, model: nb.Model, out: Output, rejects: Output,
+                                trigger: Trigger = Trigger(), smoothing: str = nb.LAPLACE,
+                                bucketed: bool = True) -> StreamingQuery:
+    """Score every valid observation and publish one forecast message each."""
+    def publish(records: DataFrame, run: str, batch_id: int) -> None:
+        _publish_batch(scored_messages(records, model, smoothing, bucketed), out, run, batch_id)
+    return _split_feed(feed, publish, out, rejects, trigger, "observation_forecasts")
 
-def observation_forecast_stream(feed: DataFrame, model, out: Output,
-                                rejects: Output, trigger: Trigger = Trigger(),
-                                smoothing: str = nb.LAPLACE, bucketed: bool = True) -> list:
-    """Score every valid observation and publish one forecast message each.
 
-    With a compiled ``NaiveBayesModel`` scoring is a projection over literal
-    model maps, so the stream is stateless and append-only.  With
-    ``ModelTables`` (a model too large to compile) each micro-batch is scored
-    with joins inside ``foreachBatch`` and written to a folder named by its
-    batch id (a retry of a committed batch is skipped).  Rejected records go
-    to ``rejects``.
-    """
-    use_utc(feed.sparkSession)
-    if isinstance(model, nb.ModelTables):
-        def score_batch(batch: DataFrame, batch_id: int) -> None:
-            _publish_batch(_tables_scored_messages(batch, model, smoothing, bucketed), out, batch_id)
-        w = (feed.writeStream.foreachBatch(score_batch)
-             .option("checkpointLocation", out.checkpoint).queryName(_qname("observation_forecasts", out)))
-        return [trigger.apply(w).start(),
-                quarantine(feed, rejects, trigger, "observation_forecast_rejects")]
-    msgs = scored_messages(feed, model, smoothing, bucketed)
-    return [_publish(msgs, out, trigger, "observation_forecasts"),
-            quarantine(feed, rejects, trigger, "observation_forecast_rejects")]
-
-
-def prior_forecast_stream(feed: DataFrame, priors: dict, out: Output, rejects: Output,
-                          trigger: Trigger = Trigger()) -> list:
+def prior_forecast_stream(feed: DataFrame, priors: DataFrame, out: Output, rejects: Output,
+                          trigger: Trigger = Trigger()) -> StreamingQuery:
     """Publish the class priors for every valid observation (readings ignored)."""
-    use_utc(feed.sparkSession)
-    return [_publish(prior_messages(feed, priors), out, trigger, "prior_forecasts"),
-            quarantine(feed, rejects, trigger, "prior_forecast_rejects")]
+    def publish(records: DataFrame, run: str, batch_id: int) -> None:
+        _publish_batch(prior_messages(records, priors), out, run, batch_id)
+    return _split_feed(feed, publish, out, rejects, trigger, "prior_forecasts")
 
 
 def refit_per_batch_stream(feed: DataFrame, load_training, out: Output, rejects: Output,
-                           trigger: Trigger = Trigger()) -> list:
+                           trigger: Trigger = Trigger()) -> StreamingQuery:
     """Score each micro-batch with a model fitted from the training table as it is now.
 
     ``load_training()`` returns the training DataFrame; it is called once per
-    micro-batch.  Each batch is written to its own folder named by batch id;
-    a retry of a batch that already committed is skipped, so every record
-    has exactly one row.
+    micro-batch.
     """
-    use_utc(feed.sparkSession)
-
-    def score_batch(batch: DataFrame, batch_id: int) -> None:
-        r = _readings(batch)
-        ev = evidence(F.col("outlook"), F.col("temp"), F.col("humidity"), F.col("windy"))
-        # Compiled scoring for a vocabulary-sized model, joins for a larger one.
-        s = nb.scored(r, RECORD_KEY, ev, load_training())
-        forecast = F.map_from_arrays(F.col("_labels"), F.col(f"_post_{nb.LAPLACE}"))
-        _publish_batch(s.select(*RECORD_KEY, "outlook", "temp", "humidity", "windy",
-                                forecast.alias("forecast"), "date"), out, batch_id)
-
-    w = (feed.writeStream.foreachBatch(score_batch)
-         .option("checkpointLocation", out.checkpoint).queryName(_qname("refit_per_batch", out)))
-    return [trigger.apply(w).start(), quarantine(feed, rejects, trigger, "refit_rejects")]
+    def publish(records: DataFrame, run: str, batch_id: int) -> None:
+        _publish_batch(scored_messages(records, nb.fit_model(load_training())), out, run, batch_id)
+    return _split_feed(feed, publish, out, rejects, trigger, "refit_per_batch")
 
 
 def read_messages(spark: SparkSession, out: Output) -> DataFrame:
@@ -263,10 +243,13 @@ def archive_rows(feed: DataFrame) -> DataFrame:
 
 
 def observation_archive_stream(feed: DataFrame, out: Output, rejects: Output,
-                               trigger: Trigger = Trigger()) -> list:
+                               trigger: Trigger = Trigger()) -> StreamingQuery:
     """Append every valid observation to an archive partitioned by UTC date."""
-    return [_file_sink(archive_rows(feed), out, trigger, "observation_archive", ("date",)),
-            quarantine(feed, rejects, trigger, "archive_rejects")]
+    def archive(records: DataFrame, run: str, batch_id: int) -> None:
+        # Rows of one date meet in few tasks, so that each date gets few files.
+        rows = archive_rows(records).hint("rebalance", "date")
+        write_once(rows, _batch_folder(out, run, batch_id), out.format, ("date",), out.options)
+    return _split_feed(feed, archive, out, rejects, trigger, "observation_archive")
 
 
 def archive_date_range(spark: SparkSession, archive_path: str, first_date: str,
@@ -281,9 +264,9 @@ def archive_date_range(spark: SparkSession, archive_path: str, first_date: str,
 # -- keyed tables maintained by streams -------------------------------------------------
 
 def _upsert_stream(rows: DataFrame, out: Output, trigger: Trigger, name: str) -> StreamingQuery:
-    w = (rows.writeStream.outputMode("update").foreachBatch(upsert.write_changes(out.path))
-         .option("checkpointLocation", out.checkpoint).queryName(_qname(name, out)))
-    return trigger.apply(w).start()
+    def write(batch: DataFrame, run: str, batch_id: int) -> None:
+        upsert.write_changes(batch, out.path, run, batch_id)
+    return _each_batch(rows, write, out, trigger, name, "update")
 
 
 def _reading_time(cur: DataFrame, lateness: str | None) -> DataFrame:
@@ -359,31 +342,12 @@ def read_hourly_windows(spark: SparkSession, out: Output) -> DataFrame:
 
 # -- forecasts ----------------------------------------------------------------------------
 
-def hourly_outlook_stream(forecasts: DataFrame, model, out: Output,
+def hourly_outlook_stream(forecasts: DataFrame, model: nb.Model, out: Output,
                           trigger: Trigger = Trigger()) -> StreamingQuery:
-    """Score hours 1..120 of every newly landed response; repeated landings are dropped.
-
-    ``model`` is a compiled ``NaiveBayesModel`` (scoring is a projection) or
-    ``ModelTables`` (each micro-batch scored with joins in ``foreachBatch``).
-    """
+    """Score hours 1..120 of every newly landed response; repeated landings are dropped."""
     use_utc(forecasts.sparkSession)
     fresh = forecasts.dropDuplicates(["fetch_id"])
     slots = fc.hourly_slots(fresh, keep=("fetch_id", "lat", "lon"))
-    if isinstance(model, nb.ModelTables):
-        def score_batch(batch: DataFrame, batch_id: int) -> None:
-            ev = evidence(F.col("outlook"), F.col("temp"), F.col("humidity"),
-                          F.col("wind_speed"))
-            s = nb.add_scores_by_join(batch, ["fetch_id", "slot"], ev, model.model,
-                                      model.priors)
-            labels, post = F.col("_labels"), F.col(f"_post_{nb.LAPLACE}")
-            rows = s.select("fetch_id", "slot", "lat", "lon", "dt",
-                            nb.prob_of_label(labels, post, "yes").alias("p_yes"),
-                            nb.argmax_of(labels, post).alias("prediction"))
-            write_once(rows, _batch_folder(out, batch_id), out.format, options=out.options)
-        w = (slots.writeStream.foreachBatch(score_batch)
-             .option("checkpointLocation", out.checkpoint)
-             .queryName(_qname("hourly_outlook", out)))
-        return trigger.apply(w).start()
     scored = fc.score_slots(slots, model).select("fetch_id", "slot", "lat", "lon", "dt", "p_yes",
                                                  "prediction")
     return _file_sink(scored, out, trigger, "hourly_outlook")

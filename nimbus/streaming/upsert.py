@@ -1,13 +1,14 @@
 """Keyed tables maintained by a stream, without a transactional table format.
 
 A stateful aggregation in update mode emits, per micro-batch, the keys whose
-value changed.  Each batch's changes are written to their own folder named by
-the batch id; a retry of a batch whose write already committed is skipped,
-so a retry never adds a second copy.  Reading merges: per key, the row of the highest batch id wins.
-Because the stream's state already holds the best row per key, the newest
-change of a key is its current row.
+value changed.  Each batch's changes are written to their own folder, named by
+the stream's run and the batch id; a retry of a finished batch is skipped, so
+it never adds a second copy.  Each row carries the time of its batch (``version``).
+Reading merges: per key, the row of the newest version wins.  Because the
+stream's state already holds the best row per key, the newest change of a key
+is its current row, also when a new checkpoint starts over.
 
-``compact`` writes the current rows as a snapshot tagged with the last batch
+``compact`` writes the current rows as a snapshot tagged with the last version
 it covers; readers then start from the newest snapshot and merge only the
 changes written after it, so reads stay proportional to the table, not to
 its history.  Nothing is deleted; old change folders can be expired by the
@@ -16,6 +17,8 @@ table's owner.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +27,13 @@ from nimbus.sources.files import write_once
 
 CHANGES = "changes"
 SNAPSHOTS = "snapshots"
+VERSION = "version"
 
 
-def write_changes(path: str, fmt: str = "parquet"):
-    """A ``foreachBatch`` function writing one batch's changed rows."""
-    def _write(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, f"{path}/{CHANGES}/batch={batch_id}", fmt)
-    return _write
+def write_changes(batch: DataFrame, path: str, run: str, batch_id: int, fmt: str = "parquet") -> None:
+    """Write one batch's changed rows of the stream run ``run``."""
+    version = time.time_ns() // 1000
+    write_once(batch.withColumn(VERSION, F.lit(version)), f"{path}/{CHANGES}/run={run}/batch={batch_id}", fmt)
 
 
 def _read(spark: SparkSession, path: str, fmt: str):
@@ -42,21 +45,21 @@ def _read(spark: SparkSession, path: str, fmt: str):
 
 def read_current(spark: SparkSession, path: str, keys: list, fmt: str = "parquet") -> DataFrame:
     """The table's current rows: per key, the most recent change."""
-    changes = spark.read.format(fmt).load(f"{path}/{CHANGES}")
-    cols = [c for c in changes.columns if c != "batch"]
+    changes = spark.read.format(fmt).load(f"{path}/{CHANGES}").drop("run", "batch")
+    cols = [c for c in changes.columns if c != VERSION]
     versions = changes
     snaps = _read(spark, f"{path}/{SNAPSHOTS}", fmt)
     if snaps is not None:
         upto = snaps.select(F.max("upto")).first()[0]
-        latest = snaps.filter(F.col("upto") == upto).select(*cols, F.col("upto").alias("batch"))
-        versions = latest.unionByName(changes.filter(F.col("batch") > upto))
-    best = versions.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("r"))
+        latest = snaps.filter(F.col("upto") == upto).select(*cols, F.col("upto").alias(VERSION))
+        versions = latest.unionByName(changes.filter(F.col(VERSION) > upto))
+    best = versions.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(VERSION)).alias("r"))
     return best.select(*[F.col("r")[c].alias(c) for c in cols])
 
 
 def compact(spark: SparkSession, path: str, keys: list, fmt: str = "parquet") -> int:
-    """Snapshot the current rows; returns the last batch id the snapshot covers."""
-    upto = spark.read.format(fmt).load(f"{path}/{CHANGES}").select(F.max("batch")).first()[0]
+    """Snapshot the current rows; returns the last version that the snapshot covers."""
+    upto = spark.read.format(fmt).load(f"{path}/{CHANGES}").select(F.max(VERSION)).first()[0]
     current = read_current(spark, path, keys, fmt)
     write_once(current, f"{path}/{SNAPSHOTS}/upto={upto}", fmt)
     return int(upto)

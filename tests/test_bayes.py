@@ -24,15 +24,17 @@ def train(spark):
     return spark.createDataFrame(TRAIN_ROWS, TRAIN_DDL)
 
 
+LABELS, POST, POST_ADD = "_labels", "_post_laplace", "_post_add_one"
+
+
 def score(spark, model, evidence_rows):
-    ev = spark.createDataFrame(evidence_rows, "o string, t string, h string, w string")
-    cols = {"Outlook": F.col("o"), "Temp": F.col("t"), "Humidity": F.col("h"), "Windy": F.col("w")}
-    scored = nb.add_scores(ev, model, cols, (nb.LAPLACE, nb.ADD_ONE))
-    post, post_add = F.col("_post_laplace"), F.col("_post_add_one")
-    return scored.select(nb.prob_of(model, post, "yes").alias("p"),
-                         nb.prob_of(model, post_add, "yes").alias("p_add"),
-                         nb.argmax_label(model, post).alias("pred"),
-                         F.col("_ls_laplace").alias("ls")).collect()
+    ev = spark.createDataFrame([(i, *r) for i, r in enumerate(evidence_rows)],
+                               "i int, o string, t string, h string, w string")
+    columns = {"Outlook": F.col("o"), "Temp": F.col("t"), "Humidity": F.col("h"), "Windy": F.col("w")}
+    scored = nb.add_scores(ev, model, columns, (nb.LAPLACE, nb.ADD_ONE))
+    return scored.orderBy("i").select(
+        nb.prob_of_label(LABELS, POST, "yes").alias("p"), nb.prob_of_label(LABELS, POST_ADD, "yes").alias("p_add"),
+        nb.argmax_of(LABELS, POST).alias("pred"), F.col("_ls_add_one").alias("ls_add"), F.col(POST).alias("post")).collect()
 
 
 def test_priors(spark, train):
@@ -69,13 +71,10 @@ def test_golden_posteriors(spark, train):
 
 def test_add_one_scores_are_the_products(spark, train):
     model = nb.fit_model(train)
-    ls = model.log_scores({"Outlook": F.col("o"), "Temp": F.col("t"), "Humidity": F.col("h"),
-                           "Windy": F.col("w")}, nb.ADD_ONE)
-    ev = spark.createDataFrame([g[0] for g in GOLDEN], "o string, t string, h string, w string")
-    for r, g in zip(ev.select(ls.alias("ls")).collect(), GOLDEN):
+    for r, g in zip(score(spark, model, [g[0] for g in GOLDEN]), GOLDEN):
         no, yes = g[2]
-        assert math.exp(r["ls"][0]) == pytest.approx(no, rel=1e-9)
-        assert math.exp(r["ls"][1]) == pytest.approx(yes, rel=1e-9)
+        assert math.exp(r["ls_add"][0]) == pytest.approx(no, rel=1e-9)
+        assert math.exp(r["ls_add"][1]) == pytest.approx(yes, rel=1e-9)
 
 
 def test_tie_between_labels_of_different_size_goes_to_the_lowest(spark):
@@ -117,26 +116,28 @@ def test_one_class_gives_probability_one(spark):
 def test_three_classes_sum_to_one_and_ties_go_low(spark):
     rows = [("Sunny", "Hot", "High", "f", c) for c in ("b", "a", "c")]
     model = nb.fit_model(spark.createDataFrame(rows, TRAIN_DDL))
-    ev = spark.createDataFrame([("Sunny", "Hot", "High", "f")], "o string, t string, h string, w string")
-    cols = {"Outlook": F.col("o"), "Temp": F.col("t"), "Humidity": F.col("h"), "Windy": F.col("w")}
-    post = F.col("_post_laplace")
-    r = nb.add_scores(ev, model, cols).select(
-        post.alias("p"), nb.argmax_label(model, post).alias("pred")).collect()[0]
-    assert sum(r["p"]) == pytest.approx(1.0)
+    r = score(spark, model, [("Sunny", "Hot", "High", "f")])[0]
+    assert sum(r["post"]) == pytest.approx(1.0)
     assert r["pred"] == "a"
 
 
-def test_many_features_do_not_underflow(spark):
-    feats = [f"f{i}" for i in range(300)]
-    ddl = ", ".join(f"{f} string" for f in feats) + ", Play string"
-    rows = [tuple(["v"] * 300 + ["yes"]), tuple(["w"] * 300 + ["no"]), tuple(["v"] * 300 + ["no"])]
-    train = spark.createDataFrame(rows, ddl)
-    model = nb.fit_model(train, features=feats, label="Play")
-    cols = {f: F.col(f) for f in feats}
-    r = nb.add_scores(train, model, cols).select(F.col("_post_laplace").alias("p")).collect()
-    for row in r:
-        assert all(math.isfinite(x) for x in row["p"])
-        assert sum(row["p"]) == pytest.approx(1.0)
+def test_tiny_scores_do_not_underflow(spark):
+    # Scores of thousands of features: exp(-5000) alone would be 0.
+    df = spark.createDataFrame([([-5000.0, -5001.0],), ([-9000.0, -20.0],)], "ls array<double>")
+    got = [r[0] for r in df.select(nb.posterior(F.col("ls"))).collect()]
+    assert got[0] == pytest.approx([1 / (1 + math.exp(-1)), 1 / (1 + math.e)])
+    assert got[1] == pytest.approx([0.0, 1.0])
+
+
+def test_many_features(spark):
+    names = [f"f{i}" for i in range(30)]
+    rows = [tuple(["v"] * 30 + ["yes"]), tuple(["w"] * 30 + ["no"]), tuple(["v"] * 30 + ["no"])]
+    train = spark.createDataFrame(rows, ", ".join(f"{f} string" for f in names) + ", Play string")
+    model = nb.fit_model(train, names)
+    for r in nb.add_scores(train, model, {f: F.col(f) for f in names}).select("f0", F.col(POST).alias("p")).collect():
+        # By hand: "v" has likelihood 2/3 for yes and 2/4 for no, "w" 1/3 and 2/4.
+        yes, no = (1 / 3 * (2 / 3 if r["f0"] == "v" else 1 / 3) ** 30), 2 / 3 * 0.5 ** 30
+        assert r["p"] == pytest.approx([no / (yes + no), yes / (yes + no)])
 
 
 def test_null_labels_and_values_are_skipped(spark):
@@ -154,12 +155,46 @@ def test_empty_training_table_is_rejected(spark):
         nb.fit_model(spark.createDataFrame(rows, TRAIN_DDL))
 
 
-def test_scoring_plan_has_no_exchange_or_python(spark, train):
+def test_small_models_are_broadcast(spark, train):
     model = nb.fit_model(train)
-    ev = spark.range(10).select(F.lit("Sunny").alias("o"))
-    plan = nb.add_scores(ev, model, {"Outlook": F.col("o")})
+    ev = spark.range(10).select(F.lit("Sunny").alias("o"), F.col("id").cast("string").alias("t"))
+    plan = nb.add_scores(ev, model, {"Outlook": F.col("o"), "Temp": F.col("t")})
     text = plan._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in text and "Python" not in text
+    assert "SortMergeJoin" not in text and "hashpartitioning" not in text and "Python" not in text
+
+
+def test_models_of_any_size_score_the_same_way(spark):
+    """100,000 values of one feature, each seen once: every second one with yes."""
+    train = spark.range(100_000).select(
+        F.concat(F.lit("v"), "id").alias("Outlook"), F.lit("Mild").alias("Temp"), F.lit("High").alias("Humidity"),
+        F.lit(None).cast("string").alias("Windy"), F.when(F.col("id") % 2 == 0, "yes").otherwise("no").alias("Play"))
+    model = nb.fit_model(train)
+    rows = score(spark, model, [("v0", "Mild", "High", "t"), ("v99999", "Mild", None, None), ("new", None, None, "f")])
+    assert [r["p"] for r in rows] == pytest.approx([2 / 3, 1 / 3, 1 / 2])
+    assert [r["pred"] for r in rows] == ["yes", "no", "no"]
+
+
+def test_one_model_per_group(spark):
+    rows = [(1, "Sunny", "yes"), (1, "Sunny", "yes"), (1, "Rainy", "no"), (2, "Sunny", "no"), (2, None, "no")]
+    train = spark.createDataFrame(rows, "place int, Outlook string, Play string")
+    model = nb.fit_model(train, ["Outlook"], by=("place",))
+    days = spark.createDataFrame([(1, "Sunny"), (1, "Foggy"), (1, None), (2, "Sunny"), (3, "Sunny")],
+                                 "place int, o string")
+    got = {(r["place"], r["o"]): r["p"] for r in nb.add_scores(days, model, {"Outlook": F.col("o")}).select(
+        "place", "o", nb.prob_of_label(LABELS, POST, "yes").alias("p")).collect()}
+    yes, no = 2 / 3 * 3 / 4, 1 / 3 * 1 / 3
+    assert got[1, "Sunny"] == pytest.approx(yes / (yes + no))
+    yes, no = 2 / 3 * 1 / 4, 1 / 3 * 1 / 3
+    assert got[1, "Foggy"] == pytest.approx(yes / (yes + no))
+    assert got[1, None] == pytest.approx(2 / 3)
+    assert got[2, "Sunny"] is None and got[3, "Sunny"] is None  # no yes, and no model
+
+
+def test_a_label_leads_only_without_a_tie(spark):
+    df = spark.createDataFrame([([0.5, 0.5],), ([0.4, 0.6],), ([0.6, 0.4],)], "p array<double>")
+    labels = F.array(F.lit("yes"), F.lit("zero"))
+    assert [r[0] for r in df.select(nb.leads(labels, F.col("p"), "yes")).collect()] == [False, False, True]
+    assert not df.select(nb.leads(labels, F.col("p"), "no")).first()[0]
 
 
 def test_cross_validation_folds(spark, sf001):
@@ -182,43 +217,7 @@ def test_unbucketed_readings_only_match_categories(spark, train):
     model = nb.fit_model(train)
     ev_df = spark.createDataFrame([("Rainy", 21.5, 83, 3.1)], "o string, t double, h bigint, w double")
     ev = raw_evidence(F.col("o"), F.col("t"), F.col("h"), F.col("w"))
-    got = nb.add_scores(ev_df, model, ev).select(
-        nb.prob_of(model, F.col("_post_laplace"), "yes")).first()[0]
+    got = nb.add_scores(ev_df, model, ev).select(nb.prob_of_label(LABELS, POST, "yes")).first()[0]
     # Only Outlook matches a category; the three numbers are unseen values.
     want = score(spark, model, [("Rainy", "x", "y", "z")])[0]["p"]
     assert got == pytest.approx(want)
-
-
-@pytest.mark.parametrize("job", ["observation_posterior", "class_scores"])
-def test_join_scoring_equals_compiled_scoring(spark, sf001, job):
-    from nimbus.plans import batch
-    from tests import compare
-    compiled = getattr(batch, job)(spark, sf001)
-    joined = getattr(batch, job)(spark, sf001, max_model_rows=0)
-    assert "Exchange" in joined._jdf.queryExecution().executedPlan().toString()
-    assert compare.same(compare.spark_rows(compiled), compare.spark_rows(joined))
-
-
-def test_join_scoring_outlook(spark, tiny):
-    from nimbus.plans import batch
-    from tests import compare
-    a = batch._outlook_with_zone(spark, tiny)
-    b = batch._outlook_with_zone(spark, tiny, max_model_rows=0)
-    assert compare.same(compare.spark_rows(a), compare.spark_rows(b))
-
-
-@pytest.mark.parametrize("job", ["evidence_likelihoods", "classifier_confusion"])
-def test_join_paths_equal_compiled(spark, tiny, job):
-    from nimbus.plans import batch
-    from tests import compare
-    a = getattr(batch, job)(spark, tiny)
-    b = getattr(batch, job)(spark, tiny, max_model_rows=0)
-    assert compare.same(compare.spark_rows(a), compare.spark_rows(b))
-
-
-def test_cross_validation_join_path_equals_compiled(spark, sf001):
-    from nimbus.plans import batch
-    from tests import compare
-    a = batch.classifier_cross_validation(spark, sf001)
-    b = batch.classifier_cross_validation(spark, sf001, max_model_rows=0)
-    assert compare.same(compare.spark_rows(a), compare.spark_rows(b))

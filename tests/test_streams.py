@@ -49,7 +49,7 @@ def rows(df, cols=None):
 
 
 def test_forecast_stream_equals_batch_posterior(spark, tiny, feed, tmp_path):
-    model = batch.fitted_model(spark, tiny)
+    model = nb.fit_model(spark.read.parquet(f"{tiny}/training_rows.parquet"))
     o, rej = out(tmp_path, "msgs"), out(tmp_path, "rej")
     run_feed_job(spark, feed, tmp_path,
                  lambda s: jobs.observation_forecast_stream(s, model, o, rej, NOW))
@@ -65,7 +65,7 @@ def test_forecast_stream_equals_batch_posterior(spark, tiny, feed, tmp_path):
 
 
 def test_forecast_message_json(spark, tiny, feed, tmp_path):
-    model = batch.fitted_model(spark, tiny)
+    model = nb.fit_model(spark.read.parquet(f"{tiny}/training_rows.parquet"))
     o, rej = out(tmp_path, "msgs"), out(tmp_path, "rej")
     run_feed_job(spark, feed, tmp_path,
                  lambda s: jobs.observation_forecast_stream(s, model, o, rej, NOW))
@@ -79,10 +79,11 @@ def test_forecast_message_json(spark, tiny, feed, tmp_path):
 
 
 def test_prior_stream_carries_priors(spark, tiny, feed, tmp_path):
-    pri = {r["label"]: r["prior"] for r in batch.class_priors(spark, tiny).collect()}
+    priors = batch.class_priors(spark, tiny)
+    pri = {r["label"]: r["prior"] for r in priors.collect()}
     o, rej = out(tmp_path, "msgs"), out(tmp_path, "rej")
     run_feed_job(spark, feed, tmp_path,
-                 lambda s: jobs.prior_forecast_stream(s, pri, o, rej, NOW))
+                 lambda s: jobs.prior_forecast_stream(s, priors, o, rej, NOW))
     got = jobs.read_messages(spark, o).collect()
     assert len(got) == obs.validate_payloads(feed).filter("valid").count()
     assert all(dict(r["forecast"]) == pytest.approx(pri) for r in got)
@@ -143,7 +144,7 @@ def test_archive_partitions_and_range_pruning(spark, feed, tmp_path):
 
 
 def test_hourly_outlook_stream_drops_repeated_landings(spark, tiny, tmp_path):
-    model = batch.fitted_model(spark, tiny)
+    model = nb.fit_model(spark.read.parquet(f"{tiny}/training_rows.parquet"))
     pf = spark.read.parquet(f"{tiny}/provider_forecasts.parquet")
     doubled = pf.unionByName(pf)
     o = out(tmp_path, "outlook")
@@ -175,14 +176,6 @@ def test_forecast_feed_reader_resumes(spark, tmp_path):
     assert sorted(int(r["date"]) for r in got.collect()) == list(range(100))
 
 
-def test_model_compile_refuses_large_models(spark):
-    rows = [(str(i), "Hot", "High", "f", "yes") for i in range(30)]
-    train = spark.createDataFrame(rows, "Outlook string, Temp string, Humidity string, "
-                                        "Windy string, Play string")
-    with pytest.raises(ValueError):
-        nb.fit_model(train, max_rows=10)
-
-
 def test_compaction_keeps_the_current_rows(spark, feed, tmp_path):
     from nimbus.streaming import upsert
     o = out(tmp_path, "latest")
@@ -217,12 +210,13 @@ def test_training_csv_keeps_text(spark, tmp_path):
 
 
 def test_batch_keyed_writes_never_duplicate(spark, tmp_path):
-    from nimbus.sources.files import committed, write_once
-    path = f"{tmp_path}/batch=7"
+    from nimbus.sources.files import write_once
+    path = f"{tmp_path}/t/batch=7"
+    spark.range(3).write.parquet(f"{tmp_path}/t/_batch-7-stopped")  # an attempt that never finished
     assert write_once(spark.range(5), path)
-    assert committed(spark, path)
     assert not write_once(spark.range(100), path)
     assert spark.read.parquet(path).count() == 5
+    assert spark.read.parquet(f"{tmp_path}/t").count() == 5
 
 
 def test_land_refuses_an_existing_path(spark, tmp_path):
@@ -236,12 +230,12 @@ def test_land_refuses_an_existing_path(spark, tmp_path):
 def test_streams_on_odd_rows(spark, odd, tmp_path):
     """Repeated payloads, nulls and late records: drained streams equal batch jobs."""
     feed = spark.read.parquet(f"{odd}/observation_feed.parquet")
-    model = batch.fitted_model(spark, odd)
+    model = nb.fit_model(spark.read.parquet(f"{odd}/training_rows.parquet"))
     o1, o2, o3 = out(tmp_path, "dedup"), out(tmp_path, "latest"), out(tmp_path, "msgs")
     rej = out(tmp_path, "rej")
     run_feed_job(spark, feed, tmp_path, lambda s: [
         jobs.observation_dedup_stream(s, o1, NOW), jobs.latest_conditions_stream(s, o2, NOW),
-        *jobs.observation_forecast_stream(s, model, o3, rej, NOW)])
+        jobs.observation_forecast_stream(s, model, o3, rej, NOW)])
     assert compare.same(rows(jobs.read_dedup(spark, o1)), rows(obs.first_arrivals(feed)))
     assert compare.same(rows(jobs.read_latest_conditions(spark, o2)),
                         rows(obs.latest_conditions(feed)))
@@ -261,30 +255,16 @@ def test_lateness_bound_keeps_in_order_results(spark, feed, tmp_path):
     assert jobs.read_hourly_windows(spark, o2).count() > 0
 
 
-def test_forecast_stream_with_model_tables(spark, tiny, feed, tmp_path):
-    """A model kept as tables (too large to compile) scores the same messages."""
-    train = spark.read.parquet(f"{tiny}/training_rows.parquet")
-    tables = nb.model_tables(train)
-    model = nb.fit_model(train)
-    o1, o2 = out(tmp_path, "tables"), out(tmp_path, "compiled")
-    r1, r2 = out(tmp_path, "rej1"), out(tmp_path, "rej2")
-    run_feed_job(spark, feed, tmp_path, lambda s: [
-        *jobs.observation_forecast_stream(s, tables, o1, r1, NOW),
-        *jobs.observation_forecast_stream(s, model, o2, r2, NOW)])
-    assert compare.same(rows(jobs.read_messages(spark, o1)), rows(jobs.read_messages(spark, o2)))
-
-
-def test_hourly_outlook_stream_with_model_tables(spark, tiny, tmp_path):
+def test_forecast_stream_with_a_large_model(spark, tiny, feed, tmp_path):
+    """Values that never occur change only the feature's number of values, in batch and stream alike."""
     train = spark.read.parquet(f"{tiny}/training_rows.parquet")
-    pf = spark.read.parquet(f"{tiny}/provider_forecasts.parquet")
-    o1, o2 = out(tmp_path, "tables"), out(tmp_path, "compiled")
-    for _ in land(pf, f"{tmp_path}/landing", clock="fetched_at"):
-        src = read_forecast_stream(spark, f"{tmp_path}/landing", max_files_per_trigger=2)
-        drain([jobs.hourly_outlook_stream(src, nb.model_tables(train), o1, NOW),
-               jobs.hourly_outlook_stream(src, nb.fit_model(train), o2, NOW)])
-    a = spark.read.parquet(o1.path).select("fetch_id", "slot", "lat", "lon", "dt", "p_yes",
-                                           "prediction")
-    assert compare.same(rows(a), rows(spark.read.parquet(o2.path)))
+    more = spark.range(100_000).select(F.concat(F.lit("v"), "id").alias("Outlook"), F.lit("Mild").alias("Temp"),
+                                       F.lit("High").alias("Humidity"), F.lit("f").alias("Windy"),
+                                       F.lit("yes").alias("Play"))
+    model = nb.fit_model(train.unionByName(more))
+    o, rej = out(tmp_path, "msgs"), out(tmp_path, "rej")
+    run_feed_job(spark, feed, tmp_path, lambda s: jobs.observation_forecast_stream(s, model, o, rej, NOW))
+    assert compare.same(rows(jobs.read_messages(spark, o)), rows(jobs.scored_messages(feed, model)))
 
 
 def test_kafka_paths_stop_only_at_the_missing_connector(spark, tmp_path):
@@ -304,9 +284,21 @@ def test_kafka_paths_stop_only_at_the_missing_connector(spark, tmp_path):
 
 
 def test_a_new_checkpoint_adds_its_batches_to_old_output(spark, tiny, tmp_path):
-    rows = spark.read.parquet(f"{tiny}/observation_feed.parquet").limit(50)
-    messages = jobs._readings(rows).selectExpr("topic", "partition", "offset", "outlook", "temp", "humidity", "windy",
-                                               "map('yes', 1D) AS forecast", "date")
-    for run in ("first", "first", "second"):  # the repeated batch counts once
-        jobs._publish_batch(messages, jobs.Output(path=f"{tmp_path}/out", checkpoint=f"{tmp_path}/{run}"), 0)
-    assert jobs.read_messages(spark, jobs.Output(path=f"{tmp_path}/out", checkpoint="")).count() == 2 * messages.count()
+    feed = spark.read.parquet(f"{tiny}/observation_feed.parquet").limit(500)
+    feed.write.parquet(f"{tmp_path}/landing")
+    priors = batch.class_priors(spark, tiny)
+    for run in ("first", "second"):
+        o = jobs.Output(path=f"{tmp_path}/out", checkpoint=f"{tmp_path}/{run}/out")
+        rej = jobs.Output(path=f"{tmp_path}/rej", checkpoint=f"{tmp_path}/{run}/rej")
+        latest = jobs.Output(path=f"{tmp_path}/latest", checkpoint=f"{tmp_path}/{run}/latest")
+        source = read_topic_stream(spark, Topic(path=f"{tmp_path}/landing"))
+        drain([jobs.prior_forecast_stream(source, priors, o, rej, NOW),
+               jobs.latest_conditions_stream(source, latest, NOW)])
+        # The second run starts over with later readings in the source.
+        if run == "first":
+            once = jobs.read_messages(spark, o).count()
+            later = spark.read.parquet(f"{tiny}/observation_feed.parquet").exceptAll(feed).limit(2000)
+            later.write.mode("append").parquet(f"{tmp_path}/landing")
+    everything = spark.read.parquet(f"{tmp_path}/landing")
+    assert jobs.read_messages(spark, o).count() == once + jobs.prior_messages(everything, priors).count()
+    assert compare.same(rows(jobs.read_latest_conditions(spark, latest)), rows(obs.latest_conditions(everything)))
