@@ -40,10 +40,14 @@ def whole_text(x: Column) -> Column:
     return F.when(x.isNotNull(), F.format_string("%.0f", x))
 
 
-def band(temp: Column, units: Column) -> Column:
+def of_units(setting: dict, units: Column) -> Column:
+    """The value that ``setting`` has for the unit system."""
+    return F.when(units == IMPERIAL, F.lit(setting[IMPERIAL])).otherwise(F.lit(setting[METRIC]))
+
+
+def band(temp: Column, units: Column, cool_max: dict = COOL_MAX) -> Column:
     """'cool' at or below the unit system's threshold or when unknown, else 'warm'."""
-    limit = F.when(units == IMPERIAL, F.lit(COOL_MAX[IMPERIAL])).otherwise(F.lit(COOL_MAX[METRIC]))
-    return F.when(temp > limit, "warm").otherwise("cool")
+    return F.when(temp > of_units(cool_max, units), "warm").otherwise("cool")
 
 
 def icon_url(base: str, icon: Column) -> Column:

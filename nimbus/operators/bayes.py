@@ -141,14 +141,12 @@ def save_model(train: DataFrame, path: str, features=FEATURES, label: str = LABE
                by: tuple = ()) -> Model:
     """Fit and write the model's tables to the new folder ``path``.
 
-    Raises :class:`EmptyTrainingTable` when no row has a label.
+    Without any labelled row the model has no labels, and its scores are empty.
     """
     spark = train.sparkSession
     counts = value_counts(train, features, label, by)
     _group_table(counts, class_counts(train, label, by), by).write.parquet(f"{path}/groups")
     groups = spark.read.parquet(f"{path}/groups")
-    if groups.filter(F.size("labels") > 0).isEmpty():
-        raise EmptyTrainingTable("the training table has no labelled rows")
     # Folders by the feature's position: its name may hold characters that a path cannot.
     position = F.array_position(F.array(*[F.lit(f) for f in features]), F.col("feature")) - 1
     (_value_table(counts, groups, by).select(*by, "feature", "value", "n", "n_label", "k",
@@ -165,8 +163,14 @@ def load_model(spark: SparkSession, path: str, features=FEATURES, by: tuple = ()
 
 
 def fit_model(train: DataFrame, features=FEATURES, label: str = LABEL, by: tuple = ()) -> Model:
-    """Fit a model for this run, kept under the cluster's shared folder."""
-    return save_model(train, run_dir(train.sparkSession, "bayes_model"), features, label, by)
+    """Fit a model for this run, kept under the cluster's shared folder.
+
+    Raises :class:`EmptyTrainingTable` when no row has a label.
+    """
+    model = save_model(train, run_dir(train.sparkSession, "bayes_model"), features, label, by)
+    if model.groups.filter(F.size("labels") > 0).isEmpty():
+        raise EmptyTrainingTable("the training table has no labelled rows")
+    return model
 
 
 def _likelihoods(n: Column, n_label: Column, k: Column, rule: str) -> Column:

@@ -3,12 +3,12 @@ their unit conversions, bands, local times and display text."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nimbus.functions.timefmt import CLOCK_PATTERN, LOCAL_TIME_PATTERN, local_text
-from nimbus.functions.units import (IMPERIAL, METRIC, WIND_SUFFIX, band, icon_url, speed_in,
-                                    temp_in, whole_text)
+from nimbus.functions.units import (COOL_MAX, IMPERIAL, METRIC, WIND_SUFFIX, band, icon_url, of_units,
+                                    speed_in, temp_in, whole_text)
 from nimbus.operators.forecasts import daily_entries, hourly_entries
 from nimbus.operators.locations import name_key, resolve_requests
 
@@ -64,20 +64,20 @@ def _convert_entries(entries, units):
     return F.transform(entries, lambda e: e.withField("temp", temp_in(e["temp"], units)))
 
 
+def deg(x: Column) -> Column:
+    return F.concat(whole_text(x), F.lit("°"))
+
+
 def display_report(report: DataFrame, icon_base: str = DEFAULT_ICON_BASE) -> DataFrame:
     """Dashboard-ready text per report and unit system."""
     r = both_units(report)
     u = F.col("units")
 
-    def deg(x):
-        return F.concat(whole_text(x), F.lit("°"))
-
     def entries(col):
         return F.transform(col, lambda e: F.struct(
             e["title"].alias("title"), deg(temp_in(e["temp"], u)).alias("temp_text"),
             icon_url(icon_base, e["icon"]).alias("icon_url")))
 
-    suffix = F.when(u == IMPERIAL, F.lit(WIND_SUFFIX[IMPERIAL])).otherwise(F.lit(WIND_SUFFIX[METRIC]))
     return r.select(
         "lat", "lon", "units",
         F.concat(F.col("name"), F.lit(", "), F.col("country")).alias("place"),
@@ -86,7 +86,7 @@ def display_report(report: DataFrame, icon_base: str = DEFAULT_ICON_BASE) -> Dat
         deg(temp_in(F.col("temp_max"), u)).alias("high_text"),
         deg(temp_in(F.col("temp_min"), u)).alias("low_text"),
         F.concat(F.col("humidity").cast("string"), F.lit("%")).alias("humidity_text"),
-        F.concat(whole_text(speed_in(F.col("speed"), u)), suffix).alias("wind_text"),
+        F.concat(whole_text(speed_in(F.col("speed"), u)), of_units(WIND_SUFFIX, u)).alias("wind_text"),
         icon_url(icon_base, F.col("icon")).alias("icon_url"),
         entries(F.col("daily")).alias("daily"), entries(F.col("hourly")).alias("hourly"))
 
@@ -106,12 +106,48 @@ def weather_report_batch(requests: DataFrame, places: DataFrame, report: DataFra
     return reports_for(resolve_requests(requests, places, max_km), report)
 
 
-def reports_for(resolution: DataFrame, report: DataFrame) -> DataFrame:
-    """Reports for resolved requests (rows of :func:`resolve_requests`)."""
+def _with_report(resolution: DataFrame, report: DataFrame) -> tuple[DataFrame, Column]:
+    """Resolved requests joined to their place's report, and the unit system asked for."""
     res = resolution.filter(F.col("location_id").isNotNull())
     rep = report.withColumnRenamed("lat", "plat").withColumnRenamed("lon", "plon")
-    j = res.join(rep, ["plat", "plon"])
-    u = F.coalesce(F.col("units"), F.lit(METRIC))
+    return res.join(rep, ["plat", "plon"]), F.coalesce(F.col("units"), F.lit(METRIC))
+
+
+# Settings of the dashboard, per unit system; the label never changes the number.
+PAGE_WIND_LABEL = {METRIC: "km/h", IMPERIAL: "km/h"}
+
+
+def dashboard_pages(resolution: DataFrame, report: DataFrame, wind_label: dict = PAGE_WIND_LABEL,
+                    warm_above: dict = COOL_MAX) -> DataFrame:
+    """The finished page, as text, of every (request, resolved place) that has a report.
+
+    ``resolution`` has rows of :func:`resolve_requests`.  A missing value gives
+    null text, and a missing temperature a cool background.
+    """
+    j, u = _with_report(resolution, report)
+    z = F.col("timezone")
+
+    def entries(name):
+        return F.transform(name, lambda e: F.struct(
+            e["title"].alias("title"), deg(temp_in(e["temp"], u)).alias("temp_text"), e["icon"].alias("icon")))
+
+    temps = {"temp": "temp_text", "feels_like": "feels_like_text", "temp_max": "high_text", "temp_min": "low_text"}
+    return j.select(
+        "request_id", "location_id", u.alias("units"),
+        band(temp_in(F.col("temp"), u), u, warm_above).alias("background"),
+        local_text(F.col("dt"), z, LOCAL_TIME_PATTERN).alias("local_time"),
+        F.concat("name", F.lit(", "), "country").alias("place"), "details", "icon",
+        *[deg(temp_in(F.col(c), u)).alias(name) for c, name in temps.items()],
+        F.concat(F.col("humidity").cast("string"), F.lit("%")).alias("humidity_text"),
+        F.concat(whole_text(speed_in(F.col("speed"), u)), F.lit(" "), of_units(wind_label, u)).alias("wind_text"),
+        local_text(F.col("sunrise"), z, CLOCK_PATTERN).alias("sunrise_local"),
+        local_text(F.col("sunset"), z, CLOCK_PATTERN).alias("sunset_local"),
+        entries("daily").alias("daily"), entries("hourly").alias("hourly"))
+
+
+def reports_for(resolution: DataFrame, report: DataFrame) -> DataFrame:
+    """Reports for resolved requests (rows of :func:`resolve_requests`)."""
+    j, u = _with_report(resolution, report)
     return j.select(
         "request_id", "location_id", u.alias("units"), "name", "country",
         *[temp_in(F.col(c), u).alias(c) for c in TEMPS], "humidity",

@@ -17,6 +17,7 @@ from nimbus.operators import forecasts as fc
 from nimbus.operators import history as hist
 from nimbus.operators import locations as loc
 from nimbus.operators import observations as obs
+from nimbus.operators import rain
 from nimbus.operators import reports as rep
 from nimbus.sources.topics import Topic, read_topic, write_topic
 from nimbus.sources.training import read_training_csv
@@ -329,6 +330,22 @@ def hourly_outlook_accuracy(spark, tables_dir):
     return fc.rain_accuracy(predicted, obs.first_arrivals(_feed(spark, tables_dir)))
 
 
+def place_rain_outlook(spark, tables_dir, path: str | None = None):
+    """Rain per place and forecast hour by the place's own model; lands models and outlook."""
+    out = path or run_dir(spark, "place_rain_outlook")
+    models = rain.fit_rain_models(read_table(spark, tables_dir, RAIN_HISTORY), f"{out}/models")
+    return land(rain.place_rain_outlook(read_table(spark, tables_dir, PLACES), latest_forecasts(spark, tables_dir),
+                                        models), f"{out}/outlook")
+
+
+def rain_model_backtest(spark, tables_dir, split_date: str = "2025-09-01"):
+    """Per place: later days predicted rightly by its own rain model and by one for all places."""
+    days = read_table(spark, tables_dir, RAIN_HISTORY).filter(F.col(rain.RAIN).isNotNull())
+    before = F.col("date") < F.lit(split_date).cast("date")
+    models = rain.fit_rain_models(days.filter(before), f"{run_dir(spark, 'rain_model_backtest')}/models")
+    return rain.backtest(days.filter(before), days.filter(~before), models)
+
+
 # -- locations and reports ------------------------------------------------------------
 
 def city_search(spark, tables_dir, name: str = "berlin"):
@@ -404,6 +421,15 @@ def weather_report_batch(spark, tables_dir, max_km: float = loc.DEFAULT_RADIUS_K
     return land(df, path or f"{run_dir(spark, 'weather_report_batch')}/table")
 
 
+def dashboard_pages(spark, tables_dir, wind_label: dict = rep.PAGE_WIND_LABEL, warm_above: dict = rep.COOL_MAX,
+                    path: str | None = None):
+    """The finished dashboard page, as text, of every answerable request, written as a table."""
+    res = loc.resolve_requests(read_table(spark, tables_dir, LOCATION_REQUESTS),
+                               read_table(spark, tables_dir, PLACES), loc.DEFAULT_RADIUS_KM)
+    df = rep.dashboard_pages(res, weather_report(spark, tables_dir), wind_label, warm_above)
+    return land(df, path or f"{run_dir(spark, 'dashboard_pages')}/table")
+
+
 def answer_requests(spark, tables_dir, out_dir: str, max_km: float = loc.DEFAULT_RADIUS_KM):
     """Answer every request in one run: lands ``reports`` and ``unresolved`` under ``out_dir``.
 
