@@ -12,7 +12,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 UTC = "UTC"
 
@@ -44,27 +43,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/nimbus/{job}/{uuid.uuid4().hex}"
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (one small counting job)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably has at most ``max_rows``.
-
-    Above the bound the plain DataFrame is returned and the planner (with
-    adaptive execution) picks a shuffle join.
-    """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread a batch input over all cores when its scan yields fewer partitions.
 
     A landed file with one large row group scans as one task; parsing it
-    there would leave the other cores idle.  Large inputs already have more
-    splits than cores and pass through unchanged, so this never adds a
-    shuffle at scale.  Streams pass through too.
+    there would leave the other cores idle.  Inputs with more splits than
+    cores pass through unchanged, and so do streams.
     """
     if df.isStreaming:
         return df

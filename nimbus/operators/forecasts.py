@@ -79,8 +79,10 @@ def hourly_forecast(latest: DataFrame, n: int = ENTRIES_SHOWN) -> DataFrame:
 
 
 def forecast_payload_check(forecasts: DataFrame, min_entries: int = 6) -> DataFrame:
-    """Per distinct response: entry counts, missing readings, hour spacing, usability."""
-    r = distinct_responses(forecasts)
+    """Per distinct response: entry counts, missing readings, hour spacing, usability.
+
+    Copies are removed after the checks, when a row is narrow.
+    """
     h = F.col("hourly")
     hc = F.coalesce(F.size(h), F.lit(0))
     dc = F.coalesce(F.size(F.col("daily")), F.lit(0))
@@ -91,7 +93,7 @@ def forecast_payload_check(forecasts: DataFrame, min_entries: int = 6) -> DataFr
     spaced = F.when(hc < 2, F.lit(True)).otherwise(F.coalesce(F.forall(
         F.sequence(F.lit(1), hc - 1),
         lambda i: (F.get(h, i)["dt"] - F.get(h, i - 1)["dt"]) == 3600), F.lit(False)))
-    return r.select(
+    return forecasts.select(
         "fetch_id", hc.cast("int").alias("hourly_count"), dc.cast("int").alias("daily_count"),
         count_where(lambda x: x["humidity"].isNull()).cast("int").alias("missing_humidity"),
         count_where(lambda x: x["wind_speed"].isNull()).cast("int").alias("missing_wind"),
@@ -99,7 +101,7 @@ def forecast_payload_check(forecasts: DataFrame, min_entries: int = 6) -> DataFr
         .cast("int").alias("empty_weather"),
         spaced.alias("hourly_spaced"),
         ((hc >= min_entries) & (dc >= min_entries) & safe_zone(F.col("timezone")).isNotNull())
-        .alias("usable"))
+        .alias("usable")).dropDuplicates(["fetch_id"])
 
 
 def hourly_slots(responses: DataFrame, hours: int = HOURS_AHEAD,

@@ -5,15 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nimbus.config import broadcast_if_small, has_at_most
 from nimbus.functions.geo import cell_edge, grid_cell, haversine_km, neighbour_cells
 from nimbus.functions.timefmt import safe_zone
 
 DEFAULT_RADIUS_KM = 50.0
-# Largest dimension tables shipped whole to every task (places are listed
-# under 27 cells each, so 50,000 places make 1.35 million small rows).
-MAX_BROADCAST_PLACES = 50_000
-MAX_BROADCAST_TITLES = 100_000
+# The nearest place is first looked for within this share of the radius.
+CLOSE = 0.1
 
 
 def name_key(name: Column) -> Column:
@@ -31,43 +28,45 @@ def city_search(current: DataFrame, name) -> DataFrame:
 def watchlist_weather(current: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Current rows whose name equals some watchlist title ignoring case; each once."""
     titles = watchlist.select(name_key(F.col("title")).alias("_k")).filter(F.col("_k").isNotNull())
-    titles = broadcast_if_small(titles, MAX_BROADCAST_TITLES)
     return current.join(titles, name_key(current["name"]) == titles["_k"], "left_semi")
 
 
+def _search(points: DataFrame, places: DataFrame, max_km: float) -> DataFrame:
+    """Fill ``best``, the nearest place within ``max_km``, for the points that have none yet.
+
+    Places lie under their own grid cell and points are looked up in the 27
+    cells around them, so the join is an equi-join of nearby pairs.  The places
+    are not multiplied, so the planner judges rightly whether to broadcast them.
+    """
+    edge = cell_edge(max_km)
+    cells = points.select("*", F.explode_outer(
+        F.when(F.col("best").isNull(), neighbour_cells(F.col("qlat"), F.col("qlon"), edge))).alias("cell"))
+    pl = places.select("location_id", "name", F.col("lat").alias("plat"), F.col("lon").alias("plon"),
+                       grid_cell(F.col("lat"), F.col("lon"), edge).alias("cell"))
+    pairs = cells.join(pl, "cell", "left").withColumn(
+        "distance_km", haversine_km(F.col("qlat"), F.col("qlon"), F.col("plat"), F.col("plon")))
+    # min_by skips rows whose ordering is null, so places out of range never win.
+    nearest = F.min_by(F.struct("location_id", "name", "distance_km", "plat", "plon"),
+                       F.when(F.col("distance_km") <= max_km, F.struct("distance_km", "location_id")))
+    return pairs.groupBy("qlat", "qlon").agg(F.coalesce(F.first("best"), nearest).alias("best"))
+
+
 def nearest_places(points: DataFrame, places: DataFrame,
                    max_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
     """Per point (``request_id, lat, lon``), the nearest place within ``max_km``.
 
     Ties go to the lowest ``location_id``.  Points with no place in range get
-    null place columns.  Places are listed under the 27 grid cells around
-    them and points under their own cell, so the join is an equi-join and
-    only nearby pairs are ever formed.  Up to ``MAX_BROADCAST_PLACES`` the
-    listed places are broadcast, so the points are never shuffled for the
-    join; beyond that both sides shuffle on the cell.
+    null place columns.  Each distinct point is searched once, in small cells
+    first: in a dense city most points find their place there and are never
+    paired with the whole city.
     """
-    edge = cell_edge(max_km)
-    small = has_at_most(places, MAX_BROADCAST_PLACES)
     pts = points.select("request_id", F.col("lat").alias("qlat"), F.col("lon").alias("qlon"))
-    cells = pts.select("*", grid_cell(F.col("qlat"), F.col("qlon"), edge).alias("cell"))
-    pl = places.select("location_id", "name", F.col("lat").alias("plat"),
-                       F.col("lon").alias("plon"),
-                       F.explode(neighbour_cells(F.col("lat"), F.col("lon"), edge)).alias("cell"))
-    # A left join keeps points without candidates; min_by skips rows whose
-    # ordering is null, so out-of-range candidates never win and a point with
-    # none in range gets nulls, all in the one aggregation (no second join).
-    pairs = cells.join(F.broadcast(pl) if small else pl, "cell", "left").select(
-        "request_id", "qlat", "qlon", "location_id", "name", "plat", "plon",
-        haversine_km(F.col("qlat"), F.col("qlon"), F.col("plat"), F.col("plon")).alias("distance_km"))
-    in_range = F.col("distance_km") <= max_km
-    best = pairs.groupBy("request_id").agg(
-        F.first("qlat").alias("qlat"), F.first("qlon").alias("qlon"),
-        F.min_by(F.struct("location_id", "name", "distance_km", "plat", "plon"),
-                 F.when(in_range, F.struct("distance_km", "location_id"))).alias("b"))
-    return best.select(
-        "request_id", "qlat", "qlon", F.col("b")["location_id"].alias("location_id"),
-        F.col("b")["name"].alias("name"), F.col("b")["distance_km"].alias("distance_km"),
-        F.col("b")["plat"].alias("plat"), F.col("b")["plon"].alias("plon"))
+    empty = F.lit(None).cast("struct<location_id: bigint, name: string, distance_km: double, "
+                             "plat: double, plon: double>")
+    found = pts.select("qlat", "qlon").distinct().withColumn("best", empty)
+    for radius in (max_km * CLOSE, max_km):
+        found = _search(found, places, radius)
+    return pts.join(found, ["qlat", "qlon"], "left").select("request_id", "qlat", "qlon", "best.*")
 
 
 def weather_at_point(requests: DataFrame, places: DataFrame, current: DataFrame,

@@ -157,22 +157,19 @@ def reports_for(resolution: DataFrame, report: DataFrame) -> DataFrame:
         _convert_entries(F.col("hourly"), u).alias("hourly"))
 
 
-def unresolved_requests(requests: DataFrame, places: DataFrame, answered: DataFrame,
-                        max_km: float = 50.0) -> DataFrame:
-    """Requests with no report row, each with why: no_input, unknown_name,
-    no_place_nearby or no_report."""
-    return unresolved_from(resolve_requests(requests, places, max_km), answered)
-
-
-def unresolved_from(resolution: DataFrame, answered: DataFrame) -> DataFrame:
-    """Reasons for the requests of a resolution that have no row in ``answered``."""
-    res = resolution
-    per = res.groupBy("request_id").agg(
-        F.first("kind").alias("kind"),
-        F.count(F.col("location_id")).alias("resolved"))
-    missing = per.join(answered.select("request_id").distinct(), "request_id", "left_anti")
+def unresolved_from(resolution: DataFrame, report: DataFrame) -> DataFrame:
+    """Requests whose places have no report, each with why: no_input, unknown_name,
+    no_place_nearby or no_report.
+
+    ``resolution`` has rows of :func:`resolve_requests`, and ``report`` one row
+    per location.
+    """
+    reported = report.select(F.col("lat").alias("plat"), F.col("lon").alias("plon"), F.lit(1).alias("reported"))
+    per = resolution.join(reported, ["plat", "plon"], "left").groupBy("request_id").agg(
+        F.first("kind").alias("kind"), F.count("location_id").alias("resolved"),
+        F.count("reported").alias("reports"))
     reason = (F.when(F.col("kind") == "none", "no_input")
               .when((F.col("kind") == "name") & (F.col("resolved") == 0), "unknown_name")
               .when((F.col("kind") == "point") & (F.col("resolved") == 0), "no_place_nearby")
               .otherwise("no_report"))
-    return missing.select("request_id", reason.alias("reason"))
+    return per.filter(F.col("reports") == 0).select("request_id", reason.alias("reason"))

@@ -442,7 +442,7 @@ def answer_requests(spark, tables_dir, out_dir: str, max_km: float = loc.DEFAULT
     res = land(loc.resolve_requests(requests, places, max_km), f"{out_dir}/_resolution")
     report = land(weather_report(spark, tables_dir), f"{out_dir}/_report")
     answered = land(rep.reports_for(res, report), f"{out_dir}/reports")
-    unresolved = land(rep.unresolved_from(res, answered), f"{out_dir}/unresolved")
+    unresolved = land(rep.unresolved_from(res, report), f"{out_dir}/unresolved")
     return answered, unresolved
 
 
@@ -460,11 +460,9 @@ def request_answers(spark, tables_dir, out_dir: str | None = None):
 
 def unresolved_requests(spark, tables_dir, max_km: float = loc.DEFAULT_RADIUS_KM):
     """Requests that get no report, each with the reason."""
-    # One resolution feeds both sides, so identical exchanges are reused.
     res = loc.resolve_requests(read_table(spark, tables_dir, LOCATION_REQUESTS),
                                read_table(spark, tables_dir, PLACES), max_km)
-    answered = rep.reports_for(res, weather_report(spark, tables_dir))
-    return rep.unresolved_from(res, answered)
+    return rep.unresolved_from(res, weather_report(spark, tables_dir))
 
 
 # -- topics -----------------------------------------------------------------------------
