@@ -14,6 +14,7 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -45,6 +46,7 @@ class WeatherService:
     timeout_seconds: float = 10.0
     retries: int = 2
     pause_seconds: float = 1.0  # before the first retry of a busy service; doubles each time
+    calls_at_once: int = 8  # by each task, which mostly waits for replies
 
     def url(self, template: str, params: Column) -> Column:
         head, tail = template.replace("{base}", self.base.rstrip("/")).split("{params}")
@@ -88,12 +90,13 @@ def _fetcher(service: WeatherService):
         return None, last
 
     def fetch_batches(batches):
-        for pdf in batches:
-            got = [call(u) for u in pdf["url"]]
-            out = pdf.copy()
-            out["value"] = [g[0] for g in got]
-            out["error"] = [g[1] for g in got]
-            yield out
+        with ThreadPoolExecutor(service.calls_at_once) as pool:
+            for pdf in batches:
+                got = list(pool.map(call, pdf["url"]))
+                out = pdf.copy()
+                out["value"] = [g[0] for g in got]
+                out["error"] = [g[1] for g in got]
+                yield out
     return fetch_batches
 
 

@@ -78,9 +78,9 @@ def _file_sink(df: DataFrame, out: Output, trigger: Trigger, name: str,
     return trigger.apply(w).start()
 
 
-def _run_id(spark: SparkSession, out: Output) -> str:
+def run_id(spark: SparkSession, checkpoint: str) -> str:
     """The id that Spark gave the stream of this checkpoint; a new checkpoint has another."""
-    return json.loads(spark.read.text(f"{out.checkpoint}/metadata").first()[0])["id"]
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
 def _batch_folder(out: Output, run: str, batch_id: int) -> str:
@@ -91,7 +91,7 @@ def _each_batch(rows: DataFrame, write, out: Output, trigger: Trigger, name: str
                 mode: str = "append") -> StreamingQuery:
     """Start a stream that calls ``write(batch, run, batch_id)`` for every micro-batch."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write(batch, _run_id(batch.sparkSession, out), batch_id)
+        write(batch, run_id(batch.sparkSession, out.checkpoint), batch_id)
 
     w = (rows.writeStream.outputMode(mode).foreachBatch(write_batch)
          .option("checkpointLocation", out.checkpoint).queryName(_qname(name, out)))

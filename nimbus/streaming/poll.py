@@ -4,12 +4,14 @@ A poll round fetches the current conditions of every place (spread over the
 executors) and writes each successful response, unchanged, to the
 observations topic as an unkeyed record.  ``weather_poll_stream`` repeats
 rounds on a processing-time trigger, using Spark's ``rate`` source as the
-clock; each round's write is named by its batch id, so a retried round
-replaces its own output.
+clock; each round's folders are named by the stream's run and its batch id, so
+a retried round adds nothing and a new checkpoint skips nothing.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from nimbus.sources.files import write_once
 from nimbus.sources.service import WeatherService, fetch_current
 from nimbus.sources.topics import Topic, write_topic
+from nimbus.streaming.jobs import run_id
 
 POLL_INTERVAL = "300 seconds"
 
@@ -49,12 +52,18 @@ def poll_round(places: DataFrame, service: WeatherService, topic: Topic, round_i
 
 def weather_poll_stream(spark: SparkSession, load_places, service: WeatherService, topic: Topic,
                         checkpoint: str, landing: str, interval: str = POLL_INTERVAL,
-                        units: str = "metric") -> StreamingQuery:
-    """Run a poll round every ``interval``; ``load_places()`` is re-read each round."""
+                        units: str = "metric", failures: Topic | None = None) -> StreamingQuery:
+    """Run a poll round every ``interval`` until stopped; ``load_places()`` is re-read each round.
+
+    File topics get a folder for each run, and offsets start again with a new
+    checkpoint.
+    """
     clock = spark.readStream.format("rate").option("rowsPerSecond", "1").load()
 
     def one_round(_: DataFrame, batch_id: int) -> None:
-        poll_round(load_places(), service, topic, batch_id, landing, units)
+        run = f"run={run_id(spark, checkpoint)}"
+        to, failed = (t and replace(t, path=t.path and f"{t.path}/{run}") for t in (topic, failures))
+        poll_round(load_places(), service, to, batch_id, f"{landing}/{run}", units, failures=failed)
 
     return (clock.writeStream.foreachBatch(one_round).option("checkpointLocation", checkpoint)
             .trigger(processingTime=interval).queryName("weather_poll").start())

@@ -1,6 +1,7 @@
 """The service client without a network: replies are made up for the tests."""
 
 import io
+import time
 import urllib.error
 import urllib.request
 
@@ -8,6 +9,8 @@ import pandas as pd
 import pytest
 
 from nimbus.sources import service
+from nimbus.sources.topics import Topic, read_topic
+from nimbus.streaming.poll import weather_poll_stream
 
 
 @pytest.mark.parametrize("codes, value, error, calls", [
@@ -32,3 +35,28 @@ def test_a_reply_that_is_no_forecast_is_an_error(spark, tmp_path):
     client = service.WeatherService(f"file://{tmp_path}", forecast_template="{base}/a.json?{params}")
     row = service.fetch_forecasts(spark.createDataFrame([(1.0, 2.0)], "lat double, lon double"), client).first()
     assert row["hourly"] is None and row["error"]
+
+
+def test_polling_goes_on_until_stopped_and_after_a_new_start(spark, tmp_path):
+    (tmp_path / "lat=1.0&lon=2.0&units=metric").write_text("made up")
+    client = service.WeatherService(f"file://{tmp_path}", current_template="{base}/{params}", retries=0)
+    places = spark.createDataFrame([(1.0, 2.0), (3.0, 4.0)], "lat double, lon double")
+    topic, failures = Topic(path=f"{tmp_path}/topic"), Topic(path=f"{tmp_path}/failures", name="failures")
+    asked = []
+
+    def load_places():
+        asked.append(1)
+        return places
+
+    for run in (1, 2):  # the second run has a new checkpoint over the same topic
+        stream = weather_poll_stream(spark, load_places, client, topic, f"{tmp_path}/checkpoint-{run}",
+                                     f"{tmp_path}/landing", "1 second", failures=failures)
+        end = time.time() + 60
+        while len(asked) < 3 * run and stream.isActive and time.time() < end:
+            time.sleep(0.2)
+        stream.stop()
+        assert stream.exception() is None
+        # A round counts when the next one has begun.
+        assert read_topic(spark, topic).count() >= 2 * run
+    assert {bytes(r["value"]) for r in read_topic(spark, topic).collect()} == {b"made up"}
+    assert all(b'"lat":3.0' in r["value"] for r in read_topic(spark, failures).collect())
