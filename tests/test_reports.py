@@ -169,3 +169,23 @@ def test_answer_requests_equals_the_separate_jobs(spark, sf001, tmp_path):
                         compare.spark_rows(batch.weather_report_batch(spark, sf001)))
     assert compare.same(compare.spark_rows(unresolved),
                         compare.spark_rows(batch.unresolved_requests(spark, sf001)))
+
+
+def test_dashboard_page_settings_and_missing_values(spark):
+    res = spark.createDataFrame([(1, "imperial", 7, 1.0, 2.0), (2, None, 7, 1.0, 2.0), (3, None, 8, 3.0, 4.0),
+                                 (4, None, None, None, None)],
+                                "request_id bigint, units string, location_id bigint, plat double, plon double")
+    entries = "array(named_struct('title', 'Mon', 'temp', 2.5D, 'icon', '01d'))"
+    full = spark.sql(f"""SELECT 1D lat, 2D lon, 20.5D temp, 20D feels_like, -0.4D temp_min, 21D temp_max, 55L humidity,
+        'Sant''Élia' name, 0L dt, 'IT' country, 3600L sunrise, 43200L sunset, 'Clear' details, '01d' icon, 4.4704D speed,
+        'UTC' timezone, {entries} daily, {entries} hourly""")
+    bare = full.withColumns({"lat": F.lit(3.0), "lon": F.lit(4.0), "temp": F.lit(None).cast("double"),
+                             "speed": F.lit(None).cast("double"), "country": F.lit(None).cast("string")})
+    got = {r["request_id"]: r for r in rep.dashboard_pages(
+        res, full.unionByName(bare), {"metric": "m/s", "imperial": "mph"}, {"metric": 21, "imperial": 60}).collect()}
+    assert sorted(got) == [1, 2, 3]
+    assert (got[1]["background"], got[1]["temp_text"], got[1]["wind_text"]) == ("warm", "69°", "10 mph")
+    assert (got[2]["background"], got[2]["low_text"], got[2]["wind_text"]) == ("cool", "-0°", "4 m/s")
+    assert got[2]["place"] == "Sant'Élia, IT" and got[2]["sunrise_local"] == "01:00 AM"
+    assert [tuple(e) for e in got[2]["daily"]] == [("Mon", "3°", "01d")]
+    assert got[3]["background"] == "cool" and got[3]["temp_text"] is None and got[3]["wind_text"] is None
