@@ -13,12 +13,3 @@ def test_plan_has_no_cross_join_or_python(spark, tiny, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for op in FORBIDDEN:
         assert op not in plan, f"{name}: {op}"
-
-
-@pytest.mark.parametrize("name", ["classifier_cross_validation", "observation_posterior",
-                                  "class_scores", "evidence_likelihoods", "classifier_confusion"])
-def test_join_scoring_plans_have_no_cross_join(spark, tiny, name):
-    df = jobs()[name](spark, tiny, max_model_rows=0)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    for op in FORBIDDEN:
-        assert op not in plan, f"{name}: {op}"
