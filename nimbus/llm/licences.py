@@ -1,16 +1,21 @@
 """Licence notices in documents, found by their word pairs.
 
 A passage and a template are compared by the Dice coefficient of their sets of
-word pairs: twice the shared pairs over the sum of both sizes.  A template can
-reach the least similarity only if its size lies within a factor of the
-passage's, so few templates are compared at all.
+word pairs: twice the shared pairs over the sum of both sizes.  A passage that
+is similar enough holds at least one of a template's rarest pairs, so a text is
+only searched for the templates of which it has such a pair.  Passages may start
+and end anywhere, also within a line.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Mapping
+from bisect import bisect_right
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -41,60 +46,105 @@ NOTICES = {
 }
 
 
-def pairs(text: str) -> frozenset[tuple[str, str]]:
-    """The word pairs of a text in lower case, without punctuation; one word pairs with nothing."""
-    words = WORDS.findall(text.lower())
-    return frozenset(zip(words, words[1:] or [""]))
+class Template(NamedTuple):
+    licence: str
+    pairs: frozenset[tuple[str, str]]
+    least: int  # pairs that a similar passage shares at least
+
+
+class Match(NamedTuple):
+    """A passage from word ``start`` to before word ``end``."""
+
+    start: int
+    end: int
+    licence: str
+    similarity: float
+    margin: float  # by how many pairs the passage is more similar than it must be
+
+
+def words_of(text: str) -> list[str]:
+    return WORDS.findall(text.lower())
 
 
 class Templates:
-    """Licence templates in ascending order of size."""
+    """Licence templates, found by their rarest word pairs."""
 
-    def __init__(self, notices: Mapping[str, list[str]], similarity: float):
+    def __init__(self, notices: Mapping[str, Sequence[str]], similarity: float):
         self.similarity = similarity
-        self.templates = sorted(((pairs(t), name) for name, texts in notices.items() for t in texts),
-                                key=lambda x: (len(x[0]), x[1]))
-        self.sizes = [len(found) for found, _ in self.templates]
-
-    def within(self, size: int) -> range:
-        """The templates whose size allows the least similarity to a passage of this size."""
-        factor = self.similarity / (2 - self.similarity)
-        return range(bisect_left(self.sizes, size * factor - 1e-9), bisect_right(self.sizes, size / factor + 1e-9))
-
-    def closest(self, passage: str) -> tuple[str, float] | None:
-        # A word has a pair at most, and most passages are too long or short for any template.
-        found = pairs(passage)
-        best = None
-        for n in self.within(len(found)) if found else ():
-            template, name = self.templates[n]
-            dice = 2 * len(found & template) / (len(found) + len(template))
-            if dice >= self.similarity and (best is None or dice > best[1]):
-                best = name, dice
-        return best
-
-
-def passages(text: str) -> Iterator[tuple[int, str]]:
-    """Each line, each paragraph of several lines and the whole text, with the first line's number."""
-    lines = text.split("\n")
-    start = 0
-    for number, line in enumerate([*lines, ""]):
-        if line.strip():
-            yield number + 1, line
-            continue
-        if number - start > 1:
-            yield start + 1, " ".join(lines[start:number])
-        start = number + 1
-    if "\n\n" in text:
-        yield 1, text
-
-
-def licences(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES, similarity: float = SIMILARITY) -> DataFrame:
+        texts = [(name, words_of(text)) for name, every in notices.items() for text in every]
+        if any(len(words) < 2 for _, words in texts):
+            raise ValueError("a notice needs two words at least")
+        often = Counter(pair for _, words in texts for pair in zip(words, words[1:]))
+        self.rare: dict[tuple[str, str], list[Template]] = defaultdict(list)
+        for name, words in texts:
+            found = frozenset(zip(words, words[1:]))
+            least = math.ceil(similarity * len(found) / (2 - similarity) - 1e-9)
+            template = Template(name, found, least)
+            for pair in sorted(found, key=lambda p: (often[p], p))[:len(found) - least + 1]:
+                self.rare[pair].append(template)
+
+    def matches(self, words: list[str]) -> list[Match]:
+        """The notices in a text in order; of passages that overlap, the one with the largest margin."""
+        pairs = list(zip(words, words[1:]))
+        distinct = set(pairs)
+        near = {t for pair in self.rare.keys() & distinct for t in self.rare[pair] if t.least <= len(distinct)}
+        found = [m for t in near if len(t.pairs & distinct) >= t.least for m in self.passages(pairs, t)]
+        taken, kept = bytearray(len(words)), []
+        for match in sorted(found, key=lambda m: (-m.margin, m.start, m.end, m.licence)):
+            if not any(taken[match.start:match.end]):
+                taken[match.start:match.end] = b"\1" * (match.end - match.start)
+                kept.append(match)
+        return sorted(kept)
+
+    def passages(self, pairs: list[tuple[str, str]], template: Template, begin: int = 0) -> Iterator[Match]:
+        """The passages from pair ``begin`` on that are similar to one template.
+
+        Each pair that a passage shares brings it nearer to the least similarity
+        and each other pair takes it away, so the best passage has the largest sum.
+        """
+        gain, loss, size = 2 - self.similarity, self.similarity, len(template.pairs)
+        places = [n for n in range(begin, len(pairs)) if pairs[n] in template.pairs]
+        at = begin
+        for first in places:
+            if first < at:
+                continue
+            seen, shared, total, best, end = set(), 0, 0.0, 0.0, first + 1
+            for n in range(first, len(pairs)):
+                pair = pairs[n]
+                known = pair in template.pairs
+                if pair not in seen:
+                    seen.add(pair)
+                    shared += known
+                    total += gain if known else -loss
+                if known and total >= best:
+                    best, end = total, n + 1
+                # Even all pairs still missing would not make up for the others.
+                elif total <= 0 or total + gain * (size - shared) < best:
+                    break
+            at = end
+            seen, shared, total, best = set(), 0, 0.0, (0.0, 0, 0, 0)
+            for n in range(end - 1, first - 1, -1):
+                if pairs[n] not in seen:
+                    seen.add(pairs[n])
+                    shared += pairs[n] in template.pairs
+                    total += gain if pairs[n] in template.pairs else -loss
+                    if total > best[0]:
+                        best = total, n, shared, len(seen)
+            _, start, shared, length = best
+            dice = 2 * shared / (length + size)
+            if dice >= self.similarity - 1e-9:
+                yield Match(start, end + 1, template.licence, dice, 2 * shared - self.similarity * (length + size))
+                if start - first >= template.least:
+                    yield from self.passages(pairs[:start], template, first)
+
+
+def licences(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, similarity: float = SIMILARITY) -> DataFrame:
     """Licence notices in the texts: ``doc_id, line, licence, similarity``.
 
-    ``docs`` needs ``doc_id`` and ``text``.  Lines, paragraphs and whole texts
-    are compared, each with the most similar template; a notice in several of
-    them is reported once for each first line, by its closest match, ties by
-    name.  Null and empty texts have none.  Repeated rows give repeated results.
+    ``docs`` needs ``doc_id`` and ``text``.  A notice may be a part of a line or
+    go over several; ``line`` is the one in which it starts.  Several notices of
+    a licence that start in one line are reported once, by the closest match.
+    Null and empty texts have none.  Repeated rows give repeated results.
     """
     if not 0 < similarity <= 1:
         raise ValueError("similarity must lie above 0 and at most at 1")
@@ -104,13 +154,18 @@ def licences(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES, simila
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                best: dict[int, tuple[str, float]] = {}
-                for line, passage in passages(text or ""):
-                    found = templates.closest(passage)
-                    if found and (line not in best or found[1] > best[line][1]):
-                        best[line] = found
-                rows += [(doc_id, line, *found) for line, found in sorted(best.items())]
+                matches = templates.matches(words_of(text or ""))
+                best: dict[tuple[int, str], float] = {}
+                for match, line in zip(matches, lines(text, [m.start for m in matches]) if matches else ()):
+                    best[line, match.licence] = max(match.similarity, best.get((line, match.licence), 0.0))
+                rows += [(doc_id, *key, found) for key, found in sorted(best.items())]
             yield pd.DataFrame(rows, columns=["doc_id", "line", "licence", "similarity"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(scan, f"doc_id {kind}, line int, licence string, similarity double")
+
+
+def lines(text: str, places: list[int]) -> list[int]:
+    """The line of each of the text's words at ``places``, counted from 1."""
+    ends = list(accumulate(len(words_of(line)) for line in text.split("\n")))
+    return [bisect_right(ends, place) + 1 for place in places]

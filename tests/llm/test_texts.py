@@ -98,6 +98,16 @@ def test_licences_in_lines_and_paragraphs(spark):
     assert licences(odd.documents(spark)).collect() == [] == licences(odd.nothing(spark)).collect()
 
 
+def test_licences_within_lines_and_texts_without_breaks(spark):
+    texts = ["The code in this post is released under the MIT License.",
+             odd.words(3000, 1) + " licensed under CC BY 4.0. " + odd.words(3000, 2),
+             "intro\nThe text is licensed under CC BY 4.0, the code is released under the\nMIT License. Thanks.",
+             "Released under the MIT License. Released under the MIT License."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = sorted((r["doc_id"], r["line"], r["licence"], r["similarity"]) for r in licences(docs).collect())
+    assert got == [(0, 1, "MIT", 1.0), (1, 1, "CC-BY-4.0", 1.0), (2, 2, "CC-BY-4.0", 1.0), (2, 2, "MIT", 1.0), (3, 1, "MIT", 1.0)]
+
+
 def mixture(docs, weights, **options):
     return mix(docs, [F.col("domain"), F.col("source")], weights, F.col("n"), **options)
 
