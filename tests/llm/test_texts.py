@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from nimbus.llm import byte_pairs, jobs, languages, quality, toxicity
-from nimbus.llm.licences import licences
+from nimbus.llm.licences import SIMILARITY, Templates, known_notices, licences, words_of
 from nimbus.llm.mixing import mix
 from nimbus.llm.neighbours import nearest
 from tests.llm import odd
@@ -108,6 +108,17 @@ def test_licences_within_lines_and_texts_without_breaks(spark):
     assert got == [(0, 1, "MIT", 1.0), (1, 1, "CC-BY-4.0", 1.0), (2, 2, "CC-BY-4.0", 1.0), (2, 2, "MIT", 1.0), (3, 1, "MIT", 1.0)]
 
 
+def test_licences_are_told_from_their_neighbours():
+    notices = known_notices()
+    templates = Templates(notices, SIMILARITY)
+    found = lambda text: {m.licence for m in templates.matches(words_of(text))}
+    assert {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "LGPL-2.1", "AGPL-3.0", "CC-BY-ND-4.0"} <= set(notices)
+    for licence, texts in notices.items():
+        for text in texts:
+            assert found(f"Some words before. {text} And some after it.") == {licence}, text
+    assert found("Licensed under the Apache License, Version 1.0.") == found("Licensed under CC BY 5.0.") == set()
+
+
 def mixture(docs, weights, **options):
     return mix(docs, [F.col("domain"), F.col("source")], weights, F.col("n"), **options)
 
