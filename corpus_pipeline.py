@@ -23,9 +23,15 @@ MIXED_SHARE = 0.9
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language; ``lang`` becomes the language found."""
+    """Drop documents without a recognisable language; ``lang`` becomes the language found.
+
+    If no document has a language to learn from, only texts without a letter are
+    dropped and ``lang`` stays as it is.
+    """
     in_batches(spark, jobs.TEXT_ROWS)
     prototypes = languages.fit(docs)
+    if not prototypes.names:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = languages.language(prototypes, "text")
     return (docs.select(F.struct(*docs.columns).alias("doc"), found.alias("found"))
             .where(F.col("found.lang_pred") != languages.UNDETERMINED)

@@ -177,3 +177,10 @@ def test_pipeline_steps_take_odd_and_empty_tables(spark):
             assert docs.columns == columns
         out = corpus_pipeline.encode_texts(spark, docs, "").collect()
         assert len(out) >= least and all(r["n_tokens"] == len(r["ids"]) // 4 for r in out)
+
+
+def test_pipeline_keeps_texts_of_a_corpus_without_languages(spark):
+    docs = odd.documents(spark).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and kept.where("lang IS NOT NULL").count() == 0
+    assert kept.count() == len(odd.rows()) - 4 and kept.where("doc_id IN (0, 1, 2, 4)").count() == 0
