@@ -18,6 +18,7 @@ from nimbus.llm.mixing import mix
 from nimbus.llm.near_copies import near_copies
 from nimbus.llm.neighbours import nearest
 from nimbus.llm.repeats import without_repeats
+from nimbus.llm.secrets import RULES, secrets
 from nimbus.sources.tables import read_table
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -27,6 +28,9 @@ DOMAINS = {"reference": ["src1", "src2", "src3", "src4"], "forum": ["src5", "src
 MIXTURE = {"web": 0.5, "reference": 0.3, "forum": 0.2, "web/en": 2, "reference/en": 2, "forum/en": 2}
 
 
+# The kinds of secrets that are counted and have a digest of their own; they lead the rules.
+COMMON_SECRETS = [rule.kind for rule in RULES[:3]]
+
 # Rows that a Python worker takes at a time: whole texts, and packed shards of vectors.
 TEXT_ROWS = 1000
 SHARD_ROWS = 16
@@ -122,6 +126,21 @@ def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return licences(documents(spark, tables_dir))
 
 
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many secrets of the common kinds every document holds, and where all secrets lie."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    kinds = F.array(*(F.lit(rule.kind) for rule in RULES))
+    order = F.array_position(kinds, F.col("kind")).alias("order")
+    found = (secrets(docs).groupBy("doc_id")
+             .agg(F.array_sort(F.collect_set(F.struct("start", order, "kind", "end"))).alias("spans")))
+    spans = F.coalesce("spans", F.array())
+    common = F.filter(spans, lambda s: s["order"] <= len(COMMON_SECRETS))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return docs.select("doc_id").join(found, "doc_id", "left").select(
+        "doc_id", *(F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in COMMON_SECRETS),
+        F.sha2(listed(common).cast("binary"), 256).alias("base_sha256"), listed(spans).alias("spans"))
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     in_batches(spark, SHARD_ROWS)
