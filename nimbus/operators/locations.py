@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nimbus.functions.geo import cell_edge, grid_cell, haversine_km, neighbour_cells
 from nimbus.functions.timefmt import safe_zone
+from nimbus.operators.sequences import latest_until
 
 DEFAULT_RADIUS_KM = 50.0
 # The nearest place is first looked for within this share of the radius.
@@ -133,3 +134,19 @@ def place_directory_check(places: DataFrame, current: DataFrame,
         F.coalesce(F.col("_obs"), F.lit(False)).alias("observed"),
         F.coalesce(F.col("_fc"), F.lit(False)).alias("forecasted"),
         (F.coalesce(F.col("_same"), F.lit(1)) > 1).alias("name_shared"))
+
+
+def request_time_weather(resolution: DataFrame, requests: DataFrame, observed: DataFrame) -> DataFrame:
+    """The weather that was valid when each request was made, per place that it resolves to.
+
+    ``resolution`` has rows of :func:`resolve_requests`, ``observed`` one row per
+    coordinate and reading time.  Only the reading time decides: a reading that
+    arrived late still counts, one taken after the request never does.  Without a
+    reading the weather is null.
+    """
+    asked = (resolution.where("location_id IS NOT NULL").select("request_id", "location_id", F.col("plat").alias("lat"),
+                                                               F.col("plon").alias("lon"))
+             .join(requests.select("request_id", F.unix_seconds("requested_at").alias("asked_at")), "request_id"))
+    readings = ("temp", "humidity", "speed", "details")
+    return latest_until(asked, observed, ["lat", "lon"], "asked_at", carry=readings).select(
+        "request_id", "location_id", "dt", (F.col("asked_at") - F.col("dt")).alias("age_seconds"), *readings)

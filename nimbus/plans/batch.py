@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbus.config import run_dir, spread, use_utc
-from nimbus.functions.buckets import evidence
+from nimbus.functions.buckets import evidence, is_wet
 from nimbus.operators import bayes as nb
 from nimbus.operators import forecasts as fc
 from nimbus.operators import history as hist
@@ -19,6 +19,9 @@ from nimbus.operators import locations as loc
 from nimbus.operators import observations as obs
 from nimbus.operators import rain
 from nimbus.operators import reports as rep
+from nimbus.operators import suggestions
+from nimbus.operators.cut_points import learned_cut_points as cut_points
+from nimbus.operators.rain_tree import rain_feature_tree as feature_tree
 from nimbus.sources.topics import Topic, read_topic, write_topic
 from nimbus.sources.training import read_training_csv
 from nimbus.sources.tables import (LOCATION_REQUESTS, OBSERVATION_FEED, PLACES, PROVIDER_FORECASTS,
@@ -346,6 +349,34 @@ def rain_model_backtest(spark, tables_dir, split_date: str = "2025-09-01"):
     return rain.backtest(days.filter(before), days.filter(~before), models)
 
 
+def rain_feature_tree(spark, tables_dir, split_date: str = "2025-09-01"):
+    """Which weather features depend on one another, and whether knowing it predicts rain better."""
+    days = read_table(spark, tables_dir, RAIN_HISTORY).filter(F.col(rain.RAIN).isNotNull())
+    before = F.col("date") < F.lit(split_date).cast("date")
+    return feature_tree(days.filter(before), days.filter(~before))
+
+
+def calibrated_rain(spark, tables_dir, calibrate_from: str = "2025-09-01", test_from: str = "2025-12-01"):
+    """Rain probabilities of the latest days, corrected by how often rain fell at such scores before."""
+    days = read_table(spark, tables_dir, RAIN_HISTORY).filter(F.col(rain.RAIN).isNotNull())
+    first, second = (F.col("date") < F.lit(d).cast("date") for d in (calibrate_from, test_from))
+    return rain.calibrated_rain(days.filter(first), days.filter(~first & second), days.filter(~second),
+                                f"{run_dir(spark, 'calibrated_rain')}/model")
+
+
+def rain_history_update(spark, tables_dir, path: str | None = None):
+    """The rain history extended by new days, each with its forecast and whether rain fell, written as a table."""
+    df = rain.extended_history(read_table(spark, tables_dir, RAIN_HISTORY), read_table(spark, tables_dir, PLACES),
+                               _forecasts(spark, tables_dir), obs.first_arrivals(_feed(spark, tables_dir)))
+    return land(df, path or f"{run_dir(spark, 'rain_history_update')}/table")
+
+
+def learned_cut_points(spark, tables_dir):
+    """Where temperature, humidity and wind are best cut to tell wet from dry weather."""
+    rows = obs.first_arrivals(_feed(spark, tables_dir)).withColumn("wet", is_wet(F.col("details")))
+    return cut_points(rows, ("temp", "humidity", "speed"), "wet")
+
+
 # -- locations and reports ------------------------------------------------------------
 
 def city_search(spark, tables_dir, name: str = "berlin"):
@@ -374,6 +405,19 @@ def place_directory_check(spark, tables_dir):
                                      _forecasts(spark, tables_dir).select("lat", "lon"))
 
 
+def request_time_weather(spark, tables_dir, max_km: float = loc.DEFAULT_RADIUS_KM):
+    """The weather that was valid when each request was made, never a later reading."""
+    requests = read_table(spark, tables_dir, LOCATION_REQUESTS)
+    resolution = loc.resolve_requests(requests, read_table(spark, tables_dir, PLACES), max_km)
+    return loc.request_time_weather(resolution, requests, obs.first_arrivals(_feed(spark, tables_dir)))
+
+
+def place_name_suggestions(spark, tables_dir):
+    """Places whose names are within two typing errors of a requested name that is unknown."""
+    return suggestions.place_name_suggestions(read_table(spark, tables_dir, LOCATION_REQUESTS),
+                                              read_table(spark, tables_dir, PLACES))
+
+
 def weather_report(spark, tables_dir):
     """Current conditions with time zone and next five days and hours, per location."""
     return rep.weather_report(latest_conditions(spark, tables_dir),

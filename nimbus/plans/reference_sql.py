@@ -634,3 +634,35 @@ PUBLISH_OBSERVATIONS = f"""WITH {CHECKED_FEED_CTE},
 v AS (SELECT r.value FROM raw r JOIN checked c ON c.topic = r.topic
         AND c."partition" = r."partition" AND c."offset" = r."offset" WHERE c.valid)
 SELECT CAST(NULL AS BLOB) AS key, value FROM v"""
+
+REQUEST_TIME_WEATHER = f"""WITH {CHECKED_FEED_CTE}, {RESOLVED_REQUESTS_CTE},
+asked AS (SELECT s.request_id, s.location_id, s.plat, s.plon, floor(epoch(q.requested_at))::BIGINT AS at
+          FROM resolved s JOIN location_requests q USING (request_id) WHERE s.location_id IS NOT NULL)
+SELECT a.request_id, a.location_id, d.dt, a.at - d.dt AS age_seconds, d.temp, d.humidity, d.speed, d.details
+FROM asked a ASOF LEFT JOIN dedup d ON a.plat = d.lat AND a.plon = d.lon AND a.at >= d.dt"""
+
+PLACE_NAME_SUGGESTIONS = """WITH
+asked AS (SELECT request_id, lower(trim(q, ' ')) AS typed FROM location_requests WHERE trim(q, ' ') <> ''),
+known AS (SELECT location_id, name, lower(trim(name, ' ')) AS k FROM places)
+SELECT a.request_id, p.location_id, p.name, levenshtein(a.typed, p.k) AS edits
+FROM asked a JOIN known p ON levenshtein(a.typed, p.k) <= 2
+WHERE a.typed NOT IN (SELECT k FROM known)"""
+
+RAIN_HISTORY_UPDATE = f"""WITH {CHECKED_FEED_CTE},
+labels AS (SELECT lat, lon, CAST(make_timestamp(dt * 1000000) AS DATE) AS date,
+             CASE WHEN bool_or(coalesce(details IN ('Rain', 'Drizzle', 'Thunderstorm'), false)) THEN 'yes' ELSE 'no' END AS "Rain"
+           FROM dedup GROUP BY ALL),
+entries AS (SELECT lat, lon, fetched_at, fetch_id, unnest(hourly) AS h FROM provider_forecasts),
+noons AS (SELECT *, CAST(make_timestamp(h.dt * 1000000) AS DATE) AS date FROM entries
+          WHERE h.dt % 86400 = 43200 AND epoch(fetched_at) < h.dt - 43200),
+best AS (SELECT lat, lon, date, arg_max(h, (fetched_at, fetch_id)) AS h FROM noons GROUP BY ALL)
+SELECT * FROM rain_history
+UNION ALL
+SELECT p.location_id, l.date,
+  CASE WHEN h.weather[1].main IS NULL THEN NULL WHEN h.weather[1].main = 'Clear' THEN 'Sunny'
+       WHEN h.weather[1].main IN ('Rain', 'Drizzle', 'Thunderstorm', 'Snow') THEN 'Rainy' ELSE 'Overcast' END,
+  CASE WHEN h.temp < 15 THEN 'Cool' WHEN h.temp < 25 THEN 'Mild' WHEN h.temp IS NOT NULL THEN 'Hot' END,
+  CASE WHEN h.humidity >= 70 THEN 'High' WHEN h.humidity IS NOT NULL THEN 'Normal' END,
+  CASE WHEN h.wind_speed >= 8 THEN 't' WHEN h.wind_speed IS NOT NULL THEN 'f' END, l."Rain"
+FROM places p JOIN labels l USING (lat, lon) JOIN best b USING (lat, lon, date)
+WHERE NOT EXISTS (SELECT 1 FROM rain_history r WHERE r.location_id = p.location_id AND r.date = l.date)"""

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 VIEW_TABLES = ("observation_feed", "places", "provider_forecasts", "training_rows",
-               "location_requests", "watchlist")
+               "location_requests", "watchlist", "rain_history")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
