@@ -47,12 +47,14 @@ PAYLOAD_SCHEMA = T.StructType([
 _TYPED = {"name": T.VariantType(), "weather": T.ArrayType(T.StructType([
     T.StructField("main", T.VariantType()), T.StructField("icon", T.StringType())]))}
 
-# The payload is parsed inside a frame: anything before or after its one object
-# breaks the frame, adds a second object or hides the closing mark.
+# The payload is parsed as the second of three objects.  The first and the last
+# hold a hash of the whole text, so a text can't add objects or close the frame and
+# open it again: it would have to contain its own hash.
+MARK = "_mark"
 PARSE_SCHEMA = T.StructType([
     T.StructField("payloads", T.ArrayType(T.StructType(
-        [T.StructField(f.name, _TYPED.get(f.name, f.dataType)) for f in PAYLOAD_SCHEMA.fields]))),
-    T.StructField("closed", T.IntegerType()),
+        [*(T.StructField(f.name, _TYPED.get(f.name, f.dataType)) for f in PAYLOAD_SCHEMA.fields),
+         T.StructField(MARK, T.StringType())]))),
     T.StructField(CORRUPT, T.StringType())])
 
 # Single-quoted strings are accepted as well as double-quoted ones; a field of
@@ -75,13 +77,22 @@ def payload_text(value: Column) -> Column:
 
 def parse_payload(text: Column) -> Column:
     """Parse payload text inside its frame; read it with :func:`payload_struct`."""
-    return F.from_json(F.concat(F.lit('{"payloads":['), text, F.lit('],"closed":1}')),
+    mark = F.concat(F.lit(f'{{"{MARK}":"'), text_mark(text), F.lit('"}'))
+    return F.from_json(F.concat(F.lit('{"payloads":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}")),
                        PARSE_SCHEMA, PARSE_OPTIONS)
 
 
+def text_mark(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def framed_payload(parsed: Column) -> Column:
+    return F.get(parsed["payloads"], 1)
+
+
 def payload_struct(parsed: Column) -> Column:
     """The payload with the fields and types of ``PAYLOAD_SCHEMA``."""
-    payload = F.get(parsed["payloads"], 0)
+    payload = framed_payload(parsed)
     fields = {
         "name": payload["name"].cast("string"),
         "weather": F.transform(payload["weather"], lambda w: F.struct(
@@ -111,7 +122,8 @@ def reject_reason(value: Column, text: Column, parsed: Column,
     ``coord``, ``name`` or ``sys`` are fine.
     """
     trimmed = strip_whitespace(text) if trimmed is None else trimmed
-    framed, parsed = parsed, F.get(parsed["payloads"], 0)
+    framed, parsed = parsed, framed_payload(parsed)
+    marks = [F.get(framed["payloads"], place)[MARK] == text_mark(text) for place in (0, 2)]
     first = F.get(parsed["weather"], 0)
     no_name = parsed["name"].isNull() | F.is_variant_null(parsed["name"])
     return (
@@ -120,7 +132,7 @@ def reject_reason(value: Column, text: Column, parsed: Column,
         .when(trimmed == "", F.lit("empty payload"))
         .when(~trimmed.startswith("{") | ~trimmed.endswith("}"), F.lit("not a json object"))
         .when(framed[CORRUPT].isNotNull(), F.lit("malformed json or wrong field type"))
-        .when(parsed.isNull() | framed["closed"].isNull() | (F.size(framed["payloads"]) != 1),
+        .when(parsed.isNull() | (F.size(framed["payloads"]) != 3) | ~F.coalesce(marks[0] & marks[1], F.lit(False)),
               F.lit("malformed json"))
         .when(parsed["weather"].isNull(), F.lit("missing weather"))
         .when(F.size(parsed["weather"]) == 0, F.lit("empty weather"))

@@ -340,8 +340,65 @@ def read_hourly_windows(spark: SparkSession, out: Output) -> DataFrame:
         "lat", "lon", "window_start", "window_end", "records", "mean_temp", "max_speed")
 
 
+# -- silences -------------------------------------------------------------------------------
+
+def silence_alerts(feed: DataFrame, out: Output, trigger: Trigger = Trigger(), silence_seconds: int = 600,
+                   lateness: str = "1 minute") -> StreamingQuery:
+    """Append an alert for each time that a place sends no valid record for ``silence_seconds``.
+
+    Time is the broker's.  Records of a place that follow each other in time form a
+    session, which closes when the whole feed, not the place, has moved on: rejected
+    records and those of other places push the time forward too.  The state holds one
+    row per open session.  Records that reach the stream more than ``lateness`` behind
+    the newest one are dropped.
+    """
+    use_utc(feed.sparkSession)
+    cur = obs.located_current(feed.withWatermark("timestamp", lateness))
+    session = F.session_window("timestamp", f"{silence_seconds} seconds")
+    last = cur.groupBy("lat", "lon", session).agg(F.max("timestamp").alias("last_seen"))
+    alerts = last.select("lat", "lon", "last_seen",
+                         (F.col("last_seen") + F.make_dt_interval(secs=F.lit(silence_seconds))).alias("alert_at"))
+    return _file_sink(alerts, out, trigger, "silence_alerts")
+
+
 # -- forecasts ----------------------------------------------------------------------------
 
+def forecast_check_stream(forecasts: DataFrame, feed: DataFrame, out: Output, trigger: Trigger = Trigger(),
+                          lateness: str = "3 days") -> StreamingQuery:
+    """Append every forecast hour once, with the first reading taken in it or marked as unobserved.
+
+    An hour is settled when both feeds are more than ``lateness`` past it, so readings
+    that arrive later than that are not seen.  Forecasts and readings meet per
+    coordinate and clock hour, so a busy place spreads over many keys, and settled
+    hours leave the state.
+    """
+    use_utc(forecasts.sparkSession)
+    clock_hour = F.floor(F.col("dt") / 3600)
+    touched = F.when(F.col("dt") % 3600 == 0, F.array(clock_hour)).otherwise(F.array(clock_hour, clock_hour + 1))
+    entries = (fc.hourly_slots(forecasts, keep=("fetch_id", "lat", "lon"))
+               .select("fetch_id", F.col("slot").alias("lead_hours"), "lat", "lon", "dt", F.col("temp").alias("forecast_temp"),
+                       F.col("outlook").alias("forecast_main"), F.timestamp_seconds("dt").alias("hour_start"),
+                       F.explode(touched).alias("clock_hour"))
+               .withWatermark("hour_start", lateness))
+    readings = (obs.located_current(feed)
+                .select(F.col("lat").alias("at_lat"), F.col("lon").alias("at_lon"), clock_hour.alias("read_hour"),
+                        F.timestamp_seconds("dt").alias("read_at"), F.struct("dt", "timestamp", "partition", "offset").alias("place_in_order"),
+                        F.struct("dt", "temp", "details").alias("reading"))
+                .withWatermark("read_at", lateness))
+    same_hour = ((F.col("lat") == F.col("at_lat")) & (F.col("lon") == F.col("at_lon")) & (F.col("clock_hour") == F.col("read_hour"))
+                 & (F.col("read_at") >= F.col("hour_start")) & (F.col("read_at") < F.col("hour_start") + F.expr("INTERVAL 1 HOUR")))
+    keys = ["fetch_id", "lead_hours", "lat", "lon", "dt"]
+    settled = (entries.join(readings, same_hour, "left_outer")
+               .select("hour_start", *keys, "forecast_temp", "forecast_main", "place_in_order", "reading")
+               .groupBy("hour_start", *keys)
+               .agg(F.first("forecast_temp").alias("forecast_temp"), F.first("forecast_main").alias("forecast_main"),
+                    F.min_by("reading", "place_in_order").alias("reading")))
+    rows = settled.select(*keys, "forecast_temp", "forecast_main", F.col("reading").isNotNull().alias("observed"),
+                          F.col("reading.dt").alias("observed_dt"), F.col("reading.temp").alias("observed_temp"),
+                          F.col("reading.details").alias("observed_main"))
+    return _file_sink(rows, out, trigger, "forecast_checks")
+
+
 def hourly_outlook_stream(forecasts: DataFrame, model: nb.Model, out: Output,
                           trigger: Trigger = Trigger()) -> StreamingQuery:
     """Score hours 1..120 of every newly landed response; repeated landings are dropped."""

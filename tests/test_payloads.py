@@ -47,6 +47,9 @@ CASES = [
     ("two objects with a comma", payload() + b"," + payload(), False),
     ("junk after the object", payload() + b" junk }", False),
     ("a brace too many", payload() + b"}", False),
+    ("text that closes the list and opens another", payload() + b'],"x":[{}', False),
+    ("text that repeats the list", payload() + b'],"payloads":[' + payload(), False),
+    ("text that brings its own marks", b'{"_mark":"1"},' + payload() + b',{"_mark":"1"}]} {}', False),
     ("white space around", b" \n" + payload() + b"\t\n", True),
     ("condition is a number", payload(weather=[{"main": 5, "icon": "10d"}]), False),
     ("condition is an object", payload(weather=[{"main": {"a": 1}, "icon": "10d"}]), False),

@@ -1,5 +1,7 @@
 """Streaming jobs: the drained result equals the batch job, also across a restart."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -302,3 +304,67 @@ def test_a_new_checkpoint_adds_its_batches_to_old_output(spark, tiny, tmp_path):
     everything = spark.read.parquet(f"{tmp_path}/landing")
     assert jobs.read_messages(spark, o).count() == once + jobs.prior_messages(everything, priors).count()
     assert compare.same(rows(jobs.read_latest_conditions(spark, latest)), rows(obs.latest_conditions(everything)))
+
+
+def topic_rows(spark, dest, leg, records):
+    """Land made-up records: (broker second, payload text or null)."""
+    (spark.createDataFrame([(i, float(t), v) for i, (t, v) in enumerate(records)], "i bigint, t double, v string")
+     .select(F.lit("observations").alias("topic"), F.lit(leg).alias("partition"), F.col("i").alias("offset"),
+             F.lit(None).cast("binary").alias("key"), F.col("v").cast("binary").alias("value"),
+             F.col("t").cast("timestamp").alias("timestamp"))
+     .write.parquet(f"{dest}/leg={leg}"))
+
+
+def reading(place, dt=0, temp=1.0, main="Rain"):
+    return json.dumps({"coord": {"lat": place, "lon": 0}, "weather": [{"main": main}], "main": {"temp": temp, "humidity": 1},
+                       "wind": {"speed": 1}, "dt": dt})
+
+
+def test_silence_alerts_come_before_the_next_record(spark, tmp_path):
+    o, landing = out(tmp_path, "alerts"), f"{tmp_path}/landing"
+
+    def alerts():
+        drain(jobs.silence_alerts(read_topic_stream(spark, Topic(path=landing)), o, NOW, lateness="1 minute"))
+        return sorted((r["lat"], r["last_seen"].timestamp(), r["alert_at"].timestamp()) for r in spark.read.parquet(o.path).collect())
+
+    # Place 1: exactly 600 seconds apart is no silence, a moment more is one. Place 2 goes silent at once.
+    topic_rows(spark, landing, 0, [(1000, reading(1)), (1600, reading(1)), (2200.5, reading(1)), (1000, reading(2)), (2250, None)])
+    assert alerts() == [(2.0, 1000, 1600)]
+    # Only a rejected record moves the time on; place 2 has sent nothing since.
+    topic_rows(spark, landing, 1, [(2900, None)])
+    assert alerts() == [(1.0, 1600, 2200), (1.0, 2200.5, 2800.5), (2.0, 1000, 1600)]
+    topic_rows(spark, landing, 2, [(3000, reading(2)), (9000, None)])
+    assert alerts() == [(1.0, 1600, 2200), (1.0, 2200.5, 2800.5), (2.0, 1000, 1600), (2.0, 3000, 3600)]
+
+
+def test_forecast_hours_are_settled_once(spark, tmp_path):
+    o, feed, landed = out(tmp_path, "settled"), f"{tmp_path}/feed", f"{tmp_path}/forecasts"
+
+    def settled():
+        drain(jobs.forecast_check_stream(read_forecast_stream(spark, landed), read_topic_stream(spark, Topic(path=feed)), o, NOW, "1 hour"))
+        return sorted(tuple(r[c] for c in ("fetch_id", "lead_hours", "dt", "forecast_temp", "observed", "observed_dt", "observed_temp"))
+                      for r in spark.read.parquet(o.path).collect())
+
+    def forecast(leg, *responses):
+        rows = [(i, place, [(dt, float(n)) for n, dt in enumerate(hours)]) for i, place, hours in responses]
+        (spark.createDataFrame(rows, "fetch_id bigint, lat double, h array<struct<dt: bigint, temp: double>>").selectExpr(
+            "fetch_id", "lat", "0D AS lon", "'UTC' AS timezone", "timestamp_seconds(0) AS fetched_at",
+            "transform(h, x -> named_struct('dt', x.dt, 'temp', x.temp, 'humidity', 1L, 'wind_speed', 1D, 'weather', "
+            "array(named_struct('main', 'Rain', 'icon', '')))) AS hourly",
+            "cast(null AS array<struct<dt: bigint, temp: struct<day: double>, weather: array<struct<icon: string>>>>) AS daily")
+         .write.parquet(f"{landed}/leg={leg}"))
+
+    hour = 3600
+    # The second hour starts at half past; the response was landed twice.
+    forecast(0, (7, 1.0, [0, hour, 5 * hour // 2]), (7, 1.0, [0, hour, 5 * hour // 2]))
+    topic_rows(spark, feed, 0, [(3, reading(1, 2 * hour - 1, 5.0)), (2, reading(1, hour + 9, 6.0)), (1, reading(2, hour, 7.0)),
+                                (9, reading(1, hour + 9, 8.0)), (1, reading(1, 2 * hour, 9.0))])
+    assert settled() == []
+    # Both feeds move on; a reading in the second hour still arrives in time.
+    forecast(1, (8, 3.0, [0, 20 * hour]))
+    topic_rows(spark, feed, 1, [(5, reading(1, 3 * hour + 5, 4.0)), (6, reading(3, 20 * hour))])
+    want = [(7, 1, hour, 1.0, True, hour + 9, 6.0), (7, 2, 5 * hour // 2, 2.0, True, 3 * hour + 5, 4.0)]
+    assert settled() == want
+    forecast(2, (9, 3.0, [0, 40 * hour]))
+    topic_rows(spark, feed, 2, [(7, reading(3, 40 * hour))])
+    assert settled() == want + [(8, 1, 20 * hour, 1.0, True, 20 * hour, 1.0)]
