@@ -170,8 +170,12 @@ def first_arrivals(feed: DataFrame) -> DataFrame:
     grouping key includes the reading time, so even the busiest place spreads
     over many groups.
     """
-    cur = located_current(feed)
+    return first_of(located_current(feed))
+
+
+def first_of(current: DataFrame) -> DataFrame:
+    """First arrival per (lat, lon, dt) of flattened current rows with record keys."""
     cols = [*RECORD_KEY, *DEDUP_FIELDS]
     order = F.struct("timestamp", "partition", "offset")
-    best = cur.groupBy("lat", "lon", "dt").agg(F.min_by(F.struct(*cols), order).alias("r"))
+    best = current.groupBy("lat", "lon", "dt").agg(F.min_by(F.struct(*cols), order).alias("r"))
     return best.select(*[F.col("r")[c].alias(c) for c in cols])

@@ -30,7 +30,6 @@ from nimbus.operators import observations as obs
 from nimbus.operators.history import utc_date
 from nimbus.sources.files import write_once
 from nimbus.sources.topics import KAFKA, Topic, read_topic_stream
-from nimbus.streaming import upsert
 
 RECORD_KEY = obs.RECORD_KEY
 MESSAGE_FIELDS = ["outlook", "temp", "humidity", "windy", "forecast", "date"]
@@ -263,9 +262,13 @@ def archive_date_range(spark: SparkSession, archive_path: str, first_date: str,
 
 # -- keyed tables maintained by streams -------------------------------------------------
 
-def _upsert_stream(rows: DataFrame, out: Output, trigger: Trigger, name: str) -> StreamingQuery:
+# A stateful aggregation emits, per micro-batch, the keys whose row changed, and each
+# batch's changes are appended.  Which change of a key counts follows from the rows
+# themselves, so it doesn't matter when or how often a batch was written.
+
+def _changes_stream(rows: DataFrame, out: Output, trigger: Trigger, name: str) -> StreamingQuery:
     def write(batch: DataFrame, run: str, batch_id: int) -> None:
-        upsert.write_changes(batch, out.path, run, batch_id)
+        write_once(batch, _batch_folder(out, run, batch_id), out.format, options=out.options)
     return _each_batch(rows, write, out, trigger, name, "update")
 
 
@@ -288,16 +291,15 @@ def observation_dedup_stream(feed: DataFrame, out: Output, trigger: Trigger = Tr
     """
     use_utc(feed.sparkSession)
     cur = _reading_time(obs.located_current(feed), lateness)
-    cols = [*RECORD_KEY, *obs.DEDUP_FIELDS]
+    cols = [*RECORD_KEY, "timestamp", *obs.DEDUP_FIELDS]
     keys = ["lat", "lon", "dt"] + (["_event"] if lateness else [])
     best = cur.groupBy(*keys).agg(
         F.min_by(F.struct(*cols), F.struct("timestamp", "partition", "offset")).alias("r"))
-    return _upsert_stream(best.select("r.*"), out, trigger, "observation_dedup")
+    return _changes_stream(best.select("r.*"), out, trigger, "observation_dedup")
 
 
 def read_dedup(spark: SparkSession, out: Output) -> DataFrame:
-    return upsert.read_current(spark, out.path, ["lat", "lon", "dt"]).select(
-        *RECORD_KEY, *obs.DEDUP_FIELDS)
+    return obs.first_of(spark.read.format(out.format).load(out.path))
 
 
 def latest_conditions_stream(feed: DataFrame, out: Output,
@@ -305,15 +307,14 @@ def latest_conditions_stream(feed: DataFrame, out: Output,
     """Maintain one current-conditions row per location; older arrivals never win."""
     use_utc(feed.sparkSession)
     cur = obs.located_current(feed)
-    cols = [*RECORD_KEY, *obs.CURRENT_FIELDS]
+    cols = [*RECORD_KEY, "timestamp", *obs.CURRENT_FIELDS]
     best = cur.groupBy("lat", "lon").agg(
         F.max_by(F.struct(*cols), F.struct("dt", "timestamp", "partition", "offset")).alias("r"))
-    return _upsert_stream(best.select("r.*"), out, trigger, "latest_conditions")
+    return _changes_stream(best.select("r.*"), out, trigger, "latest_conditions")
 
 
 def read_latest_conditions(spark: SparkSession, out: Output) -> DataFrame:
-    return upsert.read_current(spark, out.path, ["lat", "lon"]).select(
-        *RECORD_KEY, *obs.CURRENT_FIELDS)
+    return obs.latest_of(spark.read.format(out.format).load(out.path))
 
 
 def hourly_observation_windows(feed: DataFrame, out: Output, trigger: Trigger = Trigger(),
@@ -332,12 +333,14 @@ def hourly_observation_windows(feed: DataFrame, out: Output, trigger: Trigger =
         F.max("speed").alias("max_speed"))
     rows = agg.select("lat", "lon", F.col("w")["start"].alias("window_start"),
                       F.col("w")["end"].alias("window_end"), "records", "mean_temp", "max_speed")
-    return _upsert_stream(rows, out, trigger, "hourly_observation_windows")
+    return _changes_stream(rows, out, trigger, "hourly_observation_windows")
 
 
 def read_hourly_windows(spark: SparkSession, out: Output) -> DataFrame:
-    return upsert.read_current(spark, out.path, ["lat", "lon", "window_start"]).select(
-        "lat", "lon", "window_start", "window_end", "records", "mean_temp", "max_speed")
+    """A window's records only become more, so its fullest row is the current one."""
+    columns = ["lat", "lon", "window_start", "window_end", "records", "mean_temp", "max_speed"]
+    changes = spark.read.format(out.format).load(out.path)
+    return changes.groupBy("lat", "lon", "window_start").agg(F.max_by(F.struct(*columns), "records").alias("r")).select("r.*")
 
 
 # -- silences -------------------------------------------------------------------------------

@@ -178,19 +178,13 @@ def test_forecast_feed_reader_resumes(spark, tmp_path):
     assert sorted(int(r["date"]) for r in got.collect()) == list(range(100))
 
 
-def test_compaction_keeps_the_current_rows(spark, feed, tmp_path):
-    from nimbus.streaming import upsert
+def test_new_checkpoint_over_an_old_table_changes_nothing(spark, feed, tmp_path):
     o = out(tmp_path, "latest")
-    landing = f"{tmp_path}/landing"
-    legs = land(feed, landing)
-    next(legs)
-    drain(jobs.latest_conditions_stream(read_topic_stream(spark, Topic(path=landing), 2), o, NOW))
-    upto = upsert.compact(spark, o.path, ["lat", "lon"])
-    assert upto >= 0
-    next(legs)
-    drain(jobs.latest_conditions_stream(read_topic_stream(spark, Topic(path=landing), 2), o, NOW))
-    assert compare.same(rows(jobs.read_latest_conditions(spark, o)),
-                        rows(obs.latest_conditions(feed)))
+    run_feed_job(spark, feed, tmp_path, lambda s: jobs.latest_conditions_stream(s, o, NOW))
+    again = jobs.Output(path=o.path, checkpoint=f"{tmp_path}/ck/again")
+    # The second run sees the older half only.
+    drain(jobs.latest_conditions_stream(read_topic_stream(spark, Topic(path=f"{tmp_path}/landing/leg=0")), again, NOW))
+    assert compare.same(rows(jobs.read_latest_conditions(spark, o)), rows(obs.latest_conditions(feed)))
 
 
 def test_publish_observations_stream(spark, feed, tmp_path):
