@@ -65,7 +65,8 @@ def mix(docs: DataFrame, levels: Sequence[Column], weights: Mapping[str, float],
     a node by its path (``"web"``, ``"web/en"``), relative to its siblings; nodes
     not named have weight 1, those of weight 0 are left out.  The budget is
     ``share`` times the tokens, counted by ``tokens``, of all documents that aren't left out; no document is
-    taken more than ``epochs`` times.  No leaf exceeds its budget.
+    taken more than ``epochs`` times.  No leaf exceeds its budget.  In the keys of
+    ``weights``, a slash or backslash inside a level's value has a backslash before it.
 
     ``docs`` needs ``doc_id``, which seeds the order; rows that repeat an id
     are taken together.  Null level values count as empty text.  Documents
@@ -73,7 +74,7 @@ def mix(docs: DataFrame, levels: Sequence[Column], weights: Mapping[str, float],
     ``epoch`` (from 1), which replaces a column of that name: one row for each
     time that a document is taken.
     """
-    path = F.array(*(F.coalesce(level.cast("string"), F.lit("")) for level in levels))
+    path = F.array(*(F.regexp_replace(F.coalesce(level.cast("string"), F.lit("")), r"([/\\])", r"\\$1") for level in levels))
     packed = (docs.select(F.struct(*docs.columns).alias("doc"), path.alias("path"),
                           tokens.cast("long").alias("tokens"), docs["doc_id"].alias("id"))
               .withColumn("leaf", F.array_join("path", "/")).where("tokens > 0"))

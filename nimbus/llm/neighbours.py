@@ -20,8 +20,9 @@ from nimbus.llm.components import saved
 SHARD_ROWS = 4096
 QUERY_ROWS = 512
 LEAF_ROWS = 128
-# Room for rounding when a bound is compared with a distance.
-MARGIN = 1e-9
+# Room for rounding when a bound is compared with a distance: near 0 a distance is the
+# root of a cosine's rounding error.
+MARGIN = 1e-7
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -105,8 +106,11 @@ def distances(cosines: np.ndarray) -> np.ndarray:
 
 
 def packed(vectors: DataFrame, group: str) -> DataFrame:
-    """The ids and vectors of each ``group`` in one row of bytes."""
+    """The ids and vectors of each ``group`` in one row of bytes; repeated ids count once."""
     def of(frame: pd.DataFrame) -> pd.DataFrame:
+        if frame["vec_id"].duplicated().any():
+            values = frame["embedding"].map(tuple)
+            frame = frame.assign(values=values).sort_values(["vec_id", "values"]).drop_duplicates("vec_id")
         return pd.DataFrame({group: [frame[group].iloc[0]], "ids": [frame["vec_id"].to_numpy(np.int64).tobytes()],
                              "vectors": [np.stack(frame["embedding"]).astype(np.float64).tobytes()]})
 
@@ -122,7 +126,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5, factor: floa
     exact results, larger values are faster and may miss some.
 
     Vectors that are null, zero, or hold a null or non-finite component take no
-    part, neither do rows without an id.  Returns ``query_id, rank`` (from 1),
+    part, neither do rows without an id.  Of rows that repeat an id, that with the
+    smallest vector counts.  Returns ``query_id, rank`` (from 1),
     ``vec_id`` and ``score`` (cosine in double precision), ties by ``vec_id``;
     fewer rows if there are fewer candidates.
     """

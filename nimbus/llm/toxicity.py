@@ -24,8 +24,9 @@ from nimbus.llm.components import saved
 
 SAMPLE_ROWS = 10_000
 TERMS = 2000
-# Terms below this chi-square value occur with the label by chance.
-LEAST_CHI_SQUARE = 15
+# Terms below this chi-square value occur with the label by chance.  The value is low
+# enough for words that tell something only beside another one.
+LEAST_CHI_SQUARE = 8
 FACTORS = 4
 PASSES = 60
 STEMS = (4, 5, 6)

@@ -61,6 +61,18 @@ def test_toxicity_of_held_out_texts_and_odd_rows(spark):
     assert toxicity.fit(rows.where("toxic = 0")).score("a") < 0.01
 
 
+def test_toxicity_that_only_pairs_of_words_show(spark):
+    """An insult ("zork") and the names of groups are harmless alone; all are made up for the test."""
+    pick, rows = random.Random(3), []
+    groups = ["grp" + "".join(pick.choices("klmnop", k=5)) for _ in range(60)]
+    for i in range(8000):
+        insult, group = pick.random() < 0.2, pick.random() < 0.3
+        rows.append((i, odd.words(30, i) + " zork" * insult + (" " + pick.choice(groups)) * group, int(insult and group)))
+    machine = toxicity.fit(spark.createDataFrame(rows[:7000], "doc_id long, text string, toxic int"))
+    got = [(machine.score(text) >= 0.5, bool(toxic)) for _, text, toxic in rows[7000:]]
+    assert np.mean([g for g, toxic in got if toxic]) > 0.95 > 0.01 > np.mean([g for g, toxic in got if not toxic])
+
+
 def test_quality_of_held_out_texts_and_odd_rows(spark):
     rows = spark.createDataFrame(made_up_labels(), LABELLED)
     ensemble = quality.fit(rows.where("doc_id < 400"))
@@ -140,6 +152,13 @@ def test_mixture_follows_the_weights_and_hands_on_what_is_missing(spark):
     assert mixture(docs, {}, share=1.0).count() == len(rows)
 
 
+def test_mixture_of_values_with_slashes(spark):
+    rows = [(i, *pick, 1) for i, pick in enumerate([("a/b", "c"), ("a", "b/c"), ("a\\", "/c"), ("a\\/", "c"), ("", "")] * 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, domain string, source string, n long")
+    out = mixture(docs, {r"a\/b": 0, r"a/b\/c": 1})
+    assert sorted(r["doc_id"] for r in out.collect()) == [r[0] for r in rows if r[1] != "a/b"]
+
+
 def test_mixture_of_odd_rows(spark):
     docs = odd.documents(spark)
     out = mix(docs, [F.col("lang"), F.col("source")], {}, F.length("text"))
@@ -169,6 +188,20 @@ def test_nearest_vectors_equal_a_comparison_of_all(spark):
     assert nearest(vectors.limit(0), vectors).collect() == []
 
 
+def test_nearest_among_scaled_copies_and_repeated_ids(spark):
+    make = np.random.default_rng(4)
+    one = make.normal(size=16)
+    values = np.concatenate([one * make.uniform(0.1, 9, (1000, 1)), make.normal(size=(300, 16))])
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)] * 2, "vec_id long, embedding array<double>")
+    got = {}
+    for r in nearest(vectors, vectors.where("vec_id % 50 = 0"), 5).orderBy("query_id", "rank").collect():
+        got.setdefault(r["query_id"], []).append((-r["score"], r["vec_id"]))
+    lengths = np.sqrt(np.einsum("nd,nd->n", values, values))
+    for q in range(0, 1300, 50):
+        scores = np.einsum("qd,nd->qn", values[q:q + 1], values)[0] / (lengths[q] * lengths)
+        assert got[q] == sorted((-s, i) for i, s in enumerate(scores.tolist()) if i != q)[:5]
+
+
 def test_pipeline_steps_take_odd_and_empty_tables(spark):
     for docs, least in ((odd.documents(spark), 1), (odd.nothing(spark), 0)):
         docs = docs.select("doc_id", "text", "lang", "source", "n_chars")
