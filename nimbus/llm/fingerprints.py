@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 BITS = 128
 HEAVIEST = 15
-# Words whose votes fit a lane of 16 bits with the highest bit free.
-WORDS_AT_ONCE = 2048
+# The votes of this many words fit a lane of 16 bits eight times over, as ids may repeat.
+WORDS_AT_ONCE = 256
 LANES = 0x0001_0001_0001_0001
 WIDE_LANES = 0x0000_FFFF_0000_FFFF
 
@@ -71,17 +71,20 @@ def similar(prints: DataFrame, radius: int = 3) -> DataFrame:
     copies of a text add no pairs.  The bits are cut into more blocks than
     ``radius``, and each of as many tables leads with another block.  A pair
     agrees in a whole block, so it meets in that block's table; it is reported
-    from the first such table only.  Returns ``high, low, other_high, other_low,
+    from the first such table only.  A larger ``radius`` needs shorter blocks, on
+    which more fingerprints meet by chance.  Returns ``high, low, other_high, other_low,
     distance`` with the smaller fingerprint first.
     """
-    if not 0 <= radius <= 7:
-        raise ValueError("radius must lie between 0 and 7")
-    blocks = 4 if radius <= 3 else 8
-    width = BITS // blocks
+    if not 0 <= radius < BITS // 2:
+        raise ValueError(f"radius must lie between 0 and {BITS // 2 - 1}")
+    in_half = max(2, radius // 2 + 1)
+    starts = [place * 64 // in_half for place in range(in_half + 1)]
+    blocks = 2 * in_half
 
     def block(number: int, high: str = "high", low: str = "low") -> Column:
-        half, start = divmod(number * width, 64)
-        return F.shiftrightunsigned(low if half else high, start).bitwiseAND(F.lit((1 << width) - 1))
+        half, place = divmod(number, in_half)
+        width = starts[place + 1] - starts[place]
+        return F.shiftrightunsigned(low if half else high, starts[place]).bitwiseAND(F.lit((1 << width) - 1))
 
     tables = (prints.select("high", "low").where("high IS NOT NULL AND low IS NOT NULL").distinct()
               .select("high", "low", F.posexplode(F.array(*(block(n) for n in range(blocks)))).alias("number", "block")))

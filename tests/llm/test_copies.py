@@ -1,6 +1,7 @@
 """Near copies, repeated passages and fingerprints against brute force."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -111,11 +112,11 @@ def test_fingerprints_tell_edited_texts_from_others(spark):
     assert np.mean([apart(i, 1000 + i) for i in range(60)]) < 25 < 40 < np.mean([apart(i, (i + 1) % 60) for i in range(60)])
 
 
-@pytest.mark.parametrize("radius", [0, 3, 5, 7])
+@pytest.mark.parametrize("radius", [0, 3, 5, 7, 12])
 def test_similar_fingerprints_equal_a_comparison_of_all(spark, radius):
     pick = random.Random(radius)
     values = [pick.getrandbits(128) for _ in range(30)]
-    values += [v ^ sum(1 << b for b in pick.sample(range(128), pick.randint(0, 9))) for v in values * 3]
+    values += [v ^ sum(1 << b for b in pick.sample(range(128), pick.randint(0, 14))) for v in values * 3]
     signed = lambda x: x - 2**64 if x >= 2**63 else x
     prints = spark.createDataFrame([(signed(v >> 64), signed(v % 2**64)) for v in values], "high long, low long")
     got = sorted(frozenset([(r[0], r[1]), (r[2], r[3])]) for r in fp.similar(prints, radius).collect())
@@ -124,6 +125,28 @@ def test_similar_fingerprints_equal_a_comparison_of_all(spark, radius):
     assert len(got) == len(want) and set(got) == want
 
 
+def test_fingerprints_of_long_texts_with_repeated_ids(spark):
+    text = " ".join(odd.words(2000, 1).replace("a", "aaaaaaaaaaaaaaaaaaaa").split())
+    rows = spark.createDataFrame([(1, text)] * 10 + [(2, text)], "doc_id long, text string")
+    assert len({(r["high"], r["low"]) for r in fp.fingerprints(rows, ["doc_id"]).collect()}) == 1
+
+
+def plain_fingerprint(spark, text):
+    """Votes word by word, with Spark's hashes of each word."""
+    found = [w for w in re.split(r"[\x20\t-\r]+", text.lower()) if w]
+    hashes = {r["w"]: (r["a"] % 2**64, r["b"] % 2**64) for r in spark.createDataFrame([(w,) for w in set(found)], "w string")
+              .selectExpr("w", "xxhash64(w) AS a", "xxhash64(w, 1) AS b").collect()}
+    weights = [min(max(len(w) - 3, 1), 15) for w in found]
+    return tuple(sum(1 << bit for bit in range(64) if 2 * sum(x for w, x in zip(found, weights) if hashes[w][half] >> bit & 1) > sum(weights))
+                 for half in range(2))
+
+
+def test_fingerprint_bits_equal_a_plain_vote(spark):
+    for text in (odd.words(700, 1), odd.words(3, 2), "É é x"):
+        got = fp.fingerprints(spark.createDataFrame([(1, text)], "doc_id long, text string"), ["doc_id"]).first()
+        assert (got["high"] % 2**64, got["low"] % 2**64) == plain_fingerprint(spark, text)
+
+
 def test_fingerprints_of_odd_rows(spark):
     rows = fp.fingerprints(odd.documents(spark), ["doc_id"]).select("doc_id", fp.as_text("high", "low").alias("f")).collect()
     got = {r["doc_id"]: r["f"] for r in rows}
