@@ -6,7 +6,8 @@ products.  Each vector is cut into segments whose mean and deviation are stored.
 The product of two segments is that of their means, give or take that of their
 deviations, so the summaries bound a score from both sides.  Rows that the
 bounds of few long segments leave open are looked at in more and shorter ones,
-and only those open at the end are scored exactly.
+and only those open at the end are scored exactly.  This excludes most where
+neighbouring components of a vector are alike, and little where they are unrelated.
 """
 
 from __future__ import annotations
