@@ -132,13 +132,13 @@ def fetch_current(requests: DataFrame, service: WeatherService,
     return fetch(r, url, service, tasks)
 
 
-def fetch_forecasts(locations: DataFrame, service: WeatherService, units: str = "metric",
+def fetch_forecasts(locations: DataFrame, service: WeatherService, units: str | Column = "metric",
                     tasks: int | None = None) -> DataFrame:
     """Hourly and daily forecast per distinct coordinate and units, parsed.
 
     A reply that is no forecast gives null fields and an ``error``.
     """
-    r = locations.select("lat", "lon", F.lit(units).alias("units")).filter(
+    r = locations.select("lat", "lon", (F.lit(units) if isinstance(units, str) else units).alias("units")).filter(
         F.col("lat").isNotNull() & F.col("lon").isNotNull())
     url = service.url(service.forecast_template, request_params(
         F.lit(None), F.col("lat"), F.col("lon"), F.col("units"), {"exclude": FORECAST_EXCLUDE}))
@@ -148,3 +148,22 @@ def fetch_forecasts(locations: DataFrame, service: WeatherService, units: str =
     error = F.coalesce("error", F.when(unread, F.lit("reply is not a forecast")))
     return got.select("lat", "lon", "units", "url", body["timezone"].alias("timezone"),
                       body["hourly"].alias("hourly"), body["daily"].alias("daily"), error.alias("error"))
+
+
+def fetch_reports(requests: DataFrame, service: WeatherService, path: str, tasks: int | None = None) -> DataFrame:
+    """Current weather of each request, and the forecast for the coordinate in that reply.
+
+    Replies are written below the new folder ``path`` before they are used, because a
+    live service doesn't answer the same again.  A request without a usable reply
+    keeps its row with null forecasts; ``error`` and ``forecast_error`` tell why.
+    """
+    spark = requests.sparkSession
+    fetch_current(requests, service, tasks).write.parquet(f"{path}/current")
+    coord = F.from_json(F.col("value").cast("string"), "coord STRUCT<lat: DOUBLE, lon: DOUBLE>")["coord"]
+    current = spark.read.parquet(f"{path}/current").withColumns({"found_lat": coord["lat"], "found_lon": coord["lon"]}).drop("url")
+    found = current.select(F.col("found_lat").alias("lat"), F.col("found_lon").alias("lon"), "units")
+    fetch_forecasts(found, service, F.col("units"), tasks).write.parquet(f"{path}/forecasts")
+    forecasts = spark.read.parquet(f"{path}/forecasts").select(
+        F.col("lat").alias("found_lat"), F.col("lon").alias("found_lon"), "units", "timezone", "hourly", "daily",
+        F.col("error").alias("forecast_error"))
+    return current.join(forecasts, ["found_lat", "found_lon", "units"], "left")

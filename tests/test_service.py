@@ -37,6 +37,21 @@ def test_a_reply_that_is_no_forecast_is_an_error(spark, tmp_path):
     assert row["hourly"] is None and row["error"]
 
 
+def test_a_report_asks_for_the_forecast_of_the_place_that_was_found(spark, tmp_path):
+    replies = tmp_path / "replies"
+    replies.mkdir()
+    (replies / "q=Rome&units=imperial").write_text('{"coord": {"lat": 41.9, "lon": 12.5}}')
+    (replies / "q=Nowhere&units=metric").write_text('{"message": "made up"}')
+    (replies / f"lat=41.9&lon=12.5&units=imperial&exclude={service.FORECAST_EXCLUDE}").write_text(
+        '{"timezone": "Europe/Rome", "hourly": [{"dt": 1, "temp": 60.5}], "daily": []}')
+    client = service.WeatherService(f"file://{replies}", current_template="{base}/{params}", forecast_template="{base}/{params}", retries=0)
+    asked = spark.createDataFrame([("Rome", "imperial"), (" Rome", "imperial"), ("Nowhere", None), ("Lost", None)], "q string, units string")
+    rows = service.fetch_reports(asked.selectExpr("q", "0D AS lat", "0D AS lon", "units"), client, f"{tmp_path}/out").collect()
+    got = {r["q"]: r for r in rows}
+    assert len(rows) == 3 and got["Rome"]["timezone"] == "Europe/Rome" and got["Rome"]["hourly"][0]["temp"] == 60.5
+    assert got["Nowhere"]["hourly"] is None and got["Nowhere"]["error"] is None and got["Lost"]["error"]
+
+
 def test_polling_goes_on_until_stopped_and_after_a_new_start(spark, tmp_path):
     (tmp_path / "lat=1.0&lon=2.0&units=metric").write_text("made up")
     client = service.WeatherService(f"file://{tmp_path}", current_template="{base}/{params}", retries=0)
