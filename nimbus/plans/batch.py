@@ -21,6 +21,7 @@ from nimbus.operators import rain
 from nimbus.operators import reports as rep
 from nimbus.operators import suggestions
 from nimbus.operators.cut_points import learned_cut_points as cut_points
+from nimbus.operators.point_outlook import point_outlook
 from nimbus.operators.rain_tree import rain_feature_tree as feature_tree
 from nimbus.sources.topics import Topic, read_topic, write_topic
 from nimbus.sources.training import read_training_csv
@@ -333,6 +334,16 @@ def hourly_outlook_accuracy(spark, tables_dir):
     return fc.rain_accuracy(predicted, obs.first_arrivals(_feed(spark, tables_dir)))
 
 
+def outlook_anywhere(spark, tables_dir, path: str | None = None):
+    """Temperature and rain of the next five days at any requested point, from the forecasts nearest to it."""
+    responses = fc.distinct_responses(_forecasts(spark, tables_dir))
+    slots = fc.hourly_slots(responses, F.size("hourly"), keep=("fetch_id", "lat", "lon", "fetched_at"))
+    model = nb.fit_model(read_table(spark, tables_dir, RAIN_HISTORY), label="Rain")
+    entries = fc.score_slots(slots, model).withColumn("p_rain", F.coalesce("p_yes", F.lit(0.0)))
+    return point_outlook(read_table(spark, tables_dir, LOCATION_REQUESTS), entries,
+                         path or run_dir(spark, "outlook_anywhere"))
+
+
 def place_rain_outlook(spark, tables_dir, path: str | None = None):
     """Rain per place and forecast hour by the place's own model; lands models and outlook."""
     out = path or run_dir(spark, "place_rain_outlook")
