@@ -21,6 +21,22 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+# A node's links are dealt over at most this many groups, so that none with many fills a task.
+PARTS = 256
+
+
+def _with_least(links: DataFrame) -> DataFrame:
+    """Add ``low``, the smallest root linked to each node, without gathering a node's links.
+
+    Each part of a node's links finds its own minimum; only these meet, and the
+    result goes back to the parts that exist.
+    """
+    parts = links.withColumn("part", F.pmod(F.xxhash64("root"), F.lit(PARTS)))
+    least = parts.groupBy("node", "part").agg(F.min("root").alias("low")).groupBy("node").agg(
+        F.min("low").alias("low"), F.collect_list("part").alias("parts"))
+    return parts.join(least.select("node", "low", F.explode("parts").alias("part")), ["node", "part"]).drop("part")
+
+
 def roots(edges: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach.
 
@@ -30,7 +46,7 @@ def roots(edges: DataFrame) -> DataFrame:
     its smallest neighbour, first the larger ones and then the smaller ones;
     the passes end when the edges no longer change, after a number of passes
     that grows with the logarithm of the longest chain.  No component is ever
-    gathered in one task.
+    gathered in one task, and neither are the links of a node.
     """
     a, b = (F.col(c) for c in edges.columns)
     links = saved(edges.where(a != b)
@@ -38,13 +54,12 @@ def roots(edges: DataFrame) -> DataFrame:
     before = None
     while True:
         both = links.union(links.select("root", "node"))
-        low = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("low"))
-        larger = (both.where("root > node").join(low, "node")
-                  .select(F.col("root").alias("node"), F.col("low").alias("root"))
+        larger = (_with_least(both).where("root > node")
+                  .select(F.col("root").alias("node"), F.least("low", "node").alias("root"))
                   .where("node <> root").distinct())
-        low = larger.groupBy("node").agg(F.min("root").alias("low"))
-        smaller = (larger.join(low, "node").where("root <> low")
-                   .select(F.col("root").alias("node"), F.col("low").alias("root")))
+        linked = _with_least(larger)
+        low = linked.where("root = low").select("node", "root")
+        smaller = linked.where("root <> low").select(F.col("root").alias("node"), F.col("low").alias("root"))
         links = saved(smaller.union(low).distinct())
         now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root"))).first()
         if now == before or now[0] == 0:
