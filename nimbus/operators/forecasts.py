@@ -174,10 +174,15 @@ def rain_accuracy(predicted: DataFrame, observed: DataFrame) -> DataFrame:
     ``predicted`` has ``lat, lon, lead_hours, dt``, the ``prediction`` (rain if
     ``yes``) and its probability ``p_yes`` (null counts as 0).
     """
+    return paired_rain_accuracy(observed_entries(predicted, observed))
+
+
+def paired_rain_accuracy(pairs: DataFrame) -> DataFrame:
+    """:func:`rain_accuracy` of predictions that :func:`observed_entries` has paired already."""
     said = F.coalesce(F.col("prediction") == "yes", F.lit(False))
     fell = F.coalesce(F.col("observed_condition").isin(*RAINY), F.lit(False))
     count = lambda condition: F.count(F.when(condition, 1))
-    return observed_entries(predicted, observed).groupBy("lead_hours").agg(
+    return pairs.groupBy("lead_hours").agg(
         F.count(F.lit(1)).alias("pairs"), count(said & fell).alias("hits"),
         count(~said & fell).alias("misses"), count(said & ~fell).alias("false_alarms"),
         F.avg((said == fell).cast("double")).alias("accuracy"),
