@@ -142,13 +142,16 @@ def observed_entries(entries: DataFrame, observed: DataFrame) -> DataFrame:
     one or two hour buckets its range touches, then the range is checked, so
     no coordinate's rows are ever paired wholesale.  Adds ``observed_temp``
     and ``observed_condition``.
+
+    Both sides grow with their feeds, but the planner takes parsed payloads and
+    unpacked arrays for small, so the join is told not to broadcast either.
     """
     hb = F.floor(F.col("dt") / 3600)
     touched = F.when(F.col("dt") % 3600 == 0, F.array(hb)).otherwise(F.array(hb, hb + 1))
     e = entries.filter(F.col("dt").isNotNull()).select("*", F.explode(touched).alias("_hour"))
     o = observed.select("lat", "lon", F.col("dt").alias("_dt"), F.col("temp").alias("observed_temp"),
                         F.col("details").alias("observed_condition"), hb.alias("_hour"))
-    return (e.join(o, ["lat", "lon", "_hour"])
+    return (e.join(o.hint("merge"), ["lat", "lon", "_hour"])
             .filter((F.col("_dt") >= F.col("dt")) & (F.col("_dt") < F.col("dt") + 3600))
             .select(*entries.columns, "observed_temp", "observed_condition"))
 
