@@ -177,16 +177,29 @@ def rain_accuracy(predicted: DataFrame, observed: DataFrame) -> DataFrame:
     ``predicted`` has ``lat, lon, lead_hours, dt``, the ``prediction`` (rain if
     ``yes``) and its probability ``p_yes`` (null counts as 0).
     """
-    return paired_rain_accuracy(observed_entries(predicted, observed))
+    return counted_rain_accuracy(with_observed_rain(predicted, observed))
 
 
-def paired_rain_accuracy(pairs: DataFrame) -> DataFrame:
-    """:func:`rain_accuracy` of predictions that :func:`observed_entries` has paired already."""
-    said = F.coalesce(F.col("prediction") == "yes", F.lit(False))
+def with_observed_rain(entries: DataFrame, observed: DataFrame) -> DataFrame:
+    """The entries whose hour was observed, with its numbers of ``rainy`` and ``dry`` readings.
+
+    Readings are counted once for all forecasts of an hour, so a busy place costs
+    the sum of its forecasts and readings and not their product.
+    """
     fell = F.coalesce(F.col("observed_condition").isin(*RAINY), F.lit(False))
-    count = lambda condition: F.count(F.when(condition, 1))
-    return pairs.groupBy("lead_hours").agg(
-        F.count(F.lit(1)).alias("pairs"), count(said & fell).alias("hits"),
-        count(~said & fell).alias("misses"), count(said & ~fell).alias("false_alarms"),
-        F.avg((said == fell).cast("double")).alias("accuracy"),
-        F.avg(F.pow(F.coalesce("p_yes", F.lit(0.0)) - fell.cast("double"), 2)).alias("brier"))
+    hours = observed_entries(entries.select("lat", "lon", "dt").distinct(), observed).groupBy("lat", "lon", "dt").agg(
+        F.count(F.when(fell, 1)).alias("rainy"), F.count(F.when(~fell, 1)).alias("dry"))
+    return entries.join(hours.hint("merge"), ["lat", "lon", "dt"]).select(*entries.columns, "rainy", "dry")
+
+
+def counted_rain_accuracy(entries: DataFrame) -> DataFrame:
+    """:func:`rain_accuracy` of predictions that :func:`with_observed_rain` has matched already."""
+    said = F.coalesce(F.col("prediction") == "yes", F.lit(False))
+    p = F.coalesce("p_yes", F.lit(0.0))
+    pairs = F.sum(F.col("rainy") + F.col("dry"))
+    total = lambda condition, count: F.sum(F.when(condition, F.col(count)).otherwise(0))
+    return entries.groupBy("lead_hours").agg(
+        pairs.alias("pairs"), total(said, "rainy").alias("hits"), total(~said, "rainy").alias("misses"),
+        total(said, "dry").alias("false_alarms"),
+        ((total(said, "rainy") + total(~said, "dry")) / pairs).alias("accuracy"),
+        (F.sum(F.col("rainy") * F.pow(p - 1, 2) + F.col("dry") * F.pow(p, 2)) / pairs).alias("brier"))

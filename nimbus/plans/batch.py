@@ -325,14 +325,14 @@ def hourly_outlook_accuracy(spark, tables_dir):
     """How often the hourly outlook predicted rain rightly, by lead time.
 
     The outlook's model is fitted from the rain history here, so its label is
-    a weather outcome that the observations can confirm.  Hours are paired with
-    observations first, so only those that can be checked are scored.
+    a weather outcome that the observations can confirm.  Hours are matched with
+    observations first, so only those that can be checked are scored, each once.
     """
     slots = fc.hourly_slots(fc.distinct_responses(_forecasts(spark, tables_dir)),
                             keep=("fetch_id", "lat", "lon"))
     model = nb.fit_model(read_table(spark, tables_dir, RAIN_HISTORY), label="Rain")
-    pairs = fc.observed_entries(slots, obs.first_arrivals(_feed(spark, tables_dir)))
-    return fc.paired_rain_accuracy(fc.score_slots(pairs, model).withColumnRenamed("slot", "lead_hours"))
+    checked = fc.with_observed_rain(slots, obs.first_arrivals(_feed(spark, tables_dir)))
+    return fc.counted_rain_accuracy(fc.score_slots(checked, model).withColumnRenamed("slot", "lead_hours"))
 
 
 def outlook_anywhere(spark, tables_dir, path: str | None = None):

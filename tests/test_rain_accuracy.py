@@ -28,3 +28,10 @@ def test_every_request_is_answered_or_has_a_reason(spark, tiny):
     refused = [r["request_id"] for r in rows if r["reason"] is not None]
     assert answered | set(refused) == requests and not answered & set(refused)
     assert len(refused) == len(set(refused))
+
+
+def test_a_forecast_hour_with_many_readings_stays_one_row(spark):
+    entries = spark.createDataFrame([(1.0, 2.0, 3600), (1.0, 2.0, 9000)], "lat double, lon double, dt long")
+    observed = spark.createDataFrame([(1.0, 2.0, 3600 + i, 10.0, "Rain" if i < 3 else "Clear") for i in range(10)],
+                                     "lat double, lon double, dt long, temp double, details string")
+    assert [tuple(r) for r in fc.with_observed_rain(entries, observed).collect()] == [(1.0, 2.0, 3600, 3, 7)]
