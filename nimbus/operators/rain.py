@@ -146,6 +146,9 @@ def extended_history(history: DataFrame, places: DataFrame, forecasts: DataFrame
     A day's features come from the newest forecast for its noon (UTC) that was
     fetched before the day began, its label from the readings of the day.
     ``observed`` has one row per coordinate and reading time.
+
+    Every table but the places grows with time, and the planner takes parsed and
+    unpacked rows for small, so their joins are told not to broadcast.
     """
     date = lambda seconds: F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
     labels = (observed.groupBy("lat", "lon", date(F.col("dt")).alias("date"))
@@ -157,6 +160,6 @@ def extended_history(history: DataFrame, places: DataFrame, forecasts: DataFrame
             .groupBy("lat", "lon", date(entry["dt"]).alias("date"))
             .agg(F.max_by("col", F.struct("fetched_at", "fetch_id", -F.col("pos"))).alias("h")))
     buckets = evidence(F.get(F.col("h.weather"), 0)["main"], F.col("h.temp"), F.col("h.humidity"), F.col("h.wind_speed"))
-    days = (places.select("location_id", "lat", "lon").join(labels.join(best, ["lat", "lon", "date"]), ["lat", "lon"])
+    days = (places.select("location_id", "lat", "lon").join(labels.hint("merge").join(best, ["lat", "lon", "date"]), ["lat", "lon"])
             .select("location_id", "date", *[c.alias(f) for f, c in buckets.items()], RAIN))
-    return history.unionByName(days.join(history, ["location_id", "date"], "left_anti"))
+    return history.unionByName(days.join(history.hint("merge"), ["location_id", "date"], "left_anti"))
