@@ -29,6 +29,8 @@ FORECAST_EXCLUDE = "current,minutely,alerts"
 
 # Replies that ask the caller to come back later.
 BUSY = (429, 503)
+# Replies that a task holds before it hands them on; a forecast has tens of kilobytes.
+REPLIES_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -92,11 +94,12 @@ def _fetcher(service: WeatherService):
     def fetch_batches(batches):
         with ThreadPoolExecutor(service.calls_at_once) as pool:
             for pdf in batches:
-                got = list(pool.map(call, pdf["url"]))
-                out = pdf.copy()
-                out["value"] = [g[0] for g in got]
-                out["error"] = [g[1] for g in got]
-                yield out
+                for start in range(0, len(pdf), REPLIES_AT_ONCE):
+                    out = pdf.iloc[start:start + REPLIES_AT_ONCE].copy()
+                    got = list(pool.map(call, out["url"]))
+                    out["value"] = [g[0] for g in got]
+                    out["error"] = [g[1] for g in got]
+                    yield out
     return fetch_batches
 
 

@@ -75,3 +75,11 @@ def test_polling_goes_on_until_stopped_and_after_a_new_start(spark, tmp_path):
         assert read_topic(spark, topic).count() >= 2 * run
     assert {bytes(r["value"]) for r in read_topic(spark, topic).collect()} == {b"made up"}
     assert all(b'"lat":3.0' in r["value"] for r in read_topic(spark, failures).collect())
+
+
+def test_replies_are_handed_on_in_small_parts(monkeypatch):
+    monkeypatch.setattr(urllib.request, "urlopen", lambda url, timeout: io.BytesIO(url.encode()))
+    urls = [f"http://weather.test/{i}" for i in range(2 * service.REPLIES_AT_ONCE + 1)]
+    parts = list(service._fetcher(service.WeatherService("http://weather.test"))([pd.DataFrame({"url": urls})]))
+    assert [len(p) for p in parts] == [service.REPLIES_AT_ONCE, service.REPLIES_AT_ONCE, 1]
+    assert [v.decode() for p in parts for v in p["value"]] == urls
