@@ -137,21 +137,25 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5, factor: floa
         return rows.limit(0).selectExpr("vec_id AS query_id", "1 AS rank", "vec_id", "0D AS score")
     held = packed(rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards))), "shard")
     asked = (packed(wanted.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))), "block")
-             .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
-             .select("shard", F.struct("ids", "vectors").alias("asked")))
+             .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))))
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tree, at = None, None
         for frame in frames:
-            trees: dict[int, Tree] = {}
-            for shard, ids, vectors_, asked_ in zip(frame["shard"], frame["ids"], frame["vectors"], frame["asked"]):
-                if shard not in trees:
-                    trees = {shard: Tree(*unpacked(ids, vectors_))}
-                query_ids, values = unpacked(asked_["ids"], asked_["vectors"])
-                scores, found = trees[shard].search(query_ids, values, count, factor)
-                query, place = np.nonzero(scores > -np.inf)
-                yield pd.DataFrame({"query_id": query_ids[query], "vec_id": found[query, place], "score": scores[query, place]})
-
-    found = held.join(asked, "shard").mapInPandas(search, "query_id long, vec_id long, score double")
+            for shard, asks, ids, vectors_ in zip(frame["shard"], frame["asks"], frame["ids"], frame["vectors"]):
+                if not asks:
+                    tree, at = Tree(*unpacked(ids, vectors_)), shard
+                elif shard == at:
+                    query_ids, values = unpacked(ids, vectors_)
+                    scores, found = tree.search(query_ids, values, count, factor)
+                    query, place = np.nonzero(scores > -np.inf)
+                    yield pd.DataFrame({"query_id": query_ids[query], "vec_id": found[query, place], "score": scores[query, place]})
+
+    # Each shard comes once, before its queries.  A join would repeat it for every block of
+    # queries, or broadcast the blocks of all shards, which the planner takes for small.
+    columns = lambda df, asks: df.select("shard", F.lit(asks).alias("asks"), "ids", "vectors")
+    found = (columns(held, False).unionByName(columns(asked, True)).repartition("shard").sortWithinPartitions("shard", "asks")
+             .mapInPandas(search, "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select(
         "query_id", "rank", "vec_id", "score")

@@ -217,3 +217,9 @@ def test_pipeline_keeps_texts_of_a_corpus_without_languages(spark):
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert kept.columns == docs.columns and kept.where("lang IS NOT NULL").count() == 0
     assert kept.count() == len(odd.rows()) - 4 and kept.where("doc_id IN (0, 1, 2, 4)").count() == 0
+
+
+def test_nearest_vectors_need_no_join(spark):
+    vectors = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(4)], "vec_id long, embedding array<double>")
+    plan = nearest(vectors, vectors, 1)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
