@@ -23,7 +23,8 @@ from nimbus.llm.components import saved
 
 # Numbers in the vectors of one shard: 32 MB.
 SHARD_NUMBERS = 1 << 22
-ANCHORS_AT_ONCE = 64
+# The bounds of all these anchors with a shard's rows are in memory together: 8 MB a matrix at 64 components.
+ANCHORS_AT_ONCE = 16
 # How many segments a vector is cut into, level by level.
 SEGMENTS = (1, 4, 16)
 FOUND = "anchor_id long, positive_id long, positive_score double, vec_id long, score double"
@@ -101,9 +102,9 @@ def found_in_shards(count: int, same: bool):
                 continue
             if shard is None:
                 shard, held = Shard(*(np.concatenate([part[n] for part in held]) for n in ("ids", "labels", "vectors"))), []
-            found: list[list] = [[], [], [], [], []]
             for start in range(0, len(rows["ids"]), ANCHORS_AT_ONCE):
                 at = slice(start, start + ANCHORS_AT_ONCE)
+                found: list[list] = [[], [], [], [], []]
                 bounds = score_bounds(shard, rows["vectors"][at])
                 for place, (anchor, label, vector, ranges) in enumerate(zip(*(rows[n][at] for n in ("ids", "labels", "vectors", "ranges")))):
                     limits = [(r["least"], r["most"]) for r in ranges]
@@ -112,9 +113,9 @@ def found_in_shards(count: int, same: bool):
                         for column, values in zip(found, (np.full(len(ids), anchor), np.full(len(ids), ranges[number]["positive_id"]),
                                                           np.full(len(ids), ranges[number]["positive_score"]), ids, scores)):
                             column.append(values)
-            if found[0]:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in found],
-                                                 names=[c.split()[0] for c in FOUND.split(", ")])
+                if found[0]:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in found],
+                                                     names=[c.split()[0] for c in FOUND.split(", ")])
 
     return of
 

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,3 +67,11 @@ def test_summaries_bound_every_score():
         assert (low <= exact).all() and (exact <= high).all()
         reach.append((high - low).mean())
     assert reach == sorted(reach, reverse=True) and len(reach) == len(hn.SEGMENTS)
+
+
+def test_results_leave_a_task_a_few_anchors_at_a_time():
+    n, wide = 3 * hn.ANCHORS_AT_ONCE, [{"positive_id": 0, "positive_score": 0.0, "least": -math.inf, "most": math.inf}]
+    rows = [{"dimension": 2, "shard": 0, "asks": asks, "vec_id": i, "label": 1, "embedding": [1.0, float(i)], "ranges": wide if asks else []}
+            for asks in (False, True) for i in range(n)]
+    parts = list(hn.found_in_shards(2, True)([pa.RecordBatch.from_pylist(rows)]))
+    assert [p.num_rows for p in parts] == [2 * hn.ANCHORS_AT_ONCE] * 3
