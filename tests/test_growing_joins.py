@@ -1,6 +1,9 @@
 """Joins of tables that grow with time must not broadcast them, however small they look."""
 
+import datetime
+
 from nimbus.operators import forecasts as fc
+from nimbus.operators.point_outlook import point_outlook
 from nimbus.operators.rain import extended_history
 from nimbus.sources.tables import PROVIDER_FORECAST_DDL
 
@@ -25,3 +28,9 @@ def test_history_is_extended_without_broadcasting_it(spark):
     days = extended_history(history, places, spark.createDataFrame([], PROVIDER_FORECAST_DDL), spark.createDataFrame([], READINGS))
     # Only the places, which don't grow with time, may be broadcast.
     assert broadcasts(days) <= 1
+
+
+def test_outlook_of_points_is_found_without_a_broadcast(spark, tmp_path):
+    requests = spark.createDataFrame([(1, 1.0, 2.0, datetime.datetime(2026, 3, 1))], "request_id long, lat double, lon double, requested_at timestamp")
+    entries = spark.createDataFrame([], "fetch_id long, lat double, lon double, fetched_at timestamp, slot int, dt long, temp double, p_rain double")
+    assert broadcasts(point_outlook(requests, entries, str(tmp_path / "outlook"))) == 0
