@@ -107,8 +107,11 @@ def is_text(value: Column) -> Column:
 
 
 def strip_whitespace(text: Column) -> Column:
-    """Text without surrounding JSON whitespace (space, tab, carriage return, newline)."""
-    return F.btrim(text, F.lit(" \t\r\n"))
+    """Text without surrounding JSON whitespace (space, tab, carriage return, newline).
+
+    Trimming walks through the whole text, so a text that has nothing to trim is spared it.
+    """
+    return F.when(text.startswith("{") & text.endswith("}"), text).otherwise(F.btrim(text, F.lit(" \t\r\n")))
 
 
 def reject_reason(value: Column, text: Column, parsed: Column,

@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from nimbus.functions.payload import strip_whitespace
 from nimbus.operators import observations as obs
 from nimbus.sources.tables import TOPIC_RECORD_DDL
 
@@ -224,3 +225,10 @@ def test_history_jobs_run_on_the_parsed_table(spark, sf001, tmp_path):
                         compare.spark_rows(obs.latest_conditions(parsed)))
     gaps = hist.feed_gaps(parsed)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<coord:struct<lat:double,lon:double>,dt:bigint" in gaps
+
+
+def test_whitespace_is_stripped_only_around_the_text(spark):
+    texts = ['{"a": 1}', ' \t{"a": 1}\r\n', '{"a": 1}\n', '\n{"a": 1}', " a } ", "", " \n", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r[0] for r in df.orderBy("i").select(strip_whitespace(F.col("t"))).collect()]
+    assert got == [t if t is None else t.strip(" \t\r\n") for t in texts]
