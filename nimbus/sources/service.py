@@ -54,6 +54,10 @@ class WeatherService:
         head, tail = template.replace("{base}", self.base.rstrip("/")).split("{params}")
         return F.concat(F.lit(head), params, F.lit(tail))
 
+    def addressed(self, requests: DataFrame) -> DataFrame:
+        """The requests, with the ``address`` to call where that isn't their ``url``."""
+        return requests
+
 
 def _param(name: str, value: Column) -> Column:
     return F.when(value.isNotNull(), F.concat(F.lit(name + "="),
@@ -96,7 +100,7 @@ def _fetcher(service: WeatherService):
             for pdf in batches:
                 for start in range(0, len(pdf), REPLIES_AT_ONCE):
                     out = pdf.iloc[start:start + REPLIES_AT_ONCE].copy()
-                    got = list(pool.map(call, out["url"]))
+                    got = list(pool.map(call, out.pop("address") if "address" in out else out["url"]))
                     out["value"] = [g[0] for g in got]
                     out["error"] = [g[1] for g in got]
                     yield out
@@ -112,8 +116,8 @@ def fetch(requests: DataFrame, url: Column, service: WeatherService,
     instead of in however few partitions the de-duplication left.
     """
     req = requests.distinct().withColumn("url", url)
-    req = req.repartition(tasks or requests.sparkSession.sparkContext.defaultParallelism)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in req.schema.fields)
+    req = service.addressed(req).repartition(tasks or requests.sparkSession.sparkContext.defaultParallelism)
     return req.mapInPandas(_fetcher(service), f"{schema}, value BINARY, error STRING")
 
 
